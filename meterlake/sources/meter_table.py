@@ -1,0 +1,20 @@
+"""Tables with one row per meter. They are partitioned by a hash of the id, so they can be replaced while being read."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from meterlake.sources.table import Table
+
+# Part of the stored layout. It doesn't limit parallelism: a large bucket is written by several tasks.
+BUCKETS = 8
+
+
+def meter_table(spark: SparkSession, path: str, fields: str) -> Table:
+    """A table of ``meter_id``, the given DDL ``fields`` and the ``bucket``."""
+    columns = f"meter_id string, {fields}, bucket int"
+    return Table.declare(spark, path, columns, partition_by=("bucket",), sort_by=("meter_id",))
+
+
+def with_bucket(rows: DataFrame) -> DataFrame:
+    """Add the ``bucket`` of each row's meter."""
+    return rows.withColumn("bucket", F.pmod(F.xxhash64("meter_id"), BUCKETS).cast("int"))
