@@ -2,8 +2,10 @@
 
 Use is a piecewise-linear trend times one plus the effects of weekday, weekend, season and holidays, after Taylor and
 Letham, "Forecasting at Scale" (2018). Trend and effects are fitted in turn by ridge regression, with less weight on
-days that lie far out. A meter travels as one row of at most 367 days, and because all meters share the calendar, a
-task fits hundreds of them with a few matrix products.
+days that lie far out. The band is then laid where the meter's own errors are densest, as they are rarely symmetric.
+
+A meter travels as one row of at most 367 days, and because all meters share the calendar, a task fits hundreds of
+them with a few matrix products.
 """
 
 from collections.abc import Collection, Iterator
@@ -45,6 +47,9 @@ HUBER_DEVIATIONS = 1.5
 METERS_PER_SOLVE = 512
 TINY = 1e-9
 
+# The band reaches this many standard deviations beyond the outermost days that it holds.
+EDGE_ROOM = 0.01
+
 
 @dataclass(frozen=True)
 class Terms:
@@ -93,7 +98,7 @@ def detect(
         _fit_batches,
         trend=trend_terms((last - first).days + 1),
         effects=effect_terms(first, last, uk_holidays(first, last) if holidays is None else holidays),
-        deviations=NormalDist().inv_cdf((1 + width) / 2),
+        width=width,
     )
     schema = "meter_id string, last_stored int, day int, consumption double, yhat_lower double, yhat_upper double"
     stored_until = F.coalesce("last_stored", F.lit(-1))
@@ -154,13 +159,33 @@ def fit_curves(use: np.ndarray, trend: Terms, effects: Terms) -> tuple[np.ndarra
     return expected * size, noise * spread * size
 
 
+def densest_range(errors: np.ndarray, width: float) -> tuple[np.ndarray, np.ndarray]:
+    """Per row of standardised errors, the narrowest range that holds the share ``width`` of them.
+
+    It is never wider than for normal errors, so a meter with many spikes can't make spikes its normal.
+    """
+    ordered = np.sort(errors, axis=1)
+    n_days = (~np.isnan(errors)).sum(axis=1, keepdims=True)
+    n_held = np.ceil(width * n_days).astype(int)
+    while True:
+        last = np.arange(errors.shape[1]) + n_held - 1
+        spans = np.take_along_axis(ordered, np.minimum(last, n_days - 1), axis=1) - ordered
+        spans[last >= n_days] = np.inf
+        narrowest = spans.min(axis=1, keepdims=True)
+        too_wide = narrowest > 2 * NormalDist().inv_cdf((1 + width) / 2)
+        if not too_wide.any():
+            low = np.take_along_axis(ordered, spans.argmin(axis=1, keepdims=True), axis=1)
+            return low - EDGE_ROOM, low + narrowest + EDGE_ROOM
+        n_held -= too_wide
+
+
 def _stack(*blocks: tuple[np.ndarray, float]) -> Terms:
     penalties = [np.full(values.shape[1], penalty) for values, penalty in blocks]
     return Terms(np.hstack([values for values, _ in blocks]).astype(float), np.concatenate(penalties))
 
 
 def _fit_batches(
-    batches: Iterator[pa.RecordBatch], trend: Terms, effects: Terms, deviations: float
+    batches: Iterator[pa.RecordBatch], trend: Terms, effects: Terms, width: float
 ) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for offset in range(0, batch.num_rows, METERS_PER_SOLVE):
@@ -171,13 +196,14 @@ def _fit_batches(
             use = np.full((meters.num_rows, len(trend.values)), np.nan)
             use[cells] = consumption.to_numpy()
             expected, deviation = fit_curves(use, trend, effects)
+            low, high = densest_range((use - expected) / deviation, width)
             yield pa.record_batch(
                 {
                     "meter_id": meters["meter_id"].take(row),
                     "last_stored": meters["last_stored"].take(row),
                     "day": day,
                     "consumption": consumption,
-                    "yhat_lower": (expected - deviations * deviation)[cells],
-                    "yhat_upper": (expected + deviations * deviation)[cells],
+                    "yhat_lower": (expected + low * deviation)[cells],
+                    "yhat_upper": (expected + high * deviation)[cells],
                 }
             )

@@ -30,6 +30,12 @@ def forecast_store(spark: SparkSession, root: str, name: str = "forecast") -> Ta
     return _run_store(spark, f"{root}/{name}", FORECAST_FIELDS)
 
 
+def sample_path_store(spark: SparkSession, root: str) -> Table:
+    """The sampled hourly use of all runs, as Parquet. Element k of every hour's ``samples`` belongs to path k."""
+    columns = "meter_id string, forecast_time timestamp_ntz, samples array<double>, run_date date"
+    return Table.declare(spark, f"{root}/sample_paths", columns, partition_by=("run_date",))
+
+
 def as_stored_forecasts(forecasts: DataFrame) -> DataFrame:
     """Complete forecast rows with the columns of the store. A run is filed under the date on which it starts."""
     if "response_id" not in forecasts.columns:
