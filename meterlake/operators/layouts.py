@@ -98,6 +98,16 @@ HOUSEHOLD_SHORT = Layout(
     (Field(1, "meter_id"), Field(2, TIME, "clock_time"), Field(3, "reading_value", "number")),
     {"obis_code": "", "reading_type": INTERVAL},
 )
+
+LAYOUTS = {
+    "landing": LANDING,
+    "mixed_value": MIXED_VALUE,
+    "meter_export": METER_EXPORT,
+    "household_long": HOUSEHOLD_LONG,
+    "household_short": HOUSEHOLD_SHORT,
+}
+
+# How the long household layout announces itself, and where it keeps the fields that aren't part of a read.
 TARIFF_HEADER = "stdortou"
 TARIFF_POSITION = 2
 SEGMENT_GROUP_POSITION = 6

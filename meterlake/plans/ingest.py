@@ -35,7 +35,7 @@ def run_daily_ingest(
     """
     lake = Lake(spark, lake_dir, load(spark, data_dir, "readings") if data_dir else None)
     intake = LandingIntake(spark, lake)
-    intake.catch_up(intake.watch(landing_dir, csv_options))
+    intake.run(intake.watch(landing_dir, csv_options))
     lake.publish()
     periods = {
         "daily": F.col("date_str"),

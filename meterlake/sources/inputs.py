@@ -1,6 +1,7 @@
 """The Parquet tables of a data folder, which the jobs in ``meterlake.plans`` start from."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 SCHEMAS = {
     "readings": (
@@ -43,7 +44,11 @@ def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
-def follow(spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None) -> DataFrame:
+def follow(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The rows of table ``name`` as a stream, as Parquet files appear in ``folder``."""
-    reader = spark.readStream.schema(SCHEMAS[name])
-    return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(folder)
+    return stream_reader(spark).schema(SCHEMAS[name]).parquet(folder)
+
+
+def stream_reader(spark: SparkSession) -> DataStreamReader:
+    """A reader of file streams that misses no file. By default Spark skips those a week older than the newest."""
+    return spark.readStream.option("maxFileAge", "36500d")

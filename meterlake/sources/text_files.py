@@ -4,7 +4,7 @@ import csv
 from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
@@ -18,6 +18,9 @@ from meterlake.sources.inputs import SCHEMAS
 Reader = DataFrameReader | DataStreamReader
 CsvOptions = Mapping[str, str] | None
 
+# With a null marker that no file contains, an empty field is still null but a quoted empty field stays empty.
+CSV_DEFAULTS = {"escape": '"', "nullValue": "\0null\0", "recursiveFileLookup": "true"}
+
 # Weather files may call their time column "time".
 WEATHER_SYNONYMS = {"time": "observed_at"}
 
@@ -133,9 +136,8 @@ def _read_weather_layout(spark: SparkSession, folder: str, header: str, example:
 
 
 def _csv(reader: Reader, folder: str, schema: str, options: CsvOptions, **fixed: str | bool) -> DataFrame:
-    settings = {"escape": '"', "recursiveFileLookup": True, **(options or {}), **fixed}
-    return reader.schema(schema).options(**settings).csv(folder)
+    return reader.schema(schema).options(**{**CSV_DEFAULTS, **(options or {}), **fixed}).csv(folder)
 
 
-def _file_name():
+def _file_name() -> Column:
     return F.col("_metadata.file_path").alias("file_name")

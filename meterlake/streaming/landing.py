@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from meterlake.operators.layouts import LANDING, Layout, normalize
+from meterlake.sources.inputs import stream_reader
 from meterlake.sources.lake import Lake
 from meterlake.sources.text_files import CsvOptions, read_fields
 from meterlake.streaming.live import LiveTable
@@ -17,8 +18,8 @@ class LandingIntake(LiveTable):
         self.layout = layout
 
     def watch(self, landing_dir: str, csv_options: CsvOptions = None) -> DataFrame:
-        """The stream of a folder's files. Spark would skip files that are a week older than the newest."""
-        return read_fields(self.spark.readStream.option("maxFileAge", "36500d"), landing_dir, self.layout, csv_options)
+        """The stream of a folder's files."""
+        return read_fields(stream_reader(self.spark), landing_dir, self.layout, csv_options)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return normalize(stream, self.layout)

@@ -7,6 +7,7 @@ then folded into the months that it touches.
 
 from abc import ABC, abstractmethod
 from collections.abc import Callable
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,9 +37,10 @@ class LiveTable(ABC):
             .start()
         )
 
-    def catch_up(self, stream: DataFrame) -> None:
-        """Take in everything that has arrived, then stop."""
-        self.start(stream).awaitTermination()
+    def run(self, stream: DataFrame, every: str | None = None) -> Self:
+        """``start``, and wait until the stream stops."""
+        self.start(stream, every).awaitTermination()
+        return self
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         """The part of the work that runs on the stream itself."""
