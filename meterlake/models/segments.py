@@ -30,5 +30,6 @@ def segment(shapes: DataFrame, n_clusters: int) -> DataFrame:
             fits = [kmeans.fit(points, {kmeans.seed: seed}) for seed in range(STARTS)]
             best = min(fits, key=lambda model: model.summary.trainingCost)
             assigned = best.transform(meters.withColumn("features", array_to_vector("point")))
+    # One row per cluster.
     names = assigned.groupBy("prediction").agg(F.min("meter_id").alias("cluster_id"))
-    return assigned.join(names, "prediction").select(*shapes.columns, "cluster_id")
+    return assigned.join(F.broadcast(names), "prediction").select(*shapes.columns, "cluster_id")

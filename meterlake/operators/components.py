@@ -1,6 +1,6 @@
 """Connected components of a graph that is too large, and whose chains are too long, for any one task.
 
-Each pass sorts the edges so that neighbours tend to share an Arrow batch, and contracts every batch to stars. A node
+Each pass sorts the edges so that neighbours tend to share an Arrow batch, and reduces every batch to stars. A node
 that appears under several roots links those roots, and the much smaller graph of such links is solved the same way.
 Roots are drawn by a hash that changes with each pass, so the passes grow only with the logarithm of a chain's length.
 """
@@ -25,7 +25,7 @@ def connected_components(edges: DataFrame, seed: int = 0) -> DataFrame:
         edges.select("scope", F.inline(ends))
         .orderBy("scope", "a", "b")
         .withColumns({f"draw_{end}": F.xxhash64(end, F.lit(seed)) for end in "ab"})
-        .mapInPandas(_contract, edges.select("scope", F.col("a").alias("node"), F.col("b").alias("root")).schema)
+        .mapInPandas(_to_stars, edges.select("scope", F.col("a").alias("node"), F.col("b").alias("root")).schema)
     )
     labels = stars.groupBy("scope", "node").agg(F.min("root").alias("component"), F.max("root").alias("other"))
     contested = labels.where(F.col("component") != F.col("other"))
@@ -45,7 +45,7 @@ def connected_components(edges: DataFrame, seed: int = 0) -> DataFrame:
     )
 
 
-def _contract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _to_stars(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """For each node of a batch, the node with the lowest draw that the batch's own edges connect it to."""
     node_key = ["draw", "scope", "node"]
     for edges in batches:

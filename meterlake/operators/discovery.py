@@ -1,11 +1,12 @@
 """Finding out what the files of a feed hold, when their headers differ and nobody has declared a schema."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterlake.functions.parsing import NUMBER, matches, non_number, parse_number, split_fields, tidy
+from meterlake.operators.lookups import lookup
 
 DEFAULT_SEPARATOR = ","
 FEED_SEPARATORS: Mapping[str, str] = {"export": ";"}
@@ -13,8 +14,7 @@ FEED_SEPARATORS: Mapping[str, str] = {"export": ";"}
 
 def discover_schema(lines: DataFrame, separators: Mapping[str, str] = FEED_SEPARATORS) -> DataFrame:
     """Per feed and column name: the files that have it, the kinds of values in it, and the type that fits them."""
-    value, is_data = F.col("value"), F.col("is_data")
-    is_number = is_data & matches(value, NUMBER)
+    value, is_data, is_number = F.col("value"), F.col("is_data"), F.col("is_number")
     inferred = (
         F.when(F.col("n_numbers") == 0, "string")
         .when(F.col("n_texts") > 0, "mixed")
@@ -25,12 +25,13 @@ def discover_schema(lines: DataFrame, separators: Mapping[str, str] = FEED_SEPAR
         _with_positions(lines, separators)
         .select("*", F.explode("positions").alias("column_name", "position"))
         .withColumn("value", tidy(F.get("fields", F.col("position"))))
+        .withColumn("is_number", F.when(is_data, matches(value, NUMBER)))
         .groupBy("feed", "column_name")
         .agg(
             F.count_if(F.col("line_no") == 1).alias("n_files"),
             F.count_if(is_data & value.isNull()).alias("n_empty"),
             F.count_if(is_number).alias("n_numbers"),
-            F.count_if(is_data & ~matches(value, NUMBER)).alias("n_texts"),
+            F.count_if(~is_number).alias("n_texts"),
             F.count_if(is_number & value.contains(".")).alias("n_fractions"),
         )
         .withColumn("inferred_type", inferred)
@@ -45,7 +46,7 @@ def merge_layouts(lines: DataFrame, separators: Mapping[str, str] = FEED_SEPARAT
     """
     values = F.transform_values("positions", lambda _, position: tidy(F.get("fields", position)))
 
-    def typed(parse) -> Column:
+    def typed(parse: Callable[[Column], Column]) -> Column:
         parsed = F.transform_values("values", lambda _, text: parse(text))
         return F.map_filter(parsed, lambda _, value: value.isNotNull())
 
@@ -74,4 +75,5 @@ def _with_positions(lines: DataFrame, separators: Mapping[str, str]) -> DataFram
             F.map_from_arrays(distinct_names, first_positions).alias("positions"),
         )
     )
-    return lines.join(headers, ["feed", "file_id"]).withColumns({"fields": fields, "is_data": line != F.col("header")})
+    with_headers = lookup(lines, headers, ["feed", "file_id"])
+    return with_headers.withColumns({"fields": fields, "is_data": line != F.col("header")})

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterlake.functions.parsing import COMPACT_DATE, COMPACT_TIME, parse_number, parse_time, split_fields
+from meterlake.operators.lookups import lookup
 from meterlake.operators.reads import ACTIVE_ENERGY, INTERVAL, REACTIVE_ENERGY, REGISTER, TIME
 
 SEPARATOR = "|"
@@ -136,7 +137,7 @@ def audit(files: DataFrame, flows: Mapping[str, Flow] = FLOWS) -> DataFrame:
     n_readings = _per_flow({name: n_with_code(flow.records[-1:]) for name, flow in flows.items()})
     n_known = _per_flow({name: n_with_code(flow.records) for name, flow in flows.items()})
     digested = files.withColumn("digest", F.sha2("content", 256))
-    originals = digested.groupBy("digest").agg(F.min("file_id").alias("original"))
+    copied = digested.groupBy("digest").agg(F.min("file_id").alias("original")).where(F.count("*") > 1)
     summaries = (
         _with_lines(digested, flows)
         .withColumn("codes", F.transform("body", _code))
@@ -151,7 +152,7 @@ def audit(files: DataFrame, flows: Mapping[str, Flow] = FLOWS) -> DataFrame:
         )
     )
     copy_of = F.when(F.col("original") < F.col("file_id"), F.col("original"))
-    return summaries.join(originals, "digest").withColumn("copy_of", copy_of).drop("digest", "original")
+    return lookup(summaries, copied, ["digest"], "left").withColumn("copy_of", copy_of).drop("digest", "original")
 
 
 def _with_lines(files: DataFrame, flows: Mapping[str, Flow]) -> DataFrame:

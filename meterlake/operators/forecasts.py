@@ -18,6 +18,8 @@ from meterlake.functions.times import (
     start_of_hour,
     weekday_name,
 )
+from meterlake.operators.lookups import lookup
+from meterlake.operators.narrowing import narrow_to_days
 from meterlake.operators.reads import TIME, hourly_totals, in_years, interval_reads, measured_reads
 from meterlake.operators.series import hourly_history, unpack_series
 
@@ -32,7 +34,7 @@ _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 def latest_runs(forecasts: DataFrame) -> DataFrame:
     """The rows of each meter's own latest run."""
     newest = forecasts.groupBy("meter_id").agg(F.max("forecast_start").alias("forecast_start"))
-    return forecasts.join(newest, RUN_KEY, "left_semi")
+    return lookup(forecasts, newest, RUN_KEY, "left_semi")
 
 
 def forecast_document(points: Column) -> Column:
@@ -85,7 +87,7 @@ def unpack_replies(usable: DataFrame) -> DataFrame:
 
 def replace_runs(stored: DataFrame, new: DataFrame) -> DataFrame:
     """``new``, and the stored rows of every meter and run that it doesn't cover."""
-    return stored.join(new.select(RUN_KEY).distinct(), RUN_KEY, "left_anti").unionByName(new)
+    return lookup(stored, new.select(RUN_KEY).distinct(), RUN_KEY, "left_anti").unionByName(new)
 
 
 def limits_per_hour(forecasts: DataFrame) -> DataFrame:
@@ -105,8 +107,9 @@ def accuracy(forecasts: DataFrame, reads: DataFrame, level: float = SERVED_LEVEL
         .agg(F.max("consumption").alias("forecast"))
     )
     lead = seconds_between(F.col("forecast_start"), F.col("forecast_time"))
+    actuals = hourly_actuals(narrow_to_days(reads, forecasts, "forecast_time", "forecast_time"))
     return (
-        points.join(hourly_actuals(reads), ["meter_id", "forecast_time"])
+        points.join(actuals, ["meter_id", "forecast_time"])
         .groupBy("forecast_start", (F.floor(lead / SECONDS_PER_DAY) + 1).cast("int").alias("lead_day"))
         .agg(*error_measures(level))
     )
@@ -163,5 +166,7 @@ def hourly_profile(reads: DataFrame, forecasts: DataFrame, year: int) -> DataFra
         slot = {"week_of_year": F.weekofyear(time), "weekday": weekday_name(time), "hour": F.hour(time)}
         return rows.withColumns(slot).groupBy(key).agg(F.sum(kwh).alias(name))
 
-    actual = profile(in_years(interval_reads(reads), year, year), TIME, "reading_value", "actual_kwh")
+    forecast_weeks = forecasts.agg(F.collect_set(F.weekofyear("forecast_time"))).scalar()
+    comparable = in_years(interval_reads(reads), year, year).where(F.array_contains(forecast_weeks, F.weekofyear(TIME)))
+    actual = profile(comparable, TIME, "reading_value", "actual_kwh")
     return actual.join(profile(latest_runs(forecasts), "forecast_time", "consumption", "forecast_kwh"), key)

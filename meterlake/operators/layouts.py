@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from meterlake.functions import parsing
 from meterlake.functions.parsing import CLOCK_TIME, LANDING_TIME, split_fields, tidy
+from meterlake.operators.lookups import lookup
 from meterlake.operators.reads import INTERVAL, READ_COLUMNS, READING_TYPES, REGISTER, TIME
 
 PARSERS: dict[str, Callable[[Column], Column]] = {
@@ -131,7 +132,7 @@ def normalize_household(lines: DataFrame, file_key: str = "file_name") -> DataFr
     headers = split.where(F.col("line_no") == 1).select(file_key, names_tariff.alias("has_tariff"))
     long, short = HOUSEHOLD_LONG.columns(F.col("fields")), HOUSEHOLD_SHORT.columns(F.col("fields"))
     chosen = {name: F.when(F.col("has_tariff"), long[name]).otherwise(short[name]) for name in READ_COLUMNS}
-    return _validated(split.where(F.col("line_no") > 1).join(headers, file_key).withColumns(chosen))
+    return _validated(lookup(split.where(F.col("line_no") > 1), headers, [file_key]).withColumns(chosen))
 
 
 def _validated(reads: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from meterlake.operators.lookups import lookup
 from meterlake.workspace import materialize
 
 # monotonically_increasing_id counts the rows of a partition in its lower 33 bits and names the partition above them.
@@ -37,7 +38,7 @@ def with_pages(rows: DataFrame, key: str, order: Sequence[Column | str], page_ro
         F.min("position").alias("first_position"), F.ceil(F.count("*") / page_rows).alias("pages")
     )
     return (
-        numbered.join(extents, key)
+        lookup(numbered, extents, [key])
         .withColumn("position", F.col("position") - F.col("first_position"))
         .withColumn("page", F.floor(F.col("position") / page_rows) + 1)
         .drop("first_position")

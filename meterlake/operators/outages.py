@@ -12,6 +12,7 @@ from meterlake.functions.times import (
     seconds_between,
     wall_clock,
 )
+from meterlake.operators.lookups import lookup
 from meterlake.operators.proximity import with_clusters
 from meterlake.operators.reads import TIME, between, error_reads
 from meterlake.operators.sites import positions, real_sites
@@ -31,7 +32,7 @@ def located_errors(
 ) -> DataFrame:
     """The error reads from ``start`` to ``end``, both included, once for each position of their meter."""
     errors = between(error_reads(reads), start, end, closed="both")
-    return (errors.where(F.col("error_value") == error_code) if error_code else errors).join(geo, "meter_id")
+    return lookup(errors.where(F.col("error_value") == error_code) if error_code else errors, geo, ["meter_id"])
 
 
 def map_meters(reads: DataFrame, geo: DataFrame, start: Moment, end: Moment, markers: int = MAP_MARKERS) -> DataFrame:
@@ -129,7 +130,7 @@ def clusters(reads: DataFrame, geo: DataFrame, radius_m: float = CLUSTER_RADIUS_
     summaries = members.groupBy("ds", "cluster").agg(
         F.min("meter_id").alias("cluster_id"), F.count("*").alias("cluster_size")
     )
-    return members.join(summaries, ["ds", "cluster"]).select("ds", "meter_id", "cluster_id", "cluster_size")
+    return lookup(members, summaries, ["ds", "cluster"]).select("ds", "meter_id", "cluster_id", "cluster_size")
 
 
 def _slot(time: str) -> Column:

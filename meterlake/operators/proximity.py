@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from meterlake.functions.geo import AXES, EARTH_RADIUS_M, chord_length, point_in_space, squared_distance
 from meterlake.operators.components import connected_components
+from meterlake.operators.lookups import lookup
 from meterlake.workspace import materialize
 
 SHOWN_POINTS = 16
@@ -43,7 +44,7 @@ def with_clusters(points: DataFrame, scope: str, radius_m: float) -> DataFrame:
     )
     links = _linked_cells(placed.select("scope", "cell", "point").distinct(), side, chord)
     return (
-        placed.join(connected_components(links).withColumnRenamed("node", "cell"), ["scope", "cell"], "left")
+        lookup(placed, connected_components(links).withColumnRenamed("node", "cell"), ["scope", "cell"], "left")
         .withColumnRenamed("scope", scope)
         .select(*points.columns, F.coalesce("component", "cell").alias("cluster"))
     )
@@ -105,7 +106,7 @@ def _refine(undecided: DataFrame, sites: DataFrame, side: float, chord: float) -
     """The pairs of smaller boxes, within the undecided pairs, that are close enough to hold a link."""
     parents = undecided.select("scope", F.explode(F.array("index_a", "index_b")).alias("parent")).distinct()
     inside = sites.withColumn("parent", _box_index(F.col("point"), side * CUTS_PER_AXIS))
-    children = _boxes(inside.join(parents, ["scope", "parent"], "left_semi"), side)
+    children = _boxes(lookup(inside, parents, ["scope", "parent"], "left_semi"), side)
     parent = _box_index(F.get("box.shown", 0), side * CUTS_PER_AXIS)
     pairs = undecided.select("scope", "index_a", "index_b")
     for end in "ab":

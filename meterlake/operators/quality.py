@@ -1,6 +1,6 @@
 """How complete, timely and valid the delivered data is."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterlake.functions.times import day_of
@@ -19,7 +19,7 @@ def landing_quality(normalized: DataFrame) -> DataFrame:
     read = [F.when(is_accepted, F.col(name)).alias(name) for name in ("meter_id", "obis_code", TIME, "reading_type")]
     lacks_value = is_accepted & (F.col("reading_type") != ERROR) & F.isnull("reading_value")
 
-    def rows_where(condition):
+    def rows_where(condition: Column) -> Column:
         return F.sum(F.when(condition, F.col("n")).otherwise(0))
 
     return (

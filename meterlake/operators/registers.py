@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterlake.functions.times import day_of
+from meterlake.operators.lookups import lookup
 from meterlake.operators.reads import ACTIVE_ENERGY, REACTIVE_ENERGY, REGISTER, TIME, measured_reads, of_types
 
 COMPARED_DECIMALS = 3
@@ -46,11 +47,9 @@ def _condensed_usage(reads: DataFrame, registers: DataFrame) -> DataFrame:
     at = F.when(F.col(TIME) >= F.col("first_register"), F.least(TIME, "last_register")).otherwise(
         F.col("ds").cast("timestamp_ntz")
     )
+    active = measured_reads(reads).where(~F.col("obis_code").eqNullSafe(REACTIVE_ENERGY))
     return (
-        measured_reads(reads)
-        .where(~F.col("obis_code").eqNullSafe(REACTIVE_ENERGY))
-        .withColumn("ds", day_of(TIME))
-        .join(register_days, ["meter_id", "ds"], "left")
+        lookup(active.withColumn("ds", day_of(TIME)), register_days, ["meter_id", "ds"], "left")
         .groupBy("meter_id", at.alias("at"))
         .agg(F.sum("reading_value").alias("kwh"))
     )

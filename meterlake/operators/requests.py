@@ -16,8 +16,10 @@ from meterlake.models.forecaster import Forecaster
 from meterlake.operators.anomalies import score
 from meterlake.operators.contexts import contexts_in_ranges
 from meterlake.operators.forecasts import forecast_document
+from meterlake.operators.lookups import lookup
+from meterlake.operators.narrowing import narrow_to_days, narrow_to_meters
 from meterlake.operators.numbering import with_pages
-from meterlake.operators.reads import TIME, daily_totals, error_reads, hourly_totals, interval_reads, measured_reads
+from meterlake.operators.reads import TIME, daily_totals, error_reads, interval_reads
 from meterlake.operators.rejects import accepted, rejected
 from meterlake.operators.rollups import consumption_per_period
 from meterlake.workspace import materialize
@@ -50,18 +52,17 @@ def answer_consumption(requests: DataFrame, reads: DataFrame) -> Answers:
         year=F.when(has_year, F.col("request_year").try_cast("int")),
     )
     key = ["meter_id", "year", "grain"]
+    grain = F.when(~F.col("grain").isin("weekly", "monthly"), "daily").otherwise(F.col("grain"))
+    asked = checked.withColumn("grain", grain)
+    daily = daily_totals(narrow_to_meters(interval_reads(reads), accepted(checked)))
     periods = (
-        consumption_per_period(daily_totals(interval_reads(reads)).repartition("meter_id"))
+        consumption_per_period(daily.repartition("meter_id"))
         .groupBy(key)
         .agg(F.sort_array(F.collect_list(F.struct("period", "consumption"))).alias("periods"))
+        .join(asked.select(key).distinct(), key, "left_semi")
     )
-    grain = F.when(~F.col("grain").isin("weekly", "monthly"), "daily").otherwise(F.col("grain"))
     status = F.when(F.col("reject_reason").isNotNull(), "invalid").when(F.isnull("periods"), "empty").otherwise("ok")
-    answered = materialize(
-        checked.withColumn("grain", grain)
-        .join(periods, key, "left")
-        .select("request_id", *key, status.alias("status"), "periods")
-    )
+    answered = lookup(asked, periods, key, "left").withColumn("status", status)
 
     def as_json_row(item: Column) -> Column:
         by_day = _json_array("meter_id", F.lpad(item["period"].cast("string"), 8, "0"), item["consumption"])
@@ -91,8 +92,7 @@ def answer_anomalies(requests: DataFrame, bands: DataFrame, page_rows: int = PAG
     first, last = F.greatest("start", "first_day"), F.least(F.date_sub("end", 1), "last_day")
     wanted = (F.col("outlier_only") != "1") | (F.col("anomaly") != 0)
     matched = (
-        accepted(checked)
-        .join(stored, "meter_id")
+        lookup(accepted(checked), stored, ["meter_id"])
         .where(first <= last)
         .withColumn("month", F.explode(F.sequence(_month_number(first), _month_number(last))))
         .join(score(bands).withColumn("month", _month_number(F.col("ds"))), ["meter_id", "month"])
@@ -114,18 +114,17 @@ def answer_outages(requests: DataFrame, reads: DataFrame, geo: DataFrame, page_r
         start=parse_time(F.col("data_start"), CLOCK_TIME),
         end=parse_time(F.col("data_end"), CLOCK_TIME),
     )
-    errors = error_reads(reads).select("meter_id", TIME, "error_value", day_of(TIME).alias("ds"))
+    errors = narrow_to_days(error_reads(reads), accepted(checked), "start", "end").withColumn("ds", day_of(TIME))
     span = errors.agg(F.struct(F.min("ds").alias("first"), F.max("ds").alias("last"))).scalar()
     days = days_from(F.greatest(day_of("start"), "span.first"), F.least(day_of("end"), "span.last"))
     code_fits = (F.coalesce("error_code", F.lit("")) == "") | (F.col("error_value") == F.col("error_code"))
     matched = (
         accepted(checked)
         .withColumn("span", span)
-        .where(F.col("span.first").isNotNull())
-        .select("request_id", "start", "end", "error_code", F.explode(days).alias("ds"))
-        .join(errors, "ds")
+        .withColumn("ds", F.explode(F.when(F.col("span.first").isNotNull(), days)))
+        .select("request_id", "start", "end", "error_code", "ds")
+        .join(lookup(errors, geo, ["meter_id"]), "ds")
         .where(F.col(TIME).between(F.col("start"), F.col("end")) & code_fits)
-        .join(geo, "meter_id")
         .withColumn("date_str", date_text(TIME))
         .select("request_id", *OUTAGE_COLUMNS)
     )
@@ -153,13 +152,13 @@ def answer_forecasts(requests: DataFrame, reads: DataFrame, model: Forecaster) -
         end=day_of(parse_time(F.col("data_end"), ISO_DATE)),
     )
     key = ["meter_id", "start", "end"]
-    contexts = contexts_in_ranges(hourly_totals(measured_reads(reads)), accepted(checked).select(key).distinct())
+    contexts = contexts_in_ranges(reads, materialize(accepted(checked).select(key).distinct()))
     weeks = (
         model.predict(contexts)
         .groupBy(key)
         .agg(collect_slots(F.col("forecast_time"), F.col("consumption")).alias("hours"))
     )
-    answered = materialize(accepted(checked).join(weeks, key, "left").select("request_id", "meter_id", "hours"))
+    answered = lookup(accepted(checked), weeks, key, "left")
     rows = answered.select("request_id", "meter_id", F.inline("hours").alias("forecast_time", "consumption"))
     points = F.transform(F.coalesce("hours", F.array()), lambda at: F.struct(epoch_millis(at["slot"]), at["value"]))
     return Answers(

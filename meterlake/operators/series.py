@@ -16,6 +16,7 @@ from meterlake.functions.times import (
     one_year_before,
     start_of_hour,
 )
+from meterlake.operators.lookups import lookup
 from meterlake.operators.numbering import with_row_numbers
 from meterlake.operators.reads import between, daily_totals, for_meters, hourly_totals, measured_reads
 from meterlake.operators.weather import MEASURES, hourly_means
@@ -30,7 +31,7 @@ def list_meters(reads: DataFrame, first: str | None = None, last: str | None = N
 
 def sample_meters(reads: DataFrame, n_meters: int) -> DataFrame:
     """The reads of the first ``n_meters`` meters in text order: the same sample on every run."""
-    return reads.join(list_meters(reads).limit(n_meters), "meter_id", "left_semi")
+    return lookup(reads, list_meters(reads).limit(n_meters), ["meter_id"], "left_semi")
 
 
 def meter_batches(reads: DataFrame, size: int, first_place: int = 1, last_place: int | None = None) -> DataFrame:

@@ -1,6 +1,6 @@
 """Patterns in how meters, towns and the fleet use energy."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -157,6 +157,6 @@ def _clip_state(kept: Column, n_before: Column, rounds: Column) -> Column:
     return _let(array_sum(kept) / F.size(kept), around)
 
 
-def _let(value: Column, body) -> Column:
+def _let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with the value computed once, however often the body mentions it."""
-    return F.get(F.transform(F.array(value), lambda bound: body(bound)), 0)
+    return F.get(F.transform(F.array(value), body), 0)

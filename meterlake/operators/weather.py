@@ -1,7 +1,8 @@
 """Weather per hour, day, week and year.
 
 Observations may be missing, repeated or off the hour. They are always reduced to one row per period before they meet
-meter data, so they never multiply it.
+meter data, so they never multiply it. The calendar bounds the tables per day and week, at a few megabytes a century
+however many observations there are, so they are marked for broadcast.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -30,17 +31,17 @@ def hourly_means(weather: DataFrame, start: Moment, end: Moment | None = None) -
 
 def daily_means(weather: DataFrame) -> DataFrame:
     """``ds`` and the mean of each measure, for the dates with observations."""
-    return weather.groupBy(day_of("observed_at").alias("ds")).agg(*_means())
+    return F.broadcast(weather.groupBy(day_of("observed_at").alias("ds")).agg(*_means()))
 
 
 def observed_week_parts(weather: DataFrame) -> DataFrame:
     """The distinct ``part_start`` of every week part with an observation."""
-    return weather.select(week_part_start("observed_at").alias("part_start")).distinct()
+    return F.broadcast(weather.select(week_part_start("observed_at").alias("part_start")).distinct())
 
 
 def weekly_apparent_temperature(weather: DataFrame) -> DataFrame:
     """``week_start, mean_apparent_f`` from Monday to Sunday."""
-    return weather.groupBy(week_start("observed_at").alias("week_start")).agg(_mean_apparent_f())
+    return F.broadcast(weather.groupBy(week_start("observed_at").alias("week_start")).agg(_mean_apparent_f()))
 
 
 def yearly_apparent_temperature(weather: DataFrame, year: int) -> DataFrame:

@@ -7,15 +7,21 @@ from contextlib import contextmanager
 from pyspark import cloudpickle
 from pyspark.sql import SparkSession
 
-# Results never depend on these. Lookups by meter or file leave it to adaptive execution to split a hot key.
+# Meter data compresses so well that a small shuffle can still mean much work or many files to write. Spark's own
+# floor of a megabyte per task would hand all of that to one core.
+SMALLEST_TASK = ("spark.sql.adaptive.coalescePartitions.minPartitionSize", "8k")
+
+# These affect speed only; results never depend on them.
 RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    SMALLEST_TASK[0]: SMALLEST_TASK[1],
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.checkpoint.compress": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",

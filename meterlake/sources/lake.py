@@ -11,12 +11,13 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meterlake.functions.parsing import COMPACT_DATE, parse_time
 from meterlake.functions.times import day_of
-from meterlake.operators.reads import CALENDAR_COLUMNS, READ_COLUMNS, TIME, date_str, on_days, with_calendar
+from meterlake.operators.reads import CALENDAR_COLUMNS, INTERVAL, READ_COLUMNS, TIME, date_str, on_days, with_calendar
 from meterlake.operators.rejects import accepted, rejected
 from meterlake.operators.rollups import DAILY, MONTHLY, WEEKLY
 from meterlake.sources.rollup_table import RollupTable
-from meterlake.sources.table import Table, append_once, distinct_values
+from meterlake.sources.table import Table, append_once
 from meterlake.workspace import cached
 
 ORIGIN_COLUMNS = {"file_name": "string", "line_no": "bigint"}
@@ -61,17 +62,31 @@ class Lake:
         load_ids, days = pending.agg(F.collect_set("load_id"), F.collect_set("ds")).first()
         if load_ids:
             self.file(self.clean.read(load_id=load_ids))
-        for rollup in self.rollups.values():
-            rollup.refresh(self.reads_on, days)
+        # Only the touched days are summed from reads. Their weeks and months come from the far smaller daily rollup.
+        self.rollups[DAILY.name].refresh(self.reads_on, days)
+        for grain in (WEEKLY, MONTHLY):
+            self.rollups[grain.name].refresh(self._daily_sums_on, days)
         if load_ids:
             self.published.append(self.load_dates.read(load_id=load_ids).select("load_id").distinct())
 
     def reads_on(self, days: Collection[date] | None = None) -> DataFrame:
         """The filed and historical reads of some days, or all of them."""
-        filed = self.reads.read() if days is None else self.reads.read(date_str=[date_str(day) for day in days])
-        filed = filed.select(*READ_COLUMNS)
+        filed = _partitions_on(self.reads, days).select(*READ_COLUMNS)
         return filed if self.history is None else filed.unionByName(on_days(self.history, days).select(*READ_COLUMNS))
 
+    def _daily_sums_on(self, days: Collection[date] | None) -> DataFrame:
+        """The daily rollup as one interval read per meter and day."""
+        return _partitions_on(self.rollups[DAILY.name].table, days).select(
+            "meter_id",
+            parse_time(F.col("date_str"), COMPACT_DATE).alias(TIME),
+            F.col("aggregated_consumption").alias("reading_value"),
+            F.lit(INTERVAL).alias("reading_type"),
+        )
+
+
+def _partitions_on(table: Table, days: Collection[date] | None) -> DataFrame:
+    return table.read() if days is None else table.read(date_str=[date_str(day) for day in days])
+
 
 def _with_origin(rows: DataFrame) -> DataFrame:
     """Not every source knows the file and line of a row."""

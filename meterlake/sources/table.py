@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from meterlake.session import default_setting
+from meterlake.session import SMALLEST_TASK, default_setting
 from meterlake.sources import folders
 from meterlake.workspace import cached
 
@@ -115,8 +115,7 @@ class Table:
         if self.sort_by:
             rows = rows.sortWithinPartitions(*self.partition_by, *self.sort_by)
         writer = rows.write.format(self.format).mode(mode).options(**self.options, **options)
-        # Opening a file costs more than writing a few rows, so many small partitions should not share one task.
-        with default_setting(rows.sparkSession, "spark.sql.adaptive.coalescePartitions.minPartitionSize", "4k"):
+        with default_setting(rows.sparkSession, *SMALLEST_TASK):
             writer.partitionBy(*self.partition_by).save(self.path)
 
 

@@ -1,4 +1,4 @@
-"""The text files that meters and other systems deliver. Folders are read recursively; ``file_name`` is the full path."""
+"""The text files that meters and other systems deliver. Folders are read recursively; ``file_name`` is a path."""
 
 import csv
 from collections.abc import Mapping
@@ -11,9 +11,11 @@ from pyspark.sql.types import StructType
 
 from meterlake.functions.parsing import CLOCK_TIME, LANDING_TIME, format_time, parse_time
 from meterlake.operators.layouts import LANDING, Layout
+from meterlake.operators.lookups import lookup
 from meterlake.operators.reads import TIME
 from meterlake.operators.weather import MEASURES
 from meterlake.sources.inputs import SCHEMAS
+from meterlake.workspace import materialize
 
 Reader = DataFrameReader | DataStreamReader
 CsvOptions = Mapping[str, str] | None
@@ -42,19 +44,22 @@ def read_lines(spark: SparkSession, folder: str, line_separator: str | None = No
     number follows from its distance to the split's first line and the sizes of the splits before it.
     """
     split = ["file_name", "split_start"]
-    lines = spark.read.text(folder, lineSep=line_separator, recursiveFileLookup=True).select(
+    scanned = spark.read.text(folder, lineSep=line_separator, recursiveFileLookup=True).select(
         _file_name(),
         F.col("_metadata.file_block_start").alias("split_start"),
         F.monotonically_increasing_id().alias("row_id"),
         F.col("value").alias("line"),
     )
+    # How files are split depends on the cores that are alive, so a second scan might hand out other ids.
+    lines = materialize(scanned)
     lines_before = F.sum("n_lines").over(Window.partitionBy("file_name").orderBy("split_start")) - F.col("n_lines")
     shifts = (
         lines.groupBy(split)
         .agg(F.min("row_id").alias("first_id"), F.count("*").alias("n_lines"))
         .select(*split, (lines_before + 1 - F.col("first_id")).alias("shift"))
     )
-    return lines.join(shifts, split).select("file_name", (F.col("row_id") + F.col("shift")).alias("line_no"), "line")
+    line_no = F.col("row_id") + F.col("shift")
+    return lookup(lines, shifts, split).select("file_name", line_no.alias("line_no"), "line")
 
 
 def read_flow_files(reader: Reader, folder: str) -> DataFrame:
@@ -108,17 +113,27 @@ def read_weather(spark: SparkSession, folder: str, csv_options: CsvOptions = Non
 
     Raises ``ValueError`` if a file lacks the time or one of the measures that the models use.
     """
-    headers = read_lines(spark, folder).where(F.col("line_no") == 1)
+    headers = _first_lines(spark, folder)
     layouts = headers.groupBy("line").agg(F.min("file_name")).collect()
     parts = []
     for header, example in layouts:
         rows = _read_weather_layout(spark, folder, header, example, csv_options)
         if len(layouts) > 1:
-            rows = rows.join(headers.where(F.col("line") == header), "file_name", "left_semi")
+            rows = lookup(rows, headers.where(F.col("line") == header), ["file_name"], "left_semi")
         parts.append(rows.drop("file_name"))
     return reduce(DataFrame.unionByName, parts) if parts else spark.createDataFrame([], SCHEMAS["weather_hourly"])
 
 
+def _first_lines(spark: SparkSession, folder: str) -> DataFrame:
+    return (
+        spark.read.text(folder, recursiveFileLookup=True)
+        .where(F.col("_metadata.file_block_start") == 0)
+        .select(_file_name(), "value", F.monotonically_increasing_id().alias("row_id"))
+        .groupBy("file_name")
+        .agg(F.min_by("value", "row_id").alias("line"))
+    )
+
+
 def _read_weather_layout(spark: SparkSession, folder: str, header: str, example: str, options: CsvOptions) -> DataFrame:
     names = [name.strip().lower() for name in next(csv.reader([header]))]
     names = [WEATHER_SYNONYMS.get(name, name) for name in names]

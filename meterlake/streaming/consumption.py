@@ -1,14 +1,16 @@
 """Consumption as reads stream in: daily totals, and the hours that exceed their forecast."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterlake.functions.energy import settled
 from meterlake.functions.times import date_text, day_of, month_start
 from meterlake.operators.forecasts import limits_per_hour
-from meterlake.operators.reads import TIME, hourly_totals, measured_reads, on_days
+from meterlake.operators.reads import READ_COLUMNS, TIME, hourly_totals, measured_reads, on_days
 from meterlake.operators.series import with_hour_start
-from meterlake.sources.table import Table, distinct_values
+from meterlake.sources.table import distinct_values
 from meterlake.streaming.live import LiveTable, fold
 
 READ_IDENTITY = ["meter_id", "obis_code", TIME, "reading_value"]
@@ -23,13 +25,8 @@ class LiveDailyRollup(LiveTable):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.seen = Table.declare(
-            spark,
-            f"{folder}/seen",
-            f"meter_id string, obis_code string, {TIME} timestamp_ntz, reading_value double, batch_id bigint, month date",
-            partition_by=("batch_id", "month"),
-            sort_by=(TIME,),
-        )
+        fields = ", ".join(f"{name} {READ_COLUMNS[name]}" for name in READ_IDENTITY)
+        self.seen = replace(self.monthly_table("seen", fields), partition_by=("batch_id", "month"), sort_by=(TIME,))
         self.totals = self.monthly_table("daily", "meter_id string, ds date, n_reads bigint, kwh double")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -79,7 +76,7 @@ class LiveForecastBreaches(LiveTable):
             .join(self.limits, ["meter_id", "hour_start"])
             .withColumns({"month": month_start("hour_start"), "alert": F.lit(None).cast("boolean")})
         )
-        fold(self.hours, additions, batch_id, _judge_hours)
+        fold(self.hours, additions, batch_id, _add_hours)
 
     def read(self) -> DataFrame:
         actual = settled(F.col("consumption")).alias("actual_kwh")
@@ -88,7 +85,8 @@ class LiveForecastBreaches(LiveTable):
 
 def _unseen(batch: DataFrame, earlier: DataFrame) -> DataFrame:
     """The distinct reads of the batch that aren't among the earlier ones, in one shuffle."""
-    marked = batch.withColumn("seen", F.lit(False)).unionByName(earlier.select(*READ_IDENTITY, F.lit(True).alias("seen")))
+    seen = earlier.select(READ_IDENTITY).withColumn("seen", F.lit(True))
+    marked = batch.withColumn("seen", F.lit(False)).unionByName(seen)
     return marked.groupBy(READ_IDENTITY).agg(F.bool_or("seen").alias("seen")).where(~F.col("seen"))
 
 
@@ -96,10 +94,13 @@ def _add_days(parts: DataFrame) -> DataFrame:
     return parts.groupBy("month", "meter_id", "ds").agg(F.sum("n_reads").alias("n_reads"), F.sum("kwh").alias("kwh"))
 
 
-def _judge_hours(parts: DataFrame) -> DataFrame:
-    """Add up each hour and hold it against its forecast. Parts that aren't judged yet carry the newer forecast."""
+def _add_hours(parts: DataFrame) -> DataFrame:
+    """Add up each hour and hold it against its forecast. New parts, which have no alert yet, set the forecast."""
     return (
         parts.groupBy("month", "meter_id", "hour_start")
-        .agg(F.sum("consumption").alias("consumption"), F.max_by("forecast_kwh", F.isnull("alert")).alias("forecast_kwh"))
+        .agg(
+            F.sum("consumption").alias("consumption"),
+            F.max_by("forecast_kwh", F.isnull("alert")).alias("forecast_kwh"),
+        )
         .withColumn("alert", settled(F.col("consumption")) > F.col("forecast_kwh"))
     )

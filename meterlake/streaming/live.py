@@ -54,10 +54,10 @@ class LiveTable(ABC):
     def read(self) -> DataFrame:
         """The result as of the last batch."""
 
-    def monthly_table(self, name: str, fields: str, sort_by: tuple[str, ...] = ()) -> Table:
+    def monthly_table(self, name: str, fields: str) -> Table:
         """A table that ``fold`` can maintain."""
         columns = f"{fields}, batch_id bigint, month date"
-        return Table.declare(self.spark, f"{self.folder}/{name}", columns, partition_by=("month",), sort_by=sort_by)
+        return Table.declare(self.spark, f"{self.folder}/{name}", columns, partition_by=("month",))
 
 
 def fold(table: Table, changes: DataFrame, batch_id: int, reduce: Callable[[DataFrame], DataFrame]) -> None:

@@ -8,6 +8,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from meterlake.session import SMALLEST_TASK, default_setting
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
@@ -33,7 +35,8 @@ def materialize(rows: DataFrame) -> DataFrame:
     context = rows.sparkSession.sparkContext
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(shared_folder(rows.sparkSession))
-    return rows.checkpoint()
+    with default_setting(rows.sparkSession, *SMALLEST_TASK):
+        return rows.checkpoint()
 
 
 @contextmanager

@@ -121,8 +121,8 @@ def _landing_reads() -> list[tuple]:
 
 def _feed_lines() -> list[tuple]:
     pick = random.Random(3).choice
-    times = ["2013-12-30 00:30:00.0000000", " 2013-03-31 01:29:59", "2013-02-30 00:00:00", "2013-01-01", "2013-1-1 0:0:0"]
-    times += ["2013-01-01 24:00:00", "2013-01-01T10:00:00", "2013-01-01 23:59:59 and more"]
+    times = ["2013-12-30 00:30:00.0000000", " 2013-03-31 01:29:59", "2013-02-30 00:00:00", "2013-01-01"]
+    times += ["2013-1-1 0:0:0", "2013-01-01 24:00:00", "2013-01-01T10:00:00", "2013-01-01 23:59:59 and more"]
 
     def long_line() -> str:
         fields = [pick(["H1", " H2", ""]), pick(["Std", "ToU ", "std", ""]), pick(times), pick(NUMBER_TEXTS), "S", "G "]
@@ -190,7 +190,8 @@ def _weather() -> list[tuple]:
     values = [None, -3.5, 0.0, 4.25, 4.25, 18.0]
     others = (1.0, 90, None, 1000.5, 2.0, None, 'a "b"', "Wet, misty")
     rows = [(at(pick(EDGES[:-4])), pick(values), pick(values), pick([None, 0.5, 0.75]), *others) for _ in range(50)]
-    return [*rows, *rows[:5], (at("2013-09-10 03:20"), None, None, None, *others), (at("2014-01-07 23:59"), 1, 2, 1, *others)]
+    rows += [(at("2013-09-10 03:20"), None, None, None, *others), (at("2014-01-07 23:59"), 1, 2, 1, *others)]
+    return [*rows, *rows[:5]]
 
 
 def _bands() -> list[tuple]:
@@ -233,14 +234,16 @@ def _responses() -> list[tuple]:
         *[body([odd, *week[1:]]) for odd in ("1", "NaN", True, [1])],
     ]
     replies = [("1", "2013-12-04", text) for text in usable[:2] + unusable]
-    replies += [(meter, "2013-03-31", usable[2]) for meter in ODD_IDS] + [("2", "2013-12-04", text) for text in unusable]
+    replies += [(meter, "2013-03-31", usable[2]) for meter in ODD_IDS]
+    replies += [("2", "2013-12-04", text) for text in unusable]
     return [(n, meter, at(start), text) for n, (meter, start, text) in enumerate(replies)]
 
 
 def _requests() -> list[tuple]:
     pick = random.Random(7).choice
     meters = [*METERS, "all-null", "7", "1' OR '1'='1", None]
-    days = ["0001-01-01", "2013-06-01", "2013-12-04", "2013-12-31", "9999-12-31", "2013-02-30", "2013-6-1", "soon", None]
+    days = ["0001-01-01", "2013-06-01", "2013-12-04", "2013-12-31", "9999-12-31"]
+    days += ["2013-02-30", "2013-6-1", "soon", None]
     times = ["0001-01-01 00:00:00", "2013-12-04 00:00:00", "2013-12-04 00:30:00", "9999-12-31 23:59:59"]
     times += ["2013-12-04", "2013-12-04 24:00:00", None]
     rows = []

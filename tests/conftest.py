@@ -59,7 +59,7 @@ def sample_dir() -> str:
 
 @pytest.fixture(scope="session")
 def fleet_dir() -> str:
-    """About a hundred meters: enough to judge a model."""
+    """About a hundred meters: enough to measure a model."""
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
 
 

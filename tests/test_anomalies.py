@@ -37,14 +37,15 @@ def test_planted_days_are_found_although_they_lie_within_the_yearly_range(spark)
 
 
 def test_odd_meters_get_finite_bands_and_do_not_disturb_others(spark):
-    odd = [read("single", "2013-05-01", 1.0), read("single", "2013-01-01", 1.0), read("single", "2014-01-01 00:01", 1.0)]
+    odd = [read("single", time, 1.0) for time in ("2013-01-01", "2013-05-01", "2014-01-01 00:01")]
     odd += [read("two", "2013-05-01", 1.0), read("two", END, 900.0), read("two", "2013-05-03", None)]
-    for meter, kwh in [("zero", 0.0), ("constant", 4.2), ("negative", -3.0), ("huge", 1e12)]:
+    constants = {"zero": 0.0, "constant": 4.2, "negative": -3.0, "huge": 1e12}
+    for meter, kwh in constants.items():
         odd += [read(meter, at("2013-03-01", days=n), kwh) for n in range(90)]
     scored = detect(frame(spark, "readings", odd + a_year("7")), END)
     assert_same(scored.where(F.col("meter_id") == "7"), detect(frame(spark, "readings", a_year("7")), END))
     days = scored.where(F.col("meter_id") != "7").toPandas()
-    assert days.groupby("meter_id").size().to_dict() == {"two": 2, "zero": 90, "constant": 90, "negative": 90, "huge": 90}
+    assert days.groupby("meter_id").size().to_dict() == {"two": 2, **dict.fromkeys(constants, 90)}
     assert np.isfinite(days[["yhat_lower", "yhat_upper"]]).all(axis=None)
     assert (days.anomaly == 0).all()
 
@@ -64,7 +65,8 @@ def test_the_fleet_lies_within_narrow_bands_and_a_rerun_replaces_only_its_run(sp
 
 def test_only_days_after_the_last_stored_one_are_added(spark, tmp_path):
     reads = [row for meter in ("new", "known", "done") for row in a_year(meter)]
-    history = [(meter, on(day), 1.0, 0.0, 2.0, on(END)) for meter, day in [("known", "2013-12-29"), ("done", "2013-12-31")]]
+    last_stored = {"known": on("2013-12-29"), "done": on("2013-12-31")}
+    history = [(meter, day, 1.0, 0.0, 2.0, on(END)) for meter, day in last_stored.items()]
     data_dir = write_tables(tmp_path / "data", readings=reads, band_history=history)
     detect_anomalies_incremental(spark, data_dir, str(tmp_path / "out"))
     added = detect_anomalies_incremental(spark, data_dir, str(tmp_path / "out"))
@@ -75,7 +77,8 @@ def test_only_days_after_the_last_stored_one_are_added(spark, tmp_path):
 
 def test_a_range_of_days_leaves_out_its_end(spark):
     uses = [11.436, 5.7, 8.9443160402, 20.0]
-    bands = frame(spark, "band_history", [("7", on("2013-01-01", n), kwh, 3.0, uses[2], on(END)) for n, kwh in enumerate(uses)])
+    days = [("7", on("2013-01-01", n), kwh, 3.0, uses[2], on(END)) for n, kwh in enumerate(uses)]
+    bands = frame(spark, "band_history", days)
     assert scored_days(bands, "2013-01-01", "2013-01-04").count() == 3
     (spike,) = scored_days(bands, "2013-01-01", "2013-01-04", outliers_only=True).collect()
     assert (spike.anomaly, spike.importance) == (1, pytest.approx(0.217880724))

@@ -60,7 +60,7 @@ def test_poles_the_date_line_and_the_limit_itself(spark, settings):
     scattered = random.uniform(-2000, 2000, (300, 2)) / METRES_PER_DEGREE
     date_line = np.column_stack([scattered[:, 0], np.where(scattered[:, 1] < 0, 180, -180) + scattered[:, 1]])
     pole = np.column_stack([90 - np.abs(scattered[:, 0]), random.uniform(-180, 180, 300)])
-    chains = [np.column_stack([50 + np.arange(100) * step / METRES_PER_DEGREE, np.ones(100)]) for step in (249.99, 250.01)]
+    chains = [np.outer(np.arange(100), (step / METRES_PER_DEGREE, 0)) + (50, 1) for step in (249.99, 250.01)]
     counts = assert_clusters(spark, [scattered + (50, -20), date_line, pole, *chains])
     assert counts[3:] == [1, 100]
     assert all(1 < count < 200 for count in counts[:3])

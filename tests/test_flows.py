@@ -76,4 +76,5 @@ def test_a_new_flow_needs_only_a_mapping(spark, decode):
         },
     )
     reads = decode(files_of(spark, "H|X01|\nM|7|\nR|20130101100000|4|\nT"), {"X01": flow})
-    assert rows_of(reads.select("meter_id", "obis_code", "reading_date_time")) == [("7", "2.8.0", at("2013-01-01 10:00"))]
+    (reading,) = reads.collect()
+    assert (reading.meter_id, reading.obis_code, reading.reading_date_time) == ("7", "2.8.0", at("2013-01-01 10:00"))

@@ -1,4 +1,4 @@
-"""The forecasters, judged on hours that they never saw, and the jobs around them."""
+"""The forecasters, measured on hours that they never saw, and the jobs around them."""
 
 import numpy as np
 import pandas as pd
@@ -15,7 +15,7 @@ from meterlake.plans import forecasting
 from meterlake.plans.model_runs import model_run
 from meterlake.sources.inputs import load
 from tests.builders import at, data_files, frame, json_lines, on, read, text_lines, write_tables
-from tests.compare import assert_same, rows_of, run_sql
+from tests.compare import rows_of, run_sql
 
 START, END = "2013-06-01", "2014-01-01"
 KEY = ["meter_id", "forecast_time"]
@@ -41,12 +41,12 @@ def pinball(actual: pd.Series, forecast: pd.Series) -> pd.Series:
 
 def assert_good_quantile(forecasts: pd.DataFrame, column: str, used: pd.DataFrame) -> None:
     """The forecasts cover about nine hours in ten, and beat repeating the week before."""
-    week_before = used.assign(forecast_time=used.forecast_time + pd.Timedelta(hours=168)).rename(columns={"used": "naive"})
-    judged = forecasts.merge(used, on=KEY).merge(week_before, on=KEY, how="left").fillna({"naive": 0})
+    week_before = used.rename(columns={"used": "naive"}).assign(forecast_time=used.forecast_time + pd.Timedelta("7D"))
+    known = forecasts.merge(used, on=KEY).merge(week_before, on=KEY, how="left").fillna({"naive": 0})
     assert not forecasts.duplicated(KEY).any()
     assert np.isfinite(forecasts[column]).all() and (forecasts[column] >= 0).all()
-    assert 0.8 < (judged.used <= judged[column]).mean() < 0.96
-    assert pinball(judged.used, judged[column]).sum() < 0.75 * pinball(judged.used, judged.naive).sum()
+    assert 0.8 < (known.used <= known[column]).mean() < 0.96
+    assert pinball(known.used, known[column]).sum() < 0.75 * pinball(known.used, known.naive).sum()
 
 
 def n_meters(used: pd.DataFrame, start: str, end: str) -> int:
@@ -83,7 +83,7 @@ def test_other_weather_gives_other_forecasts(spark, fleet_dir, used, tmp_path):
     forecasts = forecasting.forecast_fleet_with_weather(spark, fleet_dir, str(tmp_path)).toPandas()
     assert_good_quantile(forecasts, "consumption", used)
     saved = load_model(spark, str(tmp_path / "models" / "weather_forecaster"), Forecaster)
-    contexts = latest_contexts(hourly_history(load(spark, fleet_dir, "readings"), START, END), END)
+    contexts = latest_contexts(load(spark, fleet_dir, "readings"), START, END)
     weather, frost = load(spark, fleet_dir, "weather_hourly"), F.when(F.year("observed_at") == 2014, 10).otherwise(0)
     colder = weather.withColumns({name: F.col(name) - frost for name in ("temperature", "apparenttemperature")})
     in_the_cold = saved.predict(contexts, weather=colder.union(colder)).toPandas()
@@ -116,7 +116,7 @@ def test_odd_histories_get_sensible_forecasts(spark, model):
         *[read("brand-new", at("2013-12-31 18:00", hours=n), 0.5) for n in range(6)],
         *[read("stale", at("2013-08-01", hours=n), 5.0 if n % 24 == 18 else 0.2) for n in range(203)],
     ]
-    contexts = latest_contexts(hourly_history(frame(spark, "readings", reads), START, END), END)
+    contexts = latest_contexts(frame(spark, "readings", reads), START, END)
     high, low = (model.predict(contexts, 240, level).sort(KEY).toPandas() for level in (0.9, 0.1))
     assert high.forecast_time.tolist() == [at(END, hours=n) for n in range(240)] * 6
     assert (low.consumption >= 0).all() and (low.consumption <= high.consumption).all()
@@ -147,7 +147,8 @@ def test_unusable_replies_are_kept_and_other_runs_stay(spark, awkward_dir, tmp_p
     forecasting.store_forecast_results(spark, awkward_dir, str(tmp_path))
     assert untouched and data_files(tmp_path / "forecast" / "run_date=2013-11-20") == untouched
     quarantine = spark.read.parquet(str(tmp_path / "quarantine" / "replies")).where(F.col("meter_id") == "2")
-    assert rows_of(quarantine.groupBy("reject_reason").count()) == [("no_quantile", 6), ("not_json", 7), ("wrong_length", 2)]
+    reasons = quarantine.groupBy("reject_reason").count()
+    assert rows_of(reasons) == [("no_quantile", 6), ("not_json", 7), ("wrong_length", 2)]
 
 
 def test_the_network_gradient_matches_finite_differences():
@@ -156,7 +157,8 @@ def test_the_network_gradient_matches_finite_differences():
     inputs, targets = random.normal(0, 0.5, (6, 3, 4)), random.normal(size=(4, 4))
     targets[random.random(targets.shape) < 0.3] = np.nan
     differences = [
-        Network.over(weights + step, 3, 2).loss(inputs, targets) - Network.over(weights - step, 3, 2).loss(inputs, targets)
+        Network.over(weights + step, 3, 2).loss(inputs, targets)
+        - Network.over(weights - step, 3, 2).loss(inputs, targets)
         for step in np.eye(len(weights)) * 1e-6
     ]
     gradient = Network.over(weights, 3, 2).gradient(inputs, targets)
@@ -172,9 +174,9 @@ def test_the_recurrent_forecaster_stops_early_and_draws_repeatable_paths(spark,
     assert len(saved.losses) < Training().max_epochs and min(saved.losses) < 0.8 * saved.losses[0]
 
     one_meter = F.col("meter_id") == hours.meter_id[0]
-    alone = latest_contexts(hourly_history(load(spark, fleet_dir, "readings").where(one_meter), START, END), END)
+    alone = latest_contexts(load(spark, fleet_dir, "readings").where(one_meter), START, END)
     stored = spark.read.parquet(str(tmp_path / "sample_paths")).where(one_meter)
-    paths = [[row.samples for row in side.sort("forecast_time").collect()] for side in (saved.sample(alone, 100), stored)]
+    paths = [[row.samples for row in side.sort(KEY).collect()] for side in (saved.sample(alone, 100), stored)]
     np.testing.assert_allclose(*paths, atol=0.002)
 
 

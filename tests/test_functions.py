@@ -53,7 +53,8 @@ def test_time_arithmetic_ignores_the_session_zone(spark, moments):
 
     def describe(x):
         hour = times.hour_number(x)
-        return F.struct(times.start_of_hour(hour), times.day_of_hour(hour), times.epoch_millis(x), times.weekday_name(x))
+        from_hour = times.start_of_hour(hour), times.day_of_hour(hour)
+        return F.struct(*from_hour, times.epoch_millis(x), times.weekday_name(x))
 
     assert [tuple(row) for row in evaluate(spark, "timestamp_ntz", moments, describe)] == [
         (

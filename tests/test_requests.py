@@ -31,7 +31,8 @@ def test_consumption_is_an_array_of_rows_in_order(spark, tmp_path):
         request(3, "consumption", "7' OR '1'='1", "daily", "2013"),
         request(4, "consumption", "7", "daily", "last"),
     ]
-    requests.answer_consumption_requests(spark, write_tables(tmp_path, readings=reads, api_requests=asked), str(tmp_path))
+    data_dir = write_tables(tmp_path, readings=reads, api_requests=asked)
+    requests.answer_consumption_requests(spark, data_dir, str(tmp_path))
     assert bodies(tmp_path / "requests" / "consumption") == {
         0: [["7", "20130102", 2.0], ["7", "20131002", None], ["7", "20131230", 1.0]],
         1: [["7", 2013, 1, 3.0], ["7", 2013, 40, None]],
@@ -49,7 +50,8 @@ def test_anomalies_are_column_maps(spark, tmp_path):
         request(1, "anomaly", start="2013-01-01", end="2013-01-07", outliers="1"),
         request(2, "anomaly", start="2013-01-01", end="soon", outliers="1"),
     ]
-    requests.answer_anomaly_requests(spark, write_tables(tmp_path, band_history=bands, api_requests=asked), str(tmp_path))
+    data_dir = write_tables(tmp_path, band_history=bands, api_requests=asked)
+    requests.answer_anomaly_requests(spark, data_dir, str(tmp_path))
     answers = bodies(tmp_path / "requests" / "anomaly")
     assert answers[0] == {
         "meter_id": {"0": "7", "1": "7"},

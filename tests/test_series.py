@@ -31,7 +31,8 @@ def test_batches_are_capped_and_include_the_last_meter(spark):
 
 def test_equal_rows_are_numbered_across_partitions(spark, settings):
     settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
-    values = spark.range(6000, numPartitions=12).select(F.when(F.col("id") % 3 == 0, F.col("id")).otherwise(9).alias("v"))
+    mostly_nine = F.when(F.col("id") % 3 == 0, F.col("id")).otherwise(9)
+    values = spark.range(6000, numPartitions=12).select(mostly_nine.alias("v"))
     numbered = with_row_numbers(values, ["v"], "n").withColumn("task", F.spark_partition_id())
     rows = rows_of(numbered.select("n", "v", "task"))
     assert [(n, v) for n, v, _ in rows] == list(enumerate(sorted(n if n % 3 == 0 else 9 for n in range(6000)), start=1))

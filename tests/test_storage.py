@@ -93,7 +93,8 @@ def test_the_warehouse_gets_each_load_once(spark, tmp_path, in_database):
     held = warehouse.export_reads(frame(spark, "readings", READS))
     expected = frame(spark, "readings", READS[:-1])
     assert_same(held.select(expected.columns), expected)
-    assert rows_of(held.select("date_str", "week_of_year", "hour").distinct()) == [("20130331", 13, 1), ("20130501", 18, 0)]
+    calendar = held.select("date_str", "week_of_year", "hour").distinct()
+    assert rows_of(calendar) == [("20130331", 13, 1), ("20130501", 18, 0)]
     assert rows_of(warehouse.quarantined("reads").select("error_value", "reject_reason")) == [
         ("E" * 17, "long_error_value")
     ]

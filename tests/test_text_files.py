@@ -50,7 +50,8 @@ def test_landing_rows_are_either_clean_or_quarantined(spark, tmp_path):
 
 
 def test_a_mixed_field_is_split_into_value_and_error_code(spark, tmp_path):
-    landing = write_files(tmp_path / "in", {"a": "7|R1|2014010100241500|12.5|AGG|x|y\n7|R1|2014010100243000|E3|ERR|x|y"})
+    lines = "7|R1|2014010100241500|12.5|AGG|x|y\n7|R1|2014010100243000|E3|ERR|x|y"
+    landing = write_files(tmp_path / "in", {"a": lines})
     clean = ingest.load_landing_files(spark, landing, str(tmp_path / "lake"), "first", MIXED_VALUE)
     assert rows_of(clean.select("minute", "reading_value", "error_value")) == [(15, 12.5, None), (30, None, "E3")]
 
@@ -94,7 +95,8 @@ def test_files_of_differing_layouts_are_merged_by_name(spark):
 def test_weather_files_may_order_their_columns_as_they_like(spark, tmp_path):
     files = {
         "a.csv": 'summary,time,temperature,apparentTemperature,humidity\n"Wet, misty",2013-06-01 10:20:00,10,8,0.5\n',
-        "b.csv": "humidity,apparenttemperature,temperature,observed_at\n,9,20,2013-06-01 10:00:00\n1,1,1,2013-05-31 23:00:00",
+        "b.csv": "humidity,apparenttemperature,temperature,observed_at\n"
+        ",9,20,2013-06-01 10:00:00\n1,1,1,2013-05-31 23:00:00",
     }
     hourly = ingest.load_weather_files(spark, write_files(tmp_path / "in", files), str(tmp_path))
     assert rows_of(hourly) == [(at("2013-06-01 10:00"), 2, 15.0, 8.5, 0.5)]
@@ -118,12 +120,14 @@ def test_customer_loads_are_appended_once(spark, tmp_path):
 
 def test_positions_need_all_three_fields(spark, tmp_path):
     folder = write_files(tmp_path / "in", {"a.csv": " 07,-90,180\n,1,1\n8,999,1\n9,north,1\n10,1\n11,NaN,1\n"})
-    assert rows_of(warehouse.import_geo_files(spark, folder, str(tmp_path), "first")) == [(" 07", -90.0, 180.0, "first")]
+    stored = warehouse.import_geo_files(spark, folder, str(tmp_path), "first")
+    assert rows_of(stored) == [(" 07", -90.0, 180.0, "first")]
     reasons = Warehouse(spark, str(tmp_path)).quarantined("geo").groupBy("reject_reason").count()
     assert rows_of(reasons) == [("bad_position", 4), ("no_meter", 1)]
 
 
 def test_stray_address_headers_give_no_points(spark, tmp_path):
-    header, site = ",".join(["ID", *"BCDEFGHIJKLMNOPQ"]), '7,50.5,-1.5,1,"Row, East",N,Aton,S,QA,L,XV,XVM,00701,1,0,2,40'
+    header = ",".join(["ID", *"BCDEFGHIJKLMNOPQ"])
+    site = '7,50.5,-1.5,1,"Row, East",N,Aton,S,QA,L,XV,XVM,00701,1,0,2,40'
     folder = write_files(tmp_path, {"a.csv": "\n".join([header, site, header, site])})
     assert rows_of(outages.outage_points_from_files(spark, folder)) == [(50.5, -1.5, 40)] * 2

@@ -38,10 +38,12 @@ def daily_curve(meter: str, peak: int, size: float, hours: int = 24, wobble: flo
 
 def test_meters_are_segmented_by_shape_and_not_by_size(spark, tmp_path):
     peaks = {f"{peak:02}-{n}": peak for peak in (3, 8, 13, 19) for n in range(1, 6)}
-    reads = [row for n, (meter, peak) in enumerate(peaks.items()) for row in daily_curve(meter, peak, 3.0**n, 24, n / 99)]
-    reads += daily_curve("partial", 3, 1.0, hours=23) + daily_curve("negative", 3, -1.0) + daily_curve("zero", 3, 0.0)
+    reads = daily_curve("partial", 3, 1.0, hours=23) + daily_curve("negative", 3, -1.0) + daily_curve("zero", 3, 0.0)
+    for n, (meter, peak) in enumerate(peaks.items()):
+        reads += daily_curve(meter, peak, size=3.0**n, wobble=n / 99)
     segments = reports.load_shape_clusters(spark, write_tables(tmp_path, readings=reads)).collect()
-    assert {row.meter_id: row.cluster_id for row in segments} == {meter: f"{peak:02}-1" for meter, peak in peaks.items()}
+    first_with_same_peak = {meter: f"{peak:02}-1" for meter, peak in peaks.items()}
+    assert {row.meter_id: row.cluster_id for row in segments} == first_with_same_peak
     assert all(sum(row.shape) == pytest.approx(1) and np.argmax(row.shape) == peaks[row.meter_id] for row in segments)
 
 
