@@ -1,7 +1,8 @@
 """Industry flow files: a header, ``|``-separated records that inherit from the records above them, a trailer.
 
-Files come in as rows with a ``file_id`` and their ``content``. They are spread over the cluster before they are cut
-into lines, so the per-file windows need no further shuffle and never hold more than one input row's text.
+Files come in as rows with a ``file_id`` and their ``content``. An outermost record forgets everything above it, so a
+long file is cut there into pieces that are decoded independently. Pieces are spread over the cluster while they are
+still one row each, and the windows that hand parents down to their readings need no further shuffle.
 """
 
 from collections.abc import Callable, Iterable, Mapping
@@ -13,11 +14,13 @@ from pyspark.sql import functions as F
 from meterlake.functions.parsing import COMPACT_DATE, COMPACT_TIME, parse_number, parse_time, split_fields
 from meterlake.operators.lookups import lookup
 from meterlake.operators.reads import ACTIVE_ENERGY, INTERVAL, REACTIVE_ENERGY, REGISTER, TIME
+from meterlake.workspace import materialize
 
 SEPARATOR = "|"
 TRAILER_CODE = "ZPT"
 FLOW_NAME_POSITIONS = (1, 2)
 INTERVAL_MINUTES = 30
+PIECE_LINES = 2_000
 DECODED_COLUMNS = ("meter_id", "obis_code", TIME, "reading_value", "reading_type")
 
 
@@ -107,14 +110,12 @@ def decode_lines(files: DataFrame, flows: Mapping[str, Flow] = FLOWS) -> DataFra
 
 def decode_strictly(files: DataFrame, flows: Mapping[str, Flow] = FLOWS) -> DataFrame:
     """The readings of flawless files, and for every other file one row whose ``reject_reason`` is its first problem."""
-    flaw = F.when(F.col("problem").isNotNull(), F.coalesce("line_no", F.lit(1)))
-    return (
-        decode_lines(files, flows)
-        .withColumn("first_flaw", F.min(flaw).over(Window.partitionBy("file_id")))
-        .where(F.when(F.isnull("first_flaw"), F.col("is_reading")).otherwise(flaw == F.col("first_flaw")))
-        .withColumnRenamed("problem", "reject_reason")
-        .drop("first_flaw", "is_reading")
-    )
+    has_problem = F.col("problem").isNotNull()
+    lines = materialize(decode_lines(files, flows).where(F.col("is_reading") | has_problem))
+    first_flaw = F.min(F.struct("line_no", F.col("problem").alias("reject_reason")))
+    flawed = lines.where(has_problem).groupBy("file_id", "flow").agg(first_flaw.alias("flaw"))
+    readings = lookup(lines, flawed.select("file_id"), ["file_id"], "left_anti").drop("is_reading", "problem")
+    return readings.unionByName(flawed.select("file_id", "flow", "flaw.*"), allowMissingColumns=True)
 
 
 def decode_leniently(files: DataFrame, flows: Mapping[str, Flow] = FLOWS) -> DataFrame:
@@ -167,6 +168,26 @@ def _with_lines(files: DataFrame, flows: Mapping[str, Flow]) -> DataFrame:
     )
 
 
+def _pieces(files: DataFrame, flows: Mapping[str, Flow]) -> DataFrame:
+    """One row per ``piece`` of a body, with its ``first_line``. Every ``PIECE_LINES`` lines allow one cut."""
+    outermost = _per_flow({name: F.lit(flow.records[0].code) for name, flow in flows.items()})
+    resets = F.array_compact(F.transform("body", lambda line, at: F.when(_code(line) == outermost, at)))
+
+    def opens_a_stretch(at: Column, index: Column) -> Column:
+        return F.floor(at / PIECE_LINES) > F.floor(F.get("resets", index - 1) / PIECE_LINES)
+
+    def piece(start: Column, index: Column) -> Column:
+        length = F.coalesce(F.get("cuts", index + 1), F.size("body")) - start
+        return F.struct((start + 2).cast("long").alias("first_line"), F.slice("body", start + 1, length).alias("piece"))
+
+    return (
+        _with_lines(files, flows)
+        .withColumn("resets", resets)
+        .withColumn("cuts", F.array_prepend(F.filter("resets", opens_a_stretch), 0))
+        .select(*files.drop("content").columns, "flow", F.inline(F.transform("cuts", piece)))
+    )
+
+
 def _body_lines(files: DataFrame, flows: Mapping[str, Flow]) -> DataFrame:
     """One row per body line with its ``fields`` and ``level``: 0 for the outermost record, null if unknown."""
     code = F.get("fields", 0)
@@ -176,9 +197,11 @@ def _body_lines(files: DataFrame, flows: Mapping[str, Flow]) -> DataFrame:
     }
     reading_level = _per_flow({name: F.lit(len(flow.records) - 1) for name, flow in flows.items()})
     return (
-        _with_lines(files.repartition("file_id"), flows)
-        .select(*files.drop("content").columns, "flow", F.posexplode_outer("body").alias("index", "line"))
-        .withColumns({"line_no": F.col("index").cast("long") + 2, "fields": split_fields(F.col("line"), SEPARATOR)})
+        _pieces(files, flows)
+        .repartition("file_id", "first_line")
+        .select("*", F.posexplode_outer("piece").alias("index", "line"))
+        .withColumn("line_no", F.col("first_line") + F.col("index"))
+        .withColumn("fields", split_fields(F.col("line"), SEPARATOR))
         .withColumn("level", _per_flow(levels))
         .withColumn("is_reading", F.coalesce(F.col("level") == reading_level, F.lit(False)))
     )
@@ -186,7 +209,7 @@ def _body_lines(files: DataFrame, flows: Mapping[str, Flow]) -> DataFrame:
 
 def _with_parents(lines: DataFrame, flows: Mapping[str, Flow]) -> DataFrame:
     """Add ``latest_<level>``: the nearest line of each level at or above this one."""
-    so_far = Window.partitionBy("file_id").orderBy("line_no").rowsBetween(Window.unboundedPreceding, 0)
+    so_far = Window.partitionBy("file_id", "first_line").orderBy("line_no").rowsBetween(Window.unboundedPreceding, 0)
     line = F.struct("line_no", "fields", "readings_so_far")
     latest = {
         f"latest_{level}": F.last(F.when(F.col("level") == level, line), ignorenulls=True).over(so_far)

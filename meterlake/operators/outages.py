@@ -9,13 +9,14 @@ from meterlake.functions.times import (
     day_of,
     hours_after,
     minute_number,
+    month_start,
     seconds_between,
     wall_clock,
 )
 from meterlake.operators.lookups import lookup
 from meterlake.operators.proximity import with_clusters
 from meterlake.operators.reads import TIME, between, error_reads
-from meterlake.operators.sites import positions, real_sites
+from meterlake.operators.sites import positions, real_sites, with_town
 
 # A meter repeats its error every half hour, so reads no farther apart than this belong to one outage.
 EPISODE_GAP_MINUTES = 30
@@ -123,6 +124,32 @@ def upsert_counts(stored: DataFrame, counts: DataFrame, as_of: Moment) -> DataFr
     )
 
 
+def reliability(reads: DataFrame, addresses: DataFrame) -> DataFrame:
+    """Per town and month: outages per meter served (SAIFI), minutes per meter (SAIDI) and per outage (CAIDI).
+
+    A meter is served in the months in which it sent anything. An outage counts in the month in which it began, and
+    lasts until half an hour after its last error, when the next was due.
+    """
+    minutes = seconds_between(F.col("first_error"), F.col("last_error")).cast("double") / 60 + EPISODE_GAP_MINUTES
+    interruptions = (
+        episode_times(reads)
+        .groupBy("meter_id", month_start("first_error").alias("month_start"))
+        .agg(F.count("*").alias("n_outages"), F.sum(minutes).alias("minutes"))
+    )
+    served = reads.select("meter_id", month_start(TIME).alias("month_start")).distinct()
+    return (
+        with_town(served.join(interruptions, served.columns, "left").fillna(0), addresses)
+        .groupBy("town", "month_start")
+        .agg(
+            F.count("*").alias("n_meters"),
+            F.sum("n_outages").alias("n_outages"),
+            F.avg("n_outages").alias("saifi"),
+            F.avg("minutes").alias("saidi_minutes"),
+            F.try_divide(F.sum("minutes"), F.sum("n_outages")).alias("caidi_minutes"),
+        )
+    )
+
+
 def clusters(reads: DataFrame, geo: DataFrame, radius_m: float = CLUSTER_RADIUS_M) -> DataFrame:
     """Group each day's failed meters that a chain of steps of at most ``radius_m`` connects."""
     failed = error_reads(reads).select(day_of(TIME).alias("ds"), "meter_id").distinct().join(positions(geo), "meter_id")

@@ -100,6 +100,36 @@ def read_gaps(reads: DataFrame) -> DataFrame:
     ).where(F.col("n_days") > 0)
 
 
+def estimate_gaps(daily: DataFrame, window_days: int) -> DataFrame:
+    """An estimate for every missing day between two days of a meter.
+
+    It runs in a straight line from the mean day of the ``window_days`` before the gap to that of those after it.
+    """
+    if window_days < 1:
+        raise ValueError("an estimate needs at least one day on each side")
+    in_order = Window.partitionBy("meter_id").orderBy("day_no")
+    before, after, distance = F.col("before"), F.col("after"), F.col("distance")
+    return (
+        daily.withColumn("day_no", F.unix_date("ds"))
+        .withColumns(
+            {
+                "before": F.avg("consumption").over(in_order.rangeBetween(1 - window_days, 0)),
+                "onward": F.avg("consumption").over(in_order.rangeBetween(0, window_days - 1)),
+                "distance": F.lead("day_no").over(in_order) - F.col("day_no"),
+            }
+        )
+        .withColumn("after", F.lead("onward").over(in_order))
+        .where(distance > 1)
+        .withColumn("step", F.explode(F.sequence(F.lit(1), distance - 1)))
+        .select(
+            "meter_id",
+            F.date_add("ds", "step").alias("ds"),
+            (distance - 1).alias("gap_days"),
+            (before + (after - before) * F.col("step") / distance).alias("estimated_kwh"),
+        )
+    )
+
+
 def reporting_meters(reads: DataFrame) -> DataFrame:
     """Estimate the distinct meters per reading type and day, week and month.
 

@@ -118,12 +118,14 @@ def answer_outages(requests: DataFrame, reads: DataFrame, geo: DataFrame, page_r
     span = errors.agg(F.struct(F.min("ds").alias("first"), F.max("ds").alias("last"))).scalar()
     days = days_from(F.greatest(day_of("start"), "span.first"), F.least(day_of("end"), "span.last"))
     code_fits = (F.coalesce("error_code", F.lit("")) == "") | (F.col("error_value") == F.col("error_code"))
-    matched = (
+    asked_days = (
         accepted(checked)
         .withColumn("span", span)
         .withColumn("ds", F.explode(F.when(F.col("span.first").isNotNull(), days)))
         .select("request_id", "start", "end", "error_code", "ds")
-        .join(lookup(errors, geo, ["meter_id"]), "ds")
+    )
+    matched = (
+        lookup(lookup(errors, geo, ["meter_id"]), asked_days, ["ds"])
         .where(F.col(TIME).between(F.col("start"), F.col("end")) & code_fits)
         .withColumn("date_str", date_text(TIME))
         .select("request_id", *OUTAGE_COLUMNS)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from meterlake.functions.arrays import array_sum, collect_in_order
 from meterlake.functions.energy import settled
-from meterlake.functions.times import HOURS_PER_DAY, Moment
+from meterlake.functions.times import HOURS_PER_DAY, Moment, day_of_hour, month_start, start_of_hour
 from meterlake.operators.layouts import SEGMENT_GROUP_POSITION, TARIFF_POSITION
 from meterlake.operators.reads import TIME, between, interval_reads, measured_reads
 from meterlake.operators.rejects import accepted
@@ -86,6 +86,33 @@ def town_peaks(daily: DataFrame, addresses: DataFrame) -> DataFrame:
     )
 
 
+def peak_demand(hourly: DataFrame) -> DataFrame:
+    """Per meter and month: the hour of highest use, the earliest on ties, and the mean hour as a share of it.
+
+    Only days with reads in all 24 hours count, so a whole day's use is never taken for one hour's.
+    """
+    kwh = settled(F.col("consumption"))
+    peak_kwh, mean_kwh = F.col("peak.kwh"), F.col("mean_kwh")
+    return (
+        hourly.groupBy("meter_id", day_of_hour(F.col("hour_no")).alias("ds"))
+        .agg(
+            F.max(F.struct(kwh.alias("kwh"), (-F.col("hour_no")).alias("earliness"))).alias("peak"),
+            F.avg("consumption").alias("mean_kwh"),
+        )
+        .where(F.count("*") == HOURS_PER_DAY)
+        .groupBy("meter_id", month_start("ds").alias("month_start"))
+        .agg(F.count("*").alias("n_days"), F.max("peak").alias("peak"), F.avg("mean_kwh").alias("mean_kwh"))
+        .select(
+            "meter_id",
+            "month_start",
+            "n_days",
+            start_of_hour(-F.col("peak.earliness")).alias("peak_hour"),
+            peak_kwh.alias("peak_kwh"),
+            F.when(peak_kwh > 0, mean_kwh / peak_kwh).alias("load_factor"),
+        )
+    )
+
+
 def monthly_quantiles(daily: DataFrame, percents: Sequence[int]) -> DataFrame:
     """Per month: estimated percentiles of the fleet's daily totals, from sketches that are merged across tasks."""
     estimates = F.percentile_approx(settled(F.col("consumption")), [p / 100 for p in percents], SKETCH_ACCURACY)

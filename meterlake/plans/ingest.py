@@ -7,22 +7,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterlake.functions.parsing import LANDING_TIME
+from meterlake.functions.times import start_of_hour
 from meterlake.operators.flows import FLOWS, Flow, decode_strictly
 from meterlake.operators.layouts import LANDING, METER_EXPORT, Layout, normalize, normalize_household, normalize_lines
 from meterlake.operators.quality import partition_summary
 from meterlake.operators.reads import split_loads
 from meterlake.operators.rejects import accepted, rejected
-from meterlake.operators.series import with_hour_start
 from meterlake.operators.weather import hourly_means
 from meterlake.plans.defaults import DATA_START, FIRST_NEW_LOAD
-from meterlake.sources import text_files
+from meterlake.sources import folders, text_files
 from meterlake.sources.current_reads import CurrentReads
 from meterlake.sources.inputs import load
-from meterlake.sources.lake import Lake
+from meterlake.sources.lake import Lake, weather_table
 from meterlake.sources.table import Table
 from meterlake.sources.text_files import CsvOptions
 from meterlake.streaming.landing import LandingIntake
-from meterlake.workspace import materialize, output_folder
+from meterlake.workspace import output_folder
 
 
 def run_daily_ingest(
@@ -86,31 +86,36 @@ def load_export_files(
 
 
 def convert_flow_files(
-    spark: SparkSession, flow_dir: str, out_dir: str, time_format: str = LANDING_TIME, flows: Mapping[str, Flow] = FLOWS
+    spark: SparkSession,
+    flow_dir: str,
+    out_dir: str,
+    load_id: str,
+    time_format: str = LANDING_TIME,
+    flows: Mapping[str, Flow] = FLOWS,
 ) -> DataFrame:
-    """Flatten a folder of flow files into ``<out_dir>/landing``, and return the readings.
+    """Flatten a folder of flow files into ``<out_dir>/landing/<load_id>``, once, and return the readings.
 
-    A flawed file gives no readings and is listed in ``<out_dir>/rejected`` with its first flawed line.
+    A flawed file gives no readings. It is listed, with its first flawed line, under ``<out_dir>/rejected_flows``.
     """
-    decoded = materialize(decode_strictly(text_files.read_flow_files(spark.read, flow_dir).drop("received_at"), flows))
-    text_files.write_landing(accepted(decoded), f"{out_dir}/landing", time_format)
-    listed = rejected(decoded).select("file_id", "flow", "line_no", "reject_reason")
-    listed.write.csv(f"{out_dir}/rejected", mode="overwrite", header=True)
+    decoded = decode_strictly(text_files.read_flow_files(spark.read, flow_dir).drop("received_at"), flows)
+    columns = "file_id string, flow string, line_no bigint, reject_reason string, load_id string"
+    listed = Table.declare(spark, f"{out_dir}/rejected_flows", columns, partition_by=("load_id",))
+    listed.partition(load_id).overwrite(rejected(decoded))
+    landing = f"{out_dir}/landing/{load_id}"
+    # Written again, the files would get new names and the daily run would take them a second time.
+    if not folders.is_committed(spark, landing):
+        text_files.write_landing(accepted(decoded), landing, time_format)
     return accepted(decoded)
 
 
 def load_weather_files(
     spark: SparkSession, weather_dir: str, out_dir: str, start: str = DATA_START, csv_options: CsvOptions = None
 ) -> DataFrame:
-    """Store the hourly means of a folder of weather files, from ``start`` on."""
-    table = Table.declare(
-        spark,
-        f"{out_dir}/weather",
-        "hour_start timestamp_ntz, n_rows bigint, temperature double, apparenttemperature double, humidity double",
-        sort_by=("hour_start",),
-    )
-    table.overwrite(with_hour_start(hourly_means(text_files.read_weather(spark, weather_dir, csv_options), start)))
-    return table.read()
+    """Store the hourly means of a folder of weather files, from ``start`` on, as the weather of ``out_dir``."""
+    table = weather_table(spark, out_dir)
+    hours = hourly_means(text_files.read_weather(spark, weather_dir, csv_options), start)
+    table.overwrite(hours.withColumn("observed_at", start_of_hour("hour_no")))
+    return table.read().withColumnRenamed("observed_at", "hour_start")
 
 
 def clean_to_business(

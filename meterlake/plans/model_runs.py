@@ -8,35 +8,32 @@ from pyspark.sql import functions as F
 from meterlake.functions.times import as_datetime
 from meterlake.plans.anomalies import store_new_days
 from meterlake.plans.defaults import DATA_END, DATA_START, FORECAST_DAYS, PREVIOUS_DATA_END
-from meterlake.plans.forecasting import forecast_fleet, shared_forecaster
+from meterlake.plans.forecasting import shared_forecaster, store_forecast
 from meterlake.sources.inputs import load
 from meterlake.sources.results import anomaly_store, forecast_store
 from meterlake.workspace import output_folder
 
 
-def model_run(
+def run_models(
     spark: SparkSession,
     data_dir: str,
-    out_dir: str | None = None,
+    out_dir: str,
     start: str = DATA_START,
-    ends: Sequence[str] = (PREVIOUS_DATA_END, DATA_END),
+    end: str = DATA_END,
     days: int = FORECAST_DAYS,
 ) -> DataFrame:
-    """Run the model job once for each of ``ends``, and report per run and meter what the stores then hold.
+    """Run the model job on the reads up to ``end``, and report per run and meter what the stores then hold.
 
-    A run sees no reads after its end. It trains the forecaster only if none is saved, scores the days that aren't
-    stored yet and replaces its own forecast, so repeating or resuming it stores nothing twice.
+    It trains the forecaster only if none is saved, scores the days that aren't stored yet and replaces its own
+    forecast, so repeating or resuming a run stores nothing twice.
     """
-    if not ends:
-        raise ValueError("name the end of at least one run")
-    root, reads = output_folder(spark, out_dir), load(spark, data_dir, "readings")
-    model = shared_forecaster(reads, root, start, ends[0])
-    for end in ends:
-        store_new_days(reads, root, end)
-        forecast_fleet(spark, data_dir, root, start, end, days)
+    reads = load(spark, data_dir, "readings")
+    model = shared_forecaster(reads, out_dir, start, end)
+    store_new_days(reads, out_dir, end)
+    store_forecast(model, reads, out_dir, start, end, days)
 
-    hours = forecast_store(spark, root).read().select("run_date", "meter_id", "consumption")
-    scored = anomaly_store(spark, root).read().select("run_date", "meter_id", "anomaly")
+    hours = forecast_store(spark, out_dir).read().select("run_date", "meter_id", "consumption")
+    scored = anomaly_store(spark, out_dir).read().select("run_date", "meter_id", "anomaly")
     trained = F.col("run_date") == as_datetime(model.trained_until).date()
     return (
         hours.unionByName(scored, allowMissingColumns=True)
@@ -48,3 +45,20 @@ def model_run(
             F.count_if(F.col("anomaly") != 0).alias("flagged_days"),
         )
     )
+
+
+def model_run(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    start: str = DATA_START,
+    ends: Sequence[str] = (PREVIOUS_DATA_END, DATA_END),
+    days: int = FORECAST_DAYS,
+) -> DataFrame:
+    """Catch up on several model runs, one for each of ``ends`` in turn. Only the first can need to train."""
+    if not ends:
+        raise ValueError("name the end of at least one run")
+    root = output_folder(spark, out_dir)
+    for end in ends:
+        stored = run_models(spark, data_dir, root, start, end, days)
+    return stored

@@ -55,6 +55,11 @@ def outage_counts_upsert(
     return table.read().select("meter_id", *COUNT_DAYS, action.otherwise("kept").alias("action"))
 
 
+def outage_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each town's monthly indices of how often and how long supply failed, as regulators ask for them."""
+    return outages.reliability(load(spark, data_dir, "readings"), load(spark, data_dir, "site_addresses"))
+
+
 def outage_totals(spark: SparkSession, data_dir: str, threshold: int = sites.OUTAGE_THRESHOLD) -> DataFrame:
     """Count the momentary outages, and the sites, whose monthly count is above the threshold."""
     return sites.outage_totals(load(spark, data_dir, "site_addresses"), threshold)

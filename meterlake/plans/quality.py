@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from meterlake.operators import discovery, flows, quality, registers
 from meterlake.operators.layouts import LANDING, normalize
+from meterlake.operators.reads import daily_totals, measured_reads
 from meterlake.sources.inputs import load
 
 
@@ -40,6 +41,11 @@ def read_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.read_gaps(load(spark, data_dir, "readings"))
 
 
+def estimate_missing_days(spark: SparkSession, data_dir: str, window_days: int = 7) -> DataFrame:
+    """Estimate the use of every day in a gap from the days around it, so that bills and totals needn't fall short."""
+    return quality.estimate_gaps(daily_totals(measured_reads(load(spark, data_dir, "readings"))), window_days)
+
+
 def register_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check summed interval reads against the advance of the register, which reveals lost and doubled reads."""
     return registers.reconcile(load(spark, data_dir, "readings"))

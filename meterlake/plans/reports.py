@@ -11,7 +11,7 @@ from meterlake.operators import costs, usage
 from meterlake.operators.customers import parse_customers
 from meterlake.operators.layouts import normalize_household
 from meterlake.operators.numbering import with_row_numbers
-from meterlake.operators.reads import TIME, between, daily_totals, measured_reads
+from meterlake.operators.reads import TIME, between, daily_totals, hourly_totals, measured_reads
 from meterlake.operators.rejects import accepted
 from meterlake.operators.weather import yearly_apparent_temperature
 from meterlake.plans.defaults import DATA_END, LAST_MONTH_START, REPORT_YEAR
@@ -86,6 +86,11 @@ def town_peak_days(spark: SparkSession, data_dir: str) -> DataFrame:
     return usage.town_peaks(_daily_use(spark, data_dir), load(spark, data_dir, "site_addresses"))
 
 
+def monthly_peak_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each meter's peak hour and load factor per month, on which capacity charges and grid planning rest."""
+    return usage.peak_demand(hourly_totals(measured_reads(load(spark, data_dir, "readings"))))
+
+
 def temperature_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit how much each meter's daily use changes per degree Celsius, which reveals electric heating and cooling."""
     return usage.temperature_sensitivity(_daily_use(spark, data_dir), load(spark, data_dir, "weather_hourly"))

@@ -1,7 +1,17 @@
-"""The Parquet tables of a data folder, which the jobs in ``meterlake.plans`` start from."""
+"""The tables of a data folder, which the jobs in ``meterlake.plans`` start from.
+
+A table is either given, as the file or folder ``<name>.parquet``, or it is what earlier jobs stored in that folder.
+So one folder can serve as the lake, as the output of model runs and as the input of every report.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import StructType
+
+from meterlake.sources import folders
+from meterlake.sources.lake import Lake, weather_table
+from meterlake.sources.results import anomaly_store, forecast_store
+from meterlake.sources.table import Table
 
 SCHEMAS = {
     "readings": (
@@ -38,10 +48,24 @@ SCHEMAS = {
     ),
 }
 
+STORED_TABLES = {
+    "readings": lambda spark, root: Lake(spark, root).reads,
+    "weather_hourly": weather_table,
+    "meter_geo": lambda spark, root: Table.declare(spark, f"{root}/warehouse/geo", SCHEMAS["meter_geo"]),
+    "band_history": anomaly_store,
+    "forecast_history": forecast_store,
+}
+
 
 def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """``<data_dir>/<name>.parquet``, a file or a folder. The declared schema saves a pass over the footers."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    """A table with its declared columns. Stored reads also keep ``date_str``, by which time ranges prune them."""
+    given = f"{data_dir}/{name}.parquet"
+    if name in STORED_TABLES and not folders.exists(spark, given):
+        stored = STORED_TABLES[name](spark, data_dir)
+        if stored.exists():
+            partition = ", date_str string" if "date_str" in stored.partition_by else ""
+            return stored.read().to(StructType.fromDDL(SCHEMAS[name] + partition))
+    return spark.read.schema(SCHEMAS[name]).parquet(given)
 
 
 def follow(spark: SparkSession, folder: str, name: str) -> DataFrame:

@@ -21,7 +21,13 @@ from meterlake.sources.table import Table, append_once
 from meterlake.workspace import cached
 
 ORIGIN_COLUMNS = {"file_name": "string", "line_no": "bigint"}
-STORED_READ = READ_COLUMNS | {"reading_type": "string not null"} | CALENDAR_COLUMNS | ORIGIN_COLUMNS
+STORED_READ = {
+    **READ_COLUMNS,
+    "reading_type": "string not null",
+    "load_date": "date",
+    **CALENDAR_COLUMNS,
+    **ORIGIN_COLUMNS,
+}
 REJECTED_ROW = ORIGIN_COLUMNS | {"line": "string", "reject_reason": "string"}
 
 
@@ -36,7 +42,7 @@ class Lake:
         self.root = root
         self.history = history
         self.clean = table("clean", STORED_READ)
-        self.quarantine = table("quarantine", REJECTED_ROW)
+        self.quarantine = table("quarantine/landing", REJECTED_ROW)
         self.load_dates = table("load_dates", {"ds": "date"})
         self.reads = table("reads", STORED_READ, ("reading_type", "date_str"), sort_by=("meter_id", TIME))
         self.rollups = {g.name: RollupTable(spark, f"{root}/rollups/{g.name}", g) for g in (DAILY, WEEKLY, MONTHLY)}
@@ -47,13 +53,14 @@ class Lake:
         dates = self.load_dates.partition(load_id)
         if dates.is_built():
             return
+        today = F.current_date()
         with cached(_with_origin(normalized).select(*READ_COLUMNS, *ORIGIN_COLUMNS, "line", "reject_reason")) as rows:
             self.quarantine.partition(load_id).overwrite(rejected(rows))
-            self.clean.partition(load_id).overwrite(with_calendar(accepted(rows)))
+            self.clean.partition(load_id).overwrite(with_calendar(accepted(rows)).withColumn("load_date", today))
             dates.overwrite(accepted(rows).select(day_of(TIME).alias("ds")).distinct())
 
     def file(self, clean: DataFrame) -> None:
-        """Add clean reads with a ``load_id`` to the partitions of their own type and date, each load once."""
+        """Add clean reads, with ``load_id`` and ``load_date``, to their own partitions, each load once."""
         append_once(self.reads, with_calendar(_with_origin(clean)), "load_id", narrow_by="date_str")
 
     def publish(self) -> None:
@@ -65,7 +72,7 @@ class Lake:
         # Only the touched days are summed from reads. Their weeks and months come from the far smaller daily rollup.
         self.rollups[DAILY.name].refresh(self.reads_on, days)
         for grain in (WEEKLY, MONTHLY):
-            self.rollups[grain.name].refresh(self._daily_sums_on, days)
+            self.rollups[grain.name].refresh(self.daily_sums_on, days)
         if load_ids:
             self.published.append(self.load_dates.read(load_id=load_ids).select("load_id").distinct())
 
@@ -74,8 +81,8 @@ class Lake:
         filed = _partitions_on(self.reads, days).select(*READ_COLUMNS)
         return filed if self.history is None else filed.unionByName(on_days(self.history, days).select(*READ_COLUMNS))
 
-    def _daily_sums_on(self, days: Collection[date] | None) -> DataFrame:
-        """The daily rollup as one interval read per meter and day."""
+    def daily_sums_on(self, days: Collection[date] | None = None) -> DataFrame:
+        """The daily rollup as one interval read per meter and day: a small stand-in for reports on whole days."""
         return _partitions_on(self.rollups[DAILY.name].table, days).select(
             "meter_id",
             parse_time(F.col("date_str"), COMPACT_DATE).alias(TIME),
@@ -84,6 +91,12 @@ class Lake:
         )
 
 
+def weather_table(spark: SparkSession, root: str) -> Table:
+    """The lake's weather, one row per hour."""
+    measures = "temperature double, apparenttemperature double, humidity double"
+    return Table.declare(spark, f"{root}/weather", f"observed_at timestamp_ntz, n_rows bigint, {measures}")
+
+
 def _partitions_on(table: Table, days: Collection[date] | None) -> DataFrame:
     return table.read() if days is None else table.read(date_str=[date_str(day) for day in days])
 

@@ -72,7 +72,7 @@ def read_flow_files(reader: Reader, folder: str) -> DataFrame:
 
 
 def write_landing(reads: DataFrame, folder: str, time_format: str = LANDING_TIME) -> None:
-    """Replace ``folder`` with landing files that have a header. Only a value that holds the separator is quoted."""
+    """Add landing files with a header to ``folder``. Only a value that holds the separator is quoted."""
     if time_format not in (LANDING_TIME, CLOCK_TIME):
         raise ValueError(f"landing files have times as {LANDING_TIME} or {CLOCK_TIME}")
     rows = reads.select(
@@ -85,7 +85,7 @@ def write_landing(reads: DataFrame, folder: str, time_format: str = LANDING_TIME
     )
     rows.write.csv(
         folder,
-        mode="overwrite",
+        mode="append",
         sep=LANDING.separator,
         header=True,
         escape='"',

@@ -85,9 +85,9 @@ class Warehouse:
 
     def _table(self, name: str, schema: StructType) -> Appendable:
         if self.jdbc_url is None:
-            return Table(self.spark, f"{self.root}/{name}", schema)
+            return Table(self.spark, f"{self.root}/warehouse/{name}", schema)
         options = {"url": self.jdbc_url, "dbtable": f"meter_{name}", **self.jdbc_options.get(name, {})}
         return JdbcTable(self.spark, schema, options)
 
     def _quarantine_path(self, name: str) -> str:
-        return f"{self.root}/quarantine/{name}"
+        return f"{self.root}/quarantine/warehouse_{name}"

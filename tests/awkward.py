@@ -69,6 +69,8 @@ def _readings() -> list[tuple]:
         read("zero", "2013-12-04", 0.0),
         read("late-start", "2013-12-20 05:00", 1.5),
         read("untouched", "2013-09-10", 4.0),
+        *[read("hourly", at("2013-03-31", hours=n), float(n % 5)) for n in range(60)],
+        *[read("idle", at("2013-04-02", hours=n), 0.0) for n in range(24)],
         read("ID", "2013-12-10", 4.0),
         *[read("dial", at("2013-12-05", hours=6 * n), total, "AGG") for n, total in enumerate([10.0, 12.0, 13.0, 1.0])],
         read("dial", "2013-12-09 12:00", 9.0, "AGG"),

@@ -4,7 +4,7 @@ import pytest
 
 from meterlake import cli
 from meterlake.operators.layouts import MIXED_VALUE
-from tests.builders import on, write_tables
+from tests.builders import on, write_files, write_tables
 from tests.compare import rows_of
 
 
@@ -15,6 +15,25 @@ def test_a_job_runs_with_its_options_and_saves_its_result(spark, monkeypatch, tm
     assert rows_of(spark.read.parquet(str(tmp_path / "out"))) == [("7", 2013, 1, 1, 10.0, 5.0)]
 
 
+def test_one_folder_carries_the_way_from_files_to_reports(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(cli, "build_session", lambda: spark)
+    use = {on("2013-10-03", n): 60 if n == 50 else 10 + n % 3 for n in range(90)}
+    reads = "".join(f"7;1.8.0;{day:%Y%m%d}00240000;{kwh};;INT\n" for day, kwh in use.items())
+    weather = "time,temperature,apparenttemperature,humidity\n2013-11-22 10:00:00,-4,-9,0.5\n"
+    write_files(tmp_path, {"landing/a.csv": reads, "weather/a.csv": weather})
+    for command in (
+        "run_daily_ingest --landing-dir {0}/landing --lake-dir {0}/lake",
+        "load_weather_files --weather-dir {0}/weather --out-dir {0}/lake",
+        "run_models --data-dir {0}/lake --out-dir {0}/lake",
+        "anomalies_with_weather --data-dir {0}/lake --save {0}/days",
+        "forecast_cost_change --data-dir {0}/lake --save {0}/change",
+    ):
+        cli.main([word.format(tmp_path) for word in command.split()])
+    days = spark.read.parquet(str(tmp_path / "days")).select("ds", "anomaly", "temperature")
+    assert rows_of(days) == [(on("2013-11-22"), 1, -4.0)]
+    assert 0 < spark.read.parquet(str(tmp_path / "change")).first().cost_change < 0.5
+
+
 def test_layouts_are_chosen_by_name():
     command = "load_landing_files --landing-dir in --lake-dir lake --load-id 1 --layout".split()
     assert cli.build_parser().parse_args([*command, "mixed_value"]).layout is MIXED_VALUE

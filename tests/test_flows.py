@@ -24,7 +24,8 @@ def half_hourly(*body: str) -> str:
 
 def test_flow_files_become_landing_files_that_the_lake_loads(spark, tmp_path):
     folder = write_files(tmp_path / "in", {"a": HALF_HOURLY, "sub/b": REGISTERS, "c": half_hourly("99X|")})
-    ingest.convert_flow_files(spark, folder, str(tmp_path))
+    for _ in range(2):
+        ingest.convert_flow_files(spark, folder, str(tmp_path), "monday")
     assert set(text_lines(tmp_path / "landing")) == {
         HEADER,
         "1200000000001;1.8.0;2013010100240000;0.5;;INT",
@@ -32,14 +33,14 @@ def test_flow_files_become_landing_files_that_the_lake_loads(spark, tmp_path):
         "K701;;2013010216242424;10.5;;AGG",
         "K702;;2013010216242424;;;AGG",
     }
-    rejected = spark.read.csv(str(tmp_path / "rejected"), header=True)
-    assert rows_of(rejected) == [(f"file:{folder}/c", "D0275", "2", "unknown_code")]
+    rejected = spark.read.parquet(str(tmp_path / "rejected_flows"))
+    assert rows_of(rejected) == [(f"file:{folder}/c", "D0275", 2, "unknown_code", "monday")]
     clean = ingest.load_landing_files(spark, str(tmp_path / "landing"), str(tmp_path / "lake"), "flows")
     assert rows_of(clean.select("reading_value")) == [(None,), (0.5,), (0.7,), (10.5,)]
 
 
 def test_landing_files_can_have_clock_times(spark, tmp_path):
-    ingest.convert_flow_files(spark, write_files(tmp_path / "in", {"a": REGISTERS}), str(tmp_path), CLOCK_TIME)
+    ingest.convert_flow_files(spark, write_files(tmp_path / "in", {"a": REGISTERS}), str(tmp_path), "1", CLOCK_TIME)
     assert "K701;;2013-01-02 16:24:24;10.5;;AGG" in text_lines(tmp_path / "landing")
 
 
@@ -63,6 +64,18 @@ def test_skipped_readings_keep_their_half_hour(spark):
     assert rows_of(reads) == [("3.8.0", at("2013-01-02 00:00"), 2.0)]
 
 
+def test_a_long_file_is_decoded_in_pieces_but_rejected_whole(spark):
+    body = [line for n in range(1500) for line in (f"25B|{n}|AI|", "26B|20130101|", *["27B|A|1|"] * (n % 4))]
+    decoded = decode_strictly(files_of(spark, half_hourly(*body), half_hourly(*body, "99X|")))
+    sound = decoded.where(F.col("file_id") == 0)
+    assert rows_of(sound.select("meter_id", "reading_date_time")) == sorted(
+        (str(n), at("2013-01-01", minutes=30 * k)) for n in range(1500) for k in range(n % 4)
+    )
+    assert rows_of(sound.select("line_no")) == [(n,) for n, line in enumerate(body, 2) if line.startswith("27B")]
+    assert sound.select(F.spark_partition_id()).distinct().count() > 1
+    assert rows_of(decoded.where(F.col("file_id") == 1).select("line_no")) == [(len(body) + 2,)]
+
+
 @pytest.mark.parametrize("decode", [decode_strictly, decode_leniently])
 def test_a_new_flow_needs_only_a_mapping(spark, decode):
     flow = Flow(

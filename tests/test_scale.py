@@ -10,6 +10,7 @@ from meterlake.cli import jobs
 from meterlake.operators import lookups
 from meterlake.operators.reads import between, daily_totals, interval_reads, on_days
 from meterlake.plans import result_sql
+from meterlake.sources.inputs import load
 from meterlake.sources.lake import Lake
 from tests.builders import frame, on, read
 from tests.compare import assert_same, rows_of, run_sql
@@ -67,9 +68,10 @@ def test_time_ranges_prune_the_read_table(spark, tmp_path, plan_of):
     lake = Lake(spark, str(tmp_path))
     reads = frame(spark, "readings", [read("7", day, 1.0) for day in ("2013-05-31", "2013-06-01", "2013-06-03")])
     lake.file(reads.withColumn("load_id", F.lit("first")))
-    stored = interval_reads(lake.reads.read())
-    for narrowed in (between(stored, "2013-06-01", "2013-06-02"), on_days(stored, [on("2013-06-01")])):
-        assert re.search(r"PartitionFilters: \[[^]]*= INT[^]]*>= 20130601", plan_of(narrowed))
+    stored = interval_reads(load(spark, str(tmp_path), "readings"))
+    days = [on("2013-06-01"), on("2013-06-02")]
+    for narrowed in (between(stored, *days), on_days(stored, days)):
+        assert re.search(r"PartitionFilters: \[[^]]*= INT[^]]*>= 20130601[^]]*<= 20130602", plan_of(narrowed))
         assert rows_of(daily_totals(narrowed)) == [("7", on("2013-06-01"), 1.0)]
 
 
