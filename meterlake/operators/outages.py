@@ -99,13 +99,13 @@ def recent_counts(reads: DataFrame, as_of: Moment) -> DataFrame:
 
 
 def stated_counts(addresses: DataFrame) -> DataFrame:
-    """The counts that came with the addresses, one row per meter, as the table that ``upsert_counts`` starts from."""
-    return (
-        real_sites(addresses)
-        .groupBy("meter_id")
-        .agg(*[F.max(name).alias(name) for name in COUNT_DAYS])
-        .withColumns(dict.fromkeys(("inserted_at", "counted_at"), F.lit(None).cast("timestamp_ntz")))
-    )
+    """The counts that came with the addresses, one row per meter."""
+    return real_sites(addresses).groupBy("meter_id").agg(*[F.max(name).alias(name) for name in COUNT_DAYS])
+
+
+def add_new_sites(stored: DataFrame, stated: DataFrame) -> DataFrame:
+    """The stored counts, and the stated ones of the meters that aren't among them yet."""
+    return stored.unionByName(stated.join(stored, "meter_id", "left_anti"), allowMissingColumns=True)
 
 
 def upsert_counts(stored: DataFrame, counts: DataFrame, as_of: Moment) -> DataFrame:

@@ -1,5 +1,7 @@
 """Where and how often supply failed."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,7 +11,7 @@ from meterlake.operators.outages import CLUSTER_RADIUS_M, COUNT_DAYS, MAP_MARKER
 from meterlake.operators.reads import TIME
 from meterlake.plans.defaults import DATA_END, DATA_START
 from meterlake.sources.inputs import load
-from meterlake.sources.meter_table import meter_table, with_bucket
+from meterlake.sources.merged_table import MergedTable
 from meterlake.sources.text_files import CsvOptions, read_site_addresses
 from meterlake.workspace import output_folder
 
@@ -41,15 +43,14 @@ def outage_counts_upsert(
 ) -> DataFrame:
     """Count each meter's outages of the last day, week and month from its error reads, and upsert them per site.
 
-    An absent table starts from the counts that came with the addresses. ``action`` says what this run did to a row.
+    A site enters the table with the counts that came with its address. ``action`` says what this run did to a row.
     """
     counts = ", ".join(f"{name} int" for name in COUNT_DAYS)
-    path = f"{output_folder(spark, out_dir)}/site_outages"
-    table = meter_table(spark, path, f"{counts}, inserted_at timestamp_ntz, counted_at timestamp_ntz")
-    if not table.is_built():
-        table.overwrite(with_bucket(outages.stated_counts(load(spark, data_dir, "site_addresses"))))
+    columns = f"meter_id string, {counts}, inserted_at timestamp_ntz, counted_at timestamp_ntz"
+    table = MergedTable.by_meter(spark, f"{output_folder(spark, out_dir)}/site_outages", columns)
+    table.merge(outages.stated_counts(load(spark, data_dir, "site_addresses")), outages.add_new_sites)
     recent = outages.recent_counts(load(spark, data_dir, "readings"), as_of)
-    table.replace_partitions(with_bucket(outages.upsert_counts(table.read(), recent, as_of)))
+    table.merge(recent, partial(outages.upsert_counts, as_of=as_of))
     now = wall_clock(as_of)
     action = F.when(F.col("inserted_at") == now, "inserted").when(F.col("counted_at") == now, "updated")
     return table.read().select("meter_id", *COUNT_DAYS, action.otherwise("kept").alias("action"))

@@ -4,14 +4,13 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from meterlake.functions.times import month_start
 from meterlake.operators.corrections import merge_versions, winning_versions
 from meterlake.operators.reads import TIME
-from meterlake.sources.table import Table
+from meterlake.sources.merged_table import MergedTable
 
 COLUMNS = (
     f"meter_id string, obis_code string, reading_type string, {TIME} timestamp_ntz, reading_value double, "
-    "error_value string, load_date date, n_versions bigint, loads array<string>, month date"
+    "error_value string, load_date date, n_versions bigint, loads array<string>"
 )
 
 
@@ -19,20 +18,12 @@ class CurrentReads:
     """Partitioned by the month of the read, so a merge rewrites only the months that it corrects or adds to."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.table = Table.declare(spark, path, COLUMNS, partition_by=("month",))
+        self.table = MergedTable.by_month(spark, path, COLUMNS, TIME)
 
     def merge(self, reads: DataFrame, load_id: str) -> None:
         """Insert new reads and update corrected ones. Merging a ``load_id`` again changes nothing."""
-        self.table.merge(_with_month(winning_versions(reads)), partial(_merged, load_id=load_id))
+        self.table.merge(winning_versions(reads), partial(merge_versions, load_id=load_id))
 
     def read(self) -> DataFrame:
         """The current reads."""
-        return self.table.read().drop("loads", "month")
-
-
-def _merged(stored: DataFrame, incoming: DataFrame, load_id: str) -> DataFrame:
-    return _with_month(merge_versions(stored, incoming, load_id))
-
-
-def _with_month(reads: DataFrame) -> DataFrame:
-    return reads.withColumn("month", month_start(TIME))
+        return self.table.read().drop("loads")

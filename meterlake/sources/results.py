@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from meterlake.functions.times import day_of
 from meterlake.operators.forecasts import replace_runs
 from meterlake.operators.requests import Answers
-from meterlake.sources.table import LOSSLESS_CSV, Table
+from meterlake.sources.table import LOSSLESS_CSV, Table, distinct_values
+from meterlake.workspace import cached
 
 ANOMALY_FIELDS = (
     "meter_id string not null, ds date, new_meter boolean, consumption double, yhat_lower double, "
@@ -43,9 +44,17 @@ def as_stored_forecasts(forecasts: DataFrame) -> DataFrame:
     return forecasts.withColumn("run_date", day_of("forecast_start"))
 
 
+def adopt_forecasts(store: Table, history: DataFrame) -> None:
+    """Copy the runs of a history whose date has no folder in the store."""
+    rows = as_stored_forecasts(history)
+    absent = [day for day in distinct_values(rows, "run_date") if not store.partition(day).exists()]
+    store.replace_partitions(rows.where(F.col("run_date").isin(absent)))
+
+
 def merge_forecasts(store: Table, forecasts: DataFrame) -> None:
     """Replace the stored rows of the given meters and runs. Folders of other run dates aren't touched."""
-    store.merge(as_stored_forecasts(forecasts), replace_runs)
+    with cached(as_stored_forecasts(forecasts)) as new:
+        store.replace_partitions(replace_runs(store.read(run_date=distinct_values(new, "run_date")), new))
 
 
 def write_answers(answers: Answers, folder: str) -> None:

@@ -1,7 +1,7 @@
 """Partitioned file tables, and the ways of writing to them that are safe to repeat."""
 
 import re
-from collections.abc import Callable, Collection, Mapping
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass, field, replace
 from typing import Any, Protocol, Self
 
@@ -11,7 +11,6 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from meterlake.session import SMALLEST_TASK, default_setting
 from meterlake.sources import folders
-from meterlake.workspace import cached
 
 # CSV that reads back exactly as written, padding, quotes and line breaks included.
 LOSSLESS_CSV = {
@@ -96,17 +95,6 @@ class Table:
         """Replace the partitions that ``rows`` fall into. They are swapped in last, so ``rows`` may read them."""
         self._write(rows, "overwrite", partitionOverwriteMode="dynamic")
 
-    def merge(self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
-        """Replace the partitions that ``changes`` touch with ``combine(their stored rows, changes)``."""
-        if not self.exists():
-            self.replace_partitions(combine(self.read(), changes))
-            return
-        (name,) = self.partition_by
-        with cached(changes):
-            touched = distinct_values(changes, name)
-            if touched:
-                self.replace_partitions(combine(self.read(**{name: touched}), changes))
-
     def _write(self, rows: DataFrame, mode: str, **options: str) -> None:
         rows = rows.select(self.schema.names)
         if self.partition_by:

@@ -1,19 +1,20 @@
 """Consumption as reads stream in: daily totals, and the hours that exceed their forecast."""
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterlake.functions.energy import settled
 from meterlake.functions.times import date_text, day_of, month_start
 from meterlake.operators.forecasts import limits_per_hour
+from meterlake.operators.narrowing import narrow_to_days
 from meterlake.operators.reads import READ_COLUMNS, TIME, hourly_totals, measured_reads, on_days
 from meterlake.operators.series import with_hour_start
-from meterlake.sources.table import distinct_values
-from meterlake.streaming.live import LiveTable, fold
+from meterlake.sources.merged_table import MergedTable
+from meterlake.sources.table import Table, distinct_values
+from meterlake.streaming.live import LiveTable
 
 READ_IDENTITY = ["meter_id", "obis_code", TIME, "reading_value"]
+HOUR_KEY = ["meter_id", "hour_start"]
 
 
 class LiveDailyRollup(LiveTable):
@@ -25,27 +26,32 @@ class LiveDailyRollup(LiveTable):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        fields = ", ".join(f"{name} {READ_COLUMNS[name]}" for name in READ_IDENTITY)
-        self.seen = replace(self.monthly_table("seen", fields), partition_by=("batch_id", "month"), sort_by=(TIME,))
-        self.totals = self.monthly_table("daily", "meter_id string, ds date, n_reads bigint, kwh double")
+        identity = ", ".join(f"{name} {READ_COLUMNS[name]}" for name in READ_IDENTITY)
+        self.seen = Table.declare(
+            spark,
+            f"{folder}/seen",
+            f"{identity}, batch_id bigint, month date",
+            partition_by=("batch_id", "month"),
+            sort_by=(TIME,),
+        )
+        totals = "meter_id string, ds date, n_reads bigint, kwh double"
+        self.totals = MergedTable.by_month(spark, f"{folder}/daily", totals, "ds")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return measured_reads(stream).select(READ_IDENTITY)
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
-        days = distinct_values(batch, day_of(TIME))
+        days = distinct_values(batch, day_of(TIME)) if self.seen.exists() else []
         months = self.seen.read(month={day.replace(day=1) for day in days})
         earlier = on_days(months.where(F.col("batch_id") < batch_id), days)
         first_seen = self.seen.partition(batch_id)
         first_seen.overwrite(_unseen(batch, earlier).withColumn("month", month_start(TIME)))
-        additions = first_seen.read().select(
-            "month",
-            "meter_id",
-            day_of(TIME).alias("ds"),
-            F.lit(1).alias("n_reads"),
-            F.col("reading_value").alias("kwh"),
+        additions = (
+            first_seen.read()
+            .groupBy("meter_id", day_of(TIME).alias("ds"))
+            .agg(F.count("*").alias("n_reads"), F.sum("reading_value").alias("kwh"))
         )
-        fold(self.totals, _add_days(additions), batch_id, _add_days)
+        self.totals.merge(additions, _add_days, batch_id)
 
     def read(self) -> DataFrame:
         return self.totals.read().select(
@@ -57,30 +63,25 @@ class LiveForecastBreaches(LiveTable):
     """Alerts for the hours whose use exceeds the stored forecast.
 
     Every hour with a forecast keeps its running total, so a late read can raise an alert and a negative one can
-    withdraw it.
+    withdraw it. Reads that arrive before their hour has a forecast aren't counted.
     """
 
     def __init__(self, spark: SparkSession, folder: str, forecasts: DataFrame):
         super().__init__(spark, folder)
-        self.limits = limits_per_hour(forecasts)
-        self.hours = self.monthly_table(
-            "hours", "meter_id string, hour_start timestamp_ntz, consumption double, forecast_kwh double, alert boolean"
-        )
+        self.forecasts = forecasts
+        columns = "meter_id string, hour_start timestamp_ntz, consumption double, forecast_kwh double, alert boolean"
+        self.hours = MergedTable.by_month(spark, f"{folder}/hours", columns, "hour_start")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return measured_reads(stream).select("meter_id", TIME, "reading_value")
+        return narrow_to_days(measured_reads(stream), self.forecasts, "forecast_time", "forecast_time")
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
-        additions = (
-            with_hour_start(hourly_totals(batch).drop("n_reads"))
-            .join(self.limits, ["meter_id", "hour_start"])
-            .withColumns({"month": month_start("hour_start"), "alert": F.lit(None).cast("boolean")})
-        )
-        fold(self.hours, additions, batch_id, _add_hours)
+        additions = with_hour_start(hourly_totals(batch)).join(limits_per_hour(self.forecasts), HOUR_KEY)
+        self.hours.merge(additions.drop("n_reads"), _add_hours, batch_id)
 
     def read(self) -> DataFrame:
         actual = settled(F.col("consumption")).alias("actual_kwh")
-        return self.hours.read().where("alert").select("meter_id", "hour_start", actual, "forecast_kwh")
+        return self.hours.read().where("alert").select(*HOUR_KEY, actual, "forecast_kwh")
 
 
 def _unseen(batch: DataFrame, earlier: DataFrame) -> DataFrame:
@@ -90,14 +91,16 @@ def _unseen(batch: DataFrame, earlier: DataFrame) -> DataFrame:
     return marked.groupBy(READ_IDENTITY).agg(F.bool_or("seen").alias("seen")).where(~F.col("seen"))
 
 
-def _add_days(parts: DataFrame) -> DataFrame:
-    return parts.groupBy("month", "meter_id", "ds").agg(F.sum("n_reads").alias("n_reads"), F.sum("kwh").alias("kwh"))
+def _add_days(stored: DataFrame, new: DataFrame) -> DataFrame:
+    sums = [F.sum(name).alias(name) for name in ("n_reads", "kwh")]
+    return stored.unionByName(new).groupBy("meter_id", "ds").agg(*sums)
 
 
-def _add_hours(parts: DataFrame) -> DataFrame:
+def _add_hours(stored: DataFrame, new: DataFrame) -> DataFrame:
     """Add up each hour and hold it against its forecast. New parts, which have no alert yet, set the forecast."""
     return (
-        parts.groupBy("month", "meter_id", "hour_start")
+        stored.unionByName(new, allowMissingColumns=True)
+        .groupBy(HOUR_KEY)
         .agg(
             F.sum("consumption").alias("consumption"),
             F.max_by("forecast_kwh", F.isnull("alert")).alias("forecast_kwh"),

@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterlake.functions.times import month_start
 from meterlake.operators.flows import FLOWS, HALF_HOURLY_FLOW, decode_leniently
 from meterlake.operators.reads import TIME
-from meterlake.streaming.live import LiveTable, fold
+from meterlake.sources.merged_table import MergedTable
+from meterlake.streaming.live import LiveTable
 
 READ_KEY = ["meter_id", "obis_code", TIME]
 
@@ -19,20 +19,20 @@ class LiveFlowReads(LiveTable):
 
     def __init__(self, spark: SparkSession, folder: str, file_id_type: str = "string"):
         super().__init__(spark, folder)
-        self.reads = self.monthly_table(
-            "reads",
+        columns = (
             f"meter_id string, obis_code string, {TIME} timestamp_ntz, reading_value double, "
-            f"received_at timestamp_ntz, file_id {file_id_type}, line_no bigint",
+            f"received_at timestamp_ntz, file_id {file_id_type}, line_no bigint"
         )
+        self.reads = MergedTable.by_month(spark, f"{folder}/reads", columns, TIME)
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
         decoded = decode_leniently(batch, {HALF_HOURLY_FLOW: FLOWS[HALF_HOURLY_FLOW]})
-        fold(self.reads, decoded.select(*READ_KEY, *VERSION, month_start(TIME).alias("month")), batch_id, _newest)
+        self.reads.merge(decoded.select(*READ_KEY, *VERSION), _newest, batch_id)
 
     def read(self) -> DataFrame:
         return self.reads.read().select(*READ_KEY, "reading_value", "file_id")
 
 
-def _newest(versions: DataFrame) -> DataFrame:
-    newest = versions.groupBy("month", *READ_KEY).agg(F.max(F.struct(*VERSION)).alias("newest"))
-    return newest.select("month", *READ_KEY, "newest.*")
+def _newest(stored: DataFrame, new: DataFrame) -> DataFrame:
+    newest = stored.unionByName(new).groupBy(READ_KEY).agg(F.max(F.struct(*VERSION)).alias("newest"))
+    return newest.select(*READ_KEY, "newest.*")

@@ -2,19 +2,15 @@
 
 No read may be dropped for being late, so there is no watermark that would let Spark forget anything. What grows with
 time therefore doesn't live in Spark's state store but in Parquet, partitioned by month. Each batch is reduced first and
-then folded into the months that it touches.
+then merged into the months that it touches, under its batch number, so that a repeated batch counts once.
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from meterlake.sources.table import Table
-
 
 class LiveTable(ABC):
     """A stored result that follows a stream. Its tables and its checkpoint lie in ``folder`` and belong together."""
@@ -53,24 +49,3 @@ class LiveTable(ABC):
     @abstractmethod
     def read(self) -> DataFrame:
         """The result as of the last batch."""
-
-    def monthly_table(self, name: str, fields: str) -> Table:
-        """A table that ``fold`` can maintain."""
-        columns = f"{fields}, batch_id bigint, month date"
-        return Table.declare(self.spark, f"{self.folder}/{name}", columns, partition_by=("month",))
-
-
-def fold(table: Table, changes: DataFrame, batch_id: int, reduce: Callable[[DataFrame], DataFrame]) -> None:
-    """Replace each touched month with ``reduce`` of its stored rows and its ``changes``.
-
-    A month is swapped in whole and stamped with the batch, so a repeated batch skips the months that it reached.
-    """
-
-    def combine(stored: DataFrame, offered: DataFrame) -> DataFrame:
-        stamps = dict(stored.where(F.col("batch_id") >= batch_id).groupBy("month").agg(F.max("batch_id")).collect())
-        if max(stamps.values(), default=batch_id) > batch_id:
-            raise RuntimeError(f"{table.path} is ahead of batch {batch_id}: it was built with another checkpoint")
-        pending = offered.where(~F.col("month").isin(list(stamps)))
-        return reduce(stored.drop("batch_id").unionByName(pending)).withColumn("batch_id", F.lit(batch_id).cast("long"))
-
-    table.merge(changes, combine)

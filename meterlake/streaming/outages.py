@@ -1,7 +1,5 @@
 """Outages as error reads stream in: episodes per meter, and a map per hour."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,8 +7,9 @@ from meterlake.functions.times import hour_number, month_start, start_of_hour
 from meterlake.operators.outages import episodes, error_spans, merge_spans
 from meterlake.operators.reads import TIME, error_reads
 from meterlake.operators.sites import positions
-from meterlake.sources.table import distinct_values
-from meterlake.streaming.live import LiveTable, fold
+from meterlake.sources.merged_table import MergedTable
+from meterlake.sources.table import Table, distinct_values
+from meterlake.streaming.live import LiveTable
 
 CELLS_PER_DEGREE = 100
 MAP_KEY = ["hour_start", "lat_cell", "lon_cell"]
@@ -25,17 +24,18 @@ class LiveOutageEpisodes(LiveTable):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.pieces = self.monthly_table(
-            "episodes",
+        self.pieces = MergedTable.by_month(
+            spark,
+            f"{folder}/episodes",
             "meter_id string, first_error timestamp_ntz, last_error timestamp_ntz, error_value string, n_errors bigint",
+            "first_error",
         )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return error_reads(stream).select("meter_id", TIME, "error_value", "reading_type")
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
-        spans = error_spans(batch).withColumn("month", month_start("first_error"))
-        fold(self.pieces, spans, batch_id, partial(merge_spans, within=("month",)))
+        self.pieces.merge(error_spans(batch), _merge_within_months, batch_id)
 
     def read(self) -> DataFrame:
         return episodes(self.pieces.read())
@@ -49,25 +49,30 @@ class LiveOutageMap(LiveTable):
         cells = {f"{name}_cell": F.floor(F.col(name) * CELLS_PER_DEGREE).cast("int") for name in ("lat", "lon")}
         self.cells = positions(geo).withColumns(cells).drop("lat", "lon")
         counted = "hour_start timestamp_ntz, lat_cell int, lon_cell int, n_errors bigint"
-        self.meters = self.monthly_table("meters", f"{counted}, meter_id string")
-        self.map = self.monthly_table("map", f"{counted}, n_meters bigint")
+        self.meters = MergedTable.by_month(spark, f"{folder}/meters", f"{counted}, meter_id string", "hour_start")
+        mapped = f"{counted}, n_meters bigint, month date"
+        self.map = Table.declare(spark, f"{folder}/map", mapped, partition_by=("month",))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return error_reads(stream).select("meter_id", start_of_hour(hour_number(TIME)).alias("hour_start"))
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
-        dated = batch.withColumn("month", month_start("hour_start"))
-        counts = dated.groupBy(dated.columns).agg(F.count("*").alias("n_errors")).join(self.cells, "meter_id")
-        fold(self.meters, counts, batch_id, _add_errors)
+        counts = batch.groupBy(batch.columns).agg(F.count("*").alias("n_errors"))
+        self.meters.merge(counts.join(self.cells, "meter_id"), _add_errors, batch_id)
         self.map.replace_partitions(
-            self.meters.read(month=distinct_values(dated, "month"))
-            .groupBy("month", "batch_id", *MAP_KEY)
+            self.meters.read(distinct_values(batch, self.meters.part))
+            .groupBy(MAP_KEY)
             .agg(F.sum("n_errors").alias("n_errors"), F.count("*").alias("n_meters"))
+            .withColumn("month", month_start("hour_start"))
         )
 
     def read(self) -> DataFrame:
-        return self.map.read().drop("month", "batch_id")
+        return self.map.read().drop("month")
+
+
+def _merge_within_months(stored: DataFrame, new: DataFrame) -> DataFrame:
+    return merge_spans(stored.unionByName(new).withColumn("month", month_start("first_error")), within=("month",))
 
 
-def _add_errors(counts: DataFrame) -> DataFrame:
-    return counts.groupBy("month", *MAP_KEY, "meter_id").agg(F.sum("n_errors").alias("n_errors"))
+def _add_errors(stored: DataFrame, new: DataFrame) -> DataFrame:
+    return stored.unionByName(new).groupBy(*MAP_KEY, "meter_id").agg(F.sum("n_errors").alias("n_errors"))

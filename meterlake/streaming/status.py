@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterlake.operators.reads import ERROR, INTERVAL, TIME
-from meterlake.sources.meter_table import meter_table, with_bucket
+from meterlake.sources.merged_table import MergedTable
 from meterlake.streaming.live import LiveTable
 
 
@@ -18,11 +18,11 @@ class LiveMeterStatus(LiveTable):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.status = meter_table(
+        self.status = MergedTable.by_meter(
             spark,
             f"{folder}/status",
-            "last_seen timestamp_ntz, last_interval_time timestamp_ntz, last_error_time timestamp_ntz, "
-            "last_error_value string, in_outage boolean",
+            "meter_id string, last_seen timestamp_ntz, last_interval_time timestamp_ntz, "
+            "last_error_time timestamp_ntz, last_error_value string, in_outage boolean",
         )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -39,10 +39,10 @@ class LiveMeterStatus(LiveTable):
         )
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
-        self.status.merge(with_bucket(batch), _upsert)
+        self.status.merge(batch, _upsert, batch_id)
 
     def read(self) -> DataFrame:
-        return self.status.read().drop("bucket")
+        return self.status.read()
 
 
 def _upsert(stored: DataFrame, changed: DataFrame) -> DataFrame:

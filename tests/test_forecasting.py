@@ -100,6 +100,14 @@ def test_the_model_depends_on_neither_later_reads_nor_partitioning(spark, sample
     assert Forecaster.fit(hourly_history(altered, START, END), END) == model
 
 
+def test_a_faulty_meter_cannot_sway_the_model(spark, sample_dir, model):
+    swings = [1e9, -1e9, 1e9, -1e9, 1e9, -1e9, 1e-6]
+    faulty = frame(spark, "readings", [read("faulty", at("2013-12-18", days=n), swings[n % 7]) for n in range(14)])
+    swayed = Forecaster.fit(hourly_history(load(spark, sample_dir, "readings").union(faulty), START, END), END)
+    np.testing.assert_allclose(swayed.margins["0.9"], model.margins["0.9"], atol=0.05)
+    assert np.abs(list(swayed.weights.values())).max() < 2
+
+
 def test_a_saved_model_reloads_and_is_never_replaced(spark, tmp_path, model):
     save_model(spark, str(tmp_path / "model"), model)
     assert load_model(spark, str(tmp_path / "model"), Forecaster) == model

@@ -3,15 +3,17 @@
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterlake.session import default_setting
 from meterlake.sources.current_reads import CurrentReads
+from meterlake.sources.merged_table import MergedTable
 from meterlake.sources.table import LOSSLESS_CSV, Table, append_once
 from meterlake.sources.warehouse import Warehouse
 from meterlake.workspace import SHARED_FOLDER_SETTING, output_folder, shared_folder
 from tests.awkward import ODD_IDS
-from tests.builders import data_files, error, frame, read
+from tests.builders import data_files, error, frame, on, read
 from tests.compare import assert_same, rows_of
 
 COLUMNS = "load string, part int, value double"
@@ -48,12 +50,23 @@ def test_a_partition_name_cannot_leave_its_folder(table, name):
         table.partition(name)
 
 
-def test_a_merge_leaves_other_partitions_alone(spark, table, tmp_path):
-    table.append(frame(spark, COLUMNS, [("a", 1, 1.0), ("a", 2, 2.0)]))
-    untouched = data_files(tmp_path / "table" / "part=1")
-    table.merge(frame(spark, COLUMNS, [("b", 2, 3.0), ("b", 3, 4.0)]), lambda stored, new: stored.unionByName(new))
-    assert rows_of(table.read()) == [("a", 1, 1.0), ("a", 2, 2.0), ("b", 2, 3.0), ("b", 3, 4.0)]
-    assert data_files(tmp_path / "table" / "part=1") == untouched
+def test_a_merge_that_dies_while_swapping_partitions_loses_and_repeats_nothing(spark, tmp_path):
+    columns = "ds date, value double"
+    table = MergedTable.by_month(spark, str(tmp_path / "table"), columns, "ds")
+    first = [(on("2013-01-05"), 1.0), (on("2013-02-05"), 2.0), (on("2013-03-05"), 3.0)]
+    second = [(on("2013-02-06"), 4.0), (on("2013-03-06"), 5.0)]
+    table.merge(frame(spark, columns, first), DataFrame.unionByName, version=0)
+    earlier = data_files(tmp_path)
+    table.merge(frame(spark, columns, second), DataFrame.unionByName, version=1)
+    _, march = sorted(data_files(tmp_path) - earlier)
+    # As if the application had died after February's new copy was in place, and before March's.
+    (tmp_path / march).unlink()
+    assert rows_of(table.read()) == sorted(first + second[:1])
+    table.merge(frame(spark, columns, second), DataFrame.unionByName, version=1)
+    assert rows_of(table.read()) == sorted(first + second)
+    table.merge(frame(spark, columns, second), DataFrame.unionByName)
+    assert rows_of(table.read()) == sorted(first + second + second)
+    assert len(data_files(tmp_path)) == 5
 
 
 def test_an_interrupted_append_is_completed_and_never_repeated(spark, table, tmp_path):
