@@ -74,9 +74,19 @@ def days_from(first: Column, last: Column) -> Column:
     return F.when(first <= last, F.sequence(first, last))
 
 
+def month_key(time: Column | str) -> Column:
+    """A date or time as the number ``yyyyMM``."""
+    return F.year(time) * 100 + F.month(time)
+
+
+def date_key(time: Column | str) -> Column:
+    """A date or time as the number ``yyyyMMdd``."""
+    return month_key(time) * 100 + F.day(time)
+
+
 def date_text(time: Column | str) -> Column:
-    """A date or time as ``yyyyMMdd``."""
-    return F.replace(day_of(time).cast("string"), F.lit("-"))
+    """A date or time as the text ``yyyyMMdd``."""
+    return F.lpad(date_key(time).cast("string"), 8, "0")
 
 
 def weekday_name(time: Column | str) -> Column:

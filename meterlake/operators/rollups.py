@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterlake.functions.times import date_text, day_of, days_from, month_start, week_part_start, week_start
+from meterlake.functions.times import date_key, date_text, day_of, days_from, month_start, week_part_start, week_start
 from meterlake.operators.reads import INTERVAL, TIME, daily_totals, in_years, of_types
 
 
@@ -82,7 +82,7 @@ def consumption_per_period(daily: DataFrame) -> DataFrame:
 
     ``period`` is the date as a number, the ISO week or the month. Weeks are split by year but not by month.
     """
-    periods = _by_grain(daily=date_text("ds").cast("int"), weekly=F.weekofyear("ds"), monthly=F.month("ds"))
+    periods = _by_grain(daily=date_key("ds"), weekly=F.weekofyear("ds"), monthly=F.month("ds"))
     return (
         daily.select("meter_id", F.year("ds").alias("year"), "consumption", periods.alias("grain", "period"))
         .groupBy("meter_id", "year", "grain", "period")

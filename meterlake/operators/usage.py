@@ -172,11 +172,11 @@ def _clip_state(kept: Column, n_before: Column, rounds: Column) -> Column:
     """Where the clipping stands once ``kept`` remain of ``n_before`` days."""
 
     def around(mean: Column) -> Column:
-        squares = F.transform(kept, lambda kwh: (kwh - mean) * (kwh - mean))
+        squares = F.aggregate(kept, F.lit(0.0), lambda total, kwh: total + F.pow(kwh - mean, 2))
         return F.struct(
             kept.alias("kept"),
             mean.alias("mean"),
-            F.sqrt(array_sum(squares) / F.size(kept)).alias("deviation"),
+            F.sqrt(squares / F.size(kept)).alias("deviation"),
             (rounds + (F.size(kept) < n_before).cast("int")).alias("rounds"),
             (F.size(kept) == n_before).alias("stable"),
         )

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from meterlake.operators.corrections import merge_versions, winning_versions
 from meterlake.operators.reads import TIME
 from meterlake.sources.merged_table import MergedTable
+from meterlake.sources.table import MANY_WRITERS
 
 COLUMNS = (
     f"meter_id string, obis_code string, reading_type string, {TIME} timestamp_ntz, reading_value double, "
@@ -18,7 +19,7 @@ class CurrentReads:
     """Partitioned by the month of the read, so a merge rewrites only the months that it corrects or adds to."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.table = MergedTable.by_month(spark, path, COLUMNS, TIME)
+        self.table = MergedTable.by_month(spark, path, COLUMNS, TIME, MANY_WRITERS)
 
     def merge(self, reads: DataFrame, load_id: str) -> None:
         """Insert new reads and update corrected ones. Merging a ``load_id`` again changes nothing."""

@@ -6,7 +6,7 @@ from typing import Self
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from meterlake.functions.times import month_start
+from meterlake.functions.times import month_key
 from meterlake.sources.table import Table, distinct_values
 from meterlake.workspace import cached
 
@@ -23,23 +23,23 @@ class MergedTable:
     is either wholly merged or not at all. ``part`` says which partition a row belongs to.
     """
 
-    def __init__(self, spark: SparkSession, path: str, columns: str, part: Column):
-        self.part = part.cast("string").alias("part")
+    def __init__(self, spark: SparkSession, path: str, columns: str, part: Column, writers: int = 1):
+        self.part = part.cast("int").alias("part")
         self.files = Table.declare(
-            spark, path, f"{columns}, version bigint, part string, copy int", partition_by=("part", "copy")
+            spark, path, f"{columns}, version long, part int, copy int", partition_by=("part", "copy"), writers=writers
         )
 
     @classmethod
-    def by_month(cls, spark: SparkSession, path: str, columns: str, time: str) -> Self:
+    def by_month(cls, spark: SparkSession, path: str, columns: str, time: str, writers: int = 1) -> Self:
         """A table that grows with time. A merge rewrites only the months that it touches."""
-        return cls(spark, path, columns, month_start(time))
+        return cls(spark, path, columns, month_key(time), writers)
 
     @classmethod
     def by_meter(cls, spark: SparkSession, path: str, columns: str) -> Self:
         """A table with one row per meter."""
         return cls(spark, path, columns, F.pmod(F.xxhash64("meter_id"), METER_BUCKETS))
 
-    def read(self, parts: Collection[str] | None = None) -> DataFrame:
+    def read(self, parts: Collection[int] | None = None) -> DataFrame:
         """The current rows of some partitions, or of all."""
         return self._current(parts)[0]
 
@@ -54,7 +54,7 @@ class MergedTable:
         with cached(changes.select("*", self.part)) as placed:
             self._merge(placed.drop("part"), combine, version, distinct_values(placed, "part"))
 
-    def _merge(self, changes: DataFrame, combine: Combine, version: int | None, touched: list[str] | None) -> None:
+    def _merge(self, changes: DataFrame, combine: Combine, version: int | None, touched: list[int] | None) -> None:
         current, heads = self._current(touched)
         newest = max((head.version for head in heads.values()), default=-1)
         version = newest + 1 if version is None else version
@@ -65,7 +65,7 @@ class MergedTable:
         stamp = {"version": F.lit(version).cast("long"), "copy": 1 - _current_copy(heads)}
         self.files.replace_partitions(merged.withColumns(stamp))
 
-    def _current(self, parts: Collection[str] | None) -> tuple[DataFrame, dict[str, Row]]:
+    def _current(self, parts: Collection[int] | None) -> tuple[DataFrame, dict[int, Row]]:
         """The rows of the newer copies, and the ``version`` and ``copy`` of each."""
         both = self.files.read() if parts is None else self.files.read(part=parts)
         copies = both.groupBy("part", "copy").agg(F.max("version").alias("version")).collect()
@@ -73,5 +73,5 @@ class MergedTable:
         return both.where(F.col("copy") == _current_copy(heads)).drop("version", "part", "copy"), heads
 
 
-def _current_copy(heads: dict[str, Row]) -> Column:
+def _current_copy(heads: dict[int, Row]) -> Column:
     return F.col("part").isin([part for part, head in heads.items() if head.copy == 1]).cast("int")

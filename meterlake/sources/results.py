@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from meterlake.functions.times import day_of
 from meterlake.operators.forecasts import replace_runs
 from meterlake.operators.requests import Answers
-from meterlake.sources.table import LOSSLESS_CSV, Table, distinct_values
+from meterlake.sources.table import LOSSLESS_CSV, MANY_WRITERS, Table, distinct_values
 from meterlake.workspace import cached
 
 ANOMALY_FIELDS = (
@@ -66,4 +66,6 @@ def write_answers(answers: Answers, folder: str) -> None:
 def _run_store(spark: SparkSession, path: str, fields: str) -> Table:
     options = {**LOSSLESS_CSV, "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss[.SSSSSS]"}
     columns = f"{fields}, run_date date"
-    return Table.declare(spark, path, columns, partition_by=("run_date",), format="csv", options=options)
+    return Table.declare(
+        spark, path, columns, partition_by=("run_date",), writers=MANY_WRITERS, format="csv", options=options
+    )

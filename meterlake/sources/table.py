@@ -22,6 +22,9 @@ LOSSLESS_CSV = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
+# For tables that keep a month or a whole run of hourly or finer rows in one partition.
+MANY_WRITERS = 8
+
 
 class Appendable(Protocol):
     """A store that rows can be added to and read back from."""
@@ -37,6 +40,8 @@ class Appendable(Protocol):
 class Table:
     """A folder of files with a declared schema.
 
+    A write gathers each partition into as few files as its size allows. Where partitions are few and large,
+    ``writers`` shares each among that many tasks even before its size demands it.
     Text columns declared ``not null`` read back an empty string where CSV or a folder name lost it.
     """
 
@@ -45,6 +50,7 @@ class Table:
     schema: StructType
     partition_by: tuple[str, ...] = ()
     sort_by: tuple[str, ...] = ()
+    writers: int = 1
     format: str = "parquet"
     options: Mapping[str, str] = field(default_factory=dict)
 
@@ -98,8 +104,8 @@ class Table:
     def _write(self, rows: DataFrame, mode: str, **options: str) -> None:
         rows = rows.select(self.schema.names)
         if self.partition_by:
-            # Gathers each partition into few files, and splits one that is too large for a task.
-            rows = rows.hint("rebalance", *self.partition_by)
+            shared = rows.withColumn("_writer", F.spark_partition_id() % self.writers)
+            rows = shared.hint("rebalance", *self.partition_by, "_writer").drop("_writer")
         if self.sort_by:
             rows = rows.sortWithinPartitions(*self.partition_by, *self.sort_by)
         writer = rows.write.format(self.format).mode(mode).options(**self.options, **options)

@@ -10,7 +10,7 @@ from meterlake.operators.narrowing import narrow_to_days
 from meterlake.operators.reads import READ_COLUMNS, TIME, hourly_totals, measured_reads, on_days
 from meterlake.operators.series import with_hour_start
 from meterlake.sources.merged_table import MergedTable
-from meterlake.sources.table import Table, distinct_values
+from meterlake.sources.table import MANY_WRITERS, Table, distinct_values
 from meterlake.streaming.live import LiveTable
 
 READ_IDENTITY = ["meter_id", "obis_code", TIME, "reading_value"]
@@ -33,6 +33,7 @@ class LiveDailyRollup(LiveTable):
             f"{identity}, batch_id bigint, month date",
             partition_by=("batch_id", "month"),
             sort_by=(TIME,),
+            writers=MANY_WRITERS,
         )
         totals = "meter_id string, ds date, n_reads bigint, kwh double"
         self.totals = MergedTable.by_month(spark, f"{folder}/daily", totals, "ds")
@@ -70,7 +71,7 @@ class LiveForecastBreaches(LiveTable):
         super().__init__(spark, folder)
         self.forecasts = forecasts
         columns = "meter_id string, hour_start timestamp_ntz, consumption double, forecast_kwh double, alert boolean"
-        self.hours = MergedTable.by_month(spark, f"{folder}/hours", columns, "hour_start")
+        self.hours = MergedTable.by_month(spark, f"{folder}/hours", columns, "hour_start", MANY_WRITERS)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return narrow_to_days(measured_reads(stream), self.forecasts, "forecast_time", "forecast_time")

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from meterlake.operators.flows import FLOWS, HALF_HOURLY_FLOW, decode_leniently
 from meterlake.operators.reads import TIME
 from meterlake.sources.merged_table import MergedTable
+from meterlake.sources.table import MANY_WRITERS
 from meterlake.streaming.live import LiveTable
 
 READ_KEY = ["meter_id", "obis_code", TIME]
@@ -23,7 +24,7 @@ class LiveFlowReads(LiveTable):
             f"meter_id string, obis_code string, {TIME} timestamp_ntz, reading_value double, "
             f"received_at timestamp_ntz, file_id {file_id_type}, line_no bigint"
         )
-        self.reads = MergedTable.by_month(spark, f"{folder}/reads", columns, TIME)
+        self.reads = MergedTable.by_month(spark, f"{folder}/reads", columns, TIME, MANY_WRITERS)
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
         decoded = decode_leniently(batch, {HALF_HOURLY_FLOW: FLOWS[HALF_HOURLY_FLOW]})

@@ -20,6 +20,7 @@ def spark(tmp_path_factory):
         "local[*]",
         {
             "spark.sql.shuffle.partitions": "8",
+            "spark.default.parallelism": "2",
             "spark.driver.memory": "4g",
             "spark.driver.extraJavaOptions": f"-Dderby.system.home={scratch} {QUICK_COMPILER}",
             "spark.checkpoint.dir": str(scratch / "shared"),
