@@ -1,35 +1,84 @@
-"""Segments of meters with similar load shapes, by k-means."""
+"""Segments of meters with similar load shapes, by k-means.
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
+k-means can settle in a poor optimum, so several starts run side by side in the same aggregations and the best is kept.
+Their seeds are drawn as in k-means++, but by a hash of the meter id. Unlike with ``pyspark.ml``'s k-means, whose draws
+follow the partitioning, the same meters therefore always get the same segments.
+"""
+
+import json
+
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterlake.workspace import cached, materialize
+from meterlake.functions.arrays import array_sum
+from meterlake.workspace import materialize
+
+STARTS = 8
+MAX_ITERATIONS = 500
 
-# k-means can settle in a poor optimum, so the best of a few seeded starts is kept.
-STARTS = 3
-MAX_ITERATIONS = 300
-SHAPE_DECIMALS = 12
+# Shapes and centres that are closer than this differ only by the noise of floating-point sums.
+NOISE = 1e-12
 
 
 def segment(shapes: DataFrame, n_clusters: int) -> DataFrame:
     """Add a ``cluster_id``, the smallest meter of the cluster, to ``meter_id, shape``.
 
-    There are fewer than ``n_clusters`` clusters only if there are fewer distinct shapes.
+    There are fewer than ``n_clusters`` clusters if there are fewer distinct shapes.
     """
-    if n_clusters < 2:
-        raise ValueError("segmenting needs at least two clusters")
-    meters = materialize(shapes.withColumn("point", F.transform("shape", lambda share: F.round(share, SHAPE_DECIMALS))))
-    points = meters.groupBy("point").count().withColumn("features", array_to_vector("point"))
-    with cached(points):
-        if points.count() <= n_clusters:
-            assigned = meters.withColumn("prediction", F.col("point"))
-        else:
-            kmeans = KMeans(k=n_clusters, weightCol="count", maxIter=MAX_ITERATIONS, tol=0.0, initSteps=n_clusters)
-            fits = [kmeans.fit(points, {kmeans.seed: seed}) for seed in range(STARTS)]
-            best = min(fits, key=lambda model: model.summary.trainingCost)
-            assigned = best.transform(meters.withColumn("features", array_to_vector("point")))
-    # One row per cluster.
-    names = assigned.groupBy("prediction").agg(F.min("meter_id").alias("cluster_id"))
-    return assigned.join(F.broadcast(names), "prediction").select(*shapes.columns, "cluster_id")
+    if n_clusters < 1:
+        raise ValueError("segmenting needs at least one cluster")
+    meters = materialize(shapes)
+    if meters.isEmpty():
+        return meters.withColumn("cluster_id", F.col("meter_id"))
+    assigned = _with_nearest(meters, _best_centres(meters, _seeds(meters, n_clusters))[None])
+    one_row_per_cluster = assigned.groupBy("cluster").agg(F.min("meter_id").alias("cluster_id"))
+    return assigned.join(F.broadcast(one_row_per_cluster), "cluster").select(*shapes.columns, "cluster_id")
+
+
+def _seeds(meters: DataFrame, n_clusters: int) -> np.ndarray:
+    """``start x cluster x hour``. Each further seed is drawn in proportion to its squared distance from the others."""
+    any_meter = meters.withColumn("start", F.explode(F.lit(list(range(STARTS))))).withColumn("distance", F.lit(1.0))
+    seeds = _draw(any_meter, 0)
+    for turn in range(1, n_clusters):
+        drawn = _draw(_with_nearest(meters, seeds).where(F.col("distance") > NOISE**2), turn)
+        if len(drawn) < STARTS:
+            break
+        seeds = np.concatenate([seeds, drawn], axis=1)
+    return seeds
+
+
+def _draw(candidates: DataFrame, turn: int) -> np.ndarray:
+    """One shape per start: the winner of a race with exponential times, whose rates are the ``distance``."""
+    uniform = (F.pmod(F.xxhash64("meter_id", "start", F.lit(turn)), 2**52) + 0.5) / 2**52
+    winners = candidates.groupBy("start").agg(F.min_by("shape", -F.log(uniform) / F.col("distance")))
+    return np.array([[shape] for _, shape in sorted(winners.collect())])
+
+
+def _best_centres(meters: DataFrame, centres: np.ndarray) -> np.ndarray:
+    """Move all centres to the means of their meters until those of the best start stand still."""
+    mean_shape = F.array(*[F.avg(F.get("shape", hour)) for hour in range(centres.shape[2])])
+    for _ in range(MAX_ITERATIONS):
+        moved, costs, n_filled = centres.copy(), np.zeros(STARTS), np.zeros(STARTS)
+        clusters = _with_nearest(meters, centres).groupBy("start", "cluster").agg(mean_shape, F.sum("distance"))
+        for start, cluster, mean, cost in clusters.collect():
+            moved[start, cluster] = mean
+            costs[start] += cost
+            n_filled[start] += 1
+        best = np.lexsort((costs, -n_filled))[0]
+        if np.abs(moved[best] - centres[best]).max() < NOISE:
+            break
+        centres = moved
+    return centres[best]
+
+
+def _with_nearest(meters: DataFrame, centres: np.ndarray) -> DataFrame:
+    """One row per meter and ``start``, with the nearest ``cluster`` and the squared ``distance`` to it."""
+    starts = F.from_json(F.lit(json.dumps(centres.tolist())), "array<array<array<double>>>")
+    distances = F.transform("centres", lambda centre: array_sum(F.zip_with("shape", centre, lambda a, b: (a - b) ** 2)))
+    return (
+        meters.select("*", F.posexplode(starts).alias("start", "centres"))
+        .withColumn("distances", distances)
+        .withColumn("distance", F.array_min("distances"))
+        .withColumn("cluster", F.array_position("distances", F.col("distance")) - 1)
+    )

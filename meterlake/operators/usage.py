@@ -36,7 +36,7 @@ def clipped_bands(daily: DataFrame) -> DataFrame:
         return F.when(state["stable"], state).otherwise(clipped)
 
     days = F.col("days")
-    unclipped = _clip_state(days, F.size(days), F.lit(0)).withField("stable", F.lit(False))
+    unclipped = _clip_state(days, n_before=F.lit(0), rounds=F.lit(0))
     margin = BAND_DEVIATIONS * F.col("final.deviation")
     return (
         daily.groupBy("meter_id", F.year("ds").alias("year"))
@@ -169,7 +169,7 @@ def filter_values(reads: DataFrame, bands: DataFrame) -> DataFrame:
 
 
 def _clip_state(kept: Column, n_before: Column, rounds: Column) -> Column:
-    """Where the clipping stands once ``kept`` remain of ``n_before`` days."""
+    """Where the clipping stands once ``kept`` remain of ``n_before`` days, which is 0 before the first pass."""
 
     def around(mean: Column) -> Column:
         squares = F.aggregate(kept, F.lit(0.0), lambda total, kwh: total + F.pow(kwh - mean, 2))

@@ -1,4 +1,4 @@
-"""Spark sessions and the settings that the jobs work best with."""
+"""Spark sessions and the settings that the jobs work best with. No result depends on them."""
 
 import sys
 from collections.abc import Iterator, Mapping
@@ -11,14 +11,8 @@ from pyspark.sql import SparkSession
 # floor of a megabyte per task would hand all of that to one core.
 SMALLEST_TASK = ("spark.sql.adaptive.coalescePartitions.minPartitionSize", "8k")
 
-# These affect speed only; results never depend on them.
-RECOMMENDED_SETTINGS = {
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    SMALLEST_TASK[0]: SMALLEST_TASK[1],
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.execution.arrow.pyspark.enabled": "true",
+# Settings that must be known when the session starts.
+STARTUP_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.checkpoint.compress": "true",
@@ -26,11 +20,21 @@ RECOMMENDED_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+# Settings that apply unless the cluster or the caller has chosen otherwise.
+SQL_DEFAULTS = (
+    SMALLEST_TASK,
+    ("spark.sql.adaptive.forceOptimizeSkewedJoin", "true"),
+    ("spark.sql.execution.arrow.pyspark.enabled", "true"),
+)
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Without ``master``, ``spark-submit`` decides where it runs."""
-    builder = SparkSession.builder.appName("meterlake").config(map={**RECOMMENDED_SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    builder = SparkSession.builder.appName("meterlake").config(map={**STARTUP_SETTINGS, **(settings or {})})
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    for key, value in SQL_DEFAULTS:
+        spark.conf.set(key, spark.conf.get(key, value))
+    return spark
 
 
 @contextmanager

@@ -3,17 +3,18 @@
 from pyspark.sql import SparkSession
 
 
+def matching(spark: SparkSession, pattern: str) -> list[str]:
+    """The files and folders that match a path or glob pattern."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
+    found = path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path)
+    return [status.getPath().toString() for status in found or ()]
+
+
 def exists(spark: SparkSession, pattern: str) -> bool:
-    """Whether any file or folder matches a path or glob pattern."""
-    filesystem, path = _resolve(spark, pattern)
-    return bool(filesystem.globStatus(path))
+    """Whether anything matches a path or glob pattern."""
+    return bool(matching(spark, pattern))
 
 
 def is_committed(spark: SparkSession, folder: str) -> bool:
     """Whether a write to the folder ran to its end."""
     return exists(spark, f"{folder}/_SUCCESS")
-
-
-def _resolve(spark: SparkSession, text: str):
-    path = spark._jvm.org.apache.hadoop.fs.Path(text)
-    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

@@ -29,19 +29,23 @@ MANY_WRITERS = 8
 class Appendable(Protocol):
     """A store that rows can be added to and read back from."""
 
-    def exists(self) -> bool: ...
+    def exists(self) -> bool:
+        """Whether the store can hold rows from earlier."""
 
-    def read(self) -> DataFrame: ...
+    def read(self) -> DataFrame:
+        """The stored rows."""
 
-    def append(self, rows: DataFrame) -> None: ...
+    def append(self, rows: DataFrame) -> None:
+        """Add rows."""
 
 
 @dataclass(frozen=True)
 class Table:
     """A folder of files with a declared schema.
 
-    A write gathers each partition into as few files as its size allows. Where partitions are few and large,
-    ``writers`` shares each among that many tasks even before its size demands it.
+    A write gathers each partition in one task, so that it becomes one file, and splits the tasks that get too much.
+    Where partitions are few and large, ``writers`` shares each among that many tasks from the start.
+
     Text columns declared ``not null`` read back an empty string where CSV or a folder name lost it.
     """
 
@@ -74,13 +78,14 @@ class Table:
             choices = {name: "{" + ",".join(map(_folder_value, values)) + "}" for name, values in wanted.items()}
             depth = max(map(self.partition_by.index, wanted)) + 1
             location += "".join(f"/{name}={choices.get(name, '*')}" for name in self.partition_by[:depth])
-        if not folders.exists(self.spark, location):
+        found = folders.matching(self.spark, location)
+        if not found:
             return no_rows(self.spark, self.schema)
         reader = self.spark.read.format(self.format).schema(self.schema).options(basePath=self.path, **self.options)
         # Left alone, Spark lists the partition folders with one task each.
         tasks = str(self.spark.sparkContext.defaultParallelism)
         with default_setting(self.spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", tasks):
-            return reader.load(location).select([_restored(column) for column in self.schema])
+            return reader.load(found).select([_restored(column) for column in self.schema])
 
     def partition(self, value: Any) -> Self:
         """One folder of the outermost partition column, as a table of its own."""
@@ -104,8 +109,8 @@ class Table:
     def _write(self, rows: DataFrame, mode: str, **options: str) -> None:
         rows = rows.select(self.schema.names)
         if self.partition_by:
-            shared = rows.withColumn("_writer", F.spark_partition_id() % self.writers)
-            rows = shared.hint("rebalance", *self.partition_by, "_writer").drop("_writer")
+            share = {"_writer": F.spark_partition_id() % self.writers} if self.writers > 1 else {}
+            rows = rows.withColumns(share).hint("rebalance", *self.partition_by, *share).drop(*share)
         if self.sort_by:
             rows = rows.sortWithinPartitions(*self.partition_by, *self.sort_by)
         writer = rows.write.format(self.format).mode(mode).options(**self.options, **options)

@@ -2,6 +2,7 @@
 
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -44,6 +45,18 @@ def test_only_the_wanted_partitions_are_listed(spark, table):
     assert table.read(part=[]).isEmpty()
 
 
+def test_a_partition_is_one_sorted_file_until_it_is_too_large(spark, settings, tmp_path):
+    settings({"spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k"})
+    table = Table.declare(spark, str(tmp_path), "key bigint, size string", partition_by=("size",), sort_by=("key",))
+    for size, n_rows in (("small", 100), ("large", 100_000)):
+        keys = spark.range(n_rows, numPartitions=10).select(F.xxhash64("id").alias("key"))
+        table.append(keys.withColumn("size", F.lit(size)))
+    assert len(data_files(tmp_path / "size=small")) == 1 < len(data_files(tmp_path / "size=large"))
+    for name in data_files(tmp_path):
+        keys = pq.read_table(tmp_path / name)["key"].to_pylist()
+        assert keys == sorted(keys)
+
+
 @pytest.mark.parametrize("name", ["", "a/b", "*", "{a,b}"])
 def test_a_partition_name_cannot_leave_its_folder(table, name):
     with pytest.raises(ValueError):

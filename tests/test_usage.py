@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from meterlake.models.segments import segment
 from meterlake.operators.quality import reporting_meters
 from meterlake.operators.usage import clipped_bands, monthly_quantiles
 from meterlake.plans import quality, reports
@@ -63,6 +64,15 @@ def test_every_meter_is_nearest_to_its_own_segment(spark, fleet_dir):
     assert distances.min(axis=1).sum() < 0.2 * ((shapes - shapes.mean(axis=0)) ** 2).sum()
 
 
+@pytest.mark.parametrize("n_partitions", [1, 7])
+def test_noisy_groups_of_unequal_size_are_recovered_on_any_partitioning(spark, n_partitions):
+    groups = np.repeat(range(4), [5, 12, 26, 6])
+    shapes = np.eye(24)[groups] + np.random.default_rng(3).normal(0, 0.07, (len(groups), 24))
+    meters = [(f"{group}-{n:02}", shape.tolist()) for n, (group, shape) in enumerate(zip(groups, shapes))]
+    rows = spark.createDataFrame(meters, "meter_id string, shape array<double>").repartition(n_partitions)
+    assert all(row.meter_id[0] == row.cluster_id[0] for row in segment(rows, 4).collect())
+
+
 def test_small_meter_counts_are_exact(spark, awkward_dir):
     exact = """
         SELECT grain, date_trunc(unit, reading_date_time)::DATE AS period_start, reading_type, count(*) AS n_reads,
