@@ -19,7 +19,10 @@ def with_row_numbers(rows: DataFrame, order: Sequence[Column | str], name: str)
     A range sort gives each partition a stretch of the order, and only the partitions' sizes are collected. Ties are
     broken by the partition that a row came from, so a large group of equal rows spreads over several ranges.
     """
-    ordered = rows.withColumn("_origin", F.spark_partition_id()).orderBy(*order, "_origin").drop("_origin")
+    # The number of ranges is stated, because equal rows compress so well that adaptive execution would merge theirs.
+    n_ranges = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = rows.withColumn("_origin", F.spark_partition_id()).repartitionByRange(n_ranges, *order, "_origin")
+    ordered = ranged.drop("_origin").sortWithinPartitions(*order)
     # Range bounds come from a sample, so the sort is pinned before anything is counted on it.
     pinned = materialize(ordered.withColumn(name, F.monotonically_increasing_id()))
     partition = F.shiftright(name, _ROW_BITS).cast("int")

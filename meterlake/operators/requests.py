@@ -91,11 +91,16 @@ def answer_anomalies(requests: DataFrame, bands: DataFrame, page_rows: int = PAG
     stored = bands.groupBy("meter_id").agg(F.min("ds").alias("first_day"), F.max("ds").alias("last_day"))
     first, last = F.greatest("start", "first_day"), F.least(F.date_sub("end", 1), "last_day")
     wanted = (F.col("outlier_only") != "1") | (F.col("anomaly") != 0)
-    matched = (
+    asked_months = (
         lookup(accepted(checked), stored, ["meter_id"])
         .where(first <= last)
         .withColumn("month", F.explode(F.sequence(_month_number(first), _month_number(last))))
-        .join(score(bands).withColumn("month", _month_number(F.col("ds"))), ["meter_id", "month"])
+        .select("request_id", "meter_id", "month", "start", "end", "outlier_only")
+    )
+    # The days are dealt out first, or the task that read a much-asked meter would write all its answers.
+    days = score(bands.hint("rebalance")).withColumn("month", _month_number(F.col("ds")))
+    matched = (
+        lookup(days, asked_months, ["meter_id", "month"])
         .where((F.col("ds") >= F.col("start")) & (F.col("ds") < F.col("end")) & wanted)
         .select("request_id", *ANOMALY_COLUMNS)
     )
@@ -124,12 +129,9 @@ def answer_outages(requests: DataFrame, reads: DataFrame, geo: DataFrame, page_r
         .withColumn("ds", F.explode(F.when(F.col("span.first").isNotNull(), days)))
         .select("request_id", "start", "end", "error_code", "ds")
     )
-    matched = (
-        lookup(lookup(errors, geo, ["meter_id"]), asked_days, ["ds"])
-        .where(F.col(TIME).between(F.col("start"), F.col("end")) & code_fits)
-        .withColumn("date_str", date_text(TIME))
-        .select("request_id", *OUTAGE_COLUMNS)
-    )
+    wanted = lookup(errors, asked_days, ["ds"]).where(F.col(TIME).between(F.col("start"), F.col("end")) & code_fits)
+    located = lookup(wanted, geo, ["meter_id"]).withColumn("date_str", date_text(TIME))
+    matched = located.select("request_id", *OUTAGE_COLUMNS)
     paged = with_pages(matched, "request_id", [TIME, "meter_id"], page_rows)
     millis = F.lpad(F.pmod(epoch_millis(F.col(TIME)), 1000).cast("string"), 3, "0")
     item = F.struct(

@@ -29,8 +29,7 @@ def test_batches_are_capped_and_include_the_last_meter(spark):
         series.meter_batches(meters, 0)
 
 
-def test_equal_rows_are_numbered_across_partitions(spark, settings):
-    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+def test_equal_rows_are_numbered_across_partitions(spark):
     mostly_nine = F.when(F.col("id") % 3 == 0, F.col("id")).otherwise(9)
     values = spark.range(6000, numPartitions=12).select(mostly_nine.alias("v"))
     numbered = with_row_numbers(values, ["v"], "n").withColumn("task", F.spark_partition_id())
