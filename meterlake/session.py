@@ -15,6 +15,7 @@ SMALLEST_TASK = ("spark.sql.adaptive.coalescePartitions.minPartitionSize", "8k")
 STARTUP_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.checkpoint.compress": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -24,6 +25,7 @@ STARTUP_SETTINGS = {
 SQL_DEFAULTS = (
     SMALLEST_TASK,
     ("spark.sql.adaptive.forceOptimizeSkewedJoin", "true"),
+    ("spark.sql.ui.explainMode", "simple"),
     ("spark.sql.execution.arrow.pyspark.enabled", "true"),
 )
 

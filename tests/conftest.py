@@ -10,7 +10,7 @@ from tests import awkward
 from tests.builders import write_tables
 
 # The tests run thousands of tiny plans, on which the JVM's optimising compiler never pays off.
-QUICK_COMPILER = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
 
 
 @pytest.fixture(scope="session")
@@ -22,7 +22,7 @@ def spark(tmp_path_factory):
             "spark.sql.shuffle.partitions": "8",
             "spark.default.parallelism": "2",
             "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": f"-Dderby.system.home={scratch} {QUICK_COMPILER}",
+            "spark.driver.extraJavaOptions": f"-Dderby.system.home={scratch} {QUICK_JVM}",
             "spark.checkpoint.dir": str(scratch / "shared"),
             "spark.sql.warehouse.dir": str(scratch / "warehouse"),
             # A zone with summer time, so that any result that depends on the zone fails.
