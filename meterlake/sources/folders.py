@@ -18,3 +18,20 @@ def exists(spark: SparkSession, pattern: str) -> bool:
 def is_committed(spark: SparkSession, folder: str) -> bool:
     """Whether a write to the folder ran to its end."""
     return exists(spark, f"{folder}/_SUCCESS")
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> str:
+    """Create a file that must not exist yet, and return its path with the scheme of its file system."""
+    system, target = _locate(spark, path)
+    stream = system.create(target, False)
+    try:
+        stream.write(content)
+    finally:
+        stream.close()
+    return system.makeQualified(target).toString()
+
+
+def _locate(spark: SparkSession, path: str):
+    """The file system of a path, and the path as that file system takes it."""
+    located = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return located.getFileSystem(spark._jsc.hadoopConfiguration()), located
