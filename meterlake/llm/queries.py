@@ -3,15 +3,26 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterlake.llm import bpe, language, near_duplicates, packing, quality, web
+from meterlake.llm import bpe, language, near_duplicates, packing, quality, token_counts, url_filter, web
 from meterlake.llm.merges import MergeRules
 from meterlake.llm.shingles import Similarity
 from meterlake.llm.tables import load, tokenizer_file
+from meterlake.llm.toxicity import score_toxicity
+from meterlake.llm.toxicity_training import fit_toxicity
+from meterlake.llm.url_filter import Rule
 from meterlake.workspace import output_folder
 
 BPE_FILE = "byte_bpe_50k.json"
+PIECES_FILE = "piece_bpe_32k.model"
 END_OF_DOCUMENT = 2
 
+URL_RULES = (
+    Rule("block", "net"),
+    Rule("allow", "example.net", "/en/"),
+    Rule("block", "example.com", "/de/"),
+    Rule("allow", "org", "/fr/"),
+)
+
 
 def corpus_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language of every web page and every document, by a text model that ``documents.lang`` teaches.
@@ -49,6 +60,28 @@ def document_quality(spark: SparkSession, data_dir: str, out_dir: str | None = N
     )
 
 
+def document_token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Each document's number of tokens in its likeliest segmentation into the pieces of a public vocabulary."""
+    model = token_counts.UnigramModel.read(tokenizer_file(PIECES_FILE, tokenizer_dir))
+    counted = token_counts.count_tokens(load(spark, data_dir, "documents"), model)
+    return counted.select("doc_id", "n_pretokens", "n_tokens")
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document with a network that has not seen the labels of the quarter that is ``held_out``."""
+    documents = load(spark, data_dir, "documents")
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)
+    scored = score_toxicity(documents, fit_toxicity(documents, load(spark, data_dir, "labels").where(~held_out)))
+    return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted", "n_windows", "worst_start")
+
+
+def page_url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Allow or block every page's address: by ``URL_RULES``, or by trees that learn from them and from abuse terms."""
+    urls = load(spark, data_dir, "pages").select("page_id", "url")
+    model = url_filter.fit_url_model(url_filter.seed_labels(urls, URL_RULES))
+    return url_filter.filter_urls(urls, model, URL_RULES).drop("url")
+
+
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the documents that share at least 85% of their three-word shingles, directly or through others."""
     return near_duplicates.duplicate_groups(load(spark, data_dir, "documents"), Similarity(words=3, percent=85))
