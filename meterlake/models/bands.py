@@ -1,8 +1,10 @@
 """Each meter's expected range of daily use, fitted on its own last year.
 
 Use is a piecewise-linear trend times one plus the effects of weekday, weekend, season and holidays, after Taylor and
-Letham, "Forecasting at Scale" (2018). Trend and effects are fitted in turn by ridge regression, with less weight on
-days that lie far out. The band is then laid where the meter's own errors are densest, as they are rarely symmetric.
+Letham, "Forecasting at Scale" (2018). Trend and effects are fitted in turn by ridge regression, starting from the
+meter's median. Days that lie far out count neither in the fit nor in the noise that sizes the band around it.
+Errors are rarely symmetric, so each side of the band then stretches over the errors that recur there, but only up to
+``HABIT_DEVIATIONS``. Days beyond that are flagged however many and however large they are, as long as most are normal.
 
 A meter travels as one row of at most 367 days, and because all meters share the calendar, a task fits hundreds of
 them with a few matrix products.
@@ -42,13 +44,19 @@ SLOPE_PENALTY = 0.05
 EFFECT_PENALTY = 1.0
 SEASON_PENALTY = 2.0
 
-PASSES = 3
-HUBER_DEVIATIONS = 1.5
+PASSES = 6
 METERS_PER_SOLVE = 512
 TINY = 1e-9
 
-# The band reaches this many standard deviations beyond the outermost days that it holds.
-EDGE_ROOM = 0.01
+# In standard deviations of the noise: where a day begins to weigh less, and where it stops counting at all.
+HUBER_DEVIATIONS = 1.5
+OUTLIER_DEVIATIONS = 10.0
+# How far out a meter's habits, such as a weekly wash, may lie and still count as normal if they recur.
+HABIT_DEVIATIONS = 18.0
+# The first passes only lower weights, so that the fit can reach a season or a new level that is far from the median.
+GENTLE_PASSES = 3
+# The noise is at least this share of the use, so that rounding is no anomaly on a meter that hardly varies.
+LEAST_NOISE = 1e-3
 
 
 @dataclass(frozen=True)
@@ -138,45 +146,42 @@ def effect_terms(first: date, last: date, holidays: Collection[date]) -> Terms:
     )
 
 
-def fit_curves(use: np.ndarray, trend: Terms, effects: Terms) -> tuple[np.ndarray, np.ndarray]:
-    """Expected use and its standard deviation, for a matrix of meters by days with NaN for missing days."""
+def fit_bands(use: np.ndarray, trend: Terms, effects: Terms, width: float) -> tuple[np.ndarray, np.ndarray]:
+    """The lower and upper bounds for a matrix of meters by days, with NaN for missing days."""
     known = ~np.isnan(use)
-    n_days = known.sum(axis=1, keepdims=True)
-    size = np.maximum(np.nanmean(np.abs(use), axis=1, keepdims=True), TINY)
+    size = np.ma.median(np.ma.masked_where(~known | (use == 0), np.abs(use)), axis=1, keepdims=True).filled(TINY)
     scaled = np.nan_to_num(use / size)
-    weights, multiplier = known.astype(float), np.ones_like(scaled)
-    for _ in range(PASSES):
-        level, trend_freedom = trend.fit(scaled, multiplier, weights)
-        effect, effect_freedom = effects.fit(scaled - level, level, weights)
-        multiplier = 1 + effect
-        expected = level * multiplier
+    expected, multiplier = np.nanmedian(use / size, axis=1, keepdims=True), np.ones_like(scaled)
+    free_share = 1.0
+    for n_done in range(PASSES + 1):
         # Noise is partly constant and partly grows with the use itself.
         spread = (1 + np.abs(expected)) / 2
-        errors = known * (scaled - expected) / spread
-        free_days = np.maximum(n_days - trend_freedom - effect_freedom, 1)
-        noise = np.sqrt((errors**2).sum(axis=1, keepdims=True) / free_days) + TINY
-        weights = known / np.maximum(np.abs(errors) / (HUBER_DEVIATIONS * noise), 1)
-    return expected * size, noise * spread * size
+        errors = (use / size - expected) / spread
+        typical = np.nanmedian(np.abs(errors), axis=1, keepdims=True) / NormalDist().inv_cdf(0.75) / free_share
+        distance = np.nan_to_num(np.abs(errors) / np.maximum(typical, LEAST_NOISE), nan=np.inf)
+        is_normal = distance <= OUTLIER_DEVIATIONS
+        if n_done == PASSES:
+            break
+        weights = (known if n_done < GENTLE_PASSES else is_normal) / np.maximum(distance / HUBER_DEVIATIONS, 1)
+        level, trend_freedom = trend.fit(scaled, multiplier, weights)
+        effect, effect_freedom = effects.fit(scaled - level, level, weights)
+        expected, multiplier = level * (1 + effect), 1 + effect
+        n_fitted = np.count_nonzero(weights, axis=1, keepdims=True)
+        free_share = np.maximum(n_fitted - trend_freedom - effect_freedom, 1) / n_fitted
 
+    free_days = np.maximum(is_normal.sum(axis=1, keepdims=True) * free_share, 1)
+    noise = np.sqrt((errors**2).sum(axis=1, keepdims=True, where=is_normal) / free_days)
+    # A day differs from the fit by its own noise and by the error of the fit, which the used-up share of days gives.
+    margin = _student_quantile((1 + width) / 2, free_days) * np.maximum(noise, LEAST_NOISE) * np.sqrt(2 - free_share)
+    habits = np.where(distance <= HABIT_DEVIATIONS, errors, np.nan)
+    below, above = (np.nanquantile(side, width, axis=1, keepdims=True, method="lower") for side in (-habits, habits))
+    return (expected - np.maximum(margin, below) * spread) * size, (expected + np.maximum(margin, above) * spread) * size
 
-def densest_range(errors: np.ndarray, width: float) -> tuple[np.ndarray, np.ndarray]:
-    """Per row of standardised errors, the narrowest range that holds the share ``width`` of them.
 
-    It is never wider than for normal errors, so a meter with many spikes can't make spikes its normal.
-    """
-    ordered = np.sort(errors, axis=1)
-    n_days = (~np.isnan(errors)).sum(axis=1, keepdims=True)
-    n_held = np.ceil(width * n_days).astype(int)
-    while True:
-        last = np.arange(errors.shape[1]) + n_held - 1
-        spans = np.take_along_axis(ordered, np.minimum(last, n_days - 1), axis=1) - ordered
-        spans[last >= n_days] = np.inf
-        narrowest = spans.min(axis=1, keepdims=True)
-        too_wide = narrowest > 2 * NormalDist().inv_cdf((1 + width) / 2)
-        if not too_wide.any():
-            low = np.take_along_axis(ordered, spans.argmin(axis=1, keepdims=True), axis=1)
-            return low - EDGE_ROOM, low + narrowest + EDGE_ROOM
-        n_held -= too_wide
+def _student_quantile(level: float, freedom: np.ndarray) -> np.ndarray:
+    """A quantile of Student's t by its Cornish-Fisher series. It widens the band of a meter with few days."""
+    z = NormalDist().inv_cdf(level)
+    return z + (z**3 + z) / (4 * freedom) + (5 * z**5 + 16 * z**3 + 3 * z) / (96 * freedom**2)
 
 
 def _stack(*blocks: tuple[np.ndarray, float]) -> Terms:
@@ -195,15 +200,14 @@ def _fit_batches(
             cells = row, day.to_numpy()
             use = np.full((meters.num_rows, len(trend.values)), np.nan)
             use[cells] = consumption.to_numpy()
-            expected, deviation = fit_curves(use, trend, effects)
-            low, high = densest_range((use - expected) / deviation, width)
+            lower, upper = fit_bands(use, trend, effects, width)
             yield pa.record_batch(
                 {
                     "meter_id": meters["meter_id"].take(row),
                     "last_stored": meters["last_stored"].take(row),
                     "day": day,
                     "consumption": consumption,
-                    "yhat_lower": (expected + low * deviation)[cells],
-                    "yhat_upper": (expected + high * deviation)[cells],
+                    "yhat_lower": lower[cells],
+                    "yhat_upper": upper[cells],
                 }
             )

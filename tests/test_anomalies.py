@@ -36,6 +36,29 @@ def test_planted_days_are_found_although_they_lie_within_the_yearly_range(spark)
     assert (days.yhat_upper - days.yhat_lower).mean() < days.consumption.std()
 
 
+def test_spikes_are_found_however_many_and_however_short_the_history(spark):
+    doubled = dict.fromkeys(range(7, 364, 18), 2)
+    meters = {
+        "many": (364, doubled),
+        "beside-a-huge-one": (364, doubled | {100: 1000}),
+        "two-weeks": (14, {5: 10}),
+        "one-week": (7, {6: 10}),
+    }
+    noise = np.random.default_rng(1).normal(10, 0.1, 364).tolist()
+    reads = [
+        read(meter, at("2013-01-02", days=n), noise[n] * factors.get(n, 1))
+        for meter, (n_days, factors) in meters.items()
+        for n in range(n_days)
+    ]
+    spikes = detect(frame(spark, "readings", reads), END).where("anomaly = 1 AND importance > 0.1")
+    planted = [(meter, on("2013-01-02", n)) for meter, (_, factors) in meters.items() for n in factors]
+    assert rows_of(spikes.select("meter_id", "ds")) == sorted(planted)
+
+
+def test_most_new_days_of_the_fleet_lie_inside_their_bands(spark, fleet_dir):
+    assert 0.93 < (detect_anomalies_incremental(spark, fleet_dir).toPandas().anomaly == 0).mean() < 0.999
+
+
 def test_odd_meters_get_finite_bands_and_do_not_disturb_others(spark):
     odd = [read("single", time, 1.0) for time in ("2013-01-01", "2013-05-01", "2014-01-01 00:01")]
     odd += [read("two", "2013-05-01", 1.0), read("two", END, 900.0), read("two", "2013-05-03", None)]
