@@ -21,17 +21,18 @@ MAX_ITERATIONS = 500
 NOISE = 1e-12
 
 
-def segment(shapes: DataFrame, n_clusters: int) -> DataFrame:
+def segment(shapes: DataFrame, n_clusters: int, max_iterations: int = MAX_ITERATIONS) -> DataFrame:
     """Add a ``cluster_id``, the smallest meter of the cluster, to ``meter_id, shape``.
 
-    There are fewer than ``n_clusters`` clusters if there are fewer distinct shapes.
+    There are fewer than ``n_clusters`` clusters if there are fewer distinct shapes. Raises ``RuntimeError`` if the
+    centres still move after ``max_iterations``.
     """
     if n_clusters < 1:
         raise ValueError("segmenting needs at least one cluster")
     meters = materialize(shapes)
     if meters.isEmpty():
         return meters.withColumn("cluster_id", F.col("meter_id"))
-    assigned = _with_nearest(meters, _best_centres(meters, _seeds(meters, n_clusters))[None])
+    assigned = _with_nearest(meters, _best_centres(meters, _seeds(meters, n_clusters), max_iterations)[None])
     one_row_per_cluster = assigned.groupBy("cluster").agg(F.min("meter_id").alias("cluster_id"))
     return assigned.join(F.broadcast(one_row_per_cluster), "cluster").select(*shapes.columns, "cluster_id")
 
@@ -55,10 +56,10 @@ def _draw(candidates: DataFrame, turn: int) -> np.ndarray:
     return np.array([[shape] for _, shape in sorted(winners.collect())])
 
 
-def _best_centres(meters: DataFrame, centres: np.ndarray) -> np.ndarray:
+def _best_centres(meters: DataFrame, centres: np.ndarray, max_iterations: int) -> np.ndarray:
     """Move all centres to the means of their meters until those of the best start stand still."""
     mean_shape = F.array(*[F.avg(F.get("shape", hour)) for hour in range(centres.shape[2])])
-    for _ in range(MAX_ITERATIONS):
+    for _ in range(max_iterations):
         moved, costs, n_filled = centres.copy(), np.zeros(STARTS), np.zeros(STARTS)
         clusters = _with_nearest(meters, centres).groupBy("start", "cluster").agg(mean_shape, F.sum("distance"))
         for start, cluster, mean, cost in clusters.collect():
@@ -67,9 +68,9 @@ def _best_centres(meters: DataFrame, centres: np.ndarray) -> np.ndarray:
             n_filled[start] += 1
         best = np.lexsort((costs, -n_filled))[0]
         if np.abs(moved[best] - centres[best]).max() < NOISE:
-            break
+            return centres[best]
         centres = moved
-    return centres[best]
+    raise RuntimeError(f"the segments have not settled after {max_iterations} iterations")
 
 
 def _with_nearest(meters: DataFrame, centres: np.ndarray) -> DataFrame:
