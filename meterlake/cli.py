@@ -28,7 +28,9 @@ def named_layout(name: str) -> Layout:
 OPTION_TYPES = {
     str: {},
     str | None: {},
+    bool: {"action": "store_true"},
     int: {"type": int},
+    int | None: {"type": int},
     float: {"type": float},
     Sequence[str]: {"nargs": "+"},
     Sequence[str] | None: {"nargs": "*"},

@@ -1,6 +1,7 @@
 """Text to typed values and back. Text that doesn't wholly have the expected shape gives null, never an error."""
 
 import re
+from typing import Literal
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -14,6 +15,9 @@ COMPACT_TIME = "yyyyMMddHHmmss"
 COMPACT_DATE = "yyyyMMdd"
 ISO_DATE = "yyyy-MM-dd"
 
+# Which fields of a line may stand in double quotes: none, only those that hold the separator, or any.
+Quoting = Literal["none", "separator", "any"]
+
 _TIME_PARTS = ("yyyy", "MM", "dd", "HH", "mm", "ss")
 
 
@@ -28,9 +32,21 @@ def tidy(text: Column) -> Column:
     return F.when(trimmed != "", trimmed)
 
 
-def split_fields(line: Column, separator: str) -> Column:
-    """The fields of an unquoted line."""
-    return F.split(line, re.escape(separator))
+def split_fields(line: Column, separator: str, quoting: Quoting = "none") -> Column:
+    """The fields of a line. Quotes count only around a whole field that ``quoting`` allows; any other quote is text."""
+    mark = re.escape(separator)
+    plain = F.split(line, mark)
+    if quoting == "none":
+        return plain
+    up_to_separator = f'(?:[^"{mark}]++|"")*+{mark}' if quoting == "separator" else ""
+    quoted = f'"{up_to_separator}(?:[^"]++|"")*+"'
+    fields = F.regexp_extract_all(F.concat(line, F.lit(separator)), F.lit(f"({quoted}|[^{mark}]*){mark}"), 1)
+
+    def unquoted(field: Column) -> Column:
+        inner = F.replace(F.substring(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+        return F.when(matches(field, quoted), inner).otherwise(field)
+
+    return F.when(line.contains('"'), F.transform(fields, unquoted)).otherwise(plain)
 
 
 def parse_number(text: Column) -> Column:

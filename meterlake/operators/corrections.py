@@ -1,9 +1,9 @@
 """One current row per read, so that resends vanish and corrections win."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterlake.operators.reads import TIME
+from meterlake.operators.reads import TIME, interval_reads, measured_reads
 
 READ_KEY = ["meter_id", "obis_code", "reading_type", TIME]
 
@@ -13,30 +13,24 @@ VERSION = ["load_date", "reading_value", "error_value"]
 
 def winning_versions(reads: DataFrame) -> DataFrame:
     """Per read: its winning version and ``n_versions``, the number of rows that it came in."""
-    return (
-        reads.fillna("", ["obis_code"])
-        .groupBy(READ_KEY)
-        .agg(F.max(F.struct(*VERSION)).alias("winner"), F.count("*").alias("n_versions"))
-        .select(*READ_KEY, "winner.*", "n_versions")
-    )
-
-
-def merge_versions(current: DataFrame, incoming: DataFrame, load_id: str) -> DataFrame:
-    """Merge a load's ``winning_versions`` into the current reads.
-
-    Each read lists the ``loads`` that brought it, so merging a load again counts nothing twice.
-    """
-    old = current.select(*READ_KEY, F.struct(*VERSION).alias("old"), F.col("n_versions").alias("n_old"), "loads")
-    new = incoming.select(*READ_KEY, F.struct(*VERSION).alias("new"), F.col("n_versions").alias("n_new"))
-    loads = F.coalesce("loads", F.array())
-    is_unseen = F.col("new").isNotNull() & ~F.coalesce(F.array_contains("loads", load_id), F.lit(False))
-    return (
-        old.join(new, READ_KEY, "full")
-        .withColumn("winner", F.greatest("old", "new"))
-        .select(
-            *READ_KEY,
-            "winner.*",
-            (F.coalesce("n_old", F.lit(0)) + F.when(is_unseen, F.col("n_new")).otherwise(0)).alias("n_versions"),
-            F.when(is_unseen, F.concat(loads, F.lit([load_id]))).otherwise(loads).alias("loads"),
-        )
-    )
+    return _settled(reads.fillna("", ["obis_code"]), READ_KEY, F.count("*"))
+
+
+def once_per_load(winners: DataFrame) -> DataFrame:
+    """Reduce ``winning_versions`` with their ``load_id`` so that a load that is there twice counts once."""
+    return _settled(winners, [*READ_KEY, "load_id"], F.max("n_versions"))
+
+
+def across_loads(winners: DataFrame) -> DataFrame:
+    """Per read: the version that wins among all loads, and the number of rows that it came in."""
+    return _settled(once_per_load(winners.repartition(*READ_KEY)), READ_KEY, F.sum("n_versions"))
+
+
+def billable_reads(reads: DataFrame) -> DataFrame:
+    """The interval reads that have a value once resends are dropped and corrections applied."""
+    return measured_reads(winning_versions(interval_reads(reads)))
+
+
+def _settled(versions: DataFrame, key: list[str], n_versions: Column) -> DataFrame:
+    winners = versions.groupBy(key).agg(F.max(F.struct(*VERSION)).alias("winner"), n_versions.alias("n_versions"))
+    return winners.select(*key, "winner.*", "n_versions")

@@ -110,10 +110,15 @@ def decode_lines(files: DataFrame, flows: Mapping[str, Flow] = FLOWS) -> DataFra
 
 def decode_strictly(files: DataFrame, flows: Mapping[str, Flow] = FLOWS) -> DataFrame:
     """The readings of flawless files, and for every other file one row whose ``reject_reason`` is its first problem."""
+    return reject_flawed_files(decode_lines(files, flows))
+
+
+def reject_flawed_files(decoded: DataFrame) -> DataFrame:
+    """``decode_strictly`` for the result of ``decode_lines``, which it goes through twice."""
     has_problem = F.col("problem").isNotNull()
-    lines = materialize(decode_lines(files, flows).where(F.col("is_reading") | has_problem))
+    lines = decoded.where(F.col("is_reading") | has_problem)
     first_flaw = F.min(F.struct("line_no", F.col("problem").alias("reject_reason")))
-    flawed = lines.where(has_problem).groupBy("file_id", "flow").agg(first_flaw.alias("flaw"))
+    flawed = materialize(lines.where(has_problem).groupBy("file_id", "flow").agg(first_flaw.alias("flaw")))
     readings = lookup(lines, flawed.select("file_id"), ["file_id"], "left_anti").drop("is_reading", "problem")
     return readings.unionByName(flawed.select("file_id", "flow", "flaw.*"), allowMissingColumns=True)
 

@@ -3,6 +3,8 @@
 ``forecasts`` have ``meter_id, forecast_start, forecast_time, consumption``; a run is one ``forecast_start``.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -86,8 +88,28 @@ def unpack_replies(usable: DataFrame) -> DataFrame:
 
 
 def replace_runs(stored: DataFrame, new: DataFrame) -> DataFrame:
-    """``new``, and the stored rows of every meter and run that it doesn't cover."""
-    return lookup(stored, new.select(RUN_KEY).distinct(), RUN_KEY, "left_anti").unionByName(new)
+    """For each meter and run, the rows of the side with the higher ``response_id``; null is lowest, and ties go new."""
+    sides = stored.withColumn("is_new", F.lit(False)).unionByName(new.withColumn("is_new", F.lit(True)))
+    ranked = sides.withColumn("rank", F.struct("response_id", "is_new"))
+    winners = ranked.groupBy(RUN_KEY).agg(F.max("rank").alias("rank"))
+    return lookup(ranked, winners, [*RUN_KEY, "rank"], "left_semi").select(stored.columns)
+
+
+def path_outlook(hours: DataFrame, percents: Sequence[int]) -> DataFrame:
+    """Per meter and percent: that percentile of its paths' totals and of their greatest hours."""
+    paths = (
+        hours.select("meter_id", F.posexplode("samples").alias("path", "kwh"))
+        .groupBy("meter_id", "path")
+        .agg(F.sum("kwh").alias("total_kwh"), F.max("kwh").alias("peak_kwh"))
+    )
+    measures = ("total_kwh", "peak_kwh")
+    ordered = paths.groupBy("meter_id").agg(*[F.sort_array(F.collect_list(name)).alias(name) for name in measures])
+
+    def at(percent: int) -> Column:
+        quantiles = [settled(sorted_quantile(F.col(name), percent / 100)).alias(name) for name in measures]
+        return F.struct(F.lit(percent).alias("percent"), *quantiles)
+
+    return ordered.select("meter_id", F.inline(F.array(*map(at, percents))))
 
 
 def limits_per_hour(forecasts: DataFrame) -> DataFrame:

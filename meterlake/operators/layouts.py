@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterlake.functions import parsing
-from meterlake.functions.parsing import CLOCK_TIME, LANDING_TIME, split_fields, tidy
+from meterlake.functions.parsing import CLOCK_TIME, LANDING_TIME, Quoting, split_fields, tidy
 from meterlake.operators.lookups import lookup
 from meterlake.operators.reads import INTERVAL, READ_COLUMNS, READING_TYPES, REGISTER, TIME
 
@@ -35,12 +35,17 @@ class Field:
 
 @dataclass(frozen=True)
 class Layout:
-    """A file format. Of several fields with one name, the first that yields a value wins; constants come last."""
+    """A file format. Of several fields with one name, the first that yields a value wins; constants come last.
+
+    Without a ``line_separator``, any line ending is accepted.
+    """
 
     separator: str
     fields: tuple[Field, ...]
     constants: Mapping[str, str] = field(default_factory=dict)
     has_header: bool = True
+    quoting: Quoting = "none"
+    line_separator: str | None = None
 
     def columns(self, values: Column) -> dict[str, Column]:
         """The read columns, given a row's fields as an array. Empty and missing fields are null."""
@@ -52,7 +57,7 @@ class Layout:
 
 
 # The default landing file. Some meters put their error code in the value field. Not every file has a header, so
-# none is skipped: a header fails validation like any other bad row.
+# none is skipped: a header fails validation like any other bad row. Only a field with a semicolon is ever quoted.
 LANDING = Layout(
     ";",
     (
@@ -65,6 +70,7 @@ LANDING = Layout(
         Field(6, "reading_type"),
     ),
     has_header=False,
+    quoting="separator",
 )
 
 # Head-end files, whose fourth field holds either a value or an error code.
@@ -120,19 +126,23 @@ def normalize(rows: DataFrame, layout: Layout) -> DataFrame:
 
 
 def normalize_lines(lines: DataFrame, layout: Layout) -> DataFrame:
-    """``normalize`` for unquoted text lines with a ``line_no``."""
+    """``normalize`` for text lines with a ``line_no``."""
     body = lines.where(F.col("line_no") > 1) if layout.has_header else lines
-    return normalize(body.withColumn("fields", split_fields(F.col("line"), layout.separator)), layout)
+    return normalize(body.withColumn("fields", split_fields(F.col("line"), layout.separator, layout.quoting)), layout)
 
 
 def normalize_household(lines: DataFrame, file_key: str = "file_name") -> DataFrame:
-    """``normalize`` for household files, each in the layout that its header names. Adds ``has_tariff``."""
+    """``normalize`` for household files, each in the layout that its header names. Adds ``has_tariff``.
+
+    The lines of a file that has no line 1 are rejected as ``no_header``.
+    """
     split = lines.withColumn("fields", split_fields(F.col("line"), HOUSEHOLD_LONG.separator))
     names_tariff = F.lower(F.trim(F.get("fields", TARIFF_POSITION - 1))).eqNullSafe(TARIFF_HEADER)
     headers = split.where(F.col("line_no") == 1).select(file_key, names_tariff.alias("has_tariff"))
     long, short = HOUSEHOLD_LONG.columns(F.col("fields")), HOUSEHOLD_SHORT.columns(F.col("fields"))
     chosen = {name: F.when(F.col("has_tariff"), long[name]).otherwise(short[name]) for name in READ_COLUMNS}
-    return _validated(lookup(split.where(F.col("line_no") > 1), headers, [file_key]).withColumns(chosen))
+    reads = _validated(lookup(split.where(F.col("line_no") > 1), headers, [file_key], "left").withColumns(chosen))
+    return reads.withColumn("reject_reason", F.when(F.isnull("has_tariff"), "no_header").otherwise(reads.reject_reason))
 
 
 def _validated(reads: DataFrame) -> DataFrame:

@@ -13,11 +13,11 @@ from meterlake.functions.arrays import collect_in_order, collect_slots
 from meterlake.functions.parsing import CLOCK_TIME, ISO_DATE, format_time, matches, parse_time
 from meterlake.functions.times import date_text, day_of, days_from, epoch_millis
 from meterlake.models.forecaster import Forecaster
-from meterlake.operators.anomalies import score
+from meterlake.operators.anomalies import score, with_daily_weather
 from meterlake.operators.contexts import contexts_in_ranges
 from meterlake.operators.forecasts import forecast_document
 from meterlake.operators.lookups import lookup
-from meterlake.operators.narrowing import narrow_to_days, narrow_to_meters
+from meterlake.operators.narrowing import narrow_bands, narrow_to_days, narrow_to_meters, narrow_to_years
 from meterlake.operators.numbering import with_pages
 from meterlake.operators.reads import TIME, daily_totals, error_reads, interval_reads
 from meterlake.operators.rejects import accepted, rejected
@@ -54,12 +54,13 @@ def answer_consumption(requests: DataFrame, reads: DataFrame) -> Answers:
     key = ["meter_id", "year", "grain"]
     grain = F.when(~F.col("grain").isin("weekly", "monthly"), "daily").otherwise(F.col("grain"))
     asked = checked.withColumn("grain", grain)
-    daily = daily_totals(narrow_to_meters(interval_reads(reads), accepted(checked)))
+    meter_years = accepted(checked).select("meter_id", "year").distinct()
+    daily = daily_totals(narrow_to_meters(narrow_to_years(interval_reads(reads), meter_years), meter_years))
+    asked_days = daily.withColumn("year", F.year("ds")).join(meter_years, meter_years.columns, "left_semi")
     periods = (
-        consumption_per_period(daily.repartition("meter_id"))
+        consumption_per_period(asked_days.repartition("meter_id"))
         .groupBy(key)
         .agg(F.sort_array(F.collect_list(F.struct("period", "consumption"))).alias("periods"))
-        .join(asked.select(key).distinct(), key, "left_semi")
     )
     status = F.when(F.col("reject_reason").isNotNull(), "invalid").when(F.isnull("periods"), "empty").otherwise("ok")
     answered = lookup(asked, periods, key, "left").withColumn("status", status)
@@ -78,8 +79,13 @@ def answer_consumption(requests: DataFrame, reads: DataFrame) -> Answers:
     )
 
 
-def answer_anomalies(requests: DataFrame, bands: DataFrame, page_rows: int = PAGE_ROWS) -> Answers:
-    """A meter's scored days in ``[data_start, data_end)``, or only the unusual ones."""
+def answer_anomalies(
+    requests: DataFrame, bands: DataFrame, page_rows: int = PAGE_ROWS, weather: DataFrame | None = None
+) -> Answers:
+    """A meter's scored days in ``[data_start, data_end)``, or only the unusual ones.
+
+    Given ``weather``, only the days that have some are answered, with their mean temperatures.
+    """
     checked = _checked(
         requests,
         "anomaly",
@@ -88,26 +94,26 @@ def answer_anomalies(requests: DataFrame, bands: DataFrame, page_rows: int = PAG
         start=day_of(parse_time(F.col("data_start"), ISO_DATE)),
         end=day_of(parse_time(F.col("data_end"), ISO_DATE)),
     )
-    stored = bands.groupBy("meter_id").agg(F.min("ds").alias("first_day"), F.max("ds").alias("last_day"))
+    days = score(narrow_bands(bands, accepted(checked))).select(ANOMALY_COLUMNS)
+    days = days if weather is None else with_daily_weather(days, weather)
+    stored = days.groupBy("meter_id").agg(F.min("ds").alias("first_day"), F.max("ds").alias("last_day"))
     first, last = F.greatest("start", "first_day"), F.least(F.date_sub("end", 1), "last_day")
     wanted = (F.col("outlier_only") != "1") | (F.col("anomaly") != 0)
     asked_months = (
-        lookup(accepted(checked), stored, ["meter_id"])
+        lookup(_dealt_out(accepted(checked)), stored, ["meter_id"])
         .where(first <= last)
         .withColumn("month", F.explode(F.sequence(_month_number(first), _month_number(last))))
         .select("request_id", "meter_id", "month", "start", "end", "outlier_only")
     )
-    # The days are dealt out first, or the task that read a much-asked meter would write all its answers.
-    days = score(bands.hint("rebalance")).withColumn("month", _month_number(F.col("ds")))
     matched = (
-        lookup(days, asked_months, ["meter_id", "month"])
+        lookup(asked_months, days.withColumn("month", _month_number(F.col("ds"))), ["meter_id", "month"])
         .where((F.col("ds") >= F.col("start")) & (F.col("ds") < F.col("end")) & wanted)
-        .select("request_id", *ANOMALY_COLUMNS)
+        .select("request_id", *days.columns)
     )
     paged = with_pages(matched, "request_id", ["ds"], page_rows)
     items = F.col("items")
-    column_maps = F.struct(*[F.map_from_arrays(items["position"], items[name]).alias(name) for name in ANOMALY_COLUMNS])
-    documents = _documents(accepted(checked), paged, F.struct("position", *ANOMALY_COLUMNS), column_maps)
+    column_maps = F.struct(*[F.map_from_arrays(items["position"], items[name]).alias(name) for name in days.columns])
+    documents = _documents(accepted(checked), paged, F.struct("position", *days.columns), column_maps)
     return Answers(paged.select(matched.columns), documents, _invalid(checked, requests))
 
 
@@ -146,7 +152,9 @@ def answer_outages(requests: DataFrame, reads: DataFrame, geo: DataFrame, page_r
     return Answers(paged.select(matched.columns), documents, _invalid(checked, requests))
 
 
-def answer_forecasts(requests: DataFrame, reads: DataFrame, model: Forecaster) -> Answers:
+def answer_forecasts(
+    requests: DataFrame, reads: DataFrame, model: Forecaster, weather: DataFrame | None = None
+) -> Answers:
     """The week after a meter's last read in ``[data_start, data_end)``. Equal requests are computed once."""
     checked = _checked(
         requests,
@@ -158,7 +166,7 @@ def answer_forecasts(requests: DataFrame, reads: DataFrame, model: Forecaster) -
     key = ["meter_id", "start", "end"]
     contexts = contexts_in_ranges(reads, materialize(accepted(checked).select(key).distinct()))
     weeks = (
-        model.predict(contexts)
+        model.predict(contexts, weather=weather)
         .groupBy(key)
         .agg(collect_slots(F.col("forecast_time"), F.col("consumption")).alias("hours"))
     )
@@ -178,6 +186,11 @@ def _checked(requests: DataFrame, route: str, **required: Column) -> DataFrame:
     return requests.where(F.col("route") == route).withColumns(required).withColumn("reject_reason", reason)
 
 
+def _dealt_out(requests: DataFrame) -> DataFrame:
+    """Spread requests evenly, so that no one task has to write all the answers about a much-asked meter."""
+    return requests.repartition(int(requests.sparkSession.conf.get("spark.sql.shuffle.partitions")), "request_id")
+
+
 def _invalid(checked: DataFrame, requests: DataFrame) -> DataFrame:
     return rejected(checked).select(*requests.columns, "reject_reason")
 

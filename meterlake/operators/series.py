@@ -16,7 +16,6 @@ from meterlake.functions.times import (
     one_year_before,
     start_of_hour,
 )
-from meterlake.operators.lookups import lookup
 from meterlake.operators.numbering import with_row_numbers
 from meterlake.operators.reads import between, daily_totals, for_meters, hourly_totals, measured_reads
 from meterlake.operators.weather import MEASURES, hourly_means
@@ -31,7 +30,7 @@ def list_meters(reads: DataFrame, first: str | None = None, last: str | None = N
 
 def sample_meters(reads: DataFrame, n_meters: int) -> DataFrame:
     """The reads of the first ``n_meters`` meters in text order: the same sample on every run."""
-    return lookup(reads, list_meters(reads).limit(n_meters), ["meter_id"], "left_semi")
+    return reads.join(list_meters(reads).limit(n_meters), "meter_id", "left_semi")
 
 
 def meter_batches(reads: DataFrame, size: int, first_place: int = 1, last_place: int | None = None) -> DataFrame:
@@ -131,6 +130,18 @@ def with_weather_features(series: DataFrame, weather: DataFrame, start: Moment,
     return series.withColumn("weather", packed.scalar()).withColumns(slices).drop("weather")
 
 
+def with_aligned_weather(series: DataFrame, weather: DataFrame, start: Moment, end: Moment) -> DataFrame:
+    """``with_weather_features`` for training: each array has one element for each of the ``target``."""
+    featured = with_weather_features(series, weather, start, end)
+    return featured.withColumns({name: F.slice(name, 1, F.size("target")) for name in MEASURES})
+
+
+def hours_with_use(series: DataFrame) -> DataFrame:
+    """Packed series as ``meter_id, hour_no, consumption`` again. Zeros are taken for the gaps that they fill."""
+    hours = unpack_series(series.select("meter_id", "series_start", "target"), "series_start", "target", "time")
+    return hours.where(F.col("consumption") != 0).select("meter_id", hour_number("time").alias("hour_no"), "consumption")
+
+
 def last_year_of_days(reads: DataFrame, end: Moment) -> DataFrame:
     """``daily_totals`` of the year up to and including the moment ``end``. Gaps stay unfilled."""
     return daily_totals(between(reads, one_year_before(end), end, closed="right"))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from meterlake.functions.arrays import array_sum, collect_in_order
 from meterlake.functions.energy import settled
-from meterlake.functions.times import HOURS_PER_DAY, Moment, day_of_hour, month_start, start_of_hour
+from meterlake.functions.times import HOURS_PER_DAY, Moment, day_of_hour, hour_number, month_start, start_of_hour
 from meterlake.operators.layouts import SEGMENT_GROUP_POSITION, TARIFF_POSITION
 from meterlake.operators.reads import TIME, between, interval_reads, measured_reads
 from meterlake.operators.rejects import accepted
@@ -86,26 +86,36 @@ def town_peaks(daily: DataFrame, addresses: DataFrame) -> DataFrame:
     )
 
 
-def peak_demand(hourly: DataFrame) -> DataFrame:
+def peak_demand(reads: DataFrame) -> DataFrame:
     """Per meter and month: the hour of highest use, the earliest on ties, and the mean hour as a share of it.
 
-    Only days with reads in all 24 hours count, so a whole day's use is never taken for one hour's.
+    A day whose reads all lie at midnight is a daily total, not an hour's use. Every other day counts for the peak,
+    however many hours it lacks. The mean hour is that of the whole days, so the load factor is null without any.
     """
-    kwh = settled(F.col("consumption"))
+    kwh, hour = settled(F.col("consumption")), F.col("hour_no")
     peak_kwh, mean_kwh = F.col("peak.kwh"), F.col("mean_kwh")
     return (
-        hourly.groupBy("meter_id", day_of_hour(F.col("hour_no")).alias("ds"))
+        reads.groupBy("meter_id", hour_number(TIME).alias("hour_no"))
+        .agg(F.sum("reading_value").alias("consumption"), F.max(TIME).alias("last_time"))
+        .groupBy("meter_id", day_of_hour(hour).alias("ds"))
         .agg(
-            F.max(F.struct(kwh.alias("kwh"), (-F.col("hour_no")).alias("earliness"))).alias("peak"),
-            F.avg("consumption").alias("mean_kwh"),
+            F.max(F.struct(kwh.alias("kwh"), (-hour).alias("earliness"))).alias("peak"),
+            F.when(F.count("*") == HOURS_PER_DAY, F.avg("consumption")).alias("mean_kwh"),
+            F.max("last_time").alias("last_time"),
         )
-        .where(F.count("*") == HOURS_PER_DAY)
+        .where(F.col("last_time") > F.col("ds").cast("timestamp_ntz"))
         .groupBy("meter_id", month_start("ds").alias("month_start"))
-        .agg(F.count("*").alias("n_days"), F.max("peak").alias("peak"), F.avg("mean_kwh").alias("mean_kwh"))
+        .agg(
+            F.count("*").alias("n_days"),
+            F.count("mean_kwh").alias("n_whole_days"),
+            F.max("peak").alias("peak"),
+            F.avg("mean_kwh").alias("mean_kwh"),
+        )
         .select(
             "meter_id",
             "month_start",
             "n_days",
+            "n_whole_days",
             start_of_hour(-F.col("peak.earliness")).alias("peak_hour"),
             peak_kwh.alias("peak_kwh"),
             F.when(peak_kwh > 0, mean_kwh / peak_kwh).alias("load_factor"),

@@ -1,4 +1,6 @@
-"""Detecting unusual days, and the reports on spikes and dips."""
+"""Detecting unusual days, and the reports on spikes and dips, which ``meter_id`` and ``year`` narrow to one panel."""
+
+from datetime import datetime, time, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -6,6 +8,7 @@ from meterlake.functions.energy import CHART_PRICE, Price
 from meterlake.functions.times import as_datetime
 from meterlake.models import bands
 from meterlake.operators import anomalies
+from meterlake.operators.panels import Selection
 from meterlake.plans.defaults import DATA_END
 from meterlake.sources.inputs import load
 from meterlake.sources.results import anomaly_store
@@ -27,46 +30,64 @@ def detect_anomalies_incremental(
     return store_new_days(reads, output_folder(spark, out_dir), end, history)
 
 
-def store_new_days(reads: DataFrame, root: str, end: str, history: DataFrame | None = None) -> DataFrame:
+def store_new_days(
+    reads: DataFrame, root: str, end: str, history: DataFrame | None = None, whole_days: bool = False
+) -> DataFrame:
     """Add each meter's days after its last stored one to the run of ``end``, and return that run.
 
     A meter's new days all land in one file. An interrupted run therefore leaves whole meters out, which the next run
-    adds, and a finished run leaves nothing to add.
+    adds, and a finished run leaves nothing to add. With ``whole_days``, the day of ``end`` is left to the next run.
     """
     store = anomaly_store(reads.sparkSession, root)
     stored = store.read().select("meter_id", "ds")
     if history is not None:
         stored = stored.unionByName(history.select(stored.columns))
     run = store.partition(as_datetime(end).date())
-    run.append(bands.detect(reads, end, stored))
+    day_before = datetime.combine(as_datetime(end).date() - timedelta(days=1), time.max)
+    run.append(bands.detect(reads, day_before if whole_days else end, stored))
     return run.read()
 
 
-def score_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flag every stored day against its band, and rate how far outside it lies."""
+def score_anomalies(
+    spark: SparkSession,
+    data_dir: str,
+    meter_id: str | None = None,
+    start: str | None = None,
+    end: str | None = None,
+    outliers_only: bool = False,
+) -> DataFrame:
+    """Flag every stored day, or those in ``[start, end)``, against its band, and rate how far outside it lies."""
     columns = ["meter_id", "ds", "run_date", "consumption", "yhat_lower", "yhat_upper"]
-    return anomalies.score(load(spark, data_dir, "band_history").select(columns))
+    return anomalies.scored_days(_bands(spark, data_dir, meter_id).select(columns), start, end, outliers_only)
 
 
-def anomalies_with_weather(spark: SparkSession, data_dir: str) -> DataFrame:
+def anomalies_with_weather(
+    spark: SparkSession, data_dir: str, meter_id: str | None = None, year: int | None = None
+) -> DataFrame:
     """Put the mean temperatures beside every scored day, to show which anomalies the weather explains."""
-    scored = anomalies.score(load(spark, data_dir, "band_history")).drop("yhat_lower", "yhat_upper", "run_date")
+    scored = anomalies.score(_bands(spark, data_dir, meter_id, year)).drop("yhat_lower", "yhat_upper", "run_date")
     return anomalies.with_daily_weather(scored, load(spark, data_dir, "weather_hourly"))
 
 
-def anomaly_summary(spark: SparkSession, data_dir: str, price: Price = CHART_PRICE) -> DataFrame:
+def anomaly_summary(
+    spark: SparkSession, data_dir: str, price: Price = CHART_PRICE, meter_id: str | None = None, year: int | None = None
+) -> DataFrame:
     """Give each meter's yearly count, mean energy and mean cost of spikes and of dips."""
-    return anomalies.yearly_summary(load(spark, data_dir, "band_history"), price)
+    return anomalies.yearly_summary(_bands(spark, data_dir, meter_id, year), price)
 
 
-def anomalies_by_weekday(spark: SparkSession, data_dir: str) -> DataFrame:
+def anomalies_by_weekday(
+    spark: SparkSession, data_dir: str, meter_id: str | None = None, year: int | None = None
+) -> DataFrame:
     """Show on which weekdays each meter's spikes and dips fall."""
-    return anomalies.by_weekday(load(spark, data_dir, "band_history"))
+    return anomalies.by_weekday(_bands(spark, data_dir, meter_id, year))
 
 
-def weekly_anomaly_cost(spark: SparkSession, data_dir: str, price: Price = CHART_PRICE) -> DataFrame:
+def weekly_anomaly_cost(
+    spark: SparkSession, data_dir: str, price: Price = CHART_PRICE, meter_id: str | None = None, year: int | None = None
+) -> DataFrame:
     """Give the weekly cost of each meter's spike days and dip days."""
-    return anomalies.weekly_cost(load(spark, data_dir, "band_history"), price)
+    return anomalies.weekly_cost(_bands(spark, data_dir, meter_id, year), price)
 
 
 def top_anomalies_per_month(spark: SparkSession, data_dir: str, places: int = 20) -> DataFrame:
@@ -77,3 +98,7 @@ def top_anomalies_per_month(spark: SparkSession, data_dir: str, places: int = 20
 def dips_with_outages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell the dips that an outage explains from those that need a visit."""
     return anomalies.explain_dips(load(spark, data_dir, "band_history"), load(spark, data_dir, "readings"))
+
+
+def _bands(spark: SparkSession, data_dir: str, meter_id: str | None, year: int | None = None) -> DataFrame:
+    return Selection(meter_id, year).of_days(load(spark, data_dir, "band_history"))

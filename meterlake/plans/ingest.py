@@ -1,15 +1,17 @@
 """Loading delivered files into the lake."""
 
+import uuid
 from collections.abc import Mapping
 from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterlake.functions.parsing import LANDING_TIME
 from meterlake.functions.times import start_of_hour
-from meterlake.operators.flows import FLOWS, Flow, decode_strictly
-from meterlake.operators.layouts import LANDING, METER_EXPORT, Layout, normalize, normalize_household, normalize_lines
+from meterlake.operators.flows import FLOWS, Flow, decode_lines, reject_flawed_files
+from meterlake.operators.layouts import LANDING, METER_EXPORT, Layout, normalize_household, normalize_lines
 from meterlake.operators.quality import partition_summary
 from meterlake.operators.reads import split_loads
 from meterlake.operators.rejects import accepted, rejected
@@ -21,21 +23,28 @@ from meterlake.sources.inputs import load
 from meterlake.sources.lake import Lake, weather_table
 from meterlake.sources.table import Table
 from meterlake.sources.text_files import CsvOptions
+from meterlake.sources.tiered_reads import TieredReads
 from meterlake.streaming.landing import LandingIntake
-from meterlake.workspace import output_folder
+from meterlake.workspace import cached, output_folder
 
 
 def run_daily_ingest(
-    spark: SparkSession, landing_dir: str, lake_dir: str, data_dir: str | None = None, csv_options: CsvOptions = None
+    spark: SparkSession,
+    landing_dir: str,
+    lake_dir: str,
+    data_dir: str | None = None,
+    layout: Layout = LANDING,
+    load_date: str | None = None,
 ) -> DataFrame:
     """Take the landing files that are new to the lake through to the read table and all three rollups.
 
     The ``readings`` of ``data_dir``, if given, are the lake's earlier history. The run can be stopped and repeated at
-    any point. Returns the stored rollups as ``grain, meter_id, period, aggregated_consumption``.
+    any point. A backfill names the ``load_date`` that its reads should bear instead of today's.
+    Returns the stored rollups as ``grain, meter_id, period, aggregated_consumption``.
     """
-    lake = Lake(spark, lake_dir, load(spark, data_dir, "readings") if data_dir else None)
-    intake = LandingIntake(spark, lake)
-    intake.run(intake.watch(landing_dir, csv_options))
+    lake = Lake(spark, lake_dir, load(spark, data_dir, "readings") if data_dir else None, load_date)
+    intake = LandingIntake(spark, lake, layout)
+    intake.run(intake.watch(landing_dir))
     lake.publish()
     periods = {
         "daily": F.col("date_str"),
@@ -57,19 +66,24 @@ def load_landing_files(
     lake_dir: str,
     load_id: str,
     layout: Layout = LANDING,
-    csv_options: CsvOptions = None,
+    load_date: str | None = None,
 ) -> DataFrame:
-    """Accept a folder of delimited files as one load, and return its clean reads."""
-    rows = text_files.read_fields(spark.read, landing_dir, layout, csv_options)
-    return _accept(spark, lake_dir, normalize(rows, layout), load_id)
+    """Accept a folder of delimited files in any layout as one load, and return its clean reads."""
+    lines = text_files.read_lines(spark, landing_dir, layout.line_separator)
+    return _accept(Lake(spark, lake_dir, load_date=load_date), normalize_lines(lines, layout), load_id)
 
 
 def load_household_files(
-    spark: SparkSession, landing_dir: str, lake_dir: str, load_id: str, line_separator: str | None = None
+    spark: SparkSession,
+    landing_dir: str,
+    lake_dir: str,
+    load_id: str,
+    line_separator: str | None = None,
+    load_date: str | None = None,
 ) -> DataFrame:
     """Accept a folder of household files, in either of their layouts, as one load, and return its clean reads."""
     lines = text_files.read_lines(spark, landing_dir, line_separator)
-    return _accept(spark, lake_dir, normalize_household(lines), load_id)
+    return _accept(Lake(spark, lake_dir, load_date=load_date), normalize_household(lines), load_id)
 
 
 def load_export_files(
@@ -78,11 +92,10 @@ def load_export_files(
     lake_dir: str,
     load_id: str,
     layout: Layout = METER_EXPORT,
-    line_separator: str | None = None,
+    load_date: str | None = None,
 ) -> DataFrame:
-    """Accept a folder of unquoted export files as one load, and return its clean reads with their line numbers."""
-    lines = text_files.read_lines(spark, landing_dir, line_separator)
-    return _accept(spark, lake_dir, normalize_lines(lines, layout), load_id)
+    """Accept a folder of a metering system's register exports as one load, and return its clean reads."""
+    return load_landing_files(spark, landing_dir, lake_dir, load_id, layout, load_date)
 
 
 def convert_flow_files(
@@ -95,16 +108,20 @@ def convert_flow_files(
 ) -> DataFrame:
     """Flatten a folder of flow files into ``<out_dir>/landing/<load_id>``, once, and return the readings.
 
-    A flawed file gives no readings. It is listed, with its first flawed line, under ``<out_dir>/rejected_flows``.
+    A flawed or empty file gives no readings. It is listed, with its first flawed line, in ``<out_dir>/rejected_flows``.
     """
-    decoded = decode_strictly(text_files.read_flow_files(spark.read, flow_dir).drop("received_at"), flows)
     columns = "file_id string, flow string, line_no bigint, reject_reason string, load_id string"
-    listed = Table.declare(spark, f"{out_dir}/rejected_flows", columns, partition_by=("load_id",))
-    listed.partition(load_id).overwrite(rejected(decoded))
-    landing = f"{out_dir}/landing/{load_id}"
-    # Written again, the files would get new names and the daily run would take them a second time.
-    if not folders.is_committed(spark, landing):
-        text_files.write_landing(accepted(decoded), landing, time_format)
+    listed = Table.declare(spark, f"{out_dir}/rejected_flows", columns, partition_by=("load_id",)).partition(load_id)
+    empty = spark.createDataFrame(pa.table({"file_id": pa.array(folders.empty_files(spark, flow_dir), pa.string())}))
+    files = text_files.read_flow_files(spark.read, flow_dir).drop("received_at")
+    with cached(decode_lines(files.unionByName(empty.withColumn("content", F.lit(""))), flows)) as lines:
+        decoded = reject_flawed_files(lines)
+        listed.overwrite(rejected(decoded))
+        # The daily run takes every file that appears in the landing folder, so a load appears there once and whole.
+        landing, draft = f"{out_dir}/landing/{load_id}", f"{out_dir}/drafts/{uuid.uuid4().hex}"
+        if not folders.exists(spark, landing):
+            text_files.write_landing(accepted(decoded), draft, time_format)
+            folders.publish(spark, draft, landing)
     return accepted(decoded)
 
 
@@ -143,7 +160,38 @@ def merge_corrected_reads(
     return current.read()
 
 
-def _accept(spark: SparkSession, lake_dir: str, normalized: DataFrame, load_id: str) -> DataFrame:
-    lake = Lake(spark, lake_dir)
+def archive_and_compact_reads(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    cutoff: str = "2013-01-01",
+    first_new_load: str = "2013-01-08",
+) -> DataFrame:
+    """Append the earlier loads and then the new ones, each time archiving old days and merging small files.
+
+    Days before ``cutoff`` go to the archive. Returns what each partition of either ``store`` holds, and in ``n_moved``
+    how many of its rows came with the new loads and were archived by the second upkeep. A rerun changes nothing.
+    """
+    tiers = TieredReads(spark, f"{output_folder(spark, out_dir)}/tiered_reads")
+    earlier, new = split_loads(load(spark, data_dir, "readings"), first_new_load)
+    new_id = f"from-{first_new_load}"
+    for reads, load_id in ((earlier, f"before-{first_new_load}"), (new, new_id)):
+        tiers.add_load(reads, load_id)
+        last_move = tiers.upkeep(cutoff)
+    store = F.when(F.isnull("move"), "live").otherwise("archive").alias("store")
+    return (
+        tiers.read_live()
+        .unionByName(tiers.read_archive())
+        .groupBy(store, "reading_type", "date_str")
+        .agg(
+            F.count("*").alias("n_reads"),
+            F.count_distinct("meter_id").alias("n_meters"),
+            F.sum("reading_value").alias("total_value"),
+            F.count_if((F.col("move") == last_move) & (F.col("load_id") == new_id)).alias("n_moved"),
+        )
+    )
+
+
+def _accept(lake: Lake, normalized: DataFrame, load_id: str) -> DataFrame:
     lake.accept(normalized, load_id)
     return lake.clean.partition(load_id).read()

@@ -6,9 +6,10 @@ Each job goes on from its checkpoint, takes in what has arrived and returns the
 
 from pyspark.sql import DataFrame, SparkSession
 
+from meterlake.operators.layouts import LANDING, Layout
 from meterlake.sources.inputs import follow, load, stream_reader
 from meterlake.sources.lake import Lake
-from meterlake.sources.text_files import CsvOptions, read_flow_files
+from meterlake.sources.text_files import read_flow_files
 from meterlake.streaming.consumption import LiveDailyRollup, LiveForecastBreaches
 from meterlake.streaming.flow_reads import LiveFlowReads
 from meterlake.streaming.landing import LiveReads
@@ -17,11 +18,11 @@ from meterlake.streaming.status import LiveMeterStatus
 
 
 def follow_landing_files(
-    spark: SparkSession, landing_dir: str, lake_dir: str, every: str | None = None, csv_options: CsvOptions = None
+    spark: SparkSession, landing_dir: str, lake_dir: str, every: str | None = None, layout: Layout = LANDING
 ) -> DataFrame:
     """Add landing files to the lake's read table as they arrive, each file once and no late read lost."""
-    live = LiveReads(spark, Lake(spark, lake_dir))
-    return live.run(live.watch(landing_dir, csv_options), every).read()
+    live = LiveReads(spark, Lake(spark, lake_dir), layout)
+    return live.run(live.watch(landing_dir), every).read()
 
 
 def follow_flow_files(spark: SparkSession, flow_dir: str, out_dir: str, every: str | None = None) -> DataFrame:
@@ -39,7 +40,7 @@ def follow_forecast_breaches(
     spark: SparkSession, reads_dir: str, data_dir: str, out_dir: str, every: str | None = None
 ) -> DataFrame:
     """Alert on the hours in which a meter uses more than the forecast history of ``data_dir`` expects."""
-    live = LiveForecastBreaches(spark, f"{out_dir}/breaches", load(spark, data_dir, "forecast_history"))
+    live = LiveForecastBreaches(spark, f"{out_dir}/breaches", lambda: load(spark, data_dir, "forecast_history"))
     return live.run(follow(spark, reads_dir, "readings"), every).read()
 
 

@@ -1,15 +1,21 @@
 """The whole model job: train if need be, then store anomaly scores and forecasts for the fleet."""
 
 from collections.abc import Sequence
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterlake.functions.times import as_datetime
+from meterlake.functions.times import HOURS_PER_DAY, as_datetime, hours_after
+from meterlake.models.forecaster import Forecaster
+from meterlake.models.saved import load_or_train
+from meterlake.operators.series import hours_with_use
 from meterlake.plans.anomalies import store_new_days
-from meterlake.plans.defaults import DATA_END, DATA_START, FORECAST_DAYS, PREVIOUS_DATA_END
-from meterlake.plans.forecasting import shared_forecaster, store_forecast
-from meterlake.sources.inputs import load
+from meterlake.plans.defaults import DATA_END, DATA_START, FORECAST_DAYS, PREVIOUS_DATA_END, TEST_WINDOWS
+from meterlake.plans.forecasting import WEATHER_MODEL, shared_forecaster, store_forecast
+from meterlake.plans.requests import answer_anomaly_requests, answer_forecast_requests
+from meterlake.plans.series import prepare_training_series
+from meterlake.sources.inputs import load, optional_weather
 from meterlake.sources.results import anomaly_store, forecast_store
 from meterlake.workspace import output_folder
 
@@ -21,18 +27,21 @@ def run_models(
     start: str = DATA_START,
     end: str = DATA_END,
     days: int = FORECAST_DAYS,
+    with_weather: bool = False,
+    whole_days: bool = False,
 ) -> DataFrame:
     """Run the model job on the reads up to ``end``, and report per run and meter what the stores then hold.
 
     It trains the forecaster only if none is saved, scores the days that aren't stored yet and replaces its own
-    forecast, so repeating or resuming a run stores nothing twice.
+    forecast, so repeating or resuming a run stores nothing twice. ``whole_days`` leaves the day of ``end`` unscored,
+    which has only begun and would look like a dip.
     """
-    reads = load(spark, data_dir, "readings")
-    model = shared_forecaster(reads, out_dir, start, end)
-    store_new_days(reads, out_dir, end)
-    store_forecast(model, reads, out_dir, start, end, days)
+    reads, weather = load(spark, data_dir, "readings"), optional_weather(spark, data_dir, with_weather)
+    model = shared_forecaster(reads, out_dir, start, end, weather)
+    store_new_days(reads, out_dir, end, whole_days=whole_days)
+    store_forecast(model, reads, out_dir, start, end, days, weather)
 
-    hours = forecast_store(spark, out_dir).read().select("run_date", "meter_id", "consumption")
+    hours = forecast_store(spark, out_dir, with_weather).read().select("run_date", "meter_id", "consumption")
     scored = anomaly_store(spark, out_dir).read().select("run_date", "meter_id", "anomaly")
     trained = F.col("run_date") == as_datetime(model.trained_until).date()
     return (
@@ -54,11 +63,41 @@ def model_run(
     start: str = DATA_START,
     ends: Sequence[str] = (PREVIOUS_DATA_END, DATA_END),
     days: int = FORECAST_DAYS,
+    with_weather: bool = False,
+    whole_days: bool = False,
 ) -> DataFrame:
     """Catch up on several model runs, one for each of ``ends`` in turn. Only the first can need to train."""
     if not ends:
         raise ValueError("name the end of at least one run")
     root = output_folder(spark, out_dir)
     for end in ends:
-        stored = run_models(spark, data_dir, root, start, end, days)
+        stored = run_models(spark, data_dir, root, start, end, days, with_weather, whole_days)
     return stored
+
+
+def weather_service_run(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, start: str = DATA_START, end: str = DATA_END
+) -> DataFrame:
+    """Run the whole model service with weather: training files, the model, the fleet's forecast, and both answers.
+
+    The model is trained on the written train set unless one is saved. Returns the forecast and anomaly answers as one
+    table, in which the other route's columns are null.
+    """
+    root = output_folder(spark, out_dir)
+    reads, weather = load(spark, data_dir, "readings"), load(spark, data_dir, "weather_hourly")
+    train_set = prepare_training_series(spark, data_dir, root, start, end, with_weather=True).where("split = 'train'")
+    train_end = hours_after(end, -TEST_WINDOWS * FORECAST_DAYS * HOURS_PER_DAY)
+    train = partial(Forecaster.fit, hours_with_use(train_set), train_end, weather)
+    model = load_or_train(spark, f"{root}/models/{WEATHER_MODEL}", Forecaster, train)
+    store_forecast(model, reads, root, start, end, FORECAST_DAYS, weather)
+
+    def as_route(answers: DataFrame, route: str, time: str, *columns: Column | str) -> DataFrame:
+        answer_time = F.col(time).cast("timestamp_ntz").alias("answer_time")
+        return answers.select("request_id", F.lit(route).alias("route"), "meter_id", answer_time, *columns)
+
+    hours = answer_forecast_requests(spark, data_dir, root, start, end, with_weather=True)
+    days = answer_anomaly_requests(spark, data_dir, root, with_weather=True)
+    return as_route(hours, "forecast", "forecast_time", F.col("consumption").alias("forecast_kwh")).unionByName(
+        as_route(days, "anomaly", "ds", "consumption", "anomaly", "temperature", "apparenttemperature"),
+        allowMissingColumns=True,
+    )

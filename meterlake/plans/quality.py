@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterlake.operators import discovery, flows, quality, registers
+from meterlake.operators.corrections import billable_reads
 from meterlake.operators.layouts import LANDING, normalize
-from meterlake.operators.reads import daily_totals, measured_reads
+from meterlake.operators.reads import daily_totals
 from meterlake.sources.inputs import load
 
 
@@ -42,8 +43,11 @@ def read_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def estimate_missing_days(spark: SparkSession, data_dir: str, window_days: int = 7) -> DataFrame:
-    """Estimate the use of every day in a gap from the days around it, so that bills and totals needn't fall short."""
-    return quality.estimate_gaps(daily_totals(measured_reads(load(spark, data_dir, "readings"))), window_days)
+    """Estimate the use of every day in a gap from the days around it, so that bills and totals needn't fall short.
+
+    A resent read counts once, and a correction replaces what it corrects.
+    """
+    return quality.estimate_gaps(daily_totals(billable_reads(load(spark, data_dir, "readings"))), window_days)
 
 
 def register_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,8 @@
-"""Reports on cost, weather and patterns of use."""
+"""Reports on cost, weather and patterns of use.
+
+``meter_id`` and ``year`` narrow a report to one panel. ``rollup_dir`` names a stored weekly rollup, which is then
+read instead of the reads.
+"""
 
 from collections.abc import Sequence
 
@@ -8,60 +12,97 @@ from pyspark.sql import functions as F
 from meterlake.functions.energy import CHART_PRICE, PLAIN_PRICE, Price
 from meterlake.models.segments import segment
 from meterlake.operators import costs, usage
+from meterlake.operators.corrections import billable_reads
 from meterlake.operators.customers import parse_customers
 from meterlake.operators.layouts import normalize_household
 from meterlake.operators.numbering import with_row_numbers
-from meterlake.operators.reads import TIME, between, daily_totals, hourly_totals, measured_reads
+from meterlake.operators.panels import Selection
+from meterlake.operators.reads import TIME, between, daily_totals, measured_reads
 from meterlake.operators.rejects import accepted
+from meterlake.operators.rollups import WEEKLY, rollup
 from meterlake.operators.weather import yearly_apparent_temperature
 from meterlake.plans.defaults import DATA_END, LAST_MONTH_START, REPORT_YEAR
 from meterlake.sources.inputs import load
+from meterlake.sources.rollup_table import RollupTable
 
 
 def readings_in_range(
-    spark: SparkSession, data_dir: str, start: str = "2013-12-01 08:00:00", end: str = "2014-01-11 07:59:59"
+    spark: SparkSession,
+    data_dir: str,
+    start: str = "2013-12-01 08:00:00",
+    end: str = "2014-01-11 07:59:59",
+    meter_id: str | None = None,
 ) -> DataFrame:
     """Fetch the fleet's reads from ``start`` to ``end``, both included. ``seq`` orders them by time and value."""
-    reads = between(load(spark, data_dir, "readings"), start, end, closed="both").select(TIME, "reading_value")
+    chosen = Selection(meter_id).of_meter(load(spark, data_dir, "readings"))
+    reads = between(chosen, start, end, closed="both").select(TIME, "reading_value")
     return with_row_numbers(reads, [TIME, F.asc_nulls_last("reading_value")], "seq").select("seq", *reads.columns)
 
 
-def dashboard_filter_values(spark: SparkSession, data_dir: str) -> DataFrame:
+def dashboard_filter_values(spark: SparkSession, data_dir: str, year: int | None = None) -> DataFrame:
     """List the years and meters that dashboards offer as filters."""
-    return usage.filter_values(load(spark, data_dir, "readings"), load(spark, data_dir, "band_history"))
+    chosen = Selection(year=year)
+    reads, bands = load(spark, data_dir, "readings"), load(spark, data_dir, "band_history")
+    return usage.filter_values(chosen.of_reads(reads), chosen.of_days(bands))
 
 
 def forecast_cost_change(
-    spark: SparkSession, data_dir: str, year: int = REPORT_YEAR, price: Price = CHART_PRICE
+    spark: SparkSession, data_dir: str, year: int = REPORT_YEAR, price: Price = CHART_PRICE, meter_id: str | None = None
 ) -> DataFrame:
     """Compare the cost of each meter's forecast week with its average week of a year."""
-    reads, forecasts = load(spark, data_dir, "readings"), load(spark, data_dir, "forecast_history")
-    return costs.forecast_change(reads, forecasts, year, price)
+    return costs.forecast_change(*_reads_and_forecasts(spark, data_dir, meter_id), year, price)
 
 
 def daily_costs(
-    spark: SparkSession, data_dir: str, start: str = LAST_MONTH_START, end: str = DATA_END, price: Price = CHART_PRICE
+    spark: SparkSession,
+    data_dir: str,
+    start: str = LAST_MONTH_START,
+    end: str = DATA_END,
+    price: Price = CHART_PRICE,
+    meter_id: str | None = None,
 ) -> DataFrame:
     """Give each meter's daily energy and cost, actual and forecast, for one chart."""
-    reads, forecasts = load(spark, data_dir, "readings"), load(spark, data_dir, "forecast_history")
-    return costs.daily_costs(reads, forecasts, start, end, price)
+    return costs.daily_costs(*_reads_and_forecasts(spark, data_dir, meter_id), start, end, price)
 
 
-def weekly_cost_trend(spark: SparkSession, data_dir: str, price: Price = CHART_PRICE) -> DataFrame:
+def weekly_cost_trend(
+    spark: SparkSession,
+    data_dir: str,
+    price: Price = CHART_PRICE,
+    meter_id: str | None = None,
+    year: int | None = None,
+    rollup_dir: str | None = None,
+) -> DataFrame:
     """Give each meter's cost in the weeks that have scored days: the background of the anomaly charts."""
-    return costs.scored_week_costs(load(spark, data_dir, "readings"), load(spark, data_dir, "band_history"), price)
-
-
-def weekly_cost_vs_temperature(spark: SparkSession, data_dir: str, price: Price = PLAIN_PRICE) -> DataFrame:
+    chosen = Selection(meter_id, year)
+    bands = chosen.of_days(load(spark, data_dir, "band_history"))
+    return costs.scored_week_costs(_weeks(spark, data_dir, rollup_dir, chosen), bands, price)
+
+
+def weekly_cost_vs_temperature(
+    spark: SparkSession,
+    data_dir: str,
+    price: Price = PLAIN_PRICE,
+    meter_id: str | None = None,
+    year: int | None = None,
+    rollup_dir: str | None = None,
+) -> DataFrame:
     """Set each meter's weekly cost beside the week's mean apparent temperature in Fahrenheit."""
-    return costs.cost_vs_temperature(load(spark, data_dir, "readings"), load(spark, data_dir, "weather_hourly"), price)
+    weeks = _weeks(spark, data_dir, rollup_dir, Selection(meter_id, year))
+    return costs.cost_vs_temperature(weeks, load(spark, data_dir, "weather_hourly"), price)
 
 
 def yoy_consumption_cost(
-    spark: SparkSession, data_dir: str, year: int = REPORT_YEAR, price: Price = PLAIN_PRICE
+    spark: SparkSession,
+    data_dir: str,
+    year: int = REPORT_YEAR,
+    price: Price = PLAIN_PRICE,
+    meter_id: str | None = None,
+    rollup_dir: str | None = None,
 ) -> DataFrame:
     """Compare each meter's mean weekly energy and cost with the year before."""
-    return costs.year_on_year(load(spark, data_dir, "readings"), load(spark, data_dir, "weather_hourly"), year, price)
+    weeks = _weeks(spark, data_dir, rollup_dir, Selection(meter_id, year), years_before=1)
+    return costs.year_on_year(weeks, load(spark, data_dir, "weather_hourly"), year, price)
 
 
 def yoy_temperature(spark: SparkSession, data_dir: str, year: int = REPORT_YEAR) -> DataFrame:
@@ -87,8 +128,11 @@ def town_peak_days(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def monthly_peak_demand(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each meter's peak hour and load factor per month, on which capacity charges and grid planning rest."""
-    return usage.peak_demand(hourly_totals(measured_reads(load(spark, data_dir, "readings"))))
+    """Give each meter's peak hour and load factor per month, on which capacity charges and grid planning rest.
+
+    A resent read counts once, and a correction replaces what it corrects.
+    """
+    return usage.peak_demand(billable_reads(load(spark, data_dir, "readings")))
 
 
 def temperature_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,3 +161,18 @@ def load_shape_clusters(
 
 def _daily_use(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily_totals(measured_reads(load(spark, data_dir, "readings")))
+
+
+def _reads_and_forecasts(spark: SparkSession, data_dir: str, meter_id: str | None) -> list[DataFrame]:
+    return [Selection(meter_id).of_meter(load(spark, data_dir, name)) for name in ("readings", "forecast_history")]
+
+
+def _weeks(
+    spark: SparkSession, data_dir: str, rollup_dir: str | None, chosen: Selection, years_before: int = 0
+) -> DataFrame:
+    if rollup_dir is None:
+        return costs.week_parts(rollup(chosen.of_reads(load(spark, data_dir, "readings"), years_before), WEEKLY))
+    stored = RollupTable(spark, rollup_dir, WEEKLY)
+    if not stored.table.is_built():
+        raise FileNotFoundError(f"{rollup_dir} holds no finished weekly rollup")
+    return costs.week_parts(chosen.of_years(stored.read(), years_before))

@@ -10,7 +10,7 @@ from meterlake.operators import requests
 from meterlake.operators.requests import Answers
 from meterlake.plans.defaults import DATA_END, DATA_START
 from meterlake.plans.forecasting import shared_forecaster
-from meterlake.sources.inputs import load
+from meterlake.sources.inputs import load, optional_weather
 from meterlake.sources.results import write_answers
 from meterlake.workspace import output_folder
 
@@ -21,9 +21,12 @@ def answer_consumption_requests(spark: SparkSession, data_dir: str, out_dir: str
     return _deliver(answers, output_folder(spark, out_dir), "consumption")
 
 
-def answer_anomaly_requests(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def answer_anomaly_requests(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, with_weather: bool = False
+) -> DataFrame:
     """Answer the requests for a meter's scored days, or only its unusual ones, in a range of dates."""
-    answers = requests.answer_anomalies(load(spark, data_dir, "api_requests"), load(spark, data_dir, "band_history"))
+    tables = [load(spark, data_dir, name) for name in ("api_requests", "band_history")]
+    answers = requests.answer_anomalies(*tables, weather=optional_weather(spark, data_dir, with_weather))
     return _deliver(answers, output_folder(spark, out_dir), "anomaly")
 
 
@@ -34,12 +37,19 @@ def answer_outage_requests(spark: SparkSession, data_dir: str, out_dir: str | No
 
 
 def answer_forecast_requests(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, start: str = DATA_START, end: str = DATA_END
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    start: str = DATA_START,
+    end: str = DATA_END,
+    with_weather: bool = False,
 ) -> DataFrame:
     """Answer the requests for a meter's next week with the saved model, trained on ``[start, end)`` if absent."""
     root, reads = output_folder(spark, out_dir), load(spark, data_dir, "readings")
-    model = shared_forecaster(reads, root, start, end)
-    return _deliver(requests.answer_forecasts(load(spark, data_dir, "api_requests"), reads, model), root, "forecast")
+    weather = optional_weather(spark, data_dir, with_weather)
+    model = shared_forecaster(reads, root, start, end, weather)
+    answers = requests.answer_forecasts(load(spark, data_dir, "api_requests"), reads, model, weather)
+    return _deliver(answers, root, "forecast")
 
 
 def _deliver(answers: Answers, root: str, route: str) -> DataFrame:

@@ -44,13 +44,18 @@ def prepare_training_series(
     end: str = DATA_END,
     days: int = FORECAST_DAYS,
     windows: int = TEST_WINDOWS,
+    with_weather: bool = False,
 ) -> DataFrame:
     """Write each meter's whole series as the test set, and without the last ``windows`` horizons for training."""
     folder = f"{output_folder(spark, out_dir)}/training"
     packed = series.pack_series(series.hourly_history(load(spark, data_dir, "readings"), start, end))
-    write_series(series.train_test_split(packed, end, days, windows), folder)
-    stored = read_series(spark, folder, with_splits=True)
-    return stored.select("meter_id", "split", "series_start", F.size("target").alias("n_hours"), "target")
+    splits = series.train_test_split(packed, end, days, windows)
+    if with_weather:
+        splits = series.with_aligned_weather(splits, load(spark, data_dir, "weather_hourly"), start, end)
+    write_series(splits, folder)
+    stored = read_series(spark, folder, with_splits=True, with_weather=with_weather)
+    described = ["meter_id", "split", "series_start"]
+    return stored.select(*described, F.size("target").alias("n_hours"), *stored.drop(*described).columns)
 
 
 def prepare_scoring_series(

@@ -1,7 +1,14 @@
-WITH daily AS (
-    SELECT meter_id, reading_date_time::DATE AS ds, sum(reading_value) AS kwh
+WITH current_reads AS (
     FROM readings
-    WHERE reading_type = 'INT' AND reading_value IS NOT NULL
+    WHERE reading_type = 'INT'
+    QUALIFY row_number() OVER (
+        PARTITION BY meter_id, coalesce(obis_code, ''), reading_date_time
+        ORDER BY load_date DESC, reading_value DESC NULLS LAST
+    ) = 1
+), daily AS (
+    SELECT meter_id, reading_date_time::DATE AS ds, sum(reading_value) AS kwh
+    FROM current_reads
+    WHERE reading_value IS NOT NULL
     GROUP BY ALL
 ), gaps AS (
     SELECT meter_id, ds AS last_day, lead(ds) OVER (PARTITION BY meter_id ORDER BY ds) AS next_day

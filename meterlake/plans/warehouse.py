@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterlake.operators.reads import TIME
-from meterlake.sources.inputs import load
-from meterlake.sources.text_files import CsvOptions, read_geo, read_lines
+from meterlake.sources.inputs import files_of, load
+from meterlake.sources.text_files import read_geo, read_lines
 from meterlake.sources.warehouse import Warehouse
 from meterlake.workspace import output_folder
 
@@ -14,7 +14,9 @@ def warehouse_export_reads(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, jdbc_url: str | None = None
 ) -> DataFrame:
     """Copy the loads that the warehouse lacks, and report what it holds per meter, year and reading type."""
-    held = Warehouse(spark, output_folder(spark, out_dir), jdbc_url).export_reads(load(spark, data_dir, "readings"))
+    # The files are listed first, so that one that arrives meanwhile is read now or next time, but never passed over.
+    files, reads = files_of(spark, data_dir, "readings"), load(spark, data_dir, "readings")
+    held = Warehouse(spark, output_folder(spark, out_dir), jdbc_url).export_new_files(reads, files)
     return held.groupBy("meter_id", "year", "reading_type").agg(
         F.count("*").alias("n_reads"),
         F.count("error_value").alias("n_error_values"),
@@ -42,7 +44,7 @@ def import_geo_files(
     out_dir: str,
     load_id: str,
     jdbc_url: str | None = None,
-    csv_options: CsvOptions = None,
+    line_separator: str | None = None,
 ) -> DataFrame:
     """Load the headerless position files under a folder into the warehouse, and return its positions."""
-    return Warehouse(spark, out_dir, jdbc_url).import_geo(read_geo(spark, geo_dir, csv_options), load_id)
+    return Warehouse(spark, out_dir, jdbc_url).import_geo(read_geo(spark, geo_dir, line_separator), load_id)

@@ -17,6 +17,8 @@ STARTUP_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.checkpoint.compress": "true",
+    # Spark removes a checkpoint of this session once no DataFrame refers to it.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }

@@ -1,30 +1,29 @@
 """The table with one current row per read."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from meterlake.operators.corrections import merge_versions, winning_versions
+from meterlake.operators.corrections import across_loads, once_per_load, winning_versions
 from meterlake.operators.reads import TIME
-from meterlake.sources.merged_table import MergedTable
-from meterlake.sources.table import MANY_WRITERS
+from meterlake.sources.batch_table import BatchTable
+from meterlake.sources.table import Table
 
 COLUMNS = (
     f"meter_id string, obis_code string, reading_type string, {TIME} timestamp_ntz, reading_value double, "
-    "error_value string, load_date date, n_versions bigint, loads array<string>"
+    "error_value string, load_date date, n_versions bigint, load_id string"
 )
 
 
 class CurrentReads:
-    """Partitioned by the month of the read, so a merge rewrites only the months that it corrects or adds to."""
+    """A merge stores only its own load's winners, however far back they reach. Reading settles between the loads."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.table = MergedTable.by_month(spark, path, COLUMNS, TIME, MANY_WRITERS)
+        self.table = BatchTable(Table.declare(spark, path, COLUMNS, sort_by=(TIME,)), once_per_load)
 
     def merge(self, reads: DataFrame, load_id: str) -> None:
         """Insert new reads and update corrected ones. Merging a ``load_id`` again changes nothing."""
-        self.table.merge(winning_versions(reads), partial(merge_versions, load_id=load_id))
+        self.table.add(winning_versions(reads).withColumn("load_id", F.lit(load_id)))
 
     def read(self) -> DataFrame:
         """The current reads."""
-        return self.table.read().drop("loads")
+        return across_loads(self.table.parts()).select(self.table.layout.schema.names[:-1])

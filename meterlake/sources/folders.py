@@ -1,13 +1,17 @@
 """Questions about paths, answered by whichever file system Spark would read them from."""
 
-from pyspark.sql import SparkSession
+from contextlib import AbstractContextManager
+from urllib.parse import unquote
+
+from pyspark.sql import DataFrame, SparkSession
+
+from meterlake.session import default_setting
 
 
 def matching(spark: SparkSession, pattern: str) -> list[str]:
     """The files and folders that match a path or glob pattern."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
-    found = path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path)
-    return [status.getPath().toString() for status in found or ()]
+    system, path = _locate(spark, pattern)
+    return [status.getPath().toString() for status in system.globStatus(path) or ()]
 
 
 def exists(spark: SparkSession, pattern: str) -> bool:
@@ -20,6 +24,26 @@ def is_committed(spark: SparkSession, folder: str) -> bool:
     return exists(spark, f"{folder}/_SUCCESS")
 
 
+def few_listing_tasks(spark: SparkSession) -> AbstractContextManager:
+    """Within the block, folders are listed by one task per core. Left alone, Spark takes one task for each."""
+    tasks = str(spark.sparkContext.defaultParallelism)
+    return default_setting(spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", tasks)
+
+
+def listing(spark: SparkSession, folder: str) -> DataFrame:
+    """``file_path, file_size, file_modification_time`` of the non-empty files under a folder. None is opened."""
+    with few_listing_tasks(spark):
+        files = spark.read.format("binaryFile").load(folder, recursiveFileLookup=True)
+    return files.select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")
+
+
+def empty_files(spark: SparkSession, folder: str) -> list[str]:
+    """The files of no length under a folder, which Spark lists but never scans, named as ``listing`` names files."""
+    files = listing(spark, folder)
+    listed = {path.replace(":///", ":/", 1) for path in files.inputFiles()}
+    return sorted(listed - set(files.select("file_path").toArrow()["file_path"].to_pylist()))
+
+
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> str:
     """Create a file that must not exist yet, and return its path with the scheme of its file system."""
     system, target = _locate(spark, path)
@@ -31,7 +55,21 @@ def write_bytes(spark: SparkSession, path: str, content: bytes) -> str:
     return system.makeQualified(target).toString()
 
 
+def publish(spark: SparkSession, finished: str, path: str) -> None:
+    """Move a finished folder to a path that must not exist yet, so that all its files appear there at once."""
+    system, target = _locate(spark, path)
+    system.mkdirs(target.getParent())
+    if system.exists(target) or not system.rename(_locate(spark, finished)[1], target):
+        raise OSError(f"could not move {finished} to {path}")
+
+
+def remove_own_file(spark: SparkSession, file_path: str) -> None:
+    """Remove one file, named as ``listing`` names it. Callers pass only files that they wrote in this run."""
+    system, path = _locate(spark, unquote(file_path))
+    system.delete(path, False)
+
+
 def _locate(spark: SparkSession, path: str):
     """The file system of a path, and the path as that file system takes it."""
-    located = spark._jvm.org.apache.hadoop.fs.Path(path)
+    located = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return located.getFileSystem(spark._jsc.hadoopConfiguration()), located

@@ -23,6 +23,7 @@ SCHEMAS = {
         "reading_type string, file_name string, landed_at timestamp_ntz"
     ),
     "feed_lines": "file_id bigint, line_no bigint, feed string, line string",
+    "headend_lines": "file_id bigint, line_no bigint, line string",
     "flow_files": "file_id bigint, file_name string, received_at timestamp_ntz, content string",
     "weather_hourly": (
         "observed_at timestamp_ntz, temperature double, apparenttemperature double, humidity double, "
@@ -59,13 +60,21 @@ STORED_TABLES = {
 
 def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table with its declared columns. Stored reads also keep ``date_str``, by which time ranges prune them."""
-    given = f"{data_dir}/{name}.parquet"
-    if name in STORED_TABLES and not folders.exists(spark, given):
-        stored = STORED_TABLES[name](spark, data_dir)
-        if stored.exists():
-            partition = ", date_str string" if "date_str" in stored.partition_by else ""
-            return stored.read().to(StructType.fromDDL(SCHEMAS[name] + partition))
-    return spark.read.schema(SCHEMAS[name]).parquet(given)
+    if stored := _stored(spark, data_dir, name):
+        partition = ", date_str string" if "date_str" in stored.partition_by else ""
+        return stored.read().to(StructType.fromDDL(SCHEMAS[name] + partition))
+    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+
+
+def optional_weather(spark: SparkSession, data_dir: str, wanted: bool) -> DataFrame | None:
+    """The weather table for a job whose weather is switched on, else None."""
+    return load(spark, data_dir, "weather_hourly") if wanted else None
+
+
+def files_of(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """The ``folders.listing`` of the files that ``load`` reads."""
+    stored = _stored(spark, data_dir, name)
+    return folders.listing(spark, stored.path if stored else f"{data_dir}/{name}.parquet")
 
 
 def follow(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -76,3 +85,11 @@ def follow(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def stream_reader(spark: SparkSession) -> DataStreamReader:
     """A reader of file streams that misses no file. By default Spark skips those a week older than the newest."""
     return spark.readStream.option("maxFileAge", "36500d")
+
+
+def _stored(spark: SparkSession, data_dir: str, name: str) -> Table | None:
+    """What earlier jobs stored as a table that is not given."""
+    if name not in STORED_TABLES or folders.exists(spark, f"{data_dir}/{name}.parquet"):
+        return None
+    stored = STORED_TABLES[name](spark, data_dir)
+    return stored if stored.exists() else None

@@ -6,18 +6,19 @@ can be repeated, so a run that stopped anywhere is finished by running it again.
 """
 
 from collections.abc import Collection
-from datetime import date
+from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterlake.functions.parsing import COMPACT_DATE, parse_time
-from meterlake.functions.times import day_of
+from meterlake.functions.times import Moment, as_datetime, day_of
 from meterlake.operators.reads import CALENDAR_COLUMNS, INTERVAL, READ_COLUMNS, TIME, date_str, on_days, with_calendar
 from meterlake.operators.rejects import accepted, rejected
 from meterlake.operators.rollups import DAILY, MONTHLY, WEEKLY
+from meterlake.sources.loads import append_once
 from meterlake.sources.rollup_table import RollupTable
-from meterlake.sources.table import Table, append_once
+from meterlake.sources.table import Table
 from meterlake.workspace import cached
 
 ORIGIN_COLUMNS = {"file_name": "string", "line_no": "bigint"}
@@ -32,15 +33,21 @@ REJECTED_ROW = ORIGIN_COLUMNS | {"line": "string", "reject_reason": "string"}
 
 
 class Lake:
-    """The tables under ``root``. ``history`` holds older reads that count in the rollups but stay where they are."""
+    """The tables under ``root``. ``history`` holds older reads that count in the rollups but stay where they are.
 
-    def __init__(self, spark: SparkSession, root: str, history: DataFrame | None = None):
+    Accepted reads are stamped with ``load_date``, or without one with the date in UTC on which they are accepted.
+    """
+
+    def __init__(
+        self, spark: SparkSession, root: str, history: DataFrame | None = None, load_date: Moment | None = None
+    ):
         def table(name: str, columns: dict[str, str], partition_by=("load_id",), sort_by=()) -> Table:
             fields = ", ".join(f"{column} {kind}" for column, kind in (columns | {"load_id": "string"}).items())
             return Table.declare(spark, f"{root}/{name}", fields, partition_by=partition_by, sort_by=sort_by)
 
         self.root = root
         self.history = history
+        self.load_date = load_date
         self.clean = table("clean", STORED_READ)
         self.quarantine = table("quarantine/landing", REJECTED_ROW)
         self.load_dates = table("load_dates", {"ds": "date"})
@@ -53,10 +60,12 @@ class Lake:
         dates = self.load_dates.partition(load_id)
         if dates.is_built():
             return
-        today = F.current_date()
-        with cached(_with_origin(normalized).select(*READ_COLUMNS, *ORIGIN_COLUMNS, "line", "reject_reason")) as rows:
+        loaded = F.lit((as_datetime(self.load_date) if self.load_date else datetime.now(UTC)).date())
+        rejected_line = F.when(F.col("reject_reason").isNotNull(), F.col("line")).alias("line")
+        stored = _with_origin(normalized).select(*READ_COLUMNS, *ORIGIN_COLUMNS, rejected_line, "reject_reason")
+        with cached(stored) as rows:
             self.quarantine.partition(load_id).overwrite(rejected(rows))
-            self.clean.partition(load_id).overwrite(with_calendar(accepted(rows)).withColumn("load_date", today))
+            self.clean.partition(load_id).overwrite(with_calendar(accepted(rows)).withColumn("load_date", loaded))
             dates.overwrite(accepted(rows).select(day_of(TIME).alias("ds")).distinct())
 
     def file(self, clean: DataFrame) -> None:

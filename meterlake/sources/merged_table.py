@@ -1,4 +1,7 @@
-"""Tables that are their own input: each merge reads some partitions and writes their successors."""
+"""Tables that are their own input: each merge reads some partitions and writes their successors.
+
+That suits a table with one row per meter. What grows with time belongs in a ``BatchTable``.
+"""
 
 from collections.abc import Callable, Collection
 from typing import Self
@@ -6,7 +9,6 @@ from typing import Self
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from meterlake.functions.times import month_key
 from meterlake.sources.table import Table, distinct_values
 from meterlake.workspace import cached
 
@@ -23,25 +25,19 @@ class MergedTable:
     is either wholly merged or not at all. ``part`` says which partition a row belongs to.
     """
 
-    def __init__(self, spark: SparkSession, path: str, columns: str, part: Column, writers: int = 1):
+    def __init__(self, spark: SparkSession, path: str, columns: str, part: Column):
         self.part = part.cast("int").alias("part")
-        self.files = Table.declare(
-            spark, path, f"{columns}, version long, part int, copy int", partition_by=("part", "copy"), writers=writers
-        )
-
-    @classmethod
-    def by_month(cls, spark: SparkSession, path: str, columns: str, time: str, writers: int = 1) -> Self:
-        """A table that grows with time. A merge rewrites only the months that it touches."""
-        return cls(spark, path, columns, month_key(time), writers)
+        stamped = f"{columns}, version long, part int, copy int"
+        self.files = Table.declare(spark, path, stamped, partition_by=("part", "copy"))
 
     @classmethod
     def by_meter(cls, spark: SparkSession, path: str, columns: str) -> Self:
         """A table with one row per meter."""
         return cls(spark, path, columns, F.pmod(F.xxhash64("meter_id"), METER_BUCKETS))
 
-    def read(self, parts: Collection[int] | None = None) -> DataFrame:
-        """The current rows of some partitions, or of all."""
-        return self._current(parts)[0]
+    def read(self) -> DataFrame:
+        """The current rows."""
+        return self._current(None)[0]
 
     def merge(self, changes: DataFrame, combine: Combine, version: int | None = None) -> None:
         """Replace the partitions that ``changes`` touch with ``combine(their current rows, changes)``.

@@ -26,9 +26,9 @@ def anomaly_store(spark: SparkSession, root: str) -> Table:
     return _run_store(spark, f"{root}/anomaly", ANOMALY_FIELDS)
 
 
-def forecast_store(spark: SparkSession, root: str, name: str = "forecast") -> Table:
-    """The hourly forecasts of all runs."""
-    return _run_store(spark, f"{root}/{name}", FORECAST_FIELDS)
+def forecast_store(spark: SparkSession, root: str, with_weather: bool = False) -> Table:
+    """The hourly forecasts of all runs. Those that were made with weather have a store of their own."""
+    return _run_store(spark, f"{root}/{'weather_forecast' if with_weather else 'forecast'}", FORECAST_FIELDS)
 
 
 def sample_path_store(spark: SparkSession, root: str) -> Table:
@@ -52,7 +52,7 @@ def adopt_forecasts(store: Table, history: DataFrame) -> None:
 
 
 def merge_forecasts(store: Table, forecasts: DataFrame) -> None:
-    """Replace the stored rows of the given meters and runs. Folders of other run dates aren't touched."""
+    """Replace the given meters' runs, unless they are stored from a later reply. Other run dates aren't touched."""
     with cached(as_stored_forecasts(forecasts)) as new:
         store.replace_partitions(replace_runs(store.read(run_date=distinct_values(new, "run_date")), new))
 

@@ -78,14 +78,20 @@ class Table:
             choices = {name: "{" + ",".join(map(_folder_value, values)) + "}" for name, values in wanted.items()}
             depth = max(map(self.partition_by.index, wanted)) + 1
             location += "".join(f"/{name}={choices.get(name, '*')}" for name in self.partition_by[:depth])
-        found = folders.matching(self.spark, location)
-        if not found:
+        return self.read_paths(folders.matching(self.spark, location))
+
+    def read_paths(self, paths: list[str]) -> DataFrame:
+        """The rows of some of the table's files or folders."""
+        if not paths:
             return no_rows(self.spark, self.schema)
         reader = self.spark.read.format(self.format).schema(self.schema).options(basePath=self.path, **self.options)
-        # Left alone, Spark lists the partition folders with one task each.
-        tasks = str(self.spark.sparkContext.defaultParallelism)
-        with default_setting(self.spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", tasks):
-            return reader.load(found).select([_restored(column) for column in self.schema])
+        with folders.few_listing_tasks(self.spark):
+            return reader.load(paths).select([_restored(column) for column in self.schema])
+
+    def files(self) -> dict[str, int]:
+        """The sizes of the table's files, by their names as ``folders.listing`` gives them."""
+        listed = folders.listing(self.spark, self.path).select("file_path", "file_size") if self.exists() else None
+        return dict(listed.collect()) if listed else {}
 
     def partition(self, value: Any) -> Self:
         """One folder of the outermost partition column, as a table of its own."""
@@ -128,29 +134,6 @@ def distinct_values(rows: DataFrame, column: Column | str) -> list[Any]:
     return sorted(row[0] for row in rows.select(column).distinct().collect())
 
 
-def append_once(table: Appendable, rows: DataFrame, load_column: str, narrow_by: str | None = None) -> None:
-    """Append so that the table holds every load of ``rows`` exactly once, however often this is called.
-
-    Loads are compared by their sizes. Only a load that an interrupted append left incomplete is compared row by
-    row, and repeated rows keep their number. ``narrow_by`` names a partition column that limits the search.
-    """
-    if not table.exists():
-        table.append(rows)
-        return
-    load = F.col(load_column)
-    offered = dict(rows.groupBy(load).count().collect())
-    if not offered:
-        return
-    stored = table.read(**({narrow_by: distinct_values(rows, narrow_by)} if narrow_by else {}))
-    held = dict(stored.where(load.between(min(offered), max(offered))).groupBy(load).count().collect())
-    absent = [name for name in offered if name not in held]
-    incomplete = [name for name, size in offered.items() if 0 < held.get(name, 0) < size]
-    if absent or incomplete:
-        rows = rows.select(stored.columns)
-        remainder = rows.where(load.isin(incomplete)).exceptAll(stored.where(load.isin(incomplete)))
-        table.append(rows.where(load.isin(absent)).unionByName(remainder))
-
-
 def _folder_value(value: Any) -> str:
     if not re.fullmatch(r"[\w.-]+", str(value), re.ASCII):
         raise ValueError(f"{value!r} can't name a folder: use letters, digits, '_', '.' and '-'")

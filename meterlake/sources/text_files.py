@@ -1,21 +1,21 @@
 """The text files that meters and other systems deliver. Folders are read recursively; ``file_name`` is a path."""
 
-import csv
 from collections.abc import Mapping
 from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
-from meterlake.functions.parsing import CLOCK_TIME, LANDING_TIME, format_time, parse_time
-from meterlake.operators.layouts import LANDING, Layout
+from meterlake.functions.parsing import CLOCK_TIME, LANDING_TIME, format_time, parse_time, split_fields
+from meterlake.operators.layouts import LANDING
 from meterlake.operators.lookups import lookup
 from meterlake.operators.reads import TIME
 from meterlake.operators.weather import MEASURES
 from meterlake.sources.inputs import SCHEMAS
-from meterlake.workspace import materialize
+from meterlake.workspace import materialize, pinned
 
 Reader = DataFrameReader | DataStreamReader
 CsvOptions = Mapping[str, str] | None
@@ -27,31 +27,27 @@ CSV_DEFAULTS = {"escape": '"', "nullValue": "\0null\0", "recursiveFileLookup": "
 WEATHER_SYNONYMS = {"time": "observed_at"}
 
 
-def read_fields(reader: Reader, folder: str, layout: Layout, csv_options: CsvOptions = None) -> DataFrame:
-    """``file_name, fields, line`` of delimited files, bound by position. Takes ``spark.read`` or ``readStream``."""
-    names = [f"field_{position}" for position in range(1, max(field.position for field in layout.fields) + 1)]
-    schema = ", ".join(f"{name} string" for name in names)
-    rows = _csv(reader, folder, schema, csv_options, sep=layout.separator, header=layout.has_header)
-    return rows.select(_file_name(), F.array(*names).alias("fields")).withColumn(
-        "line", F.array_join("fields", layout.separator, "")
+def read_lines(spark: SparkSession, folder: str, line_separator: str | None = None) -> DataFrame:
+    """``file_name, line_no, line``, with lines counted from 1. By default any line ending is accepted."""
+    return number_lines(pinned(scan_lines(spark.read, folder, line_separator)))
+
+
+def scan_lines(reader: Reader, folder: str, line_separator: str | None = None) -> DataFrame:
+    """``file_name, split_start, line``. Takes ``spark.read`` or ``readStream``."""
+    return reader.text(folder, lineSep=line_separator, recursiveFileLookup=True).select(
+        _file_name(), F.col("_metadata.file_block_start").alias("split_start"), F.col("value").alias("line")
     )
 
 
-def read_lines(spark: SparkSession, folder: str, line_separator: str | None = None) -> DataFrame:
-    """``file_name, line_no, line``, with lines counted from 1. By default any line ending is accepted.
+def number_lines(scanned: DataFrame) -> DataFrame:
+    """Give ``scan_lines`` their ``line_no``. The splits must be fixed, as in a pinned scan or in a stream's batch.
 
-    Large files are still read in parallel splits. A split's lines are consecutive within their task, so a line's
-    number follows from its distance to the split's first line and the sizes of the splits before it.
+    Large files are read in parallel splits. A split's lines are consecutive within their task, so a line's number
+    follows from its distance to the split's first line and the sizes of the splits before it. Only those sizes are
+    stored; the text is neither copied nor shuffled.
     """
     split = ["file_name", "split_start"]
-    scanned = spark.read.text(folder, lineSep=line_separator, recursiveFileLookup=True).select(
-        _file_name(),
-        F.col("_metadata.file_block_start").alias("split_start"),
-        F.monotonically_increasing_id().alias("row_id"),
-        F.col("value").alias("line"),
-    )
-    # How files are split depends on the cores that are alive, so a second scan might hand out other ids.
-    lines = materialize(scanned)
+    lines = scanned.withColumn("row_id", F.monotonically_increasing_id())
     lines_before = F.sum("n_lines").over(Window.partitionBy("file_name").orderBy("split_start")) - F.col("n_lines")
     shifts = (
         lines.groupBy(split)
@@ -72,7 +68,7 @@ def read_flow_files(reader: Reader, folder: str) -> DataFrame:
 
 
 def write_landing(reads: DataFrame, folder: str, time_format: str = LANDING_TIME) -> None:
-    """Add landing files with a header to ``folder``. Only a value that holds the separator is quoted."""
+    """Write landing files with a header to a new folder. Only a value that holds the separator is quoted."""
     if time_format not in (LANDING_TIME, CLOCK_TIME):
         raise ValueError(f"landing files have times as {LANDING_TIME} or {CLOCK_TIME}")
     rows = reads.select(
@@ -85,7 +81,6 @@ def write_landing(reads: DataFrame, folder: str, time_format: str = LANDING_TIME
     )
     rows.write.csv(
         folder,
-        mode="append",
         sep=LANDING.separator,
         header=True,
         escape='"',
@@ -96,11 +91,11 @@ def write_landing(reads: DataFrame, folder: str, time_format: str = LANDING_TIME
     )
 
 
-def read_geo(spark: SparkSession, folder: str, csv_options: CsvOptions = None) -> DataFrame:
-    """``meter_id, lat, lon`` from headerless files, with their ``line``. A coordinate that is no number is null."""
-    rows = _csv(spark.read, folder, "meter_id string, lat string, lon string", csv_options, header=False)
-    line = F.array_join(F.array(*rows.columns), ",", "").alias("line")
-    return rows.select(_file_name(), line, "meter_id", *[F.col(name).try_cast("double") for name in ("lat", "lon")])
+def read_geo(spark: SparkSession, folder: str, line_separator: str | None = None) -> DataFrame:
+    """``meter_id, lat, lon`` from headerless CSV files, with their lines. A coordinate that is no number is null."""
+    lines = read_lines(spark, folder, line_separator).withColumn("fields", split_fields(F.col("line"), ",", "any"))
+    columns = enumerate(StructType.fromDDL(SCHEMAS["meter_geo"]))
+    return lines.withColumns({c.name: F.get("fields", at).try_cast(c.dataType) for at, c in columns}).drop("fields")
 
 
 def read_site_addresses(spark: SparkSession, folder: str, csv_options: CsvOptions = None) -> DataFrame:
@@ -113,14 +108,13 @@ def read_weather(spark: SparkSession, folder: str, csv_options: CsvOptions = Non
 
     Raises ``ValueError`` if a file lacks the time or one of the measures that the models use.
     """
-    headers = _first_lines(spark, folder)
-    layouts = headers.groupBy("line").agg(F.min("file_name")).collect()
-    parts = []
-    for header, example in layouts:
-        rows = _read_weather_layout(spark, folder, header, example, csv_options)
-        if len(layouts) > 1:
-            rows = lookup(rows, headers.where(F.col("line") == header), ["file_name"], "left_semi")
-        parts.append(rows.drop("file_name"))
+    # A header is checked where it is read, so only those of real layouts, with the names of their files, are collected.
+    headers = materialize(_first_lines(spark, folder).withColumn("names", _column_names(F.col("line"))).drop("line"))
+    missing = F.array_except(F.lit(["observed_at", *MEASURES]), "names")
+    for example, names in headers.select("file_name", missing).where(F.size(missing) > 0).take(1):
+        raise ValueError(f"weather file {example} lacks the columns {', '.join(names)}")
+    layouts = headers.groupBy("names").agg(F.collect_list("file_name")).collect()
+    parts = [_read_weather_layout(spark, [*map(unquote, files)], names, csv_options) for names, files in layouts]
     return reduce(DataFrame.unionByName, parts) if parts else spark.createDataFrame([], SCHEMAS["weather_hourly"])
 
 
@@ -134,24 +128,25 @@ def _first_lines(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def _read_weather_layout(spark: SparkSession, folder: str, header: str, example: str, options: CsvOptions) -> DataFrame:
-    names = [name.strip().lower() for name in next(csv.reader([header]))]
-    names = [WEATHER_SYNONYMS.get(name, name) for name in names]
-    missing = [name for name in ("observed_at", *MEASURES) if name not in names]
-    if missing:
-        raise ValueError(f"weather file {example} lacks the columns {', '.join(missing)}")
+def _column_names(header: Column) -> Column:
+    synonyms = F.create_map(*[F.lit(name) for pair in WEATHER_SYNONYMS.items() for name in pair])
+    names = F.transform(split_fields(header, ",", "any"), lambda name: F.lower(F.trim(name)))
+    return F.transform(names, lambda name: F.coalesce(F.try_element_at(synonyms, name), name))
+
+
+def _read_weather_layout(spark: SparkSession, files: list[str], names: list[str], options: CsvOptions) -> DataFrame:
     texts = {name: F.col(f"field_{names.index(name)}") for name in names}
     typed = {
         column.name: texts.get(column.name, F.lit(None)).try_cast(column.dataType)
         for column in StructType.fromDDL(SCHEMAS["weather_hourly"])
     } | {"observed_at": parse_time(F.trim(texts["observed_at"]), CLOCK_TIME)}
     schema = ", ".join(f"field_{position} string" for position in range(len(names)))
-    rows = _csv(spark.read, folder, schema, options, header=True)
-    return rows.select(_file_name(), *[column.alias(name) for name, column in typed.items()])
+    rows = _csv(spark.read, files, schema, options, header=True)
+    return rows.select(*[column.alias(name) for name, column in typed.items()])
 
 
-def _csv(reader: Reader, folder: str, schema: str, options: CsvOptions, **fixed: str | bool) -> DataFrame:
-    return reader.schema(schema).options(**{**CSV_DEFAULTS, **(options or {}), **fixed}).csv(folder)
+def _csv(reader: Reader, paths: str | list[str], schema: str, options: CsvOptions, **fixed: str | bool) -> DataFrame:
+    return reader.schema(schema).options(**{**CSV_DEFAULTS, **(options or {}), **fixed}).csv(paths)
 
 
 def _file_name() -> Column:

@@ -8,14 +8,21 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from meterlake.functions.geo import is_position
+from meterlake.functions.times import month_start
 from meterlake.operators.customers import POSITION_FIELDS, TEXT_FIELDS, parse_customers
 from meterlake.operators.reads import CALENDAR_COLUMNS, READ_COLUMNS, with_calendar
 from meterlake.operators.rejects import accepted, rejected
-from meterlake.sources.table import Appendable, Table, append_once, no_rows
+from meterlake.sources.batch_table import BatchTable
+from meterlake.sources.loads import LoadLedger
+from meterlake.sources.table import MANY_WRITERS, Appendable, Table, distinct_values, no_rows
+from meterlake.workspace import materialize
 
 # The widths, in characters, of the warehouse's limited text columns.
 COLUMN_WIDTHS = {"error_value": 16, "obis_code": 32, "reading_type": 32}
 
+# A database table is read over this many connections.
+JDBC_READERS = 16
+
 
 @dataclass(frozen=True)
 class JdbcTable:
@@ -42,9 +49,10 @@ class JdbcTable:
 
 @dataclass(frozen=True)
 class Warehouse:
-    """Tables go to the database at ``jdbc_url`` if there is one, else under ``root``, where quarantines always are.
+    """Tables go to the database at ``jdbc_url`` if there is one, else under ``root``, as quarantines and ledgers do.
 
-    ``jdbc_options`` holds further options for Spark's JDBC source, by table name.
+    ``jdbc_options`` holds further options for Spark's JDBC source, by table name. A load that comes again adds only
+    the rows that the warehouse doesn't hold of it.
     """
 
     spark: SparkSession
@@ -53,41 +61,78 @@ class Warehouse:
     jdbc_options: Mapping[str, Mapping[str, str]] = field(default_factory=dict)
 
     def export_reads(self, reads: DataFrame) -> DataFrame:
-        """Add the loads that aren't there yet and return the table. Overlong values are refused, never cut."""
+        """Add what isn't there yet of each load, and return the table. Overlong values are refused, never cut."""
         too_long = [F.when(F.length(name) > width, f"long_{name}") for name, width in COLUMN_WIDTHS.items()]
-        rows = with_calendar(reads).select(*READ_COLUMNS, *CALENDAR_COLUMNS, "load_date")
-        return self._load("reads", rows.withColumn("reject_reason", F.coalesce(*too_long)), rows.columns, "load_date")
+        given = reads.select(*READ_COLUMNS, "load_date")
+        columns = [*READ_COLUMNS, *CALENDAR_COLUMNS, "load_date"]
+        added = {"load_month": month_start("load_date"), "reject_reason": F.coalesce(*too_long)}
+        return self._load("reads", given, with_calendar(given).withColumns(added), columns, "load_date", "load_month")
+
+    def export_new_files(self, reads: DataFrame, files: DataFrame) -> DataFrame:
+        """``export_reads`` for just the loads with rows in a new or changed file. ``files`` lists those of ``reads``."""
+        exported = BatchTable(Table(self.spark, f"{self.root}/ledgers/warehouse_files", files.schema))
+        new_files = materialize(files.subtract(exported.read()))
+        if exported.n_batches():
+            in_new_file = F.col("_metadata.file_path").isin(distinct_values(new_files, "file_path"))
+            reads = reads.where(F.col("load_date").isin(distinct_values(reads.where(in_new_file), "load_date")))
+        held = self.export_reads(reads)
+        if not new_files.isEmpty():
+            exported.add(new_files)
+        return held
 
     def import_customers(self, lines: DataFrame, load_id: str) -> DataFrame:
         """Add a load of customer lines, unless it is there already, and return the table."""
-        rows = parse_customers(lines).withColumn("load_id", F.lit(load_id))
+        given = lines.withColumn("load_id", F.lit(load_id))
         columns = ["file_name", "line_no", *TEXT_FIELDS, *POSITION_FIELDS, "load_id"]
-        return self._load("customers", rows, columns, "load_id")
+        return self._load("customers", given, parse_customers(given), columns)
 
     def import_geo(self, geo: DataFrame, load_id: str) -> DataFrame:
         """Add a load of meter positions, unless it is there already, and return the table."""
         reason = F.when(F.coalesce("meter_id", F.lit("")) == "", "no_meter").when(
             ~is_position(F.col("lat"), F.col("lon")), "bad_position"
         )
-        rows = geo.withColumns({"load_id": F.lit(load_id), "reject_reason": reason})
-        return self._load("geo", rows, ["meter_id", "lat", "lon", "load_id"], "load_id")
+        given = geo.withColumn("load_id", F.lit(load_id))
+        return self._load("geo", given, given.withColumn("reject_reason", reason), ["meter_id", "lat", "lon", "load_id"])
 
     def quarantined(self, name: str) -> DataFrame:
         """The rows that table ``name`` refused, with their ``reject_reason``."""
         return self.spark.read.parquet(self._quarantine_path(name))
 
-    def _load(self, name: str, checked: DataFrame, columns: list[str], load_column: str) -> DataFrame:
-        good = accepted(checked).select(columns)
-        table = self._table(name, good.schema.toNullable())
-        append_once(Table(self.spark, self._quarantine_path(name), checked.schema), rejected(checked), load_column)
-        append_once(table, good, load_column)
-        return table.read()
-
-    def _table(self, name: str, schema: StructType) -> Appendable:
-        if self.jdbc_url is None:
-            return Table(self.spark, f"{self.root}/warehouse/{name}", schema)
-        options = {"url": self.jdbc_url, "dbtable": f"meter_{name}", **self.jdbc_options.get(name, {})}
-        return JdbcTable(self.spark, schema, options)
+    def _load(
+        self,
+        name: str,
+        given: DataFrame,
+        checked: DataFrame,
+        columns: list[str],
+        load_column: str = "load_id",
+        partition: str = "load_id",
+    ) -> DataFrame:
+        ledger = LoadLedger(self.spark, f"{self.root}/ledgers/warehouse_{name}")
+
+        def table() -> Appendable:
+            if self.jdbc_url is None:
+                schema = checked.select(*dict.fromkeys([*columns, partition])).schema.toNullable()
+                return Table(self.spark, f"{self.root}/warehouse/{name}", schema, (partition,), writers=MANY_WRITERS)
+            options = {"url": self.jdbc_url, "dbtable": f"meter_{name}", **_read_ranges(name, ledger)}
+            schema = checked.select(columns).schema.toNullable()
+            return JdbcTable(self.spark, schema, {**options, **self.jdbc_options.get(name, {})})
+
+        ledger.adopt(table(), load_column)
+        with ledger.taking(given, load_column) as delivery:
+            delivery.append(Table(self.spark, self._quarantine_path(name), checked.schema), rejected(checked))
+            delivery.append(table(), accepted(checked), narrow_by=None if self.jdbc_url else partition)
+        return table().read().select(columns)
 
     def _quarantine_path(self, name: str) -> str:
         return f"{self.root}/quarantine/warehouse_{name}"
+
+
+def _read_ranges(name: str, ledger: LoadLedger) -> dict[str, str]:
+    """How a database table is cut among its readers. Rows beyond the bounds go to the first and the last."""
+    first, last, longest = ledger.entries.read().agg(F.min("load"), F.max("load"), F.max("n_rows")).first()
+    column, low, high = {
+        "reads": ("load_date", first, last) if first != last else ("hour", 0, 24),
+        "customers": ("line_no", 0, longest or JDBC_READERS),
+        "geo": ("lat", -90, 90),
+    }[name]
+    return dict(partitionColumn=column, lowerBound=str(low), upperBound=str(high), numPartitions=str(JDBC_READERS))

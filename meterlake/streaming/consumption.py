@@ -1,17 +1,22 @@
 """Consumption as reads stream in: daily totals, and the hours that exceed their forecast."""
 
+from collections.abc import Callable
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from meterlake.functions.energy import settled
 from meterlake.functions.times import date_text, day_of, month_start
 from meterlake.operators.forecasts import limits_per_hour
-from meterlake.operators.narrowing import narrow_to_days
 from meterlake.operators.reads import READ_COLUMNS, TIME, hourly_totals, measured_reads, on_days
 from meterlake.operators.series import with_hour_start
-from meterlake.sources.merged_table import MergedTable
+from meterlake.sources.batch_table import BatchTable
+from meterlake.sources.loads import LoadLedger
 from meterlake.sources.table import MANY_WRITERS, Table, distinct_values
 from meterlake.streaming.live import LiveTable
+from meterlake.workspace import cached
 
 READ_IDENTITY = ["meter_id", "obis_code", TIME, "reading_value"]
 HOUR_KEY = ["meter_id", "hour_start"]
@@ -20,39 +25,26 @@ HOUR_KEY = ["meter_id", "hour_start"]
 class LiveDailyRollup(LiveTable):
     """Daily totals in which a resent read counts once, however long after the first copy it comes.
 
-    That needs every distinct read ever seen. They are only ever appended, one folder per batch, and a new batch is
-    compared with those of its own days alone.
+    That needs every distinct read ever seen. A new batch is compared with those of its own days alone.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        identity = ", ".join(f"{name} {READ_COLUMNS[name]}" for name in READ_IDENTITY)
-        self.seen = Table.declare(
-            spark,
-            f"{folder}/seen",
-            f"{identity}, batch_id bigint, month date",
-            partition_by=("batch_id", "month"),
-            sort_by=(TIME,),
-            writers=MANY_WRITERS,
-        )
-        totals = "meter_id string, ds date, n_reads bigint, kwh double"
-        self.totals = MergedTable.by_month(spark, f"{folder}/daily", totals, "ds")
+        self.seen = _by_month(spark, f"{folder}/seen", ", ".join(f"{n} {READ_COLUMNS[n]}" for n in READ_IDENTITY))
+        totals = Table.declare(spark, f"{folder}/daily", "meter_id string, ds date, n_reads bigint, kwh double")
+        self.totals = BatchTable(totals, _add_days)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return measured_reads(stream).select(READ_IDENTITY)
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
-        days = distinct_values(batch, day_of(TIME)) if self.seen.exists() else []
-        months = self.seen.read(month={day.replace(day=1) for day in days})
-        earlier = on_days(months.where(F.col("batch_id") < batch_id), days)
-        first_seen = self.seen.partition(batch_id)
-        first_seen.overwrite(_unseen(batch, earlier).withColumn("month", month_start(TIME)))
-        additions = (
-            first_seen.read()
-            .groupBy("meter_id", day_of(TIME).alias("ds"))
-            .agg(F.count("*").alias("n_reads"), F.sum("reading_value").alias("kwh"))
-        )
-        self.totals.merge(additions, _add_days, batch_id)
+        if self.seen.has(batch_id):
+            return
+        days = distinct_values(batch, day_of(TIME)) if self.seen.n_batches() else []
+        with cached(_unseen(batch, _stored_on(self.seen, days))) as first_seen:
+            daily = first_seen.groupBy("meter_id", day_of(TIME).alias("ds"))
+            self.totals.add(daily.agg(F.count("*").alias("n_reads"), F.sum("reading_value").alias("kwh")), batch_id)
+            self.seen.add(first_seen.withColumn("month", month_start(TIME)), batch_id)
 
     def read(self) -> DataFrame:
         return self.totals.read().select(
@@ -63,26 +55,55 @@ class LiveDailyRollup(LiveTable):
 class LiveForecastBreaches(LiveTable):
     """Alerts for the hours whose use exceeds the stored forecast.
 
-    Every hour with a forecast keeps its running total, so a late read can raise an alert and a negative one can
-    withdraw it. Reads that arrive before their hour has a forecast aren't counted.
+    Every hour keeps its running total, so a late read can raise an alert and a negative one can withdraw it. The
+    forecasts are loaded afresh at every start and batch, and an hour is judged again when its reads or its forecast
+    change, whichever came first.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, forecasts: DataFrame):
+    def __init__(self, spark: SparkSession, folder: str, load_forecasts: Callable[[], DataFrame]):
         super().__init__(spark, folder)
-        self.forecasts = forecasts
-        columns = "meter_id string, hour_start timestamp_ntz, consumption double, forecast_kwh double, alert boolean"
-        self.hours = MergedTable.by_month(spark, f"{folder}/hours", columns, "hour_start", MANY_WRITERS)
+        self.load_forecasts = load_forecasts
+        self.runs = LoadLedger(spark, f"{folder}/runs")
+        self.hours = _by_month(spark, f"{folder}/hours", f"meter_id string, {TIME} timestamp_ntz, reading_value double")
+        columns = "meter_id string, hour_start timestamp_ntz, version bigint, actual_kwh double, forecast_kwh double"
+        self.verdicts = BatchTable(Table.declare(spark, f"{folder}/verdicts", columns), _latest_verdicts)
+
+    def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
+        if self.hours.n_batches():
+            self._judge(self.verdicts.parts().limit(0))
+        return super().start(stream, every)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return narrow_to_days(measured_reads(stream), self.forecasts, "forecast_time", "forecast_time")
+        return measured_reads(stream).select("meter_id", TIME, "reading_value")
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
-        additions = with_hour_start(hourly_totals(batch)).join(limits_per_hour(self.forecasts), HOUR_KEY)
-        self.hours.merge(additions.drop("n_reads"), _add_hours, batch_id)
+        with cached(with_hour_start(hourly_totals(batch))) as sums:
+            as_reads = sums.withColumnsRenamed({"hour_start": TIME, "consumption": "reading_value"})
+            self.hours.add(as_reads.withColumn("month", month_start(TIME)), batch_id)
+            self._judge(sums)
 
     def read(self) -> DataFrame:
-        actual = settled(F.col("consumption")).alias("actual_kwh")
-        return self.hours.read().where("alert").select(*HOUR_KEY, actual, "forecast_kwh")
+        return self.verdicts.read().where(F.col("actual_kwh") > F.col("forecast_kwh")).drop("version")
+
+    def _judge(self, touched: DataFrame) -> None:
+        """Store the use and the forecast of the ``touched`` hours, and of those of new or changed forecast runs."""
+        forecasts = self.load_forecasts()
+        with self.runs.taking(forecasts, "forecast_start") as runs:
+            changed = runs.pending(forecasts).withColumnRenamed("forecast_time", "hour_start")
+            stale = touched.select(HOUR_KEY).unionByName(changed.select(HOUR_KEY))
+            with cached(limits_per_hour(forecasts).join(stale, HOUR_KEY, "left_semi")) as limits:
+                used = hourly_totals(_stored_on(self.hours, distinct_values(limits, day_of("hour_start"))))
+                judged = with_hour_start(used).join(limits, HOUR_KEY).withColumn("actual_kwh", settled(used.consumption))
+                self.verdicts.add(judged.withColumn("version", F.lit(self.verdicts.n_batches()).cast("long")))
+
+
+def _by_month(spark: SparkSession, path: str, columns: str) -> BatchTable:
+    layout = {"partition_by": ("month",), "sort_by": (TIME,), "writers": MANY_WRITERS}
+    return BatchTable(Table.declare(spark, path, f"{columns}, month date", **layout))
+
+
+def _stored_on(table: BatchTable, days: list[date]) -> DataFrame:
+    return on_days(table.parts(month={day.replace(day=1) for day in days}), days)
 
 
 def _unseen(batch: DataFrame, earlier: DataFrame) -> DataFrame:
@@ -92,19 +113,10 @@ def _unseen(batch: DataFrame, earlier: DataFrame) -> DataFrame:
     return marked.groupBy(READ_IDENTITY).agg(F.bool_or("seen").alias("seen")).where(~F.col("seen"))
 
 
-def _add_days(stored: DataFrame, new: DataFrame) -> DataFrame:
-    sums = [F.sum(name).alias(name) for name in ("n_reads", "kwh")]
-    return stored.unionByName(new).groupBy("meter_id", "ds").agg(*sums)
+def _add_days(parts: DataFrame) -> DataFrame:
+    return parts.groupBy("meter_id", "ds").agg(*[F.sum(name).alias(name) for name in ("n_reads", "kwh")])
 
 
-def _add_hours(stored: DataFrame, new: DataFrame) -> DataFrame:
-    """Add up each hour and hold it against its forecast. New parts, which have no alert yet, set the forecast."""
-    return (
-        stored.unionByName(new, allowMissingColumns=True)
-        .groupBy(HOUR_KEY)
-        .agg(
-            F.sum("consumption").alias("consumption"),
-            F.max_by("forecast_kwh", F.isnull("alert")).alias("forecast_kwh"),
-        )
-        .withColumn("alert", settled(F.col("consumption")) > F.col("forecast_kwh"))
-    )
+def _latest_verdicts(verdicts: DataFrame) -> DataFrame:
+    latest = [F.max_by(name, "version").alias(name) for name in ("version", "actual_kwh", "forecast_kwh")]
+    return verdicts.groupBy(HOUR_KEY).agg(*latest)

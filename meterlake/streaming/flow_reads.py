@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from meterlake.operators.flows import FLOWS, HALF_HOURLY_FLOW, decode_leniently
 from meterlake.operators.reads import TIME
-from meterlake.sources.merged_table import MergedTable
-from meterlake.sources.table import MANY_WRITERS
+from meterlake.sources.batch_table import BatchTable
+from meterlake.sources.table import Table
 from meterlake.streaming.live import LiveTable
 
 READ_KEY = ["meter_id", "obis_code", TIME]
@@ -24,16 +24,16 @@ class LiveFlowReads(LiveTable):
             f"meter_id string, obis_code string, {TIME} timestamp_ntz, reading_value double, "
             f"received_at timestamp_ntz, file_id {file_id_type}, line_no bigint"
         )
-        self.reads = MergedTable.by_month(spark, f"{folder}/reads", columns, TIME, MANY_WRITERS)
+        self.reads = BatchTable(Table.declare(spark, f"{folder}/reads", columns, sort_by=(TIME,)), _newest)
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
         decoded = decode_leniently(batch, {HALF_HOURLY_FLOW: FLOWS[HALF_HOURLY_FLOW]})
-        self.reads.merge(decoded.select(*READ_KEY, *VERSION), _newest, batch_id)
+        self.reads.add(decoded, batch_id)
 
     def read(self) -> DataFrame:
         return self.reads.read().select(*READ_KEY, "reading_value", "file_id")
 
 
-def _newest(stored: DataFrame, new: DataFrame) -> DataFrame:
-    newest = stored.unionByName(new).groupBy(READ_KEY).agg(F.max(F.struct(*VERSION)).alias("newest"))
+def _newest(versions: DataFrame) -> DataFrame:
+    newest = versions.groupBy(READ_KEY).agg(F.max(F.struct(*VERSION)).alias("newest"))
     return newest.select(*READ_KEY, "newest.*")

@@ -2,10 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from meterlake.operators.layouts import LANDING, Layout, normalize
+from meterlake.operators.layouts import LANDING, Layout, normalize_lines
 from meterlake.sources.inputs import stream_reader
 from meterlake.sources.lake import Lake
-from meterlake.sources.text_files import CsvOptions, read_fields
+from meterlake.sources.text_files import number_lines, scan_lines
 from meterlake.streaming.live import LiveTable
 
 
@@ -17,15 +17,12 @@ class LandingIntake(LiveTable):
         self.lake = lake
         self.layout = layout
 
-    def watch(self, landing_dir: str, csv_options: CsvOptions = None) -> DataFrame:
-        """The stream of a folder's files."""
-        return read_fields(stream_reader(self.spark), landing_dir, self.layout, csv_options)
-
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return normalize(stream, self.layout)
+    def watch(self, landing_dir: str) -> DataFrame:
+        """The stream of a folder's lines."""
+        return scan_lines(stream_reader(self.spark), landing_dir, self.layout.line_separator)
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
-        self.lake.accept(batch, self.load_id(batch_id))
+        self.lake.accept(normalize_lines(number_lines(batch), self.layout), self.load_id(batch_id))
 
     def read(self) -> DataFrame:
         return self.lake.clean.read()

@@ -1,8 +1,8 @@
 """What all live tables share.
 
 No read may be dropped for being late, so there is no watermark that would let Spark forget anything. What grows with
-time therefore doesn't live in Spark's state store but in Parquet, partitioned by month. Each batch is reduced first and
-then merged into the months that it touches, under its batch number, so that a repeated batch counts once.
+time therefore doesn't live in Spark's state store but in Parquet. Each batch is reduced and stored under its batch
+number, so that a repeated batch counts once and a late read rewrites nothing. See ``sources.batch_table``.
 """
 
 from abc import ABC, abstractmethod

@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterlake.functions.times import hour_number, month_start, start_of_hour
+from meterlake.functions.times import hour_number, start_of_hour
 from meterlake.operators.outages import episodes, error_spans, merge_spans
 from meterlake.operators.reads import TIME, error_reads
 from meterlake.operators.sites import positions
-from meterlake.sources.merged_table import MergedTable
-from meterlake.sources.table import Table, distinct_values
+from meterlake.sources.batch_table import BatchTable
+from meterlake.sources.table import Table
 from meterlake.streaming.live import LiveTable
 
 CELLS_PER_DEGREE = 100
@@ -18,27 +18,23 @@ MAP_KEY = ["hour_start", "lat_cell", "lon_cell"]
 class LiveOutageEpisodes(LiveTable):
     """Episodes that a late read can still extend or merge.
 
-    They are stored per error code and cut at month ends, so a batch rewrites only its own months, however long an
-    outage has lasted. Reading joins the pieces.
+    A batch stores its own episodes per error code, however long an outage has lasted. Reading joins the pieces.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.pieces = MergedTable.by_month(
-            spark,
-            f"{folder}/episodes",
-            "meter_id string, first_error timestamp_ntz, last_error timestamp_ntz, error_value string, n_errors bigint",
-            "first_error",
-        )
+        span = "meter_id string, first_error timestamp_ntz, last_error timestamp_ntz"
+        pieces = Table.declare(spark, f"{folder}/episodes", f"{span}, error_value string, n_errors bigint")
+        self.pieces = BatchTable(pieces, merge_spans)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return error_reads(stream).select("meter_id", TIME, "error_value", "reading_type")
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
-        self.pieces.merge(error_spans(batch), _merge_within_months, batch_id)
+        self.pieces.add(merge_spans(error_spans(batch)), batch_id)
 
     def read(self) -> DataFrame:
-        return episodes(self.pieces.read())
+        return episodes(self.pieces.parts())
 
 
 class LiveOutageMap(LiveTable):
@@ -48,31 +44,20 @@ class LiveOutageMap(LiveTable):
         super().__init__(spark, folder)
         cells = {f"{name}_cell": F.floor(F.col(name) * CELLS_PER_DEGREE).cast("int") for name in ("lat", "lon")}
         self.cells = positions(geo).withColumns(cells).drop("lat", "lon")
-        counted = "hour_start timestamp_ntz, lat_cell int, lon_cell int, n_errors bigint"
-        self.meters = MergedTable.by_month(spark, f"{folder}/meters", f"{counted}, meter_id string", "hour_start")
-        mapped = f"{counted}, n_meters bigint, month date"
-        self.map = Table.declare(spark, f"{folder}/map", mapped, partition_by=("month",))
+        columns = "hour_start timestamp_ntz, lat_cell int, lon_cell int, meter_id string, n_errors bigint"
+        self.meters = BatchTable(Table.declare(spark, f"{folder}/map", columns, sort_by=("hour_start",)), _add_errors)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return error_reads(stream).select("meter_id", start_of_hour(hour_number(TIME)).alias("hour_start"))
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
         counts = batch.groupBy(batch.columns).agg(F.count("*").alias("n_errors"))
-        self.meters.merge(counts.join(self.cells, "meter_id"), _add_errors, batch_id)
-        self.map.replace_partitions(
-            self.meters.read(distinct_values(batch, self.meters.part))
-            .groupBy(MAP_KEY)
-            .agg(F.sum("n_errors").alias("n_errors"), F.count("*").alias("n_meters"))
-            .withColumn("month", month_start("hour_start"))
-        )
+        self.meters.add(counts.join(self.cells, "meter_id"), batch_id)
 
     def read(self) -> DataFrame:
-        return self.map.read().drop("month")
+        cells = self.meters.read().groupBy(MAP_KEY)
+        return cells.agg(F.sum("n_errors").alias("n_errors"), F.count("*").alias("n_meters"))
 
 
-def _merge_within_months(stored: DataFrame, new: DataFrame) -> DataFrame:
-    return merge_spans(stored.unionByName(new).withColumn("month", month_start("first_error")), within=("month",))
-
-
-def _add_errors(stored: DataFrame, new: DataFrame) -> DataFrame:
-    return stored.unionByName(new).groupBy(*MAP_KEY, "meter_id").agg(F.sum("n_errors").alias("n_errors"))
+def _add_errors(counts: DataFrame) -> DataFrame:
+    return counts.groupBy(*MAP_KEY, "meter_id").agg(F.sum("n_errors").alias("n_errors"))

@@ -39,6 +39,15 @@ def materialize(rows: DataFrame) -> DataFrame:
         return rows.checkpoint()
 
 
+def pinned(rows: DataFrame) -> DataFrame:
+    """``rows`` with their tasks planned once and nothing stored, so that every scan cuts the files in the same places.
+
+    Otherwise the cuts follow the number of cores that are alive when a scan starts.
+    """
+    spark = rows.sparkSession
+    return DataFrame(spark._jsparkSession.createDataFrame(rows._jdf.rdd(), rows._jdf.schema()), spark)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors for the length of the block. Lost parts are computed again."""

@@ -155,6 +155,16 @@ def _feed_lines() -> list[tuple]:
     return rows
 
 
+def _headend_lines() -> list[tuple]:
+    pick = random.Random(9).choice
+
+    def line() -> str:
+        fields = [pick(["1", " 2 ", ""]), pick(["R1", ""]), pick(LANDING_TIMES), pick([*NUMBER_TEXTS, '"12', '"1"'])]
+        return "|".join([*fields, pick(["INT", "ERR ", "AGG", "int"]), *"abcdefg"][: pick([0, 4, 5, 12, 12, 12])])
+
+    return [(file_id, number, line()) for file_id in (-1, 2) for number in [*range(file_id + 2, 120), 125, 10**12]]
+
+
 def _flow_files() -> list[tuple]:
     day = "".join(f"27B|A|{n}.5|\n" for n in range(50))
     contents = [
@@ -321,6 +331,7 @@ TABLES = {
     "readings": _readings(),
     "landing_reads": _landing_reads(),
     "feed_lines": _feed_lines(),
+    "headend_lines": _headend_lines(),
     "flow_files": _flow_files(),
     "weather_hourly": _weather(),
     "meter_geo": _geo(),

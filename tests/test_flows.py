@@ -39,6 +39,16 @@ def test_flow_files_become_landing_files_that_the_lake_loads(spark, tmp_path):
     assert rows_of(clean.select("reading_value")) == [(None,), (0.5,), (0.7,), (10.5,)]
 
 
+def test_empty_files_are_listed_and_a_load_without_its_marker_is_not_written_again(spark, tmp_path):
+    folder = write_files(tmp_path / "in", {"a b": HALF_HOURLY, "sub/empty": ""})
+    ingest.convert_flow_files(spark, folder, str(tmp_path), "monday")
+    (tmp_path / "landing" / "monday" / "_SUCCESS").unlink()
+    ingest.convert_flow_files(spark, folder, str(tmp_path), "monday")
+    assert len([line for line in text_lines(tmp_path / "landing") if line != HEADER]) == 2
+    rejected = spark.read.parquet(str(tmp_path / "rejected_flows"))
+    assert rows_of(rejected) == [(f"file:{folder}/sub/empty", None, None, "unknown_flow", "monday")]
+
+
 def test_landing_files_can_have_clock_times(spark, tmp_path):
     ingest.convert_flow_files(spark, write_files(tmp_path / "in", {"a": REGISTERS}), str(tmp_path), "1", CLOCK_TIME)
     assert "K701;;2013-01-02 16:24:24;10.5;;AGG" in text_lines(tmp_path / "landing")

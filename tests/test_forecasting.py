@@ -1,5 +1,7 @@
 """The forecasters, measured on hours that they never saw, and the jobs around them."""
 
+import json
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -7,12 +9,12 @@ from pyspark.sql import functions as F
 
 from meterlake.models.forecaster import Forecaster
 from meterlake.models.gru import Network
-from meterlake.models.recurrent import RecurrentForecaster, Training
+from meterlake.models.recurrent import CONTEXT, Progress, RecurrentForecaster, Training
 from meterlake.models.saved import load_model, save_model
 from meterlake.operators.contexts import latest_contexts
 from meterlake.operators.series import hourly_history
-from meterlake.plans import forecasting
-from meterlake.plans.model_runs import model_run
+from meterlake.plans import forecasting, requests
+from meterlake.plans.model_runs import model_run, run_models, weather_service_run
 from meterlake.sources.inputs import load
 from tests.builders import at, data_files, frame, json_lines, on, read, text_lines, write_tables
 from tests.compare import rows_of, run_sql
@@ -149,6 +151,56 @@ def test_the_model_job_trains_once_and_stores_nothing_twice(spark, tmp_path):
     ]
 
 
+def test_the_model_job_can_use_weather_and_leave_out_the_day_that_has_just_begun(spark, tmp_path):
+    reads = [read("7", at("2013-12-01", hours=n), 1.0 + n % 5 / 100) for n in range(31 * 24 + 1)]
+    data_dir = write_tables(tmp_path / "data", readings=reads, weather_hourly=[])
+    (run,) = run_models(spark, data_dir, str(tmp_path), with_weather=True, whole_days=True).collect()
+    assert (run.run_end, run.forecast_hours, run.scored_days, run.flagged_days) == (on(END), 168, 31, 0)
+    assert load_model(spark, str(tmp_path / "models" / "weather_forecaster"), Forecaster).uses_weather
+
+
+def test_a_wild_hour_counts_for_no_more_in_prediction_than_in_training(spark):
+    weights = {"same_weekday": [1.0] * 3}
+    reads = [read("7", at("2013-12-25", days=n), 699.4 if n == 0 else 0.1) for n in range(7)]
+    contexts = latest_contexts(frame(spark, "readings", reads), START, END)
+    usual, scale = 100, 0.75 * 100 + 0.25 * 0.1
+    predicted = Forecaster(END, weights, {"0.9": [0.0] * 3}).predict(contexts, 1).first()
+    assert predicted.consumption == pytest.approx(usual + 4 * scale)
+
+
+def test_answers_cover_about_nine_hours_in_ten(spark, fleet_dir, used):
+    answered = requests.answer_forecast_requests(spark, fleet_dir).toPandas().merge(used, on=KEY)
+    assert 0.7 < (answered.used <= answered.consumption).mean() < 0.98
+
+
+def test_the_weather_service_trains_on_its_files_and_answers_both_routes(spark, fleet_dir, used, tmp_path):
+    answers = weather_service_run(spark, fleet_dir, str(tmp_path)).toPandas()
+    hours = answers[answers.route == "forecast"].rename(columns={"answer_time": "forecast_time"})
+    assert (hours.groupby("request_id").size() == 168).all() and hours.anomaly.isna().all()
+    assert 0.7 < hours.merge(used, on=KEY).eval("used <= forecast_kwh").mean() < 0.98
+
+    means = "SELECT observed_at::DATE AS ds, avg(temperature) AS mean FROM weather_hourly GROUP BY ALL"
+    plain = requests.answer_anomaly_requests(spark, fleet_dir).toPandas().merge(run_sql(fleet_dir, means).to_pandas())
+    days = answers[answers.route == "anomaly"]
+    assert (len(days), days.anomaly.sum()) == (len(plain), plain.anomaly.sum())
+    assert days.temperature.sum() == pytest.approx(plain["mean"].sum())
+    assert {"temperature", "yhat_upper", "importance"} < set(json_lines(tmp_path / "requests/anomaly/answers")[0]["body"])
+
+    for line in json_lines(tmp_path / "training"):
+        assert [len(feature) for feature in line["dynamic_feat"]] == [len(line["target"])] * 3
+    saved = load_model(spark, str(tmp_path / "models" / "weather_forecaster"), Forecaster)
+    assert saved.uses_weather and saved.trained_until == "2013-12-18T00:00:00"
+    assert data_files(tmp_path / "weather_forecast" / f"run_date={END}")
+
+
+def test_an_older_reply_never_replaces_a_newer_one(spark, tmp_path):
+    for response_id in (2, 1):
+        body = json.dumps({"quantiles": {"0.9": [response_id] * 168}})
+        data_dir = write_tables(tmp_path / "data", model_responses=[(response_id, "7", at(END), body)], forecast_history=[])
+        stored = forecasting.store_forecast_results(spark, data_dir, str(tmp_path / "out"))
+    assert rows_of(stored.groupBy("consumption").count()) == [(2.0, 168)]
+
+
 def test_unusable_replies_are_kept_and_other_runs_stay(spark, awkward_dir, tmp_path):
     forecasting.store_forecast_results(spark, awkward_dir, str(tmp_path))
     untouched = data_files(tmp_path / "forecast" / "run_date=2013-11-20")
@@ -173,6 +225,17 @@ def test_the_network_gradient_matches_finite_differences():
     np.testing.assert_allclose(gradient, np.array(differences) / 2e-6, atol=1e-7)
 
 
+def test_steady_small_gains_neither_stop_training_nor_slow_it():
+    progress = Progress(Training())
+    for epoch in range(200):
+        progress.record(1 - 0.001 * epoch)
+    assert progress.goes_on and progress.rate == Training().learning_rate
+    while progress.goes_on:
+        progress.record(0.5)
+    assert len(progress.losses) == 201 + 40 and progress.rate < Training().learning_rate
+    assert len(CONTEXT) == 168
+
+
 def test_the_recurrent_forecaster_stops_early_and_draws_repeatable_paths(spark, fleet_dir, used, tmp_path):
     hours = forecasting.train_recurrent_forecaster(spark, fleet_dir, str(tmp_path)).toPandas()
     assert_good_quantile(hours, "p90", used)
@@ -187,6 +250,18 @@ def test_the_recurrent_forecaster_stops_early_and_draws_repeatable_paths(spark,
     paths = [[row.samples for row in side.sort(KEY).collect()] for side in (saved.sample(alone, 100), stored)]
     np.testing.assert_allclose(*paths, atol=0.002)
 
+    outlook = forecasting.weekly_use_outlook(spark, fleet_dir, str(tmp_path)).toPandas()
+    assert outlook.eval("0 <= peak_kwh <= total_kwh").all()
+    coming = used.forecast_time.between(END, "2014-01-08", inclusive="left")
+    week = used[coming & used.meter_id.isin(hours.meter_id)].groupby("meter_id")
+    actual = week.used.agg(["sum", "max"])[week.forecast_time.agg(lambda hours: hours.dt.day.nunique()) == 7]
+    totals, peaks = (outlook.pivot(index="meter_id", columns="percent", values=kwh) for kwh in ("total_kwh", "peak_kwh"))
+    assert totals.loc[hours.meter_id[0], 50] == pytest.approx(np.median(np.sum(paths[1], axis=0)), abs=0.01)
+    assert (totals[50] / actual["sum"] - 1).abs().median() < 0.25
+    assert (peaks[50] / actual["max"] - 1).abs().median() < 0.5
+    assert actual["sum"].between(totals[10][actual.index], totals[90][actual.index]).mean() > 0.3
+    assert ((totals[90] - totals[10]) / actual["sum"]).median() < 1
+
 
 def test_the_recurrent_forecaster_copes_without_training_windows(spark, tmp_path):
     reads = [read("one-read", "2013-06-01 13:20", 2.0), read("zero", "2013-12-31", 0.0), read("", "2013-12-31", -1.0)]

@@ -23,6 +23,7 @@ def test_job_matches_its_sql(spark, request, name, data):
 @pytest.mark.parametrize(
     "name",
     [
+        "archive_and_compact_reads",
         "clean_to_business",
         "merge_corrected_reads",
         "outage_counts_upsert",

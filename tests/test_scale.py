@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterlake.cli import jobs
-from meterlake.operators import lookups
+from meterlake.operators import lookups, requests
 from meterlake.operators.reads import between, daily_totals, interval_reads, on_days
 from meterlake.plans import result_sql
 from meterlake.sources.inputs import load
@@ -75,6 +75,40 @@ def test_time_ranges_prune_the_read_table(spark, tmp_path, plan_of):
         assert rows_of(daily_totals(narrowed)) == [("7", on("2013-06-01"), 1.0)]
 
 
+def test_requests_prune_the_scans_to_their_years_and_dates(spark, sample_dir, plan_of, monkeypatch):
+    plans = []
+
+    def noting(rows, table, *arguments):
+        plans.append(plan_of(table))
+        return lookups.lookup(rows, table, *arguments)
+
+    monkeypatch.setattr(requests, "lookup", noting)
+    parameters = ("7", "daily", "2012", "2013-03-01", "2013-04-01", "0", None)
+    asked = frame(spark, "api_requests", [(1, "consumption", *parameters), (2, "anomaly", *parameters)])
+    requests.answer_consumption(asked, load(spark, sample_dir, "readings"))
+    requests.answer_anomalies(asked, load(spark, sample_dir, "band_history"))
+    assert "GreaterThanOrEqual(reading_date_time,2012-01-01" in plans[0]
+    assert "LessThanOrEqual(reading_date_time,2012-12-31" in plans[0]
+    for plan in plans[1:]:
+        assert "GreaterThanOrEqual(ds,2013-03-01)" in plan and "LessThan(ds,2013-04-01)" in plan and "LeftSemi" in plan
+    assert " Exchange" not in plans[-1]
+
+
+def test_the_requests_for_a_popular_meter_are_spread_over_tasks(spark, settings, monkeypatch, nothing_fits_a_broadcast):
+    sizes, with_pages = [], requests.with_pages
+
+    def measuring(rows, *arguments):
+        sizes.extend(size for _, size in rows.groupBy(F.spark_partition_id()).count().collect())
+        return with_pages(rows, *arguments)
+
+    settings({"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "32"})
+    monkeypatch.setattr(requests, "with_pages", measuring)
+    asked = [(n, "anomaly", "7", None, None, "2013-03-01", "2013-04-01", "0", None) for n in range(900)]
+    bands = frame(spark, "band_history", [("7", on("2013-03-05"), 1.0, 0.0, 2.0, on("2014-01-01"))])
+    requests.answer_anomalies(frame(spark, "api_requests", asked), bands)
+    assert sum(sizes) == 900 and max(sizes) < 900 / 4
+
+
 def test_rankings_are_cut_before_the_shuffle(spark, sample_dir, plan_of):
     assert re.search(r"WindowGroupLimit.*Partial", plan_of(jobs()["top_anomalies_per_month"](spark, sample_dir)))
 

@@ -1,5 +1,6 @@
 """Tables, shared storage and the warehouse."""
 
+from pathlib import Path
 from types import SimpleNamespace
 
 import pyarrow.parquet as pq
@@ -7,10 +8,16 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from meterlake.functions.times import month_key
+from meterlake.plans.warehouse import warehouse_export_reads
 from meterlake.session import default_setting
+from meterlake.sources import batch_table, folders
+from meterlake.sources.batch_table import BatchTable
 from meterlake.sources.current_reads import CurrentReads
+from meterlake.sources.lake import Lake
+from meterlake.sources.loads import append_once
 from meterlake.sources.merged_table import MergedTable
-from meterlake.sources.table import LOSSLESS_CSV, Table, append_once
+from meterlake.sources.table import LOSSLESS_CSV, Table
 from meterlake.sources.warehouse import Warehouse
 from meterlake.workspace import SHARED_FOLDER_SETTING, output_folder, shared_folder
 from tests.awkward import ODD_IDS
@@ -65,7 +72,7 @@ def test_a_partition_name_cannot_leave_its_folder(table, name):
 
 def test_a_merge_that_dies_while_swapping_partitions_loses_and_repeats_nothing(spark, tmp_path):
     columns = "ds date, value double"
-    table = MergedTable.by_month(spark, str(tmp_path / "table"), columns, "ds")
+    table = MergedTable(spark, str(tmp_path / "table"), columns, month_key("ds"))
     first = [(on("2013-01-05"), 1.0), (on("2013-02-05"), 2.0), (on("2013-03-05"), 3.0)]
     second = [(on("2013-02-06"), 4.0), (on("2013-03-06"), 5.0)]
     table.merge(frame(spark, columns, first), DataFrame.unionByName, version=0)
@@ -92,6 +99,78 @@ def test_an_interrupted_append_is_completed_and_never_repeated(spark, table, tmp
     assert data_files(tmp_path) == files
 
 
+@pytest.mark.parametrize("n_second", [2, 3, 4])
+def test_a_load_that_comes_again_with_other_rows_loses_none(spark, table, n_second):
+    first, second = [("a", 1, 1.0)] * 3, [("a", 1, 1.0), *[("a", 2, float(n)) for n in range(1, n_second)]]
+    for rows in (first, second, first, second):
+        append_once(table, frame(spark, COLUMNS, rows), "load", narrow_by="part")
+    assert rows_of(table.read()) == first + second[1:]
+
+
+def test_a_load_that_died_half_written_is_completed_and_then_never_read_again(spark, table, monkeypatch):
+    rows, append = [("a", 1, 1.0), ("a", 2, 2.0)], Table.append
+
+    def append_half(self, offered):
+        append(self, offered.where("part = 1"))
+        raise InterruptedError
+
+    with monkeypatch.context() as patched, pytest.raises(InterruptedError):
+        patched.setattr(Table, "append", append_half)
+        append_once(table, frame(spark, COLUMNS, rows), "load")
+    append_once(table, frame(spark, COLUMNS, rows), "load")
+    assert rows_of(table.read()) == rows
+    # Deliberately corrupted, so that any look at the stored rows would fail.
+    for file in Path(table.path).rglob("part-*"):
+        file.write_bytes(b"unreadable")
+    append_once(table, frame(spark, COLUMNS, [*rows, ("b", 3, 3.0)]), "load")
+    assert rows_of(table.read(part=[3])) == [("b", 3, 3.0)]
+
+
+def test_batches_are_compacted_and_one_that_dies_leaves_no_trace(spark, tmp_path, monkeypatch):
+    def stop(*_):
+        raise InterruptedError
+
+    monkeypatch.setattr(batch_table, "FAN_IN", 2)
+    layout = Table.declare(spark, str(tmp_path), "key int, n bigint")
+    table = BatchTable(layout, lambda rows: rows.groupBy("key").agg(F.sum("n").alias("n")))
+    for batch_id in range(7):
+        batch = frame(spark, "key int, n bigint", [(0, 10**batch_id)])
+        with monkeypatch.context() as patched, pytest.raises(InterruptedError):
+            patched.setattr(folders, "write_bytes", stop)
+            table.add(batch, batch_id)
+        for _ in range(2):
+            table.add(batch, batch_id)
+        assert rows_of(table.read()) == [(0, int("1" * (batch_id + 1)))]
+    assert rows_of(table.parts()) == [(0, 1111), (0, 110_000), (0, 1_000_000)]
+    assert len(list(tmp_path.iterdir())) == 3
+
+
+def test_a_late_read_rewrites_no_stored_read(spark, tmp_path):
+    current = CurrentReads(spark, str(tmp_path))
+    current.merge(frame(spark, "readings", READS), "first")
+    before = data_files(tmp_path)
+    current.merge(frame(spark, "readings", [read("2", "2013-05-01", 9.0, obis="", loaded="2014-01-01")]), "late")
+    assert before < data_files(tmp_path)
+    assert sum(pq.read_metadata(tmp_path / name).num_rows for name in data_files(tmp_path) - before) == 1
+    assert rows_of(current.read().where("reading_value > 0").select("reading_value", "n_versions")) == [(9.0, 3)]
+
+
+def test_an_export_opens_only_the_loads_of_new_files(spark, tmp_path, monkeypatch):
+    offered, export_reads = [], Warehouse.export_reads
+
+    def noting(warehouse, reads):
+        offered.append(reads.count())
+        return export_reads(warehouse, reads)
+
+    monkeypatch.setattr(Warehouse, "export_reads", noting)
+    lake_dir = str(tmp_path / "the lake")
+    for load_id, reads in (("first", READS[:3]), ("first", READS[:3]), ("second", READS[3:5])):
+        Lake(spark, lake_dir).file(frame(spark, "readings", reads).withColumn("load_id", F.lit(load_id)))
+        report = warehouse_export_reads(spark, lake_dir, str(tmp_path / "out"))
+    assert offered == [3, 0, 3]
+    assert rows_of(report.select("meter_id", "n_reads")) == [("1", 3), ("2", 2)]
+
+
 def test_csv_tables_keep_any_text(spark, tmp_path):
     table = Table.declare(spark, str(tmp_path), "id string not null, kwh double", format="csv", options=LOSSLESS_CSV)
     rows = frame(spark, "id string, kwh double", [(text, 0.1 + 0.2) for text in [*ODD_IDS, "a\r\nb", "\\"]])
@@ -119,6 +198,7 @@ def test_the_warehouse_gets_each_load_once(spark, tmp_path, in_database):
     held = warehouse.export_reads(frame(spark, "readings", READS))
     expected = frame(spark, "readings", READS[:-1])
     assert_same(held.select(expected.columns), expected)
+    assert held.rdd.getNumPartitions() > 1
     calendar = held.select("date_str", "week_of_year", "hour").distinct()
     assert rows_of(calendar) == [("20130331", 13, 1), ("20130501", 18, 0)]
     assert rows_of(warehouse.quarantined("reads").select("error_value", "reject_reason")) == [

@@ -98,6 +98,21 @@ def test_late_reads_raise_and_withdraw_alerts(feed, tmp_path):
     assert after == [("7", july, 1.25, 1.0)]
 
 
+def test_a_read_that_precedes_its_forecast_alerts_until_a_later_run_allows_it(spark, tmp_path):
+    hour, forecasts = at("2013-07-01 10:00"), []
+    frame(spark, "readings", [read("7", hour, 1.5)]).write.parquet(str(tmp_path / "reads"))
+
+    def alerts() -> list[tuple]:
+        data_dir = write_tables(tmp_path / "data", forecast_history=forecasts)
+        return rows_of(live.follow_forecast_breaches(spark, str(tmp_path / "reads"), data_dir, str(tmp_path / "out")))
+
+    assert alerts() == []
+    forecasts.append(("7", at("2013-06-30"), hour, 1.0))
+    assert alerts() == [("7", hour, 1.5, 1.0)]
+    forecasts.append(("7", at("2013-07-01"), hour, 2.0))
+    assert alerts() == []
+
+
 def test_a_late_row_never_replaces_a_newer_status(feed):
     noon, later = at("2013-12-01 12:00"), at("2013-12-01 12:30")
     first = [error("7", noon, "E1"), error("7", noon, "E2"), read("7", noon, 1.0), error("8", noon, None)]

@@ -1,10 +1,13 @@
 """Reading delivered files. All names, addresses and corrupted lines in them are made up."""
 
+from hashlib import sha256
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
 from meterlake.operators.discovery import merge_layouts
-from meterlake.operators.layouts import MIXED_VALUE, Field, Layout
+from meterlake.operators.layouts import MIXED_VALUE, Field, Layout, normalize_household
 from meterlake.plans import ingest, outages, warehouse
 from meterlake.sources.lake import Lake
 from meterlake.sources.text_files import read_lines
@@ -19,6 +22,8 @@ def test_lines_keep_their_numbers_when_a_file_is_split(spark, settings, tmp_path
     settings({"spark.sql.files.maxPartitionBytes": "700", "spark.sql.files.openCostInBytes": "10"})
     files = {"long.txt": "\n".join(map(str, range(1, 2001))), "deep/er/short.txt": "1\r\n2\r\n", "tiny.txt": "1"}
     lines = read_lines(spark, write_files(tmp_path, files))
+    # Fewer cores, as after the loss of an executor, would cut the files elsewhere.
+    settings({"spark.sql.files.maxPartitionBytes": "1100"})
     assert lines.count() == 2003
     assert lines.where(F.col("line") != F.col("line_no").cast("string")).isEmpty()
 
@@ -29,7 +34,7 @@ def test_landing_rows_are_either_clean_or_quarantined(spark, tmp_path):
         " 7 ;1.8.0;2013123016242424; 0.5 ;;INT",
         "7;;2014010100240000;E110;;ERR;surplus",
         ";1.8.0;2014010100240000;1;;INT",
-        "7;1.8.0;2014010100240000;1;;int",
+        "7;1.8.0;2014010100240000;1;;int;surplus; \"fields\"",
         "7;1.8.0",
     ]
     landing, lake_dir = write_files(tmp_path / "in", {"a.csv": "\n".join(lines)}), str(tmp_path / "lake")
@@ -40,15 +45,38 @@ def test_landing_rows_are_either_clean_or_quarantined(spark, tmp_path):
         ("7", "1.8.0", at("2013-12-30 16:24:24"), 0.5, None, "INT", 2013, 1),
     ]
     lake = Lake(spark, lake_dir)
-    assert dict(rows_of(lake.quarantine.read().select("line", "reject_reason"))) == {
-        lines[0]: "bad_time",
-        lines[3]: "no_meter",
-        lines[4]: "bad_type",
-        "7;1.8.0;;;;": "bad_time",
-    }
+    assert rows_of(lake.quarantine.read().select("line_no", "line", "reject_reason")) == [
+        (1, lines[0], "bad_time"),
+        (4, lines[3], "no_meter"),
+        (5, lines[4], "bad_type"),
+        (6, lines[5], "bad_time"),
+    ]
     assert rows_of(lake.load_dates.read()) == [(on("2013-12-30"), "monday"), (on("2014-01-01"), "monday")]
 
 
+def test_numbering_lines_stores_no_copy_of_them(spark, tmp_path):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.rglob("part-*"))
+    text = "\n".join(sha256(bytes(n)).hexdigest() for n in range(2000))
+    assert read_lines(spark, write_files(tmp_path, {"a.txt": text})).count() == 2000
+    assert sum(file.stat().st_size for file in set(shared.rglob("part-*")) - before) < len(text) / 20
+
+
+def test_a_stray_quote_is_text_and_a_backfill_bears_its_own_date(spark, tmp_path):
+    lines = ['m1;1.8.0;2013050616242424;"12;;INT', '"m2";;2013050616242424;"a;""b""";;INT']
+    landing = write_files(tmp_path / "in", {"a.csv": "\n".join(lines)})
+    clean = ingest.load_landing_files(spark, landing, str(tmp_path / "lake"), "old", load_date="2013-05-07")
+    assert rows_of(clean.select("meter_id", "error_value", "load_date")) == [
+        ('"m2"', 'a;"b"', on("2013-05-07")),
+        ("m1", '"12', on("2013-05-07")),
+    ]
+
+
+def test_lines_without_a_header_are_rejected_and_not_lost(spark):
+    lines = frame(spark, "customer_lines", [("a.csv", 2, "H1,2013-01-01 00:30:00,0.25")])
+    assert rows_of(normalize_household(lines).select("reject_reason")) == [("no_header",)]
+
+
 def test_a_mixed_field_is_split_into_value_and_error_code(spark, tmp_path):
     lines = "7|R1|2014010100241500|12.5|AGG|x|y\n7|R1|2014010100243000|E3|ERR|x|y"
     landing = write_files(tmp_path / "in", {"a": lines})
@@ -124,6 +152,7 @@ def test_positions_need_all_three_fields(spark, tmp_path):
     assert rows_of(stored) == [(" 07", -90.0, 180.0, "first")]
     reasons = Warehouse(spark, str(tmp_path)).quarantined("geo").groupBy("reject_reason").count()
     assert rows_of(reasons) == [("bad_position", 4), ("no_meter", 1)]
+    assert rows_of(Warehouse(spark, str(tmp_path)).quarantined("geo").select("line_no", "line"))[3] == (5, "10,1")
 
 
 def test_stray_address_headers_give_no_points(spark, tmp_path):

@@ -73,6 +73,20 @@ def test_noisy_groups_of_unequal_size_are_recovered_on_any_partitioning(spark, n
     assert all(row.meter_id[0] == row.cluster_id[0] for row in segment(rows, 4).collect())
 
 
+def test_segments_that_have_not_settled_are_refused(spark):
+    meters = [(str(n), shape) for n, shape in enumerate(np.random.default_rng(0).random((30, 2)).tolist())]
+    with pytest.raises(RuntimeError, match="not settled"):
+        segment(spark.createDataFrame(meters, "meter_id string, shape array<double>"), 2, max_iterations=1)
+
+
+def test_a_peak_counts_on_an_incomplete_day_and_no_resend_raises_it(spark, tmp_path):
+    whole_day = [read("7", at("2013-12-01", hours=n), 1.0) for n in range(24)]
+    resent = [read("7", "2013-12-02 18:00", 5.0, loaded="2013-12-09")]
+    reads = whole_day + daily_curve("7", 18, 1.0, hours=23) + resent + [read("7", "2013-12-03", 24.0)]
+    peaks = reports.monthly_peak_demand(spark, write_tables(tmp_path, readings=reads))
+    assert rows_of(peaks) == [("7", on("2013-12-01"), 2, 1, at("2013-12-02 18:00"), 5.0, 0.2)]
+
+
 def test_small_meter_counts_are_exact(spark, awkward_dir):
     exact = """
         SELECT grain, date_trunc(unit, reading_date_time)::DATE AS period_start, reading_type, count(*) AS n_reads,
