@@ -30,11 +30,12 @@ def expand_examples(turns: DataFrame, keep_tails: bool = False, chars_per_task:
     are in no example, unless ``keep_tails`` adds the whole conversation once more with an empty loss.
 
     Rows are ordered by turn, null first, and ties by role and text. Repeated rows are turns of their own, a null role
-    or text is empty, and a null ``conv_id`` names a conversation like any other. Other columns are ignored. Turns are
+    or text is empty, and a row without ``conv_id`` is a conversation by itself. Other columns are ignored. Turns are
     shuffled once, before they are multiplied. A conversation must fit into one row, as its last example does.
     """
     own = F.struct("turn", *[F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text")])
-    gathered = turns.groupBy("conv_id").agg(F.sort_array(F.collect_list(own)).alias("turns"))
+    named = turns.where("conv_id IS NOT NULL").groupBy("conv_id").agg(F.sort_array(F.collect_list(own)).alias("turns"))
+    gathered = named.union(turns.where("conv_id IS NULL").select("conv_id", F.array(own)))
 
     def rendered(turn: Column) -> Column:
         return F.concat(F.lit(TURN_START), escape(turn["role"]), F.lit(ROLE_END), escape(turn["text"]), F.lit(TURN_END))
@@ -81,9 +82,12 @@ def parse_turns(text: Column) -> Column:
 
 
 def read_back(examples: DataFrame) -> DataFrame:
-    """Per conversation, from its examples alone: its ``turns``, the ``trained`` texts in order, ``formatted_chars``."""
+    """Per conversation, from its examples alone: its ``turns``, the ``trained`` texts in order, ``formatted_chars``.
+
+    Examples without a ``conv_id`` belong to no conversation and give no row.
+    """
     trained = unescape(F.substring("text", (F.col("loss_start") + 1).cast("int"), F.col("loss_length").cast("int")))
-    return examples.groupBy("conv_id").agg(
+    return examples.where("conv_id IS NOT NULL").groupBy("conv_id").agg(
         parse_turns(F.max_by("text", "n_turns")).alias("turns"),
         F.sort_array(F.collect_list(F.struct("n_turns", trained.alias("text"))))["text"].alias("trained"),
         F.sum(F.length("text")).alias("formatted_chars"),
