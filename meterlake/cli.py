@@ -6,6 +6,7 @@ import json
 import pkgutil
 from collections.abc import Callable, Sequence
 from importlib import import_module
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -42,9 +43,9 @@ OPTION_TYPES = {
 }
 
 
-def jobs() -> dict[str, Callable[..., DataFrame]]:
-    """The public functions of ``meterlake.plans`` whose first parameter is the session, by name."""
-    modules = [import_module(found.name) for found in pkgutil.iter_modules(plans.__path__, f"{plans.__name__}.")]
+def jobs(*modules: ModuleType) -> dict[str, Callable[..., DataFrame]]:
+    """The public functions of some modules, by default of ``meterlake.plans``, that take a session first, by name."""
+    modules = modules or [import_module(m.name) for m in pkgutil.iter_modules(plans.__path__, f"{plans.__name__}.")]
     return {
         name: job
         for module in modules
@@ -55,11 +56,11 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
     }
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(*modules: ModuleType) -> argparse.ArgumentParser:
     """One command per job."""
     parser = argparse.ArgumentParser(prog="meterlake", description="Run a smart-meter job on Spark.")
     commands = parser.add_subparsers(title="jobs", metavar="JOB", required=True)
-    for name, job in jobs().items():
+    for name, job in jobs(*modules).items():
         description = inspect.getdoc(job)
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         command.set_defaults(job=job)
@@ -76,9 +77,9 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, modules: Sequence[ModuleType] = ()) -> None:
     """Run the job that the arguments name."""
-    options = vars(build_parser().parse_args(arguments))
+    options = vars(build_parser(*modules).parse_args(arguments))
     job, save = options.pop("job"), options.pop("save")
     result = job(build_session(), **options)
     if save:

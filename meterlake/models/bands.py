@@ -175,7 +175,8 @@ def fit_bands(use: np.ndarray, trend: Terms, effects: Terms, width: float) -> tu
     margin = _student_quantile((1 + width) / 2, free_days) * np.maximum(noise, LEAST_NOISE) * np.sqrt(2 - free_share)
     habits = np.where(distance <= HABIT_DEVIATIONS, errors, np.nan)
     below, above = (np.nanquantile(side, width, axis=1, keepdims=True, method="lower") for side in (-habits, habits))
-    return (expected - np.maximum(margin, below) * spread) * size, (expected + np.maximum(margin, above) * spread) * size
+    lower, upper = expected - np.maximum(margin, below) * spread, expected + np.maximum(margin, above) * spread
+    return lower * size, upper * size
 
 
 def _student_quantile(level: float, freedom: np.ndarray) -> np.ndarray:

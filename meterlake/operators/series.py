@@ -139,7 +139,7 @@ def with_aligned_weather(series: DataFrame, weather: DataFrame, start: Moment, e
 def hours_with_use(series: DataFrame) -> DataFrame:
     """Packed series as ``meter_id, hour_no, consumption`` again. Zeros are taken for the gaps that they fill."""
     hours = unpack_series(series.select("meter_id", "series_start", "target"), "series_start", "target", "time")
-    return hours.where(F.col("consumption") != 0).select("meter_id", hour_number("time").alias("hour_no"), "consumption")
+    return hours.where("consumption != 0").select("meter_id", hour_number("time").alias("hour_no"), "consumption")
 
 
 def last_year_of_days(reads: DataFrame, end: Moment) -> DataFrame:

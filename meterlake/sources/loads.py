@@ -83,7 +83,8 @@ class LoadLedger:
         if entries:
             loads, sizes, fingerprints = zip(*entries)
             columns = [pa.array(map(str, loads)), pa.array(sizes, pa.int64()), pa.array(fingerprints, pa.string())]
-            self.entries.add(self.spark.createDataFrame(pa.table(columns, self.entries.layout.schema.names)).coalesce(1))
+            table = pa.table(columns, self.entries.layout.schema.names)
+            self.entries.add(self.spark.createDataFrame(table).coalesce(1))
 
 
 def append_once(table: Table, rows: DataFrame, load_column: str, narrow_by: str | None = None) -> None:

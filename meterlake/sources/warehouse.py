@@ -69,7 +69,7 @@ class Warehouse:
         return self._load("reads", given, with_calendar(given).withColumns(added), columns, "load_date", "load_month")
 
     def export_new_files(self, reads: DataFrame, files: DataFrame) -> DataFrame:
-        """``export_reads`` for just the loads with rows in a new or changed file. ``files`` lists those of ``reads``."""
+        """``export_reads`` for the loads with rows in a new or changed file. ``files`` lists those of ``reads``."""
         exported = BatchTable(Table(self.spark, f"{self.root}/ledgers/warehouse_files", files.schema))
         new_files = materialize(files.subtract(exported.read()))
         if exported.n_batches():
@@ -92,7 +92,8 @@ class Warehouse:
             ~is_position(F.col("lat"), F.col("lon")), "bad_position"
         )
         given = geo.withColumn("load_id", F.lit(load_id))
-        return self._load("geo", given, given.withColumn("reject_reason", reason), ["meter_id", "lat", "lon", "load_id"])
+        columns = ["meter_id", "lat", "lon", "load_id"]
+        return self._load("geo", given, given.withColumn("reject_reason", reason), columns)
 
     def quarantined(self, name: str) -> DataFrame:
         """The rows that table ``name`` refused, with their ``reject_reason``."""

@@ -93,8 +93,9 @@ class LiveForecastBreaches(LiveTable):
             stale = touched.select(HOUR_KEY).unionByName(changed.select(HOUR_KEY))
             with cached(limits_per_hour(forecasts).join(stale, HOUR_KEY, "left_semi")) as limits:
                 used = hourly_totals(_stored_on(self.hours, distinct_values(limits, day_of("hour_start"))))
-                judged = with_hour_start(used).join(limits, HOUR_KEY).withColumn("actual_kwh", settled(used.consumption))
-                self.verdicts.add(judged.withColumn("version", F.lit(self.verdicts.n_batches()).cast("long")))
+                version = F.lit(self.verdicts.n_batches()).cast("long")
+                judged = used.withColumns({"actual_kwh": settled(used.consumption), "version": version})
+                self.verdicts.add(with_hour_start(judged).join(limits, HOUR_KEY))
 
 
 def _by_month(spark: SparkSession, path: str, columns: str) -> BatchTable:

@@ -184,7 +184,8 @@ def test_the_weather_service_trains_on_its_files_and_answers_both_routes(spark,
     days = answers[answers.route == "anomaly"]
     assert (len(days), days.anomaly.sum()) == (len(plain), plain.anomaly.sum())
     assert days.temperature.sum() == pytest.approx(plain["mean"].sum())
-    assert {"temperature", "yhat_upper", "importance"} < set(json_lines(tmp_path / "requests/anomaly/answers")[0]["body"])
+    document = json_lines(tmp_path / "requests" / "anomaly" / "answers")[0]
+    assert {"temperature", "yhat_upper", "importance"} < set(document["body"])
 
     for line in json_lines(tmp_path / "training"):
         assert [len(feature) for feature in line["dynamic_feat"]] == [len(line["target"])] * 3
@@ -195,8 +196,8 @@ def test_the_weather_service_trains_on_its_files_and_answers_both_routes(spark,
 
 def test_an_older_reply_never_replaces_a_newer_one(spark, tmp_path):
     for response_id in (2, 1):
-        body = json.dumps({"quantiles": {"0.9": [response_id] * 168}})
-        data_dir = write_tables(tmp_path / "data", model_responses=[(response_id, "7", at(END), body)], forecast_history=[])
+        reply = response_id, "7", at(END), json.dumps({"quantiles": {"0.9": [response_id] * 168}})
+        data_dir = write_tables(tmp_path / "data", model_responses=[reply], forecast_history=[])
         stored = forecasting.store_forecast_results(spark, data_dir, str(tmp_path / "out"))
     assert rows_of(stored.groupBy("consumption").count()) == [(2.0, 168)]
 
@@ -255,7 +256,8 @@ def test_the_recurrent_forecaster_stops_early_and_draws_repeatable_paths(spark,
     coming = used.forecast_time.between(END, "2014-01-08", inclusive="left")
     week = used[coming & used.meter_id.isin(hours.meter_id)].groupby("meter_id")
     actual = week.used.agg(["sum", "max"])[week.forecast_time.agg(lambda hours: hours.dt.day.nunique()) == 7]
-    totals, peaks = (outlook.pivot(index="meter_id", columns="percent", values=kwh) for kwh in ("total_kwh", "peak_kwh"))
+    by_percent = outlook.pivot(index="meter_id", columns="percent")
+    totals, peaks = by_percent.total_kwh, by_percent.peak_kwh
     assert totals.loc[hours.meter_id[0], 50] == pytest.approx(np.median(np.sum(paths[1], axis=0)), abs=0.01)
     assert (totals[50] / actual["sum"] - 1).abs().median() < 0.25
     assert (peaks[50] / actual["max"] - 1).abs().median() < 0.5

@@ -6,7 +6,6 @@ from meterlake.sources import folders
 from meterlake.sources.table import Table
 from meterlake.sources.tiered_reads import TieredReads
 from tests.builders import data_files, frame, read
-from tests.compare import rows_of
 
 CUTOFF = "2013-01-01"
 FIRST = [read("7", "2012-12-31", 1.0, "a/b %"), read("7", "2013-01-01", 2.0), read("7", "2013-01-02", 3.0)]
@@ -24,7 +23,7 @@ def tiers(spark, tmp_path) -> TieredReads:
 
 
 def values(tiers: TieredReads) -> list[list[float]]:
-    return [[kwh for (kwh,) in rows_of(tier.select("reading_value"))] for tier in (tiers.read_archive(), tiers.read_live())]
+    return [sorted(row.reading_value for row in tier.collect()) for tier in (tiers.read_archive(), tiers.read_live())]
 
 
 def test_late_reads_join_the_archive_and_only_scattered_partitions_are_rewritten(spark, tiers, tmp_path):
