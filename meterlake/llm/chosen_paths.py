@@ -28,6 +28,9 @@ from meterlake.workspace import materialize
 
 # A set's way down depends on nothing but its signature, so several levels are taken between two shuffles.
 LEVELS_PER_PASS = 3
+MIN_PASSES = 3
+# A pass leaves together one in this many sets that have two fifths of their shingles from one passage.
+THINNING = 16
 # The chance that the signatures of two sets at the threshold agree too little for them to become candidates.
 SIGNATURE_MISS = 1e-6
 # The pairs of members that are drawn to tell whether a large node consists of copies.
@@ -40,17 +43,20 @@ class Forest:
 
     recall: float = 0.999
     leaf_size: int = 128
-    passes: int = 3
     seed: int = 0
 
     def __post_init__(self):
-        if not 0 < self.recall <= 1 - 10 * SIGNATURE_MISS or self.leaf_size < 2 or self.passes < 1:
-            raise ValueError("a forest needs a recall of up to 0.99999, leaves of two sets or more, and a pass")
+        if not 0 < self.recall <= 1 - 10 * SIGNATURE_MISS or self.leaf_size < 2:
+            raise ValueError("a forest needs a recall of up to 0.99999, and leaves of two sets or more")
 
-    def n_trees(self, similarity: float) -> int:
+    def n_passes(self, n_sets: int) -> int:
+        """How far down the trees may go: far enough to break up a crowd of all sets around one common passage."""
+        return max(MIN_PASSES, math.ceil(math.log(max(n_sets, 1) / self.leaf_size, THINNING)))
+
+    def n_trees(self, similarity: float, n_passes: int = MIN_PASSES) -> int:
         """The fewest trees that reach the recall, from the chance that a pair's common paths die out in one."""
         agreement, parted = np.arange(N_TOKENS + 1) / N_TOKENS, 0.0
-        for _ in range(self.passes * LEVELS_PER_PASS):
+        for _ in range(n_passes * LEVELS_PER_PASS):
             lost = 1 - agreement * (1 - parted)
             parted = (2 - 1 / similarity) * lost + (1 / similarity - 1) * lost**2
         chances = _agreement_chances(similarity)
@@ -65,9 +71,10 @@ def candidate_stars(sets: DataFrame, similarity: float, forest: Forest = Forest(
     """
     sets = sets.select("number", "signature")
     least_agreement = int(np.searchsorted(np.cumsum(_agreement_chances(similarity)), SIGNATURE_MISS))
-    trees = F.array(*[F.xxhash64(F.lit(forest.seed), F.lit(tree)) for tree in range(forest.n_trees(similarity))])
-    growing, leaves, stars = sets.withColumn("nodes", trees), [], []
-    for passes_left in reversed(range(forest.passes)):
+    n_passes = forest.n_passes(sets.count())
+    roots = [F.xxhash64(F.lit(forest.seed), F.lit(tree)) for tree in range(forest.n_trees(similarity, n_passes))]
+    growing, leaves, stars = sets.withColumn("nodes", F.array(*roots)), [], []
+    for passes_left in reversed(range(n_passes)):
         paths = materialize(growing.mapInArrow(partial(_descend, similarity), "node bigint, number bigint"))
         nodes = paths.groupBy("node").agg(F.count("*").alias("size")).where("size > 1")
         members = materialize(lookup(paths, nodes, ["node"]).join(sets, "number"))

@@ -2,8 +2,8 @@
 
 1. One scan reduces each text to a digest and a signature. Equal sets become one, so exact copies cost nothing more.
 2. Chosen-path trees over the signatures yield stars of candidates.
-3. A second scan fetches the candidates' texts, and only those are shuffled. They are compared in blocks of bounded
-   size, and a block passes on one link per member, not its pairs.
+3. A second scan fetches the candidates' texts. They are compared in blocks of bounded size, and a block passes on one
+   link per member, not its pairs.
 4. The links' connected components are the groups.
 
 Candidates that fill several blocks are first compared with a pivot that visits every block. Those that it reaches are
@@ -51,7 +51,9 @@ def duplicate_groups(
     )
 
 
-def drop_duplicates(documents: DataFrame, similarity: Similarity = Similarity(), forest: Forest = Forest()) -> DataFrame:
+def drop_duplicates(
+    documents: DataFrame, similarity: Similarity = Similarity(), forest: Forest = Forest()
+) -> DataFrame:
     """The rows that ``duplicate_groups`` keeps, with all their columns unchanged."""
     name = spare_name()
     surplus = materialize(
@@ -82,10 +84,11 @@ def _with_keepers(documents: DataFrame, similarity: Similarity, forest: Forest,
         .withColumn("number", F.monotonically_increasing_id())
     )
     precedence = F.struct(F.col("key.doc_id").isNull().alias("is_nameless"), "key", "number")
+    first_row = F.min(F.struct(precedence.alias("first"), "weight", "signature"))
     sets = materialize(
         rows.where("n_shingles > 0")
         .groupBy("digest")
-        .agg(F.count("*").alias("n_rows"), F.min(F.struct(precedence.alias("first"), "weight", "signature")).alias("row"))
+        .agg(F.count("*").alias("n_rows"), first_row.alias("row"))
         .select("digest", "n_rows", "row.*", "row.first.number")
     )
     stars = materialize(candidate_stars(sets, similarity.percent / 100, forest))
@@ -136,7 +139,7 @@ def _confirmed_links(candidates: DataFrame, texts: DataFrame, similarity: Simila
     """Links ``number, root`` that connect whatever is connected within any list of candidates."""
 
     def blocks_for(condition: Column) -> Column:
-        return F.ceil(F.sum(F.when(condition, F.col("weight")).otherwise(0)) / block_weight)
+        return F.ceil(F.sum(F.when(condition, F.least("weight", F.lit(block_weight))).otherwise(0)) / block_weight)
 
     def own_block(n_blocks: str) -> Column:
         return F.pmod(F.xxhash64("number"), F.col(n_blocks))
