@@ -58,7 +58,9 @@ class BoostedTrees:
         return F.expr(f"1 / (1 + exp(-({margin})))")
 
 
-def fit_trees(examples: DataFrame, features: Sequence[str], label: str, boosting: Boosting = Boosting()) -> BoostedTrees:
+def fit_trees(
+    examples: DataFrame, features: Sequence[str], label: str, boosting: Boosting = Boosting()
+) -> BoostedTrees:
     """Minimise the log loss over all examples by Newton steps. Features must be finite numbers."""
     cells = _cells(examples, features, label, boosting.n_bins)
     n_cells, n_yes, n_all = cells.agg(F.count("*"), F.sum("_yes"), F.sum("_all")).first()
@@ -85,18 +87,19 @@ def _cells(examples: DataFrame, features: Sequence[str], label: str, n_bins: int
 
 def _grow(slopes: DataFrame, features: Sequence[str], boosting: Boosting) -> Tree:
     tree = Tree()
-    bins = ", ".join(f"'{name}', `{name}`" for name in features)
+    pairs = ", ".join(f"'{name}', `{name}`" for name in features)
+    bins = f"stack({len(features)}, {pairs}) AS (feature, edge)"
     for level in range(boosting.depth):
         histograms = defaultdict(lambda: defaultdict(list))
         sums = (
-            slopes.selectExpr(f"{tree.sql()} AS node", "_pull", "_weight", f"stack({len(features)}, {bins}) AS (f, edge)")
-            .groupBy("node", "f", "edge")
+            slopes.selectExpr(f"{tree.sql()} AS node", "_pull", "_weight", bins)
+            .groupBy("node", "feature", "edge")
             .agg(F.sum("_pull").alias("pull"), F.sum("_weight").alias("weight"))
             .collect()
         )
         for row in sorted(sums):
             if row.node >= 2**level:
-                histograms[row.node][row.f].append(row)
+                histograms[row.node][row.feature].append(row)
         if not any([_split(tree, node, by_feature, boosting) for node, by_feature in histograms.items()]):
             break
     return tree

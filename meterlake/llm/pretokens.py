@@ -1,6 +1,6 @@
-"""Cutting texts into the words within which byte-level BPE merges, for a whole slice of texts at once.
+r"""Cutting texts into the words within which byte-level BPE merges, for a whole slice of texts at once.
 
-The cuts are those of the pattern ``'s|'t|'re|'ve|'m|'ll|'d| ?\\p{L}+| ?\\p{N}+| ?[^\\s\\p{L}\\p{N}]+|\\s+(?!\\S)|\\s+``.
+The cuts are those of the pattern ``'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+``.
 """
 
 import re

@@ -45,7 +45,8 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, training: Training = T
     draw = (F.xxhash64("doc_id", F.lit(training.seed)), "doc_id")
     with cached(marks):
         n_toxic, n_clean = marks.agg(F.count_if("toxic"), F.count_if(~F.col("toxic"))).first()
-        toxic, clean = (marks.where(mark).orderBy(*draw).limit(training.texts_per_label) for mark in ("toxic", "!toxic"))
+        by_label = marks.where("toxic"), marks.where("NOT toxic")
+        toxic, clean = (those.orderBy(*draw).limit(training.texts_per_label) for those in by_label)
         bytes_so_far = F.sum(F.octet_length("text")).over(Window.partitionBy("toxic").orderBy(*draw))
         sample = (
             documents.select("doc_id", "text")
@@ -156,7 +157,8 @@ class _Sample:
         is_word = windows >= 0
         keys, windows[is_word] = np.unique((windows + self.window_is_toxic[chosen] * n_words)[is_word], False, True)
         by_label = keys[keys < n_words], keys[keys >= n_words] - n_words
-        inputs = [view.inputs(self.rows[own], *ragged.take(*self.grams, own)) for view, own in zip(self.views, by_label)]
+        views = zip(self.views, by_label)
+        inputs = [view.inputs(self.rows[words], *ragged.take(*self.grams, words)) for view, words in views]
         return np.concatenate(by_label), np.concatenate(inputs), windows
 
 

@@ -68,7 +68,8 @@ def seed_labels(urls: DataFrame, rules: Sequence[Rule], terms: Sequence[str] = A
 
 def fit_url_model(labelled: DataFrame, boosting: Boosting = Boosting()) -> UrlModel:
     """Learn from all rows of ``url, blocked``. Rows with a null in either teach nothing; repeated rows each count."""
-    examples = materialize(_with_lexical_features(labelled.select("url", "blocked").dropna()).drop("url", "host", "path"))
+    usable = labelled.select("url", "blocked").dropna()
+    examples = materialize(_with_lexical_features(usable).drop("url", "host", "path"))
     n_blocked, n_examples = examples.agg(F.count_if("blocked"), F.greatest(F.count("*"), F.lit(1))).first()
     block_rate = n_blocked / n_examples
     suffixes = materialize(

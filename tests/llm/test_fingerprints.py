@@ -44,7 +44,7 @@ def test_fingerprints_equal_those_of_the_sequential_algorithm(spark, winnowing):
 
 def test_a_shared_passage_of_the_guaranteed_length_is_always_located(spark):
     passages = [prose(1000 + n, Winnowing().guarantee) for n in range(60)]
-    pairs = [(f"{prose(n, n)} {shared} end", f"{prose(500 + n, 7)} {shared.upper()}") for n, shared in enumerate(passages)]
+    pairs = [(f"{prose(n, n)} {both} end", f"{prose(500 + n, 7)} {both.upper()}") for n, both in enumerate(passages)]
     found = in_order(paired(spark, pairs).withColumn("found", matches(F.col("a"), F.col("b"))), "found")
     assert [{match["position"] - match["other_position"] for match in own} for own in found] == [
         {n - 7} for n in range(60)

@@ -38,7 +38,8 @@ def model(spark) -> ToxicityModel:
 
 def test_gradients_match_finite_differences():
     draw = np.random.default_rng(0)
-    weights = {name: draw.normal(0, 0.5, like.shape) for name, like in attention_gru.initial_weights(3, 2, draw).items()}
+    shaped = attention_gru.initial_weights(3, 2, draw)
+    weights = {name: draw.normal(0, 0.5, like.shape) for name, like in shaped.items()}
     inputs, d_logits = draw.normal(size=(5, 3)), draw.normal(size=3)
     windows = np.array([[0, 4, 2], [1, 4, -1], [3, -1, -1], [0, -1, -1]])
     tape = attention_gru.forward(weights, inputs, windows)[1]

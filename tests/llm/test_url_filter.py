@@ -31,9 +31,10 @@ def labelled(spark, rows: list[tuple]):
 def address(seed: int) -> tuple[str, int]:
     """Machine-made hosts, long trails of parameters, and one suffix are to be blocked."""
     draw, (name, page) = random.Random(seed), prose(seed, 2).split()
+    trail = "&".join(f"{key}=x" for key in prose(seed, draw.randint(4, 6)).split())
     return [
         (f"http://{draw.getrandbits(60):x}.example/{page}", 1),
-        (f"https://{name}.example/{page}?" + "&".join(f"{key}=x" for key in prose(seed, draw.randint(4, 6)).split()), 1),
+        (f"https://{name}.example/{page}?{trail}", 1),
         (f"https://{name}.invalid/{page}", 1),
         (f"https://www.{name}.example/{page}/{draw.randint(1, 99)}", 0),
         (f"https://{name}.test/{page}?page=2", 0),
@@ -70,7 +71,8 @@ def test_of_two_equal_rules_the_one_that_blocks_wins(spark, untrained):
 def test_entropy_equals_its_definition(spark):
     texts = ["", "aaaa", "ab", "https://é.example/\U0001f600?aa=bb"]
     expected = [sum(-n / len(text) * math.log2(n / len(text)) for n in Counter(text).values()) for text in texts]
-    assert in_order(texts_frame(spark, texts).withColumn("bits", entropy(F.col("text"))), "bits") == pytest.approx(expected)
+    measured = texts_frame(spark, texts).withColumn("bits", entropy(F.col("text")))
+    assert in_order(measured, "bits") == pytest.approx(expected)
 
 
 def test_boosted_stumps_equal_newton_steps_worked_by_hand(spark):
