@@ -1,6 +1,7 @@
 """One Spark session and the data folders that the tests share."""
 
 import os
+import sys
 from pathlib import Path
 
 import pytest
@@ -11,6 +12,8 @@ from tests.builders import write_tables
 
 # The tests run thousands of tiny plans, on which the JVM's optimising compiler never pays off.
 QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+# Without Hadoop's native library every written file starts a process, and this is the quickest way to start one.
+QUICK_JVM += " -Djdk.lang.Process.launchMechanism=vfork" if sys.platform == "linux" else ""
 
 
 @pytest.fixture(scope="session")
