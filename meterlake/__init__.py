@@ -1,3 +1,3 @@
 """Smart-meter ingest, rollups, forecasts, anomalies and outages on Apache Spark."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
