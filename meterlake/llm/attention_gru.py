@@ -29,8 +29,12 @@ def initial_weights(n_inputs: int, n_units: int, random: np.random.Generator) ->
 
 def predict(weights: Weights, inputs: np.ndarray, windows: np.ndarray, per_pass: int) -> np.ndarray:
     """The logits of any number of windows, ``per_pass`` at a time."""
-    projected, starts = _project(weights, inputs), range(0, windows.shape[1], per_pass)
-    return np.concatenate([[], *[_read(weights, projected, windows[:, at : at + per_pass]) for at in starts]])
+    projected, logits = _project(weights, inputs), [np.zeros(0)]
+    for at in range(0, windows.shape[1], per_pass):
+        # A lone window would be multiplied by another routine and rounded differently, so an empty one goes along.
+        padded = np.pad(windows[:, at : at + per_pass], ((0, 0), (0, 1)), constant_values=-1)
+        logits.append(_read(weights, projected, padded)[:-1])
+    return np.concatenate(logits)
 
 
 def forward(weights: Weights, inputs: np.ndarray, windows: np.ndarray) -> tuple[np.ndarray, list]:
