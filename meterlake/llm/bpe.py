@@ -23,7 +23,7 @@ from meterlake.llm.merges import SHORT_WORD, MergeRules
 from meterlake.llm.pretokens import Pretokenizer
 from meterlake.llm.transducer import Transducer
 from meterlake.sources import folders
-from meterlake.workspace import output_folder
+from meterlake.workspace import materialize, output_folder
 
 LEXICON_WORDS = 100_000
 # A task adds up its word counts, and passes them on, whenever it has gathered this many.
@@ -63,17 +63,10 @@ class Encoder:
 def compile_encoder(
     corpus: DataFrame, rules: MergeRules, text: str = "text", n_words: int = LEXICON_WORDS, out_dir: str | None = None
 ) -> Encoder:
-    """Compile the special tokens and the ``n_words`` most frequent short words into a lexicon in shared storage."""
-    frequent = (
-        corpus.select(whole_text(text).alias("text"))
-        .mapInArrow(partial(_count_words, tuple(rules.special)), "word binary, n bigint")
-        .groupBy("word")
-        .agg(F.sum("n").alias("n"))
-        .orderBy(F.desc("n"), "word")
-        .limit(n_words)
-        .toArrow()["word"]
-        .combine_chunks()
-    )
+    """Compile the special tokens and up to ``n_words`` frequent short words into a lexicon in shared storage."""
+    texts, count_words = corpus.select(whole_text(text).alias("text")), partial(_count_words, tuple(rules.special))
+    counts = texts.mapInArrow(count_words, "word binary, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
+    frequent = _most_frequent(materialize(counts.where("n > 1")), n_words)
     ids, offsets = (part.tolist() for part in rules.merge(*ragged.from_strings(frequent)))
     lexicon = {word: tuple(ids[start:end]) for word, start, end in zip(frequent.to_pylist(), offsets, offsets[1:])}
     lexicon |= {word: (number,) for word, number in rules.special.items()}
@@ -113,6 +106,16 @@ def _decode(token_bytes: np.ndarray, token_offsets: np.ndarray, lists: pa.Array)
     return {"decoded": pa.array([text.decode(errors="replace") for text in texts.to_pylist()], pa.string())}
 
 
+def _most_frequent(counts: DataFrame, n_words: int) -> pa.Array:
+    """The words above the highest count at which there would be more than ``n_words``.
+
+    That count comes from a histogram. A sort with a limit would send the leaders of every partition to one task.
+    """
+    histogram = counts.groupBy("n").count().orderBy(F.desc("n")).limit(n_words + 1).toArrow()
+    too_low = histogram["n"].to_numpy()[np.cumsum(histogram["count"].to_numpy()) > n_words]
+    return counts.where(F.col("n") > int(too_low.max(initial=0))).toArrow()["word"].combine_chunks()
+
+
 def _count_words(special: tuple[bytes, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     pretokenize, gathered = Pretokenizer(special), []
 
