@@ -9,9 +9,11 @@ from pathlib import Path
 import numpy as np
 
 from meterlake.llm import ragged
+from meterlake.llm.words import GOLDEN
 
 # Words up to this many bytes are merged side by side, a step at a time. That is quadratic, so longer ones use a heap.
 SHORT_WORD = 64
+SLOT_BITS = 20
 
 # The bytes that stand for themselves in a vocabulary file. The others are written as the characters from 256 on.
 PRINTABLE_BYTES = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
@@ -64,9 +66,19 @@ class MergeRules:
 
     def _rules_for(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         wanted = left << 32 | right
-        found = np.searchsorted(self.pairs, wanted)
+        found = self._rules_by_slot.take(_slots(wanted))
+        crowded = np.flatnonzero(found < 0)
+        found[crowded] = np.searchsorted(self.pairs, wanted[crowded])
         return np.where(self.pairs.take(found) == wanted, found, len(self.pairs) - 1)
 
+    @cached_property
+    def _rules_by_slot(self) -> np.ndarray:
+        """A hash table of the rules. A slot that several share holds -1, and its pairs are searched for instead."""
+        slots, rules, n_rules = np.unique(_slots(self.pairs), return_index=True, return_counts=True)
+        table = np.full(2**SLOT_BITS, len(self.pairs) - 1, np.int32)
+        table[slots] = np.where(n_rules == 1, rules, -1)
+        return table
+
     def _merge_in_step(self, symbols: np.ndarray, places: np.ndarray, lengths: np.ndarray) -> None:
         """Merge the words at ``places`` in ``symbols``, once per word and step. A symbol that is used up becomes -1."""
         none = len(self.pairs) - 1
@@ -114,6 +126,10 @@ class MergeRules:
         return symbols
 
 
+def _slots(pairs: np.ndarray) -> np.ndarray:
+    return (pairs.view(np.uint64) * GOLDEN >> (64 - SLOT_BITS)).view(np.int64)
+
+
 def _require_plain_byte_level(config: dict) -> None:
     model, splitter = config["model"], config["pre_tokenizer"] or {}
     options = [
