@@ -31,7 +31,7 @@ from meterlake.workspace import materialize
 CAPACITY = 1024
 ROWS_PER_SWEEP = 50_000
 
-# A waiting piece has no sequence, a gap has no item, and a sequence that is still empty has neither.
+# A waiting piece has no sequence, and a gap has no item.
 _STATE = pa.schema([(name, pa.int64()) for name in ("item", "size", "sequence_id", "offset")])
 _STATE_COLUMNS = ", ".join(f"{name} bigint" for name in _STATE.names)
 
@@ -72,18 +72,20 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY, rows_per_sweep: int = ROWS
     unset = F.lit(None).cast("bigint")
     state = items.where(is_shared).select("item", "size", unset.alias("sequence_id"), unset.alias("offset"))
     is_piece, has_sequence = F.col("item").isNotNull(), F.col("sequence_id").isNotNull()
-    placed = [state.limit(0)]
+    placed, n_opened = [state.limit(0)], 0
     while lengths := dict(state.where(~has_sequence).groupBy("size").count().collect()):
         if max(lengths) > capacity:
             raise ValueError(f"a piece of {max(lengths)} tokens exceeds the capacity of {capacity}")
-        opened = spark.range(fewest_sequences(lengths, capacity)).select(F.lit(capacity).cast("bigint").alias("size"))
+        # Shared sequences take the even numbers, and those that one piece fills take the odd ones.
+        first, n_opened = n_opened, n_opened + fewest_sequences(lengths, capacity)
+        opened = spark.range(2 * first, 2 * n_opened, 2).toDF("sequence_id").withColumn("size", F.lit(capacity))
         in_play = state.where(~has_sequence | (~is_piece & (size >= min(lengths))))
         state = _superstep(in_play.unionByName(opened, allowMissingColumns=True), capacity, rows_per_sweep)
         placed.append(state.where(is_piece & has_sequence))
 
     shared = items.where(is_shared).join(reduce(lambda earlier, later: earlier.union(later), placed), "item")
     alone = items.where(~is_shared).withColumns(
-        {"sequence_id": F.when(size == capacity, F.col("item")), "offset": F.when(size == capacity, size * 0)}
+        {"sequence_id": F.when(size == capacity, 2 * F.col("item") + 1), "offset": F.when(size == capacity, size * 0)}
     )
     columns = ("payload.*", "sequence_id", "offset")
     return shared.select(*columns).union(alone.select(*columns))
@@ -125,12 +127,12 @@ def _superstep(state: DataFrame, capacity: int, rows_per_sweep: int) -> DataFram
 
 
 def _sweep(rows: pa.Table, capacity: int) -> pa.Table:
-    """Match pieces to gaps in the order of their ranks. A sequence is named after the first piece that it takes."""
+    """Match pieces to gaps in the order of their ranks. Sequences that stay empty are given up."""
     sizes: list[int] = []
-    sequences: dict[int, list[int | None]] = {}
+    sequences: dict[int, list[int]] = {}
     result = []
 
-    def offer(room: int, sequence: int | None) -> None:
+    def offer(room: int, sequence: int) -> None:
         if room not in sequences:
             insort(sizes, room)
         sequences.setdefault(room, []).append(sequence)
@@ -145,7 +147,6 @@ def _sweep(rows: pa.Table, capacity: int) -> pa.Table:
             sequence = sequences[room].pop()
             if not sequences[room]:
                 del sequences[room], sizes[successor]
-            sequence = item if sequence is None else sequence
             result.append((item, size, sequence, capacity - room))
             offer(room - size, sequence)
     result += [(None, room, sequence, None) for room in sizes if 0 < room < capacity for sequence in sequences[room]]
