@@ -108,11 +108,11 @@ def read_weather(spark: SparkSession, folder: str, csv_options: CsvOptions = Non
 
     Raises ``ValueError`` if a file lacks the time or one of the measures that the models use.
     """
-    # A header is checked where it is read, so only those of real layouts, with the names of their files, are collected.
     headers = materialize(_first_lines(spark, folder).withColumn("names", _column_names(F.col("line"))).drop("line"))
     missing = F.array_except(F.lit(["observed_at", *MEASURES]), "names")
-    for example, names in headers.select("file_name", missing).where(F.size(missing) > 0).take(1):
-        raise ValueError(f"weather file {example} lacks the columns {', '.join(names)}")
+    if flawed := headers.select("file_name", missing.alias("missing")).where(F.size("missing") > 0).first():
+        raise ValueError(f"weather file {flawed.file_name} lacks the columns {', '.join(flawed.missing)}")
+    # Only the names of the files are collected, which listing the folder has done already. Each is then read once.
     layouts = headers.groupBy("names").agg(F.collect_list("file_name")).collect()
     parts = [_read_weather_layout(spark, [*map(unquote, files)], names, csv_options) for names, files in layouts]
     return reduce(DataFrame.unionByName, parts) if parts else spark.createDataFrame([], SCHEMAS["weather_hourly"])
