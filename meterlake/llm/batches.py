@@ -14,7 +14,10 @@ from meterlake.llm import ragged
 
 # Working arrays are some tens of times the size of the text that they are made from.
 CHUNK_BYTES = 2 * 2**20
+# Spark hands Python up to 64 MB at a time, and buffers that several times over outside the heap and in the worker.
+SMALL_BATCHES = ("spark.sql.execution.arrow.maxBytesPerBatch", str(2 * CHUNK_BYTES))
 
+Batches = Iterator[pa.RecordBatch]
 Columns = dict[str, np.ndarray | pa.Array]
 
 
@@ -47,17 +50,30 @@ def with_computed(rows: DataFrame, source: Column, compute: Callable[[pa.Array],
             for part in slices(values):
                 columns = compute(values[part])
                 yield pa.StructArray.from_arrays([columns[name] for name in fields.names], fields.names)
+        pa.default_memory_pool().release_unused()
 
+    _keep_batches_small(rows)
     # The generator keeps a later filter from being pushed below the function, which would then run twice.
     name = spare_name()
     once = F.explode(F.array(F.arrow_udf(computed, fields)(source)))
     return rows.select("*", once.alias(name)).drop(*fields.names).select("*", f"{name}.*").drop(name)
 
 
+def map_batches(rows: DataFrame, compute: Callable[[Batches], Batches], schema: str) -> DataFrame:
+    """``mapInArrow`` with small batches, in workers that give their memory back when the task ends."""
+
+    def mapped(batches: Batches) -> Batches:
+        yield from compute(batches)
+        pa.default_memory_pool().release_unused()
+
+    _keep_batches_small(rows)
+    return rows.mapInArrow(mapped, schema)
+
+
 def map_groups(rows: DataFrame, key: str, compute: Callable[[pa.Table], Columns], schema: str) -> DataFrame:
     """Give ``compute`` tables of many whole groups at a time, sorted by ``key``. The caller bounds the groups' size."""
 
-    def grouped(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def grouped(batches: Batches) -> Batches:
         unfinished = []
         for batch in batches:
             table = pa.Table.from_batches([*unfinished, batch])
@@ -69,4 +85,10 @@ def map_groups(rows: DataFrame, key: str, compute: Callable[[pa.Table], Columns]
         if unfinished:
             yield pa.record_batch(compute(pa.Table.from_batches(unfinished)))
 
-    return rows.repartition(key).sortWithinPartitions(key).mapInArrow(grouped, schema)
+    return map_batches(rows.repartition(key).sortWithinPartitions(key), grouped, schema)
+
+
+def _keep_batches_small(rows: DataFrame) -> None:
+    """Unless the session has chosen a size. The setting is read when a plan runs, so it has to stay."""
+    key, size = SMALL_BATCHES
+    rows.sparkSession.conf.set(key, rows.sparkSession.conf.get(key, size))

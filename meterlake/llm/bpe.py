@@ -6,7 +6,6 @@ those of the tokenizers library whatever the lexicon holds.
 """
 
 import uuid
-from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property, partial
 
@@ -18,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterlake.llm import ragged
-from meterlake.llm.batches import Columns, slices, whole_text, with_computed
+from meterlake.llm.batches import Batches, Columns, map_batches, slices, whole_text, with_computed
 from meterlake.llm.merges import SHORT_WORD, MergeRules
 from meterlake.llm.pretokens import Pretokenizer
 from meterlake.llm.transducer import Transducer
@@ -65,7 +64,7 @@ def compile_encoder(
 ) -> Encoder:
     """Compile the special tokens and up to ``n_words`` frequent short words into a lexicon in shared storage."""
     texts, count_words = corpus.select(whole_text(text).alias("text")), partial(_count_words, tuple(rules.special))
-    counts = texts.mapInArrow(count_words, "word binary, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
+    counts = map_batches(texts, count_words, "word binary, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
     frequent = _most_frequent(materialize(counts.where("n > 1")), n_words)
     ids, offsets = (part.tolist() for part in rules.merge(*ragged.from_strings(frequent)))
     lexicon = {word: tuple(ids[start:end]) for word, start, end in zip(frequent.to_pylist(), offsets, offsets[1:])}
@@ -116,13 +115,13 @@ def _most_frequent(counts: DataFrame, n_words: int) -> pa.Array:
     return counts.where(F.col("n") > int(too_low.max(initial=0))).toArrow()["word"].combine_chunks()
 
 
-def _count_words(special: tuple[bytes, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _count_words(special: tuple[bytes, ...], batches: Batches) -> Batches:
     pretokenize, gathered = Pretokenizer(special), []
 
     def flush() -> list[pa.RecordBatch]:
         sums = pa.concat_tables(gathered).group_by("word", use_threads=False).aggregate([("n", "sum")])
         gathered.clear()
-        return sums.rename_columns(["word", "n"]).to_batches()
+        return sums.rename_columns(["word", "n"]).to_batches(2**16)
 
     for batch in batches:
         for part in slices(batch["text"]):

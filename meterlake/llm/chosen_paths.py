@@ -9,7 +9,6 @@ No pairs are emitted. Candidates leave as stars, groups under their lowest numbe
 """
 
 import math
-from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
 from itertools import count
@@ -19,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterlake.llm.batches import Columns, map_groups
+from meterlake.llm.batches import Batches, Columns, map_batches, map_groups
 from meterlake.llm.linking import join_roots
 from meterlake.llm.shingles import N_TOKENS, tokens_of
 from meterlake.llm.words import GOLDEN, mix
@@ -75,7 +74,7 @@ def candidate_stars(sets: DataFrame, similarity: float, forest: Forest = Forest(
     roots = [F.xxhash64(F.lit(forest.seed), F.lit(tree)) for tree in range(forest.n_trees(similarity, n_passes))]
     growing, leaves, stars = sets.withColumn("nodes", F.array(*roots)), [], []
     for passes_left in reversed(range(n_passes)):
-        paths = materialize(growing.mapInArrow(partial(_descend, similarity), "node bigint, number bigint"))
+        paths = materialize(map_batches(growing, partial(_descend, similarity), "node bigint, number bigint"))
         nodes = paths.groupBy("node").agg(F.count("*").alias("size")).where("size > 1")
         members = materialize(lookup(paths, nodes, ["node"]).join(sets, "number"))
         leaves.append(members.where(F.col("size") <= forest.leaf_size).drop("size"))
@@ -101,7 +100,7 @@ def _agreement_chances(similarity: float) -> np.ndarray:
     )
 
 
-def _descend(similarity: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _descend(similarity: float, batches: Batches) -> Batches:
     """The nodes that sets reach from their ``nodes``. A node's name, a hash of its path, makes its random choices."""
     for batch in batches:
         tokens = tokens_of(batch["signature"])

@@ -7,7 +7,6 @@ texts look like, smoothed towards the rest of its domain, that towards the rest
 whole corpus. Every level is a grouped sum with partial aggregation, so a large host costs no more than a small one.
 """
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterlake.llm import ragged
-from meterlake.llm.batches import Columns, slices, spare_name, whole_text, with_computed
+from meterlake.llm.batches import Batches, Columns, map_batches, slices, spare_name, whole_text, with_computed
 from meterlake.llm.expressions import column, let
 from meterlake.llm.tables import document_key
 from meterlake.llm.web import domain_of, suffix_of
@@ -92,8 +91,7 @@ def fit_text_model(labelled: DataFrame, text: str = "text", label: str = "lang")
         raise ValueError(f"{label} holds more than {MAX_LANGUAGES} languages")
     place = F.array_position(F.lit(languages).cast("array<string>"), F.col("label")) - 1
     cells = (
-        examples.select("text", place.alias("place"))
-        .mapInArrow(_count_grams, "cell bigint, n double")
+        map_batches(examples.select("text", place.alias("place")), _count_grams, "cell bigint, n double")
         .groupBy("cell")
         .agg(F.sum("n").alias("n"))
         .toArrow()
@@ -198,7 +196,7 @@ def _host_priors(scored: DataFrame, corpus_votes: list[float], model: TextModel,
     return levels.select("host", "host_votes", domain_prior.alias("domain_prior"))
 
 
-def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _count_grams(batches: Batches) -> Batches:
     """A task's counts of the cells of the table of languages by trigrams."""
     counts: dict[int, np.ndarray] = {}
     for batch in batches:
