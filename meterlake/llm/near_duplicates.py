@@ -2,35 +2,24 @@
 
 1. One scan reduces each text to a digest and a signature. Equal sets become one, so exact copies cost nothing more.
 2. Chosen-path trees over the signatures yield stars of candidates.
-3. A second scan fetches the candidates' texts. They are compared in blocks of bounded size, and a block passes on one
-   link per member, not its pairs.
+3. A second scan fetches the candidates' texts, on which links are confirmed.
 4. The links' connected components are the groups.
-
-Candidates that fill several blocks are first compared with a pivot that visits every block. Those that it reaches are
-in one group already and need not meet, so a flood of near copies costs time in proportion to its size. The others
-meet every block of their candidates, so no link is lost.
 """
 
 from functools import partial
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterlake.llm import ragged
-from meterlake.llm.batches import CHUNK_BYTES, Columns, map_groups, spare_name, whole_text, with_computed
+from meterlake.llm.batches import spare_name, whole_text, with_computed
 from meterlake.llm.chosen_paths import Forest, candidate_stars
+from meterlake.llm.confirmation import BLOCK_WEIGHT, TEXT_WEIGHT, around_pivots, confirmed_links
 from meterlake.llm.linking import components
-from meterlake.llm.shingles import Similarity, linked_roots, shingle_sets, sketch
+from meterlake.llm.shingles import Similarity, sketch
 from meterlake.llm.tables import document_key
 from meterlake.operators.lookups import lookup
 from meterlake.workspace import materialize
 
-# A text weighs its bytes plus a fixed amount, so a block is bounded both in size and in members.
-TEXT_WEIGHT = 4096
-BLOCK_WEIGHT = 3 * 2**20
-
 
 def duplicate_groups(
     documents: DataFrame,
@@ -84,7 +73,7 @@ def _with_keepers(documents: DataFrame, similarity: Similarity, forest: Forest,
         .withColumn("number", F.monotonically_increasing_id())
     )
     precedence = F.struct(F.col("key.doc_id").isNull().alias("is_nameless"), "key", "number")
-    first_row = F.min(F.struct(precedence.alias("first"), "weight", "signature"))
+    first_row = F.min(F.struct(precedence.alias("first"), "weight", "n_shingles", "signature"))
     sets = materialize(
         rows.where("n_shingles > 0")
         .groupBy("digest")
@@ -92,10 +81,10 @@ def _with_keepers(documents: DataFrame, similarity: Similarity, forest: Forest,
         .select("digest", "n_rows", "row.*", "row.first.number")
     )
     stars = materialize(candidate_stars(sets, similarity.percent / 100, forest))
-    candidates = materialize(_around_pivots(stars, sets.select("number", "weight"), block_weight))
-    wanted = sets.join(candidates, "number", "left_semi").select("first.key", "number")
-    texts = materialize(lookup(keyed, wanted, ["key"]).groupBy("number").agg(F.first("text").alias("text")))
-    linked = components(_confirmed_links(candidates, texts, similarity, block_weight))
+    candidates = materialize(around_pivots(stars, sets.select("number", "weight"), block_weight))
+    wanted = sets.join(candidates, "number", "left_semi").select("first.key", "number", "n_shingles")
+    texts = materialize(lookup(keyed, wanted, ["key"]).drop("key").dropDuplicates(["number"]))
+    linked = components(confirmed_links(candidates, texts, similarity, block_weight))
 
     grouped = materialize(
         sets.join(linked, "number", "left")
@@ -107,81 +96,3 @@ def _with_keepers(documents: DataFrame, similarity: Similarity, forest: Forest,
     return lookup(rows.drop("signature"), by_digest, ["digest"], "left").select(
         "key", "number", "n_shingles", F.coalesce("keeper", precedence).alias("keeper")
     )
-
-
-def _around_pivots(stars: DataFrame, weights: DataFrame, block_weight: int) -> DataFrame:
-    """``pivot, number, weight``: lists of sets to compare, such that every star lies within one list.
-
-    Stars that overlap form a family. Mostly they overlap almost wholly, and the family is compared as one list around
-    the root of its largest star. A long chain of stars is cheaper to compare star by star.
-    """
-    families = components(stars).join(weights, "number")
-    members = materialize(stars.join(families, "number"))
-    weight = F.col("weight").cast("double")
-    cost = weight * F.ceil(weight / block_weight)
-    by_stars = (
-        members.groupBy("component", "root")
-        .agg(F.sum("weight").alias("weight"))
-        .groupBy("component")
-        .agg(F.sum(cost).alias("cost_by_stars"), F.max(F.struct("weight", "root"))["root"].alias("centre"))
-    )
-    as_one = (
-        families.groupBy("component")
-        .agg(F.sum("weight").alias("weight"))
-        .join(by_stars, "component")
-        .where(cost <= F.col("cost_by_stars"))
-    )
-    listed = lookup(members, as_one.select("component", "centre"), ["component"], "left")
-    return listed.select(F.coalesce("centre", "root").alias("pivot"), "number", "weight").distinct()
-
-
-def _confirmed_links(candidates: DataFrame, texts: DataFrame, similarity: Similarity, block_weight: int) -> DataFrame:
-    """Links ``number, root`` that connect whatever is connected within any list of candidates."""
-
-    def blocks_for(condition: Column) -> Column:
-        return F.ceil(F.sum(F.when(condition, F.least("weight", F.lit(block_weight))).otherwise(0)) / block_weight)
-
-    def own_block(n_blocks: str) -> Column:
-        return F.pmod(F.xxhash64("number"), F.col(n_blocks))
-
-    def compared(visits: DataFrame, *blocks: Column | str) -> DataFrame:
-        # Two meetings with the same hash would merely be held together.
-        meetings = visits.select("pivot", "number", "weight", F.xxhash64("pivot", *blocks).alias("meeting"))
-        schema = "pivot bigint, number bigint, weight bigint, root bigint"
-        return map_groups(meetings.join(texts, "number"), "meeting", partial(_compare_texts, similarity), schema)
-
-    long_lists = candidates.groupBy("pivot").agg(blocks_for(F.lit(True)).alias("n_blocks")).where("n_blocks > 1")
-    long_lists = materialize(long_lists)
-    every_block = F.sequence(F.lit(0), F.col("n_blocks") - 1)
-    visited = F.when(F.col("number") == F.col("pivot"), every_block).otherwise(F.array(own_block("n_blocks")))
-    sized = lookup(candidates, long_lists, ["pivot"], "left").fillna({"n_blocks": 1})
-    within = materialize(compared(sized.withColumn("block", F.explode(visited)), "block"))
-
-    is_unreached = F.col("root") != F.col("pivot")
-    spread = lookup(within, long_lists, ["pivot"], "left_semi").distinct()
-    open_lists = materialize(
-        spread.groupBy("pivot")
-        .agg(blocks_for(is_unreached).alias("n_unreached"), blocks_for(~is_unreached).alias("n_reached"))
-        .where("n_unreached > 0")
-    )
-    if open_lists.isEmpty():
-        return within
-    # The unreached fill the first blocks and meet all blocks. The reached fill the others and meet only the first.
-    block = F.when(is_unreached, own_block("n_unreached")).otherwise(F.col("n_unreached") + own_block("n_reached"))
-    n_met = F.col("n_unreached") + F.when(is_unreached, F.col("n_reached")).otherwise(0)
-    visits = lookup(spread, open_lists, ["pivot"]).withColumn("met", F.explode(F.sequence(F.lit(0), n_met - 1)))
-    return within.union(compared(visits, F.least(block, "met"), F.greatest(block, "met")))
-
-
-def _compare_texts(similarity: Similarity, visits: pa.Table) -> Columns:
-    """Each visitor's ``root``: the pivot if the meeting's links lead to it, else a member that they lead to."""
-    pivots, numbers, weights, meetings = (visits[name].to_numpy() for name in ("pivot", "number", "weight", "meeting"))
-    bounds = np.append(np.unique(meetings, return_index=True)[1], len(meetings))
-    roots = np.empty_like(numbers)
-    for part in ragged.chunks(ragged.reduce(weights, bounds), CHUNK_BYTES):
-        first = bounds[part.start]
-        sets = shingle_sets(visits["text"][first : bounds[part.stop]].combine_chunks(), similarity.words)
-        for start, end in zip(bounds[part], bounds[1:][part]):
-            rows = start + np.lexsort([numbers[start:end], numbers[start:end] != pivots[start:end]])
-            roots[rows] = numbers[rows][linked_roots([sets[row - first] for row in rows], similarity.percent)]
-    return {"pivot": pivots, "number": numbers, "weight": weights, "root": roots}
