@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterlake.llm import bpe, language, near_duplicates, packing, quality, token_counts, url_filter, web
+from meterlake.llm import bpe, chat, language, near_duplicates, packing, quality, token_counts, url_filter, web
+from meterlake.llm.fingerprints import with_fingerprints
 from meterlake.llm.merges import MergeRules
 from meterlake.llm.shingles import Similarity
 from meterlake.llm.tables import load, tokenizer_file
@@ -60,6 +61,16 @@ def document_quality(spark: SparkSession, data_dir: str, out_dir: str | None = N
     )
 
 
+def quality_ablations(spark: SparkSession, out_dir: str, version: int = quality.CURRENT_POLICY.version) -> DataFrame:
+    """From the ledger that ``document_quality`` stored, count what a policy would keep without each of the rules."""
+    return quality.ablations(spark.read.parquet(f"{out_dir}/quality_ledger"), quality.POLICIES[version])
+
+
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's winnowed fingerprints with their positions, by which shared passages can be located."""
+    return with_fingerprints(load(spark, data_dir, "documents")).select("doc_id", "fingerprints")
+
+
 def document_token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's number of tokens in its likeliest segmentation into the pieces of a public vocabulary."""
     model = token_counts.UnigramModel.read(tokenizer_file(PIECES_FILE, tokenizer_dir))
@@ -87,6 +98,16 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicates.duplicate_groups(load(spark, data_dir, "documents"), Similarity(words=3, percent=85))
 
 
+def chat_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One training example for each assistant turn of each conversation, with the span that is trained on."""
+    return chat.expand_examples(load(spark, data_dir, "conversations"))
+
+
+def training_sequences(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """The token ids of all documents, packed into sequences of at most 1,024."""
+    return packing.assemble(packing.pack(_pieces(load(spark, data_dir, "documents"), tokenizer_dir)))
+
+
 def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Where each piece of each document lies in sequences of 1,024 tokens, with a checksum of its ids."""
     return packing_plan(load(spark, data_dir, "documents"), tokenizer_dir)
@@ -94,10 +115,7 @@ def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
 
 def packing_plan(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """``doc_id, piece, start, length, ids_crc32, sequence_id, offset`` for any table of documents."""
-    texts = documents.select("doc_id", "text")
-    encoder = bpe.compile_encoder(texts, MergeRules.read(tokenizer_file(BPE_FILE, tokenizer_dir)))
-    pieces = packing.cut_pieces(texts, encoder, END_OF_DOCUMENT)
-    return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+    return packing.pack(_pieces(documents, tokenizer_dir).withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
 
 
 def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
@@ -110,3 +128,9 @@ def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
         F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def _pieces(documents: DataFrame, tokenizer_dir: str | None) -> DataFrame:
+    texts = documents.select("doc_id", "text")
+    encoder = bpe.compile_encoder(texts, MergeRules.read(tokenizer_file(BPE_FILE, tokenizer_dir)))
+    return packing.cut_pieces(texts, encoder, END_OF_DOCUMENT)
