@@ -75,17 +75,20 @@ def compile_encoder(
     return Encoder(rules, name)
 
 
-def encode(rows: DataFrame, encoder: Encoder, text: str = "text") -> DataFrame:
+def encode(rows: DataFrame, encoder: Encoder, text: str = "text", and_decode: bool = False) -> DataFrame:
     """Add each text's ``ids``, without a shuffle. A null or empty text has none; repeated rows stay repeated.
 
-    No special token is added, but one that is spelled out in a text gets its id.
+    No special token is added, but one that is spelled out in a text gets its id. ``and_decode`` also adds what
+    ``decode`` makes of the ids, without a second Python worker per task.
     """
 
     def as_lists(texts: pa.Array) -> Columns:
         ids, offsets = encoder(texts)
-        return {"ids": pa.ListArray.from_arrays(offsets, ids)}
+        lists = pa.ListArray.from_arrays(offsets, ids)
+        return {"ids": lists} | (_decode(encoder.rules, lists) if and_decode else {})
 
-    return with_computed(rows, whole_text(text), as_lists, "ids array<int>")
+    schema = "ids array<int>, decoded string" if and_decode else "ids array<int>"
+    return with_computed(rows, whole_text(text), as_lists, schema)
 
 
 def decode(rows: DataFrame, rules: MergeRules, ids: str = "ids") -> DataFrame:
@@ -94,13 +97,13 @@ def decode(rows: DataFrame, rules: MergeRules, ids: str = "ids") -> DataFrame:
     A null list gives an empty text, null and unknown ids are skipped, and bytes that are no UTF-8 become U+FFFD.
     """
     lists = F.coalesce(F.col(ids).cast("array<int>"), F.array())
-    return with_computed(rows, lists, partial(_decode, rules.token_bytes, rules.token_offsets), "decoded string")
+    return with_computed(rows, lists, partial(_decode, rules), "decoded string")
 
 
-def _decode(token_bytes: np.ndarray, token_offsets: np.ndarray, lists: pa.Array) -> Columns:
-    nothing = len(token_offsets) - 1
+def _decode(rules: MergeRules, lists: pa.Array) -> Columns:
+    nothing, token_offsets = len(rules.token_offsets) - 1, np.append(rules.token_offsets, rules.token_offsets[-1])
     ids = np.minimum(lists.flatten().fill_null(nothing).to_numpy().view(np.uint32), nothing)
-    data, offsets = ragged.take(token_bytes, np.append(token_offsets, token_offsets[-1]), ids.astype(np.int64))
+    data, offsets = ragged.take(rules.token_bytes, token_offsets, ids.astype(np.int64))
     texts = ragged.to_binary(data, offsets[ragged.offsets_of(pc.list_value_length(lists).to_numpy())])
     return {"decoded": pa.array([text.decode(errors="replace") for text in texts.to_pylist()], pa.string())}
 

@@ -122,7 +122,7 @@ def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
     """Encode and decode every document, and give its number of tokens and digests of its ids and decoded text."""
     documents = load(spark, data_dir, "documents")
     rules = MergeRules.read(tokenizer_file(BPE_FILE, tokenizer_dir))
-    return bpe.decode(bpe.encode(documents, bpe.compile_encoder(documents, rules)), rules).select(
+    return bpe.encode(documents, bpe.compile_encoder(documents, rules), and_decode=True).select(
         "doc_id",
         F.size("ids").cast("bigint").alias("n_tokens"),
         F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),

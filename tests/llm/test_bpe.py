@@ -8,7 +8,6 @@ import pytest
 from hypothesis import given
 from hypothesis import settings as examples
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from meterlake.llm import ragged
 from meterlake.llm.bpe import compile_encoder, decode, encode
@@ -58,7 +57,7 @@ def test_words_that_end_alike_share_states_in_a_mapped_file(tmp_path):
     lexicon = {stem + ending: (stems[stem], endings[ending]) for stem in stems for ending in endings}
     (tmp_path / "lexicon").write_bytes(Transducer.compile(lexicon).to_bytes())
     mapped = Transducer.map_file(str(tmp_path / "lexicon"))
-    # The start, three states each for "alk" and "ump", one after the stems, two within "ing", one within "ed", two ends.
+    # The start, three states each for "alk" and "ump", one after the stems, two in "ing", one in "ed", two at the end.
     assert mapped.n_states == 13
     assert not mapped.outputs.flags.writeable
     assert split(*mapped.translate(*ragged.from_strings(pa.array(["talking", "jumped"])))[1:]) == [[2, 5], [3, 4]]
@@ -92,7 +91,7 @@ def test_tables_without_text_are_encoded(spark, rules):
     encoder = compile_encoder(texts_frame(spark, []), rules)
     assert encode(texts_frame(spark, []), encoder).isEmpty()
     blank = texts_frame(spark, [None])
-    assert decode(encode(blank, compile_encoder(blank, rules)), rules).select(F.size("ids"), "decoded").first() == (0, "")
+    assert encode(blank, compile_encoder(blank, rules), and_decode=True).select("ids", "decoded").first() == ([], "")
 
 
 def test_other_kinds_of_tokenizer_are_refused():
