@@ -27,14 +27,19 @@ def lookup(
     table: DataFrame,
     on: list[str],
     how: Literal["inner", "left", "left_semi", "left_anti"] = "inner",
+    counted_in: str | None = None,
 ) -> DataFrame:
-    """``rows.join(table, on, how)``. The table is broadcast if it measures small; if not, hot keys are salted."""
+    """``rows.join(table, on, how)``. The table is broadcast if it measures small; if not, hot keys are salted.
+
+    Finding hot keys takes a pass over the rows, unless each key's rows are ``counted_in`` a column of the table.
+    """
     table = materialize(table)
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), on, how)
+    counted, n_rows = (rows, F.count("*")) if counted_in is None else (table, F.max(counted_in))
     hot = materialize(
-        rows.groupBy(on)
-        .agg(F.ceil(F.count("*") / ROWS_PER_SALT).alias("_parts"))
+        counted.groupBy(on)
+        .agg(F.ceil(n_rows / ROWS_PER_SALT).alias("_parts"))
         .where(F.col("_parts") > 1)
         .orderBy(F.desc("_parts"))
         .limit(SALTED_KEYS)

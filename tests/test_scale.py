@@ -121,10 +121,11 @@ def test_a_salted_lookup_equals_a_join(spark, nothing_fits_a_broadcast, how):
     assert_same(lookups.lookup(rows, table, ["key"], how), rows.join(table, ["key"], how))
 
 
-def test_copies_of_one_row_are_spread_over_tasks(spark, settings, nothing_fits_a_broadcast):
+@pytest.mark.parametrize("counted_in", [None, "n"])
+def test_copies_of_one_row_are_spread_over_tasks(spark, settings, nothing_fits_a_broadcast, counted_in):
     settings({"spark.sql.adaptive.enabled": "false"})
     copies = spark.range(4000, numPartitions=40).select((F.col("id") * 0).alias("id"))
-    joined = lookups.lookup(copies, spark.range(10), ["id"])
+    joined = lookups.lookup(copies, spark.range(10).withColumn("n", F.lit(4000)), ["id"], counted_in=counted_in)
     sizes = [size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(sizes) == 4000 and max(sizes) < 4000 / 3
 
