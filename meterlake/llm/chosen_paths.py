@@ -76,7 +76,7 @@ def candidate_stars(sets: DataFrame, similarity: float, forest: Forest = Forest(
     for passes_left in reversed(range(n_passes)):
         paths = materialize(map_batches(growing, partial(_descend, similarity), "node bigint, number bigint"))
         nodes = paths.groupBy("node").agg(F.count("*").alias("size")).where("size > 1")
-        members = materialize(lookup(paths, nodes, ["node"]).join(sets, "number"))
+        members = materialize(lookup(paths, nodes, ["node"], counted_in="size").join(sets, "number"))
         leaves.append(members.where(F.col("size") <= forest.leaf_size).drop("size"))
         crowded = members.where(F.col("size") > forest.leaf_size)
         if crowded.isEmpty():
