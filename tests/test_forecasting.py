@@ -238,7 +238,8 @@ def test_steady_small_gains_neither_stop_training_nor_slow_it():
 
 
 def test_the_recurrent_forecaster_stops_early_and_draws_repeatable_paths(spark, fleet_dir, used, tmp_path):
-    hours = forecasting.train_recurrent_forecaster(spark, fleet_dir, str(tmp_path)).toPandas()
+    impatient = Training(patience=6, min_gain=0.02, plateau=3)
+    hours = forecasting.train_recurrent_forecaster(spark, fleet_dir, str(tmp_path), training=impatient).toPandas()
     assert_good_quantile(hours, "p90", used)
     assert len(hours) == 168 * n_meters(used, START, END)
     assert (hours.n_paths == 100).all() and (hours.p10 <= hours.p50).all() and (hours.p50 <= hours.p90).all()
