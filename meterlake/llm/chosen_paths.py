@@ -88,6 +88,7 @@ def candidate_stars(sets: DataFrame, similarity: float, forest: Forest = Forest(
         growing = crowded.where("NOT is_final").select("number", "signature", F.array("node").alias("nodes"))
         if growing.isEmpty():
             break
+        sets = growing.drop("nodes").distinct()
     compare = partial(_compare_signatures, least_agreement)
     stars.append(map_groups(_union(leaves), "node", compare, "root bigint, number bigint"))
     return _union(stars).distinct()
