@@ -61,7 +61,7 @@ def confirmed_links(candidates: DataFrame, texts: DataFrame, similarity: Similar
     ``texts`` has each candidate's ``number``, ``n_shingles`` and ``text``.
     """
 
-    def compared(visits: DataFrame, *blocks: Column | str) -> DataFrame:
+    def compared(visits: DataFrame, texts: DataFrame, *blocks: Column | str) -> DataFrame:
         # Two meetings with the same hash would merely be held together.
         meetings = visits.select("pivot", "number", "weight", F.xxhash64("pivot", *blocks).alias("meeting"))
         with_texts = meetings.join(texts.select("number", "text"), "number")
@@ -73,12 +73,14 @@ def confirmed_links(candidates: DataFrame, texts: DataFrame, similarity: Similar
     long_lists = materialize(candidates.groupBy("pivot").agg(n_blocks).where("n_blocks > 1"))
     visited = F.when(F.col("number") == F.col("pivot"), every_block).otherwise(F.array(own_block))
     sized = lookup(candidates, long_lists, ["pivot"], "left").fillna({"n_blocks": 1})
-    within = materialize(compared(sized.withColumn("block", F.explode(visited)), "block"))
+    within = materialize(compared(sized.withColumn("block", F.explode(visited)), texts, "block"))
 
     open_lists = materialize(within.where("root != pivot").select("pivot").intersect(long_lists.select("pivot")))
     if open_lists.isEmpty():
         return within
-    members = _with_bounds(lookup(within, open_lists, ["pivot"], "left_semi").distinct(), texts, similarity)
+    listed = lookup(within, open_lists, ["pivot"], "left_semi").distinct()
+    open_texts = lookup(texts, listed.select("number").distinct(), ["number"], "left_semi")
+    members = _with_bounds(listed, open_texts, similarity)
     extremes = F.min("private").alias("fewest"), F.max("slack").alias("most")
     bands = members.groupBy("pivot", "band").agg(n_blocks, *extremes)
     of_lists = bands.groupBy("pivot").agg(F.collect_list(F.struct("band", "n_blocks", "fewest", "most")).alias("bands"))
@@ -92,7 +94,7 @@ def confirmed_links(candidates: DataFrame, texts: DataFrame, similarity: Similar
         .withColumn("block", F.explode(every_block))
         .withColumn("met", F.struct("band", "block"))
     )
-    return within.union(compared(visits, F.least("own", "met"), F.greatest("own", "met")))
+    return within.union(compared(visits, open_texts, F.least("own", "met"), F.greatest("own", "met")))
 
 
 def _with_bounds(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
