@@ -65,8 +65,7 @@ class LoadLedger:
         offered = rows.groupBy(load_column).agg(F.count("*"), fingerprint).collect()
         if any(load is None for load, *_ in offered):
             raise ValueError(f"every row needs a {load_column}")
-        names = sorted(str(load) for load, *_ in offered)
-        known = set(self.entries.read().where(F.col("load").between(names[0], names[-1])).collect()) if names else set()
+        known = self._entries_around([str(load) for load, *_ in offered])
         begun = {name for name, *_ in known}
         delivery, pending = Delivery(rows.schema[load_column], [], [], []), []
         for load, *content in offered:
@@ -79,6 +78,11 @@ class LoadLedger:
         yield delivery
         self._note(pending)
 
+    def _entries_around(self, names: list[str]) -> set[tuple]:
+        if not names or not self.entries.n_batches():
+            return set()
+        return set(self.entries.read().where(F.col("load").between(min(names), max(names))).collect())
+
     def _note(self, entries: list[tuple]) -> None:
         if entries:
             loads, sizes, fingerprints = zip(*entries)

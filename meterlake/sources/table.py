@@ -44,7 +44,8 @@ class Table:
     """A folder of files with a declared schema.
 
     A write gathers each partition in one task, so that it becomes one file, and splits the tasks that get too much.
-    Where partitions are few and large, ``writers`` shares each among that many tasks from the start.
+    Where partitions are few and large, ``writers`` shares each among that many tasks from the start. Where each
+    task holds rows of only a few partitions anyway, ``regroup=False`` writes them from there, without a shuffle.
 
     Text columns declared ``not null`` read back an empty string where CSV or a folder name lost it.
     """
@@ -55,6 +56,7 @@ class Table:
     partition_by: tuple[str, ...] = ()
     sort_by: tuple[str, ...] = ()
     writers: int = 1
+    regroup: bool = True
     format: str = "parquet"
     options: Mapping[str, str] = field(default_factory=dict)
 
@@ -114,7 +116,7 @@ class Table:
 
     def _write(self, rows: DataFrame, mode: str, **options: str) -> None:
         rows = rows.select(self.schema.names)
-        if self.partition_by:
+        if self.partition_by and self.regroup:
             share = {"_writer": F.spark_partition_id() % self.writers} if self.writers > 1 else {}
             rows = rows.withColumns(share).hint("rebalance", *self.partition_by, *share).drop(*share)
         if self.sort_by:

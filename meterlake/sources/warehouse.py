@@ -14,7 +14,7 @@ from meterlake.operators.reads import CALENDAR_COLUMNS, READ_COLUMNS, with_calen
 from meterlake.operators.rejects import accepted, rejected
 from meterlake.sources.batch_table import BatchTable
 from meterlake.sources.loads import LoadLedger
-from meterlake.sources.table import MANY_WRITERS, Appendable, Table, distinct_values, no_rows
+from meterlake.sources.table import Appendable, Table, distinct_values, no_rows
 from meterlake.workspace import materialize
 
 # The widths, in characters, of the warehouse's limited text columns.
@@ -71,8 +71,9 @@ class Warehouse:
     def export_new_files(self, reads: DataFrame, files: DataFrame) -> DataFrame:
         """``export_reads`` for the loads with rows in a new or changed file. ``files`` lists those of ``reads``."""
         exported = BatchTable(Table(self.spark, f"{self.root}/ledgers/warehouse_files", files.schema))
-        new_files = materialize(files.subtract(exported.read()))
+        new_files = files
         if exported.n_batches():
+            new_files = materialize(files.subtract(exported.read()))
             in_new_file = F.col("_metadata.file_path").isin(distinct_values(new_files, "file_path"))
             reads = reads.where(F.col("load_date").isin(distinct_values(reads.where(in_new_file), "load_date")))
         held = self.export_reads(reads)
@@ -113,7 +114,7 @@ class Warehouse:
         def table() -> Appendable:
             if self.jdbc_url is None:
                 schema = checked.select(*dict.fromkeys([*columns, partition])).schema.toNullable()
-                return Table(self.spark, f"{self.root}/warehouse/{name}", schema, (partition,), writers=MANY_WRITERS)
+                return Table(self.spark, f"{self.root}/warehouse/{name}", schema, (partition,), regroup=False)
             options = {"url": self.jdbc_url, "dbtable": f"meter_{name}", **_read_ranges(name, ledger)}
             schema = checked.select(columns).schema.toNullable()
             return JdbcTable(self.spark, schema, {**options, **self.jdbc_options.get(name, {})})

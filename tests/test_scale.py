@@ -8,11 +8,13 @@ from pyspark.sql import functions as F
 
 from meterlake.cli import jobs
 from meterlake.operators import lookups, requests
+from meterlake.operators.contexts import latest_contexts
 from meterlake.operators.reads import between, daily_totals, interval_reads, on_days
 from meterlake.plans import result_sql
 from meterlake.sources.inputs import load
 from meterlake.sources.lake import Lake
-from tests.builders import frame, on, read
+from meterlake.sources.warehouse import Warehouse
+from tests.builders import data_files, frame, on, read
 from tests.compare import assert_same, rows_of, run_sql
 
 BOTTLENECKS = "CartesianProduct|BroadcastNestedLoopJoin|Exchange SinglePartition|EvalPython"
@@ -75,6 +77,21 @@ def test_time_ranges_prune_the_read_table(spark, tmp_path, plan_of):
         assert rows_of(daily_totals(narrowed)) == [("7", on("2013-06-01"), 1.0)]
 
 
+def test_only_the_last_week_of_a_silent_meter_is_read_again(spark, tmp_path, plan_of):
+    times = ["2013-06-02 00:00", "2013-07-01 05:00", "2013-07-01 06:00", "2013-07-08 05:30"]
+    reads = [*[read("silent", time, 1.0) for time in times], read("7", "2013-09-01", 2.0), read("7", "2013-12-31", 3.0)]
+    Lake(spark, str(tmp_path)).file(frame(spark, "readings", reads).withColumn("load_id", F.lit("first")))
+    contexts = latest_contexts(load(spark, str(tmp_path), "readings"), "2013-06-01", "2014-01-01")
+    assert re.search(r"PartitionFilters: \[[^]]*>= 20130701[^]]*<= 20130708", plan_of(contexts))
+    assert rows_of(contexts.select("meter_id", "consumption")) == [("7", 3.0), ("silent", 1.0), ("silent", 1.0)]
+
+
+def test_an_export_is_written_by_the_tasks_that_read_it(spark, tmp_path):
+    reads = frame(spark, "readings", [read(str(meter), "2013-06-01", 1.0) for meter in range(240)]).repartition(12)
+    assert Warehouse(spark, str(tmp_path)).export_reads(reads).count() == 240
+    assert len(data_files(tmp_path / "warehouse")) == 12
+
+
 def test_requests_prune_the_scans_to_their_years_and_dates(spark, sample_dir, plan_of, monkeypatch):
     plans = []
 
