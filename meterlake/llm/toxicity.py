@@ -1,9 +1,10 @@
 """Toxicity scores from a bidirectional gated recurrent network that reads all overlapping windows of a text.
 
 Each word enters the network both as a word and as its characters: with an embedding of its own, the mean embedding of
-its character 4-grams, and for both how much more often toxic training texts held them than clean ones. Those counts
-let a few hundred examples suffice. A text's logit is the mean of its worst windows, so a toxic passage counts however
-long the text is, but one stray word does not.
+its character 4-grams, and how much more often toxic training texts than clean ones held the word and its most telling
+stem. Those counts let a few dozen examples suffice, and stems carry them over to inflected forms that no example had.
+A text's logit is the mean of its worst windows, so a toxic passage counts however long the text is, but one stray
+word does not.
 """
 
 from dataclasses import dataclass
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 from meterlake.llm import attention_gru, ragged
 from meterlake.llm.attention_gru import Weights
 from meterlake.llm.batches import Columns, whole_text, with_computed
-from meterlake.llm.words import Words, byte_grams, hashes, plain_words
+from meterlake.llm.words import Words, byte_grams, hashes, plain_words, stems
 
 WINDOW = 64
 STRIDE = 48
@@ -29,38 +30,46 @@ GRAM_BITS = 16
 THRESHOLD = 0.3
 
 
+@dataclass(frozen=True)
+class Lexicon:
+    """Sorted hashes of words or stems. The rows of ``evidence`` follow them from 1 on, and row 0 is for all others."""
+
+    hashes: np.ndarray
+    evidence: np.ndarray
+
+    def rows_of(self, wanted: np.ndarray) -> np.ndarray:
+        rows = np.searchsorted(self.hashes, wanted, "right")
+        return np.where(np.append(np.uint64(0), self.hashes)[rows] == wanted, rows, 0)
+
+
 @dataclass(frozen=True)
 class ToxicityModel:
-    """``vocabulary`` holds sorted word hashes. Word rows follow it from 1 on, and row 0 is for all other words."""
+    """``word_embeddings`` has the rows of ``known_words``."""
 
-    vocabulary: np.ndarray
+    known_words: Lexicon
+    known_stems: Lexicon
     word_embeddings: np.ndarray
-    word_evidence: np.ndarray
     gram_embeddings: np.ndarray
-    gram_evidence: np.ndarray
     weights: Weights
 
-    def rows_of(self, word_hashes: np.ndarray) -> np.ndarray:
-        rows = np.searchsorted(self.vocabulary, word_hashes, "right")
-        return np.where(np.append(np.uint64(0), self.vocabulary)[rows] == word_hashes, rows, 0)
-
-    def inputs(self, rows: np.ndarray, grams: np.ndarray, gram_offsets: np.ndarray) -> np.ndarray:
-        """The network's input for words with these rows and character grams."""
+    def embedded(self, rows: np.ndarray, grams: np.ndarray, gram_offsets: np.ndarray) -> np.ndarray:
+        """The word and character embeddings of words with these rows and character grams."""
         n_grams = np.diff(gram_offsets).astype(np.float32)
-        return np.column_stack(
-            [
-                self.word_embeddings.take(rows, axis=0),
-                ragged.reduce(self.gram_embeddings.take(grams, axis=0), gram_offsets) / n_grams[:, None],
-                self.word_evidence.take(rows),
-                ragged.reduce(self.gram_evidence.take(grams), gram_offsets) / n_grams,
-            ]
-        )
+        characters = ragged.reduce(self.gram_embeddings.take(grams, axis=0), gram_offsets) / n_grams[:, None]
+        return np.column_stack([self.word_embeddings.take(rows, axis=0), characters])
+
+    def inputs(self, words: pa.Array) -> np.ndarray:
+        """The network's input for each word: its embeddings, its own evidence and that of its strongest stem."""
+        rows = self.known_words.rows_of(hashes(words))
+        stem_hashes, offsets = stems(words)
+        by_stem = self.known_stems.evidence.take(self.known_stems.rows_of(stem_hashes))
+        embedded = self.embedded(rows, *byte_grams(words, GRAM_BYTES, GRAM_BITS))
+        return np.column_stack([embedded, self.known_words.evidence[rows], np.maximum.reduceat(by_stem, offsets[:-1])])
 
     def __call__(self, texts: pa.Array) -> Columns:
         words = plain_words(texts)
-        inputs = self.inputs(self.rows_of(hashes(words.distinct)), *byte_grams(words.distinct, GRAM_BYTES, GRAM_BITS))
         windows, offsets = windows_of(words)
-        logits = attention_gru.predict(self.weights, inputs, windows, WINDOWS_PER_PASS)
+        logits = attention_gru.predict(self.weights, self.inputs(words.distinct), windows, WINDOWS_PER_PASS)
         worst, worst_offsets = worst_windows(logits, offsets)
         n_worst = np.diff(worst_offsets)
         scores = attention_gru.sigmoid(ragged.reduce(logits[worst], worst_offsets) / np.maximum(n_worst, 1))

@@ -1,6 +1,6 @@
 """Training the toxicity network in NumPy, on a bounded sample of whole labelled texts."""
 
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -9,13 +9,24 @@ from pyspark.sql import functions as F
 
 from meterlake.llm import attention_gru, ragged
 from meterlake.llm.batches import whole_text
-from meterlake.llm.toxicity import GRAM_BITS, GRAM_BYTES, WINDOWS_PER_PASS, ToxicityModel, windows_of, worst_windows
-from meterlake.llm.words import byte_grams, hashes, plain_words
+from meterlake.llm.toxicity import (
+    GRAM_BITS,
+    GRAM_BYTES,
+    WINDOWS_PER_PASS,
+    Lexicon,
+    ToxicityModel,
+    windows_of,
+    worst_windows,
+)
+from meterlake.llm.words import Words, byte_grams, hashes, plain_words, stems
 from meterlake.workspace import cached
 
-# A word's evidence is shrunk as if this many more texts of the usual mix held it.
-PRIOR_TEXTS = 4.0
-MIN_TEXTS_PER_WORD = 2
+# The evidence of a word or stem is shrunk as if it had this many more uses in texts of the usual mix.
+PRIOR_USES = 4.0
+# Among thousands of stems, some gather a few toxic uses by chance. So many standard deviations of a count are doubted.
+DOUBT = 1.5
+# A word needs this many uses to get an embedding of its own.
+MIN_USES = 2
 
 
 @dataclass(frozen=True)
@@ -90,49 +101,42 @@ def train(texts: pa.Array, toxic: np.ndarray, odds: float, training: Training =
 class _Sample:
     """The training texts as windows, with a new model that holds their evidence.
 
-    A text must not see its own label in the evidence, or the network would trust counts that new texts can't match.
-    So toxic and clean texts each get a view of the model in which the counts lack one text of their label.
+    Windows hold uses: a use is one distinct word of one text. A text must not see its own label in the evidence, or the
+    network would trust counts that new texts can't match. So each use has the evidence that all other texts give.
     """
 
     def __init__(self, texts: pa.Array, toxic: np.ndarray, training: Training, random: np.random.Generator):
         words = plain_words(texts)
-        self.windows, self.window_offsets = windows_of(words)
-        self.window_is_toxic = toxic[ragged.owners(self.window_offsets)]
-        self.grams = byte_grams(words.distinct, GRAM_BYTES, GRAM_BITS)
-        word_counts, gram_counts = np.zeros((2, len(words.distinct))), np.zeros((2, 2**GRAM_BITS))
-        for label, held in zip(toxic.astype(int), np.split(words.index, words.offsets[1:-1])):
-            word_counts[label, held] += 1
-            gram_counts[label, ragged.take(*self.grams, held)[0]] += 1
+        n_words = len(words.distinct)
+        uses, index = np.unique(ragged.owners(words.offsets) * n_words + words.index, return_inverse=True)
+        self.word_of_use = uses % max(n_words, 1)
+        self.windows, self.window_offsets = windows_of(Words(pa.array(uses), index, words.offsets))
+        held = np.split(self.word_of_use, np.searchsorted(uses, np.arange(1, len(texts)) * n_words))
+        labelled = list(zip(toxic.astype(int), held))
 
         word_hashes = hashes(words.distinct)
-        known = np.flatnonzero(word_counts.sum(axis=0) >= MIN_TEXTS_PER_WORD)
-        known = known[np.argsort(word_hashes[known])]
-
-        def evidence(*left_out: int) -> dict[str, np.ndarray]:
-            return {
-                "word_evidence": np.append(np.float32(0), _evidence(word_counts, left_out)[known]),
-                "gram_evidence": _evidence(gram_counts, left_out),
-            }
-
+        known_words, by_word = _count_evidence(labelled, word_hashes, np.arange(n_words + 1))
+        known_stems, by_stem = _count_evidence(labelled, *stems(words.distinct), only_telling=True)
+        self.evidence = np.column_stack([by_word, by_stem])
+        self.rows = known_words.rows_of(word_hashes)
+        self.grams = byte_grams(words.distinct, GRAM_BYTES, GRAM_BITS)
         self.model = ToxicityModel(
-            vocabulary=word_hashes[known],
-            word_embeddings=np.zeros((len(known) + 1, training.n_embedding), np.float32),
+            known_words,
+            known_stems,
+            word_embeddings=np.zeros((len(known_words.evidence), training.n_embedding), np.float32),
             gram_embeddings=np.zeros((2**GRAM_BITS, training.n_embedding), np.float32),
             weights=attention_gru.initial_weights(2 * training.n_embedding + 2, training.n_units, random),
-            **evidence(0, 0),
         )
-        self.views = replace(self.model, **evidence(1, 0)), replace(self.model, **evidence(0, 1))
-        self.rows = self.model.rows_of(word_hashes)
 
     def window_scores(self, by_network: bool) -> np.ndarray:
-        """How toxic each window looks: to the network, or before it has learned anything, by its words' evidence."""
+        """How toxic each window looks: to the network, or before it has learned anything, by its stems' evidence."""
         scores = []
         for part in ragged.chunks(np.ones(self.windows.shape[1], int), 8 * WINDOWS_PER_PASS):
             _, inputs, windows = self._batch(part)
             if by_network:
                 scores.append(attention_gru.predict(self.model.weights, inputs, windows, WINDOWS_PER_PASS))
             else:
-                scores.append(np.append(inputs[:, -2], 0)[windows].max(axis=0))
+                scores.append(np.append(inputs[:, -1], 0)[windows].max(axis=0))
         return np.concatenate(scores)
 
     def learn(self, toxic: np.ndarray, chosen: np.ndarray, offsets: np.ndarray, rate: float) -> attention_gru.Weights:
@@ -152,19 +156,44 @@ class _Sample:
         return gradients
 
     def _batch(self, chosen: np.ndarray | slice) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The words of some windows, once per label, their inputs, and the windows as rows of those."""
-        windows, n_words = self.windows[:, chosen].copy(), len(self.rows)
+        """The words of the uses in some windows, their inputs, and the windows as rows of those."""
+        windows = self.windows[:, chosen].copy()
         is_word = windows >= 0
-        keys, windows[is_word] = np.unique((windows + self.window_is_toxic[chosen] * n_words)[is_word], False, True)
-        by_label = keys[keys < n_words], keys[keys >= n_words] - n_words
-        views = zip(self.views, by_label)
-        inputs = [view.inputs(self.rows[words], *ragged.take(*self.grams, words)) for view, words in views]
-        return np.concatenate(by_label), np.concatenate(inputs), windows
-
-
-def _evidence(counts: np.ndarray, left_out: tuple[int, ...]) -> np.ndarray:
-    """From the clean and toxic texts that hold each item: the log of how much it raises the odds, or 0."""
-    share = (counts[1].sum() + 1) / (counts.sum() + 2)
-    clean, toxic = np.maximum(counts - np.array(left_out)[:, None], 0)
-    ratio = (toxic / share + PRIOR_TEXTS) / (clean / (1 - share) + PRIOR_TEXTS)
-    return np.where(clean + toxic >= MIN_TEXTS_PER_WORD, np.log(np.maximum(ratio, 1)), 0).astype(np.float32)
+        uses, windows[is_word] = np.unique(windows[is_word], return_inverse=True)
+        words = self.word_of_use[uses]
+        embedded = self.model.embedded(self.rows[words], *ragged.take(*self.grams, words))
+        return words, np.column_stack([embedded, self.evidence[uses]]), windows
+
+
+def _count_evidence(
+    labelled: list[tuple[int, np.ndarray]], item_hashes: np.ndarray, offsets: np.ndarray, only_telling: bool = False
+) -> tuple[Lexicon, np.ndarray]:
+    """From each text's label and distinct words, and each word's items: the items' lexicon and the uses' evidence.
+
+    A use gets the evidence of its word's strongest item, counted without the use's own text.
+    """
+    distinct, item_of = np.unique(item_hashes, return_inverse=True)
+    counts = np.zeros((2, len(distinct)), np.float32)
+    for label, words in labelled:
+        np.add.at(counts[label], ragged.take(item_of, offsets, words)[0], np.float32(1))
+    toxic_share = (counts[1].sum() + 1) / (counts.sum() + 2)
+
+    of_uses = [np.zeros(0, np.float32)]
+    for label, words in labelled:
+        items, item_offsets = ragged.take(item_of, offsets, words)
+        own, places, n_own = np.unique(items, return_inverse=True, return_counts=True)
+        others = counts[:, own]
+        others[label] -= n_own
+        of_uses.append(np.maximum.reduceat(_evidence(others, toxic_share)[places], item_offsets[:-1]))
+
+    evidence = _evidence(counts, toxic_share)
+    kept = evidence > 0 if only_telling else counts.sum(axis=0) >= MIN_USES
+    return Lexicon(distinct[kept], np.append(np.float32(0), evidence[kept])), np.concatenate(of_uses)
+
+
+def _evidence(counts: np.ndarray, toxic_share: float) -> np.ndarray:
+    """From the uses of each item in clean and in toxic texts: the log of how much it raises the odds, or 0."""
+    clean, toxic = counts
+    certain = np.maximum(toxic - DOUBT * np.sqrt(toxic), 0)
+    ratio = (certain / toxic_share + PRIOR_USES) / (clean / (1 - toxic_share) + PRIOR_USES)
+    return np.log(np.maximum(ratio, 1)).astype(np.float32)

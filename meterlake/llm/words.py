@@ -79,6 +79,17 @@ def byte_grams(words: pa.Array, n: int, bits: int) -> tuple[np.ndarray, np.ndarr
     return (mix(grams.take(places)) >> (64 - bits)).view(np.int64), offsets
 
 
+def stems(words: pa.Array, shortest: int = 4) -> tuple[np.ndarray, np.ndarray]:
+    """Per word, a 64-bit hash of each beginning of ``shortest`` bytes or more. A shorter word is its own only stem."""
+    data, offsets = ragged.from_strings(words)
+    owners, lengths = ragged.owners(offsets), np.diff(offsets)
+    places = np.arange(len(data)) - offsets[owners]
+    sums = np.append(np.uint64(0), mix((places.astype(np.uint64) << 8 | data) + GOLDEN).cumsum())
+    first_length = np.minimum(lengths, shortest)
+    ends, stem_offsets = ragged.spans(offsets[:-1] + first_length, lengths - first_length + 1)
+    return sums[ends] - sums[offsets[ragged.owners(stem_offsets)]], stem_offsets
+
+
 def _chosen(parts: pa.ListArray, wanted: pa.Array) -> Words:
     dropped = np.flatnonzero(~np.asarray(wanted))
     offsets = parts.offsets.to_numpy()

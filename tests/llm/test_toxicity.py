@@ -9,19 +9,19 @@ import pytest
 from meterlake.llm import attention_gru
 from meterlake.llm.queries import document_toxicity
 from meterlake.llm.toxicity import STRIDE, WINDOW, ToxicityModel, score_toxicity, windows_of
-from meterlake.llm.toxicity_training import Training, fit_toxicity
-from meterlake.llm.words import split_words
+from meterlake.llm.toxicity_training import Training, fit_toxicity, train
+from meterlake.llm.words import split_words, stems
 from tests.builders import frame
-from tests.llm.corpus import ODD_TEXTS, in_order, plan_of, prose, query, texts_frame, with_clashes
+from tests.llm.corpus import ODD_TEXTS, SYLLABLES, in_order, plan_of, prose, query, texts_frame, with_clashes
 
 INSULTS = ["zork", "gribble", "flumph", "snarf"]
 LABELS = "doc_id bigint, toxic int"
 
 
-def insulting(seed: int) -> str:
+def insulting(seed: int, insults: list[str] = INSULTS) -> str:
     words, draw = prose(seed).split(), random.Random(seed)
     for at in draw.sample(range(len(words)), 6):
-        words[at] = draw.choice(INSULTS)
+        words[at] = draw.choice(insults)
     return " ".join(words)
 
 
@@ -72,11 +72,28 @@ def test_held_out_documents_are_told_apart(spark, fleet_dir):
     scored = document_toxicity(spark, fleet_dir).toPandas()
     held_out = scored[scored.held_out].merge(query(fleet_dir, "FROM labels").to_pandas())
     toxic, clean = (held_out[held_out.toxic == label] for label in (1, 0))
-    assert (toxic.score.to_numpy()[:, None] > clean.score.to_numpy()).mean() > 0.9
-    assert toxic.predicted.mean() > 0.6 and clean.predicted.mean() < 0.03
+    assert (toxic.score.to_numpy()[:, None] > clean.score.to_numpy()).mean() > 0.98
+    assert toxic.predicted.mean() > 0.85 and clean.predicted.mean() < 0.03
     assert scored.score.between(0, 1).all() and (scored.predicted == (scored.score >= 0.3)).all()
 
 
+def test_stems_are_equal_exactly_where_words_begin_alike():
+    words = ["ab", "abc", "ba", "a", "aa", "äb", "cab", "abcd"]
+    hashed, offsets = stems(pa.array(words), shortest=2)
+    beginnings = "ab ab abc ba a aa ä äb ca cab ab abc abcd".split()
+    assert np.diff(offsets).tolist() == [1, 2, 1, 1, 1, 2, 2, 3]
+    assert len(set(hashed)) == len(set(beginnings)) == len(set(zip(hashed, beginnings)))
+
+
+def test_a_few_examples_teach_the_unseen_forms_of_a_word():
+    # The stem is made of everyday syllables, so no short run of its letters gives it away.
+    forms = [f"heatones{first}{second}" for first in SYLLABLES["en"] for second in SYLLABLES["en"]]
+    texts = [*TEXTS, *[insulting(seed, forms[:72]) for seed in range(200, 205)]]
+    model = train(pa.array(texts), np.array([toxic for _, toxic in MARKS] + [1] * 5, bool), odds=0.25)
+    assert (model(pa.array([insulting(seed, forms[72:]) for seed in range(300, 320)]))["score"] >= 0.3).all()
+    assert (model(pa.array([prose(seed) for seed in range(300, 320)]))["score"] < 0.3).all()
+
+
 def test_a_toxic_passage_is_found_at_the_end_of_a_long_text(spark, model):
     texts = [f"{prose(300, 30_000)} {insulting(301)}", prose(300, 30_000), insulting(302).upper().replace(" ", ",")]
     found = in_order(score_toxicity(texts_frame(spark, texts), model), "predicted", "worst_start")
