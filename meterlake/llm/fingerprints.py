@@ -101,16 +101,29 @@ def likeness(a: Column, b: Column) -> Column:
 
 
 def matches(a: Column, b: Column) -> Column:
-    """``hash, position, other_position``: each of ``a``'s fingerprints that ``b`` has, and where ``b`` first has it."""
+    """``hash, position, other_position``: each of ``a``'s fingerprints that ``b`` has, and where ``b`` first has it.
+
+    Each is found by a binary search, so two very long texts don't cost the product of their lengths.
+    """
 
     def located(others: Column) -> Column:
+        halvings = F.sequence(F.length(F.bin(F.size(others))) - 1, F.lit(0))
+
         def with_other(own: Column) -> Column:
-            other = F.get(b, (F.array_position(others, own["hash"]) - 1).cast("int"))
-            return own.withField("other_position", other["position"])
+            def advanced(n_lower: Column, power: Column) -> Column:
+                further = n_lower + F.pow(F.lit(2), power).cast("int")
+                return F.when(F.get(others, further - 1)["hash"] < own["hash"], further).otherwise(n_lower)
+
+            def position_at(place: Column) -> Column:
+                other = F.get(others, place)
+                return F.when(other["hash"] == own["hash"], other["position"])
+
+            found = F.aggregate(halvings, F.lit(0), advanced, position_at)
+            return F.struct(own["hash"].alias("hash"), own["position"].alias("position"), found.alias("other_position"))
 
         return F.filter(F.transform(a, with_other), lambda match: match["other_position"].isNotNull())
 
-    return let(b["hash"], located)
+    return let(F.sort_array(b), located)
 
 
 def digest(fingerprints: Column) -> Column:

@@ -51,6 +51,16 @@ def test_a_shared_passage_of_the_guaranteed_length_is_always_located(spark):
     ]
 
 
+def test_matches_name_the_first_place_also_in_very_long_and_repeating_texts(spark):
+    long = prose(9, 150_000)
+    pairs = [(long, f"{prose(1, 33)} {long} {long}"), (None, long), (long, None), *zip(ODD_TEXTS, ODD_TEXTS)]
+    pairs += [(prose(4, 90), prose(4, n_words)) for n_words in range(1, 90)]
+    compared = paired(spark, pairs).withColumn("found", matches(F.col("a"), F.col("b")))
+    for a, b, found in in_order(compared, "a", "b", "found"):
+        first = {other["hash"]: other["position"] for other in reversed(b)}
+        assert found == [own | {"other_position": first[own["hash"]]} for own in a if own["hash"] in first]
+
+
 def test_likeness_follows_the_shared_part(spark):
     first, second, third = (prose(seed, 2000) for seed in range(3))
     pairs = [(first, first), (None, ""), (first, second), (first, None), (f"{first} {second}", f"{first} {third}")]
