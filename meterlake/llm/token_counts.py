@@ -1,18 +1,19 @@
 """Token counts under a unigram tokenizer, by dynamic programming that a trie of the pre-tokens shares.
 
-The forward score of a prefix, that of its best segmentation, doesn't depend on what follows. So each task inserts its
-distinct pre-tokens in a trie and scores every node once, when it is made. A pre-token's count is that of its terminal
-node, and a text's count is the sum over its pre-tokens. No token is ever produced, and nothing is shuffled.
+The forward score of a prefix, that of its best segmentation, doesn't depend on what follows. So a task inserts the
+distinct pre-tokens of each slice of its texts in a trie, a whole level at a time, and scores every node once, when it
+is made. A pre-token's count is that of its terminal node, and a text's count is the sum over its pre-tokens. No token
+is ever produced, and nothing is shuffled.
 """
 
 import math
 import re
-from array import array
 from collections.abc import Mapping
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import sentencepiece
@@ -26,8 +27,14 @@ from meterlake.llm.words import Words
 SPACE_MARK = "▁"
 # An unknown character scores this much below the worst piece, as in SentencePiece.
 UNKNOWN_PENALTY = 10.0
-# A task starts a new trie beyond this many nodes, which take about 100 MB.
-TRIE_NODES = 600_000
+# Below this depth, once few pre-tokens are left, they have hardly a prefix to share and are finished one by one.
+SHARED_DEPTH = 64
+FEW_PRETOKENS = 64
+
+# An edge is its parent's number followed by the bits of a code point.
+POINT_BITS = 21
+# The first code points that take one, two, three and four bytes in UTF-8.
+UTF8_STEPS = (0, 0x80, 0x800, 0x10000)
 
 
 @dataclass(frozen=True)
@@ -53,75 +60,121 @@ class UnigramModel:
         return cls(dict(zip([file.id_to_piece(number).replace(SPACE_MARK, " ") for number in ids], scores.tolist())))
 
     @cached_property
-    def endings(self) -> dict[str, float]:
-        """The pieces, and at minus infinity all their other endings, by which a backward search knows when to stop."""
-        return {piece[start:]: -math.inf for piece in self.scores for start in range(len(piece))} | dict(self.scores)
+    def pieces(self) -> "_Pieces":
+        return _Pieces(self.scores)
+
+
+class _Pieces:
+    """The beginnings of all pieces as numbered states. State 0 is the empty one, and a whole piece has a score."""
+
+    def __init__(self, scores: Mapping[str, float]):
+        self.edges: dict[int, int] = {}
+        self.scores: dict[int, float] = {}
+        for piece in filter(None, scores):
+            state = 0
+            for character in piece:
+                state = self.edges.setdefault(state << POINT_BITS | ord(character), len(self.edges) + 1)
+            self.scores[state] = scores[piece]
+        self.unknown_score = min(scores.values()) - UNKNOWN_PENALTY
+        self._edge_index = pd.Index(list(self.edges), dtype="int64")
+        self._score_table = np.array([self.scores.get(state, -math.inf) for state in range(len(self.edges) + 1)])
+
+    def follow(self, states: np.ndarray, points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The states one character on, 0 where no piece goes on so, and their scores, minus infinity unless whole."""
+        reached = self._edge_index.get_indexer(states << POINT_BITS | points) + 1
+        return reached, self._score_table.take(reached)
+
+
+@dataclass(frozen=True)
+class _Level:
+    """The nodes of one depth, each as the list of pieces that have begun in its prefix and may go on, longest first.
+
+    An entry has the piece's state, and the forward score and token count of what precedes it. A node's last entry is
+    the empty piece, which thus holds the node's own score and count. Children need nothing else of their ancestors.
+    """
+
+    states: np.ndarray
+    scores: np.ndarray
+    counts: np.ndarray
+    offsets: np.ndarray
+
+    def counts_of(self, nodes: np.ndarray) -> np.ndarray:
+        return self.counts[self.offsets[nodes + 1] - 1]
+
+    def children(self, pieces: _Pieces, parents: np.ndarray, points: np.ndarray) -> "_Level":
+        """The next level. A child scores the best of the pieces that its character ends; ties go to the longest."""
+        entries, offsets = ragged.spans(self.offsets[parents], np.diff(self.offsets)[parents])
+        child, starts, lasts = ragged.owners(offsets), offsets[:-1], offsets[1:] - 1
+        scores, counts = self.scores.take(entries), self.counts.take(entries)
+        states, gains = pieces.follow(self.states.take(entries), points.take(child))
+        unknown, n_tokens = np.isneginf(gains[lasts]), np.ones_like(counts)
+        gains[lasts[unknown]] = pieces.unknown_score
+        n_tokens[lasts[unknown]] = np.searchsorted(UTF8_STEPS, points[unknown], "right")
+        totals = scores + gains
+        is_best = totals == np.maximum.reduceat(totals, starts).take(child)
+        best = np.minimum.reduceat(np.where(is_best, np.arange(len(totals)), len(totals)), starts)
+        going_on, ends = np.flatnonzero(states), np.cumsum(states > 0)[lasts]
+        return _Level(
+            np.insert(states[going_on], ends, 0),
+            np.insert(scores[going_on], ends, totals[best]),
+            np.insert(counts[going_on], ends, counts[best] + n_tokens[best]),
+            np.append(0, ends) + np.arange(len(offsets)),
+        )
+
+    def count_after(self, pieces: _Pieces, node: int, rest: str) -> int:
+        """The count of a node's prefix followed by ``rest``, by the same steps along a path that is not stored."""
+        own = slice(*self.offsets[node : node + 2])
+        entries = list(zip(self.states[own].tolist(), self.scores[own].tolist(), self.counts[own].tolist()))
+        for character in rest:
+            point, going_on, best = ord(character), [], (0, -math.inf, 0)
+            for state, score, count in entries:
+                if reached := pieces.edges.get(state << POINT_BITS | point):
+                    going_on.append((reached, score, count))
+                gain, n_tokens = pieces.scores.get(reached), 1
+                if gain is None and not state:
+                    gain, n_tokens = pieces.unknown_score, len(character.encode())
+                if gain is not None and score + gain > best[1]:
+                    best = (0, score + gain, count + n_tokens)
+            entries = [*going_on, best]
+        return entries[-1][2]
 
 
 class ScoredTrie:
-    """Pre-tokens by their prefixes. Each node holds its prefix's forward score and the tokens on that best path."""
-
-    def __init__(self, model: UnigramModel):
-        self.terminals: dict[str, int] = {}
-        self._endings = model.endings
-        self._unknown_score = min(model.scores.values()) - UNKNOWN_PENALTY
-        self._children: dict[int, int] = {}
-        self._scores, self._counts = array("d", [0.0]), array("q", [0])
-
-    def __len__(self) -> int:
-        return len(self._scores)
-
-    def count(self, pretoken: str) -> int:
-        """The number of tokens of a pre-token, which is inserted if it is new."""
-        return self.terminals.get(pretoken) or self._insert(pretoken)
-
-    def _insert(self, pretoken: str) -> int:
-        children, node, path = self._children, 0, [0]
-        for character in pretoken:
-            edge = node << 21 | ord(character)
-            node = children.get(edge) or children.setdefault(edge, self._add_node(pretoken, path))
-            path.append(node)
-        self.terminals[pretoken] = self._counts[node]
-        return self._counts[node]
-
-    def _add_node(self, pretoken: str, path: list[int]) -> int:
-        """Score the child of ``path``: the best of its ancestors plus a piece that leads from there. Ties go long."""
-        scores, counts, endings, end = self._scores, self._counts, self._endings, len(path)
-        best, count = -math.inf, 0
-        if endings.get(last := pretoken[end - 1], best) == best:
-            best, count = scores[path[-1]] + self._unknown_score, counts[path[-1]] + len(last.encode())
-        for start in range(end - 1, -1, -1):
-            if (score := endings.get(pretoken[start:end])) is None:
-                break
-            if (score := score + scores[path[start]]) >= best:
-                best, count = score, counts[path[start]] + 1
-        scores.append(best)
-        counts.append(count)
-        return len(scores) - 1
-
-
-@dataclass
-class _Counter:
-    model: UnigramModel
-    max_nodes: int
-    trie: ScoredTrie | None = None
-
-    def __call__(self, texts: pa.Array) -> Columns:
-        if self.trie is None or len(self.trie) > self.max_nodes:
-            self.trie = ScoredTrie(self.model)
-        pretokens = _pretokenize(texts)
-        counts = np.fromiter(map(self.trie.count, pretokens.distinct.to_numpy(zero_copy_only=False)), np.int64)
-        return {"n_pretokens": np.diff(pretokens.offsets), "n_tokens": pretokens.total(counts)}
-
-
-def count_tokens(rows: DataFrame, model: UnigramModel, text: str = "text", max_nodes: int = TRIE_NODES) -> DataFrame:
+    """Inserts and scores pre-tokens, and stores their ``terminal_counts``. Only one level is held at a time."""
+
+    def __init__(self, model: UnigramModel, pretokens: pa.Array, shared_depth: int = SHARED_DEPTH):
+        text = ragged.from_strings(pretokens)[0].tobytes().decode()
+        points = np.frombuffer(text.encode("utf-32-le"), "<u4")
+        lengths = pc.utf8_length(pretokens).to_numpy()
+        starts = ragged.offsets_of(lengths)
+        self.terminal_counts, self.n_nodes = np.zeros(len(pretokens), np.int64), 1
+
+        level = _Level(np.array([0]), np.array([0.0]), np.array([0]), np.array([0, 1]))
+        unfinished, depth = np.flatnonzero(lengths), 0
+        nodes = np.zeros_like(unfinished)
+        while len(unfinished) > (0 if depth < shared_depth else FEW_PRETOKENS):
+            nodes, edges = pd.factorize(nodes << POINT_BITS | points[starts[unfinished] + depth])
+            level, depth = level.children(model.pieces, *np.divmod(edges, 2**POINT_BITS)), depth + 1
+            self.n_nodes += len(edges)
+            is_terminal = lengths[unfinished] == depth
+            self.terminal_counts[unfinished[is_terminal]] = level.counts_of(nodes[is_terminal])
+            unfinished, nodes = unfinished[~is_terminal], nodes[~is_terminal]
+        for pretoken, node in zip(unfinished, nodes):
+            rest = text[starts[pretoken] + depth : starts[pretoken + 1]]
+            self.terminal_counts[pretoken] = level.count_after(model.pieces, node, rest)
+
+
+def count_tokens(
+    rows: DataFrame, model: UnigramModel, text: str = "text", shared_depth: int = SHARED_DEPTH
+) -> DataFrame:
     """Add each text's ``n_pretokens`` and ``n_tokens``.
 
     A text gets a space before it and is cut before each run of spaces. A character that no piece covers counts as its
     UTF-8 bytes. Of equally likely segmentations, that with the longest last piece counts. A null or empty text has 0
-    of both, and repeated rows stay repeated. ``max_nodes`` bounds a task's memory and changes no count.
+    of both, and repeated rows stay repeated. A pre-token of any length is counted whole, whatever ``shared_depth`` is.
     """
-    return with_computed(rows, whole_text(text), _Counter(model, max_nodes), "n_pretokens bigint, n_tokens bigint")
+    count = partial(_count, model, shared_depth)
+    return with_computed(rows, whole_text(text), count, "n_pretokens bigint, n_tokens bigint")
 
 
 def token_totals(counted: DataFrame, *by: str) -> DataFrame:
@@ -133,6 +186,12 @@ def token_totals(counted: DataFrame, *by: str) -> DataFrame:
     )
 
 
+def _count(model: UnigramModel, shared_depth: int, texts: pa.Array) -> Columns:
+    pretokens = _pretokenize(texts)
+    trie = ScoredTrie(model, pretokens.distinct, shared_depth)
+    return {"n_pretokens": np.diff(pretokens.offsets), "n_tokens": pretokens.total(trie.terminal_counts)}
+
+
 def _pretokenize(texts: pa.Array) -> Words:
     data, offsets = ragged.from_strings(pc.replace_substring(texts, SPACE_MARK, " "))
     lengths = np.diff(offsets)

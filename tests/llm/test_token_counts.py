@@ -1,5 +1,9 @@
 """Token counts, against the unigram model of the tokenizers library."""
 
+import random
+import tracemalloc
+
+import pyarrow as pa
 import pytest
 import sentencepiece
 from pyspark.sql import functions as F
@@ -34,20 +38,50 @@ def test_the_job_counts_like_the_library_and_close_to_the_files_own_merges(spark
     assert sum(counts) == pytest.approx(sum(map(len, merged)), rel=0.05)
 
 
-@pytest.mark.parametrize("max_nodes", [1, 10**6])
-def test_odd_texts_are_counted_whatever_the_size_of_the_trie(spark, settings, model, count_by_library, max_nodes):
+@pytest.mark.parametrize("depth", [1, 1000])
+def test_odd_texts_are_counted_whatever_the_size_of_the_trie(spark, settings, model, count_by_library, depth):
     settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "3"})
     rows = with_clashes(texts_frame(spark, ODD_TEXTS).coalesce(1), "n_tokens")
-    counted = count_tokens(rows, model, max_nodes=max_nodes)
+    counted = count_tokens(rows, model, shared_depth=depth)
     assert in_order(counted, "n_tokens") == list(map(count_by_library, ODD_TEXTS))
     assert "Exchange" not in plan_of(counted)
 
 
 def test_a_shared_prefix_is_scored_once():
-    trie = ScoredTrie(UnigramModel({"a": -1.0, "b": -1.0, "c": -1.0, "ab": -2.0, "bc": -0.5}))
-    assert [trie.count(word) for word in ("abc", "ab", "abé", "abc")] == [2, 1, 3, 2]
-    assert len(trie) == 5
-    assert trie.terminals == {"abc": 2, "ab": 1, "abé": 3}
+    model = UnigramModel({"a": -1.0, "b": -1.0, "c": -1.0, "ab": -2.0, "bc": -0.5})
+    trie = ScoredTrie(model, pa.array(["abc", "ab", "abé", "abc"]))
+    assert trie.terminal_counts.tolist() == [2, 1, 3, 2]
+    assert trie.n_nodes == 5
+
+
+@pytest.mark.parametrize("depth", [0, 3, 100])
+def test_ties_and_unknown_characters_count_as_in_a_plain_lattice(depth):
+    draw = random.Random(depth)
+    scores = {"".join(draw.choices("abé", k=draw.randint(2, 4))): -float(draw.randint(2, 4)) for _ in range(30)}
+    scores |= {"a": -1.0, "b": -1.0}
+
+    def by_hand(word: str) -> int:
+        best = [(0.0, 0)]
+        for end, last in enumerate(word, 1):
+            ways = [(s + scores[word[at:end]], n + 1) for at, (s, n) in enumerate(best) if word[at:end] in scores]
+            if last not in scores:
+                ways.append((best[-1][0] + min(scores.values()) - 10, best[-1][1] + len(last.encode())))
+            best.append(max(ways, key=lambda way: way[0]))
+        return best[-1][1]
+
+    words = ["".join(draw.choices("aaabbbééx漢\U0001f600", k=draw.randint(0, 30))) for _ in range(500)]
+    for some in (words, words[:50]):
+        trie = ScoredTrie(UnigramModel(scores), pa.array(some), depth)
+        assert trie.terminal_counts.tolist() == list(map(by_hand, some))
+
+
+def test_a_long_text_without_spaces_takes_a_few_bytes_per_character():
+    model, text = UnigramModel({"a": -1.0, "b": -1.0, "ab": -1.0}), "ab" * 50_000
+    tracemalloc.start()
+    counts = ScoredTrie(model, pa.array([text])).terminal_counts
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert counts.tolist() == [50_000] and peak < 20 * len(text)
 
 
 def test_totals_are_given_per_group(spark):
