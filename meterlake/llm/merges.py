@@ -60,7 +60,7 @@ class MergeRules:
         short = lengths <= SHORT_WORD
         self._merge_in_step(symbols, ragged.spans(offsets[:-1][short], lengths[short])[0], lengths[short])
         for start, end in zip(offsets[:-1][~short], offsets[1:][~short]):
-            symbols[start:end] = self._merge_by_heap(symbols[start:end].tolist())
+            self._merge_by_heap(memoryview(symbols[start:end]))
         left = symbols >= 0
         return symbols[left], ragged.offsets_of(ragged.reduce(left, offsets))
 
@@ -102,28 +102,25 @@ class MergeRules:
     def _rule_table(self) -> dict[int, tuple[int, int]]:
         return dict(zip(self.pairs.tolist(), zip(self.ranks.tolist(), self.joined.tolist())))
 
-    def _merge_by_heap(self, symbols: list[int]) -> list[int]:
-        end = len(symbols)
-        before, after, waiting = list(range(-1, end)), list(range(1, end + 1)), []
+    def _merge_by_heap(self, symbols: memoryview) -> None:
+        """Merge one word in place. A waiting merge is one number, its rank above its place, to keep the heap small."""
+        end, rules = len(symbols), self._rule_table
+        before, after = (memoryview(np.arange(first, end + 1, dtype=np.int32)) for first in (-1, 1))
 
         def rule_at(at: int) -> tuple[int, int] | None:
-            return self._rule_table.get(symbols[at] << 32 | symbols[after[at]]) if at >= 0 and after[at] < end else None
+            return rules.get(symbols[at] << 32 | symbols[after[at]]) if at >= 0 and after[at] < end else None
 
-        def offer(at: int) -> None:
-            if rule := rule_at(at):
-                heapq.heappush(waiting, (rule, at))
-
-        for at in range(end):
-            offer(at)
+        waiting = [rule[0] << 32 | at for at in range(end) if (rule := rule_at(at))]
+        heapq.heapify(waiting)
         while waiting:
-            rule, at = heapq.heappop(waiting)
-            if rule == rule_at(at):
+            rank, at = divmod(heapq.heappop(waiting), 2**32)
+            if (rule := rule_at(at)) and rule[0] == rank:
                 symbols[at], symbols[after[at]] = rule[1], -1
                 after[at] = after[after[at]]
                 before[after[at]] = at
-                offer(before[at])
-                offer(at)
-        return symbols
+                for changed in (before[at], at):
+                    if rule := rule_at(changed):
+                        heapq.heappush(waiting, rule[0] << 32 | changed)
 
 
 def _slots(pairs: np.ndarray) -> np.ndarray:
