@@ -18,10 +18,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterlake.llm.batches import Batches, Columns, map_batches, map_groups
+from meterlake.llm.batches import Columns, map_groups
 from meterlake.llm.linking import join_roots
 from meterlake.llm.shingles import N_TOKENS, tokens_of
-from meterlake.llm.words import GOLDEN, mix
 from meterlake.operators.lookups import lookup
 from meterlake.workspace import materialize
 
@@ -72,9 +71,9 @@ def candidate_stars(sets: DataFrame, similarity: float, forest: Forest = Forest(
     least_agreement = int(np.searchsorted(np.cumsum(_agreement_chances(similarity)), SIGNATURE_MISS))
     n_passes = forest.n_passes(sets.count())
     roots = [F.xxhash64(F.lit(forest.seed), F.lit(tree)) for tree in range(forest.n_trees(similarity, n_passes))]
-    growing, leaves, stars = sets.withColumn("nodes", F.array(*roots)), [], []
+    growing, leaves, stars = sets.withColumn("node", F.explode(F.array(*roots))), [], []
     for passes_left in reversed(range(n_passes)):
-        paths = materialize(map_batches(growing, partial(_descend, similarity), "node bigint, number bigint"))
+        paths = _descend(growing, similarity)
         nodes = paths.groupBy("node").agg(F.count("*").alias("size")).where("size > 1")
         members = materialize(lookup(paths, nodes, ["node"], counted_in="size").join(sets, "number"))
         leaves.append(members.where(F.col("size") <= forest.leaf_size).drop("size"))
@@ -85,10 +84,10 @@ def candidate_stars(sets: DataFrame, similarity: float, forest: Forest = Forest(
         final = crowded.groupBy("node").agg(F.min("number").alias("root"), is_final.alias("is_final"))
         crowded = lookup(crowded, final, ["node"])
         stars.append(crowded.where("is_final").select("root", "number"))
-        growing = crowded.where("NOT is_final").select("number", "signature", F.array("node").alias("nodes"))
+        growing = crowded.where("NOT is_final").select("number", "signature", "node")
         if growing.isEmpty():
             break
-        sets = growing.drop("nodes").distinct()
+        sets = growing.drop("node").distinct()
     compare = partial(_compare_signatures, least_agreement)
     stars.append(map_groups(_union(leaves), "node", compare, "root bigint, number bigint"))
     return _union(stars).distinct()
@@ -101,19 +100,16 @@ def _agreement_chances(similarity: float) -> np.ndarray:
     )
 
 
-def _descend(similarity: float, batches: Batches) -> Batches:
-    """The nodes that sets reach from their ``nodes``. A node's name, a hash of its path, makes its random choices."""
-    for batch in batches:
-        tokens = tokens_of(batch["signature"])
-        rows = batch["nodes"].value_parent_indices().to_numpy()
-        nodes = batch["nodes"].flatten().to_numpy().view(np.uint64)
-        for _ in range(LEVELS_PER_PASS):
-            forks = np.flatnonzero(nodes >> 32 < (1 / similarity - 1) * 2**32)
-            other_places = nodes[forks] + 1 + (nodes[forks] >> 8) % (N_TOKENS - 1)
-            places = np.concatenate([nodes, other_places]) % N_TOKENS
-            rows, nodes = np.concatenate([rows, rows[forks]]), np.concatenate([nodes, nodes[forks]])
-            nodes = mix(nodes + (places << 16 | tokens[rows, places]) * GOLDEN)
-        yield pa.record_batch({"node": nodes.view(np.int64), "number": batch["number"].take(rows)})
+def _descend(members: DataFrame, similarity: float) -> DataFrame:
+    """The nodes that sets reach from their ``node``. A node's name, a hash of its path, makes its random choices."""
+    first = F.pmod("node", F.lit(N_TOKENS))
+    second = (first + 1 + F.shiftrightunsigned("node", 8) % (N_TOKENS - 1)) % N_TOKENS
+    forks = F.shiftrightunsigned("node", 32) < (1 / similarity - 1) * 2**32
+    places = F.when(forks, F.array(first, second)).otherwise(F.array(first))
+    token = F.substring("signature", (2 * F.col("place") + 1).cast("int"), F.lit(2))
+    for _ in range(LEVELS_PER_PASS):
+        members = members.withColumn("place", F.explode(places)).withColumn("node", F.xxhash64("node", "place", token))
+    return members.select("node", "number")
 
 
 def _holds_copies(least_agreement: int) -> Column:
