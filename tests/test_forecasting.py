@@ -1,6 +1,7 @@
 """The forecasters, measured on hours that they never saw, and the jobs around them."""
 
 import json
+import tracemalloc
 
 import numpy as np
 import pandas as pd
@@ -8,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from meterlake.models.forecaster import Forecaster
-from meterlake.models.gru import Network
+from meterlake.models.gru import Network, Scratch
 from meterlake.models.recurrent import CONTEXT, Progress, RecurrentForecaster, Training
 from meterlake.models.saved import load_model, save_model
 from meterlake.operators.contexts import latest_contexts
@@ -226,6 +227,25 @@ def test_the_network_gradient_matches_finite_differences():
     np.testing.assert_allclose(gradient, np.array(differences) / 2e-6, atol=1e-7)
 
 
+def test_batches_share_their_memory_without_affecting_each_other():
+    random, scratch = np.random.default_rng(0), Scratch()
+    weights = random.normal(0, 0.2, sum(rows * columns for rows, columns in Network.shapes(13, 16)))
+    network = Network.over(weights.astype(np.float32), 13, 16)
+    inputs, targets = random.random((336, 13, 64), np.float32), random.random((168, 64), np.float32)
+    network.gradient(inputs, targets, scratch)
+    network.loss(inputs, targets, scratch)
+    smaller = inputs[3:, :, 4:], targets[:, 4:]
+    tracemalloc.start()
+    gradient = network.gradient(*smaller, scratch)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 2 * inputs.nbytes
+    np.testing.assert_allclose(gradient, network.gradient(*smaller), atol=1e-7)
+    step, exact = random.normal(0, 1e-6, len(weights)), [part.astype(float) for part in smaller]
+    ahead, behind = (Network.over(weights + sign * step, 13, 16).loss(*exact) for sign in (1, -1))
+    assert gradient @ step == pytest.approx((ahead - behind) / 2, rel=1e-3)
+
+
 def test_steady_small_gains_neither_stop_training_nor_slow_it():
     progress = Progress(Training())
     for epoch in range(200):
