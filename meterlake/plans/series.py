@@ -45,6 +45,7 @@ def prepare_training_series(
     days: int = FORECAST_DAYS,
     windows: int = TEST_WINDOWS,
     with_weather: bool = False,
+    compression: str | None = None,
 ) -> DataFrame:
     """Write each meter's whole series as the test set, and without the last ``windows`` horizons for training."""
     folder = f"{output_folder(spark, out_dir)}/training"
@@ -52,7 +53,7 @@ def prepare_training_series(
     splits = series.train_test_split(packed, end, days, windows)
     if with_weather:
         splits = series.with_aligned_weather(splits, load(spark, data_dir, "weather_hourly"), start, end)
-    write_series(splits, folder)
+    write_series(splits, folder, compression)
     stored = read_series(spark, folder, with_splits=True, with_weather=with_weather)
     described = ["meter_id", "split", "series_start"]
     return stored.select(*described, F.size("target").alias("n_hours"), *stored.drop(*described).columns)
