@@ -10,8 +10,10 @@ from pyspark.sql.streaming import StreamingQuery
 from meterlake.functions.energy import settled
 from meterlake.functions.times import date_text, day_of, month_start
 from meterlake.operators.forecasts import limits_per_hour
+from meterlake.operators.narrowing import split_by_overlap
 from meterlake.operators.reads import READ_COLUMNS, TIME, hourly_totals, measured_reads, on_days
 from meterlake.operators.series import with_hour_start
+from meterlake.session import small_tasks
 from meterlake.sources.batch_table import BatchTable
 from meterlake.sources.loads import LoadLedger
 from meterlake.sources.table import MANY_WRITERS, Table, distinct_values
@@ -25,12 +27,13 @@ HOUR_KEY = ["meter_id", "hour_start"]
 class LiveDailyRollup(LiveTable):
     """Daily totals in which a resent read counts once, however long after the first copy it comes.
 
-    That needs every distinct read ever seen. A new batch is compared with those of its own days alone.
+    That needs every distinct read ever seen. A new batch is compared with those of its own meters and days alone.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.seen = _by_month(spark, f"{folder}/seen", ", ".join(f"{n} {READ_COLUMNS[n]}" for n in READ_IDENTITY))
+        seen = ", ".join([*[f"{name} {READ_COLUMNS[name]}" for name in READ_IDENTITY], "batch_id bigint", "month date"])
+        self.seen = BatchTable(Table.declare(spark, f"{folder}/seen", seen, partition_by=("month",), regroup=False))
         totals = Table.declare(spark, f"{folder}/daily", "meter_id string, ds date, n_reads bigint, kwh double")
         self.totals = BatchTable(totals, _add_days)
 
@@ -38,13 +41,16 @@ class LiveDailyRollup(LiveTable):
         return measured_reads(stream).select(READ_IDENTITY)
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
-        if self.seen.has(batch_id):
-            return
-        days = distinct_values(batch, day_of(TIME)) if self.seen.n_batches() else []
-        with cached(_unseen(batch, _stored_on(self.seen, days))) as first_seen:
-            daily = first_seen.groupBy("meter_id", day_of(TIME).alias("ds"))
-            self.totals.add(daily.agg(F.count("*").alias("n_reads"), F.sum("reading_value").alias("kwh")), batch_id)
-            self.seen.add(first_seen.withColumn("month", month_start(TIME)), batch_id)
+        if not self.seen.has(batch_id):
+            days = distinct_values(batch, day_of(TIME)) if self.seen.n_batches() else []
+            earlier = _stored_on(self.seen, days)
+            unseen = _unseen(batch, split_by_overlap(earlier, batch)[0] if days else earlier)
+            placed = unseen.withColumns({"batch_id": F.lit(batch_id).cast("long"), "month": month_start(TIME)})
+            with small_tasks(batch.sparkSession):
+                self.seen.add(placed, batch_id)
+        first_seen = self.seen.each_part()[0].where(F.col("batch_id") == batch_id)
+        daily = first_seen.groupBy("meter_id", day_of(TIME).alias("ds"))
+        self.totals.add(daily.agg(F.count("*").alias("n_reads"), F.sum("reading_value").alias("kwh")), batch_id)
 
     def read(self) -> DataFrame:
         return self.totals.read().select(
@@ -111,7 +117,9 @@ def _unseen(batch: DataFrame, earlier: DataFrame) -> DataFrame:
     """The distinct reads of the batch that aren't among the earlier ones, in one shuffle."""
     seen = earlier.select(READ_IDENTITY).withColumn("seen", F.lit(True))
     marked = batch.withColumn("seen", F.lit(False)).unionByName(seen)
-    return marked.groupBy(READ_IDENTITY).agg(F.bool_or("seen").alias("seen")).where(~F.col("seen"))
+    # Nearly all reads are distinct, so nothing is combined before the shuffle. A meter's day packs well as a whole.
+    together = marked.repartition("meter_id", day_of(TIME)).groupBy(*READ_IDENTITY, day_of(TIME).alias("ds"))
+    return together.agg(F.bool_or("seen").alias("seen")).where(~F.col("seen")).select(READ_IDENTITY)
 
 
 def _add_days(parts: DataFrame) -> DataFrame:

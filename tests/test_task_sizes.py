@@ -1,7 +1,9 @@
 """What keeps tasks small and rows from being moved, sorted or stored more often than they must be."""
 
 from meterlake.plans import series
-from tests.builders import at, read, write_tables
+from meterlake.streaming import consumption
+from tests.builders import at, frame, read, write_tables
+from tests.compare import rows_of
 
 
 def fleet_with_weather(folder, n_meters: int) -> str:
@@ -22,3 +24,20 @@ def test_a_large_training_set_does_not_pay_for_the_weather_on_every_line(spark,
     )
     assert stored_bytes(tmp_path / "packed") < stored_bytes(tmp_path / "plain") / 10
     assert sorted(packed.collect()) == sorted(plain.collect())
+
+
+def test_a_late_read_is_compared_only_with_its_own_meters_day(spark, tmp_path, monkeypatch):
+    compared, unseen = [], consumption._unseen
+
+    def noting(batch, earlier):
+        compared.append(earlier.count())
+        return unseen(batch, earlier)
+
+    monkeypatch.setattr(consumption, "_unseen", noting)
+    monkeypatch.setattr("meterlake.sources.batch_table.FAN_IN", 2)
+    table = consumption.LiveDailyRollup(spark, str(tmp_path))
+    fleet = [read(str(meter), "2013-12-01", 1.0) for meter in range(30)]
+    for batch_id, reads in enumerate([fleet, [fleet[7], read("7", "2013-12-01", 2.0)]]):
+        table.update(table.prepare(frame(spark, "readings", reads)), batch_id)
+    assert compared == [0, 1]
+    assert rows_of(table.read().where("n_reads != 1")) == [("7", "20131201", 2, 3.0)]
