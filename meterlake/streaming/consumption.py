@@ -96,7 +96,9 @@ class LiveForecastBreaches(LiveTable):
         forecasts = self.load_forecasts()
         with self.runs.taking(forecasts, "forecast_start") as runs:
             changed = runs.pending(forecasts).withColumnRenamed("forecast_time", "hour_start")
-            stale = touched.select(HOUR_KEY).unionByName(changed.select(HOUR_KEY))
+            first, last = (forecasts.agg(end("forecast_time")).scalar() for end in (F.min, F.max))
+            foreseen = touched.where(F.col("hour_start").between(first, last))
+            stale = foreseen.select(HOUR_KEY).unionByName(changed.select(HOUR_KEY))
             with cached(limits_per_hour(forecasts).join(stale, HOUR_KEY, "left_semi")) as limits:
                 used = hourly_totals(_stored_on(self.hours, distinct_values(limits, day_of("hour_start"))))
                 version = F.lit(self.verdicts.n_batches()).cast("long")

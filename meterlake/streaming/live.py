@@ -11,6 +11,8 @@ from typing import Self
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from meterlake.session import small_tasks
+
 
 class LiveTable(ABC):
     """A stored result that follows a stream. Its tables and its checkpoint lie in ``folder`` and belong together."""
@@ -34,8 +36,9 @@ class LiveTable(ABC):
         )
 
     def run(self, stream: DataFrame, every: str | None = None) -> Self:
-        """``start``, and wait until the stream stops."""
-        self.start(stream, every).awaitTermination()
+        """``start``, and wait until the stream stops. However large a batch is, its tasks stay small."""
+        with small_tasks(self.spark):
+            self.start(stream, every).awaitTermination()
         return self
 
     def prepare(self, stream: DataFrame) -> DataFrame:

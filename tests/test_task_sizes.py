@@ -1,6 +1,6 @@
 """What keeps tasks small and rows from being moved, sorted or stored more often than they must be."""
 
-from meterlake.plans import series
+from meterlake.plans import live, series
 from meterlake.streaming import consumption
 from tests.builders import at, frame, read, write_tables
 from tests.compare import rows_of
@@ -41,3 +41,15 @@ def test_a_late_read_is_compared_only_with_its_own_meters_day(spark, tmp_path, m
         table.update(table.prepare(frame(spark, "readings", reads)), batch_id)
     assert compared == [0, 1]
     assert rows_of(table.read().where("n_reads != 1")) == [("7", "20131201", 2, 3.0)]
+
+
+def test_a_backlog_of_reads_is_cut_into_more_tasks_than_cores(spark, tmp_path, monkeypatch):
+    n_tasks = []
+    monkeypatch.setattr(
+        consumption.LiveForecastBreaches, "update", lambda _, batch, __: n_tasks.append(batch.rdd.getNumPartitions())
+    )
+    reads = frame(spark, "readings", [read(str(meter), "2013-12-01", 1.0) for meter in range(32)])
+    reads.write.option("maxRecordsPerFile", 1).parquet(str(tmp_path / "reads"))
+    live.follow_forecast_breaches(spark, str(tmp_path / "reads"), str(tmp_path), str(tmp_path / "out"))
+    assert n_tasks[0] > spark.sparkContext.defaultParallelism
+    assert spark.conf.get("spark.sql.files.maxPartitionBytes", None) is None
