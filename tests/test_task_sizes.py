@@ -1,6 +1,9 @@
 """What keeps tasks small and rows from being moved, sorted or stored more often than they must be."""
 
-from meterlake.plans import live, series
+import pytest
+from pyspark.sql import functions as F
+
+from meterlake.plans import live, rollups, series
 from meterlake.streaming import consumption
 from tests.builders import at, frame, read, write_tables
 from tests.compare import rows_of
@@ -53,3 +56,21 @@ def test_a_backlog_of_reads_is_cut_into_more_tasks_than_cores(spark, tmp_path, m
     live.follow_forecast_breaches(spark, str(tmp_path / "reads"), str(tmp_path), str(tmp_path / "out"))
     assert n_tasks[0] > spark.sparkContext.defaultParallelism
     assert spark.conf.get("spark.sql.files.maxPartitionBytes", None) is None
+
+
+@pytest.fixture
+def busy_dir(tmp_path, monkeypatch) -> str:
+    """A fleet whose reads fill twenty tasks, and a request for each meter."""
+    monkeypatch.setattr("meterlake.operators.reads.READS_PER_TASK", 20)
+    reads = [read(str(meter), day, 1.0) for meter in range(200) for day in ("2013-03-01", "2013-03-02")]
+    asked = [(meter, "consumption", str(meter), "weekly", "2013", *[None] * 4) for meter in range(200)]
+    return write_tables(tmp_path / "busy", readings=reads, api_requests=asked)
+
+
+def task_sizes(rows) -> list[int]:
+    return [size for _, size in rows.groupBy(F.spark_partition_id()).count().collect()]
+
+
+def test_more_reads_are_summed_into_periods_by_more_tasks(spark, busy_dir):
+    sizes = task_sizes(rollups.consumption_by_grain(spark, busy_dir))
+    assert sum(sizes) == 800 and max(sizes) < 800 / 8
