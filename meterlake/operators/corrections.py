@@ -3,7 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterlake.operators.reads import TIME, interval_reads, measured_reads
+from meterlake.functions.times import day_of
+from meterlake.operators.reads import TIME, interval_reads, measured_reads, tasks_for
 
 READ_KEY = ["meter_id", "obis_code", "reading_type", TIME]
 
@@ -12,8 +13,11 @@ VERSION = ["load_date", "reading_value", "error_value"]
 
 
 def winning_versions(reads: DataFrame) -> DataFrame:
-    """Per read: its winning version and ``n_versions``, the number of rows that it came in."""
-    return _settled(reads.fillna("", ["obis_code"]), READ_KEY, F.count("*"))
+    """Per read: its winning version and ``n_versions``, the number of rows that it came in.
+
+    Each meter's day comes back within one partition, so sums per meter and day need no further shuffle.
+    """
+    return _settled(_by_meter_day(reads.fillna("", ["obis_code"])), READ_KEY, F.count("*"))
 
 
 def once_per_load(winners: DataFrame) -> DataFrame:
@@ -23,7 +27,7 @@ def once_per_load(winners: DataFrame) -> DataFrame:
 
 def across_loads(winners: DataFrame) -> DataFrame:
     """Per read: the version that wins among all loads, and the number of rows that it came in."""
-    return _settled(once_per_load(winners.repartition(*READ_KEY)), READ_KEY, F.sum("n_versions"))
+    return _settled(once_per_load(_by_meter_day(winners)), READ_KEY, F.sum("n_versions"))
 
 
 def billable_reads(reads: DataFrame) -> DataFrame:
@@ -31,6 +35,12 @@ def billable_reads(reads: DataFrame) -> DataFrame:
     return measured_reads(winning_versions(interval_reads(reads)))
 
 
+def _by_meter_day(reads: DataFrame) -> DataFrame:
+    """Few reads have a second version, so none is settled before the shuffle. A meter's day packs well as a whole."""
+    return reads.repartition(tasks_for(reads), "meter_id", day_of(TIME))
+
+
 def _settled(versions: DataFrame, key: list[str], n_versions: Column) -> DataFrame:
-    winners = versions.groupBy(key).agg(F.max(F.struct(*VERSION)).alias("winner"), n_versions.alias("n_versions"))
+    winner = F.max(F.struct(*VERSION)).alias("winner")
+    winners = versions.groupBy(*key, day_of(TIME).alias("ds")).agg(winner, n_versions.alias("n_versions"))
     return winners.select(*key, "winner.*", "n_versions")

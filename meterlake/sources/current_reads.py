@@ -1,9 +1,12 @@
 """The table with one current row per read."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterlake.operators.corrections import across_loads, once_per_load, winning_versions
+from meterlake.operators.narrowing import split_by_overlap
 from meterlake.operators.reads import TIME
 from meterlake.sources.batch_table import BatchTable
 from meterlake.sources.table import Table
@@ -18,12 +21,20 @@ class CurrentReads:
     """A merge stores only its own load's winners, however far back they reach. Reading settles between the loads."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.table = BatchTable(Table.declare(spark, path, COLUMNS, sort_by=(TIME,)), once_per_load)
+        self.table = BatchTable(Table.declare(spark, path, COLUMNS), once_per_load)
 
     def merge(self, reads: DataFrame, load_id: str) -> None:
         """Insert new reads and update corrected ones. Merging a ``load_id`` again changes nothing."""
         self.table.add(winning_versions(reads).withColumn("load_id", F.lit(load_id)))
 
     def read(self) -> DataFrame:
-        """The current reads."""
-        return across_loads(self.table.parts()).select(self.table.layout.schema.names[:-1])
+        """The current reads. Those of the largest load that no other load touches are passed on as they are stored."""
+        parts = [part.withColumn("part", F.lit(number)) for number, part in enumerate(self.table.each_part())]
+        stored, columns = reduce(DataFrame.unionByName, parts), self.table.layout.schema.names[:-1]
+        largest = stored.groupBy("part", "load_id").count().orderBy(F.desc("count")).first()
+        if largest is None:
+            return stored.select(columns)
+        in_largest = (F.col("part") == largest.part) & F.col("load_id").eqNullSafe(largest.load_id)
+        others = stored.where(~in_largest)
+        contested, untouched = split_by_overlap(stored.where(in_largest), others)
+        return untouched.select(columns).unionByName(across_loads(contested.unionByName(others)))

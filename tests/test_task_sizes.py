@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from meterlake.plans import live, rollups, series
+from meterlake.sources import current_reads
 from meterlake.streaming import consumption
 from tests.builders import at, frame, read, write_tables
 from tests.compare import rows_of
@@ -74,3 +75,22 @@ def task_sizes(rows) -> list[int]:
 def test_more_reads_are_summed_into_periods_by_more_tasks(spark, busy_dir):
     sizes = task_sizes(rollups.consumption_by_grain(spark, busy_dir))
     assert sum(sizes) == 800 and max(sizes) < 800 / 8
+
+
+def test_only_reads_that_another_load_touches_are_settled_again(spark, tmp_path, monkeypatch):
+    settled, across_loads = [], current_reads.across_loads
+
+    def noting(winners):
+        settled.append(winners.count())
+        return across_loads(winners)
+
+    monkeypatch.setattr(current_reads, "across_loads", noting)
+    table = current_reads.CurrentReads(spark, str(tmp_path))
+    table.merge(frame(spark, "readings", [read(str(meter), "2013-12-01", 1.0) for meter in range(30)]), "first")
+    later = [read("7", "2013-12-01", 0.5, loaded="2014-01-02"), read("8", "2014-01-01", 1.0)]
+    table.merge(frame(spark, "readings", later), "second")
+    current = rows_of(table.read())
+    assert len(current) == 31 and [(row[0], row[4]) for row in current if row[-1] == 2] == [("7", 0.5)]
+    monkeypatch.setattr("meterlake.operators.lookups.BROADCAST_LIMIT_BYTES", -1)
+    assert rows_of(table.read()) == current
+    assert settled == [3, 32]
