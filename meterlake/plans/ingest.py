@@ -46,10 +46,11 @@ def run_daily_ingest(
     intake = LandingIntake(spark, lake, layout)
     intake.run(intake.watch(landing_dir))
     lake.publish()
+    month = F.lpad((F.col("year") * 100 + F.col("month")).cast("string"), 6, "0")
     periods = {
         "daily": F.col("date_str"),
-        "weekly": F.format_string("%04d%02dW%02d", "year", "month", "week_of_year"),
-        "monthly": F.format_string("%04d%02d", "year", "month"),
+        "weekly": F.concat(month, F.lit("W"), F.lpad(F.col("week_of_year").cast("string"), 2, "0")),
+        "monthly": month,
     }
     labelled = [
         lake.rollups[grain]

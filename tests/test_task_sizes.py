@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from meterlake.plans import live, rollups, series
 from meterlake.sources import current_reads
+from meterlake.sources.lake import Lake
 from meterlake.streaming import consumption
 from tests.builders import at, frame, read, write_tables
 from tests.compare import rows_of
@@ -94,3 +95,13 @@ def test_only_reads_that_another_load_touches_are_settled_again(spark, tmp_path,
     monkeypatch.setattr("meterlake.operators.lookups.BROADCAST_LIMIT_BYTES", -1)
     assert rows_of(table.read()) == current
     assert settled == [3, 32]
+
+
+def test_stored_days_are_read_back_without_matching_a_pattern(spark, tmp_path, capsys):
+    days = ["0987-01-09", "2012-02-29", "2013-12-31", "9999-12-31"]
+    lake = Lake(spark, str(tmp_path))
+    lake.rollups["daily"].build(frame(spark, "readings", [read("7", day, 1.0, loaded="2014-01-01") for day in days]))
+    times = lake.daily_sums_on().select(F.col("reading_date_time").cast("string"))
+    times.explain()
+    assert "RLIKE" not in capsys.readouterr().out
+    assert rows_of(times) == [(f"{day} 00:00:00",) for day in days]
