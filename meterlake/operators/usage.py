@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from meterlake.functions.arrays import array_sum, collect_in_order
 from meterlake.functions.energy import settled
-from meterlake.functions.times import HOURS_PER_DAY, Moment, day_of_hour, hour_number, month_start, start_of_hour
+from meterlake.functions.times import HOURS_PER_DAY, Moment, day_of, hour_number, month_start, start_of_hour
 from meterlake.operators.layouts import SEGMENT_GROUP_POSITION, TARIFF_POSITION
 from meterlake.operators.reads import TIME, between, interval_reads, measured_reads
 from meterlake.operators.rejects import accepted
@@ -95,9 +95,9 @@ def peak_demand(reads: DataFrame) -> DataFrame:
     kwh, hour = settled(F.col("consumption")), F.col("hour_no")
     peak_kwh, mean_kwh = F.col("peak.kwh"), F.col("mean_kwh")
     return (
-        reads.groupBy("meter_id", hour_number(TIME).alias("hour_no"))
+        reads.groupBy("meter_id", day_of(TIME).alias("ds"), hour_number(TIME).alias("hour_no"))
         .agg(F.sum("reading_value").alias("consumption"), F.max(TIME).alias("last_time"))
-        .groupBy("meter_id", day_of_hour(hour).alias("ds"))
+        .groupBy("meter_id", "ds")
         .agg(
             F.max(F.struct(kwh.alias("kwh"), (-hour).alias("earliness"))).alias("peak"),
             F.when(F.count("*") == HOURS_PER_DAY, F.avg("consumption")).alias("mean_kwh"),

@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from meterlake.plans import live, rollups, series
+from meterlake.plans import live, reports, rollups, series
 from meterlake.sources import current_reads
 from meterlake.sources.lake import Lake
 from meterlake.streaming import consumption
@@ -105,3 +105,8 @@ def test_stored_days_are_read_back_without_matching_a_pattern(spark, tmp_path, c
     times.explain()
     assert "RLIKE" not in capsys.readouterr().out
     assert rows_of(times) == [(f"{day} 00:00:00",) for day in days]
+
+
+def test_peak_demand_shuffles_the_reads_once_and_then_only_months(spark, busy_dir, capsys):
+    reports.monthly_peak_demand(spark, busy_dir).explain()
+    assert capsys.readouterr().out.count("Exchange") == 2
