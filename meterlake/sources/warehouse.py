@@ -12,6 +12,7 @@ from meterlake.functions.times import month_start
 from meterlake.operators.customers import POSITION_FIELDS, TEXT_FIELDS, parse_customers
 from meterlake.operators.reads import CALENDAR_COLUMNS, READ_COLUMNS, with_calendar
 from meterlake.operators.rejects import accepted, rejected
+from meterlake.session import small_tasks, unsorted_writes
 from meterlake.sources.batch_table import BatchTable
 from meterlake.sources.loads import LoadLedger
 from meterlake.sources.table import Appendable, Table, distinct_values, no_rows
@@ -120,7 +121,7 @@ class Warehouse:
             return JdbcTable(self.spark, schema, {**options, **self.jdbc_options.get(name, {})})
 
         ledger.adopt(table(), load_column)
-        with ledger.taking(given, load_column) as delivery:
+        with ledger.taking(given, load_column) as delivery, small_tasks(self.spark), unsorted_writes(self.spark):
             delivery.append(Table(self.spark, self._quarantine_path(name), checked.schema), rejected(checked))
             delivery.append(table(), accepted(checked), narrow_by=None if self.jdbc_url else partition)
         return table().read().select(columns)

@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 from meterlake.plans import live, reports, rollups, series
 from meterlake.sources import current_reads
 from meterlake.sources.lake import Lake
+from meterlake.sources.table import Table
+from meterlake.sources.warehouse import Warehouse
 from meterlake.streaming import consumption
 from tests.builders import at, frame, read, write_tables
 from tests.compare import rows_of
@@ -110,3 +112,17 @@ def test_stored_days_are_read_back_without_matching_a_pattern(spark, tmp_path, c
 def test_peak_demand_shuffles_the_reads_once_and_then_only_months(spark, busy_dir, capsys):
     reports.monthly_peak_demand(spark, busy_dir).explain()
     assert capsys.readouterr().out.count("Exchange") == 2
+
+
+def test_an_export_writes_its_months_without_holding_the_rows_for_a_sort(spark, tmp_path, monkeypatch):
+    open_files, append = [], Table.append
+
+    def noting(table, rows):
+        open_files.append(int(spark.conf.get("spark.sql.maxConcurrentOutputFileWriters")))
+        append(table, rows)
+
+    monkeypatch.setattr(Table, "append", noting)
+    reads = [read(str(meter), at("2010-01-15", days=30 * n), 1.0) for meter in range(3) for n in range(40)]
+    given = frame(spark, "readings", reads).coalesce(1)
+    assert rows_of(Warehouse(spark, str(tmp_path)).export_reads(given).select(given.columns)) == rows_of(given)
+    assert min(open_files) >= 24
