@@ -66,12 +66,14 @@ def prepare_scoring_series(
     start: str = DATA_START,
     end: str = DATA_END,
     days: int = FORECAST_DAYS,
+    compression: str | None = None,
 ) -> DataFrame:
     """Write each meter's series with weather features that run on through the ``days`` after ``end``."""
     folder = f"{output_folder(spark, out_dir)}/scoring"
     packed = series.pack_series(series.hourly_history(load(spark, data_dir, "readings"), start, end))
     weather = load(spark, data_dir, "weather_hourly")
-    write_series(series.with_weather_features(packed, weather, start, hours_after(end, days * HOURS_PER_DAY)), folder)
+    featured = series.with_weather_features(packed, weather, start, hours_after(end, days * HOURS_PER_DAY))
+    write_series(featured, folder, compression)
     return read_series(spark, folder, with_weather=True)
 
 

@@ -9,7 +9,7 @@ from meterlake.sources.lake import Lake
 from meterlake.sources.table import Table
 from meterlake.sources.warehouse import Warehouse
 from meterlake.streaming import consumption
-from tests.builders import at, frame, read, write_tables
+from tests.builders import at, frame, json_lines, read, write_tables
 from tests.compare import rows_of
 
 
@@ -126,3 +126,12 @@ def test_an_export_writes_its_months_without_holding_the_rows_for_a_sort(spark,
     given = frame(spark, "readings", reads).coalesce(1)
     assert rows_of(Warehouse(spark, str(tmp_path)).export_reads(given).select(given.columns)) == rows_of(given)
     assert min(open_files) >= 24
+
+
+def test_a_large_scoring_set_is_compressed_unless_plain_text_is_asked_for(spark, tmp_path):
+    data_dir = fleet_with_weather(tmp_path, 510)
+    packed = series.prepare_scoring_series(spark, data_dir, str(tmp_path / "packed"))
+    plain = series.prepare_scoring_series(spark, data_dir, str(tmp_path / "plain"), compression="none")
+    assert stored_bytes(tmp_path / "packed") < stored_bytes(tmp_path / "plain") / 10
+    assert len(json_lines(tmp_path / "plain")) == 510
+    assert sorted(packed.collect()) == sorted(plain.collect())
