@@ -19,7 +19,7 @@ from meterlake.operators.forecasts import forecast_document
 from meterlake.operators.lookups import lookup
 from meterlake.operators.narrowing import narrow_bands, narrow_to_days, narrow_to_meters, narrow_to_years
 from meterlake.operators.numbering import with_pages
-from meterlake.operators.reads import TIME, daily_totals, error_reads, interval_reads
+from meterlake.operators.reads import TIME, daily_totals, error_reads, interval_reads, tasks_for
 from meterlake.operators.rejects import accepted, rejected
 from meterlake.operators.rollups import consumption_per_period
 from meterlake.workspace import materialize
@@ -55,10 +55,11 @@ def answer_consumption(requests: DataFrame, reads: DataFrame) -> Answers:
     grain = F.when(~F.col("grain").isin("weekly", "monthly"), "daily").otherwise(F.col("grain"))
     asked = checked.withColumn("grain", grain)
     meter_years = accepted(checked).select("meter_id", "year").distinct()
-    daily = daily_totals(narrow_to_meters(narrow_to_years(interval_reads(reads), meter_years), meter_years))
+    in_asked_years = narrow_to_years(interval_reads(reads), meter_years)
+    daily = daily_totals(narrow_to_meters(in_asked_years, meter_years))
     asked_days = daily.withColumn("year", F.year("ds")).join(meter_years, meter_years.columns, "left_semi")
     periods = (
-        consumption_per_period(asked_days.repartition("meter_id"))
+        consumption_per_period(asked_days.repartition(tasks_for(in_asked_years), "meter_id"))
         .groupBy(key)
         .agg(F.sort_array(F.collect_list(F.struct("period", "consumption"))).alias("periods"))
     )

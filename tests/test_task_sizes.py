@@ -3,8 +3,10 @@
 import pytest
 from pyspark.sql import functions as F
 
+from meterlake.operators import requests
 from meterlake.plans import live, reports, rollups, series
 from meterlake.sources import current_reads
+from meterlake.sources.inputs import load
 from meterlake.sources.lake import Lake
 from meterlake.sources.table import Table
 from meterlake.sources.warehouse import Warehouse
@@ -135,3 +137,15 @@ def test_a_large_scoring_set_is_compressed_unless_plain_text_is_asked_for(spark,
     assert stored_bytes(tmp_path / "packed") < stored_bytes(tmp_path / "plain") / 10
     assert len(json_lines(tmp_path / "plain")) == 510
     assert sorted(packed.collect()) == sorted(plain.collect())
+
+
+def test_more_reads_are_packed_into_answers_by_more_tasks(spark, busy_dir, monkeypatch):
+    sizes, lookup = [], requests.lookup
+
+    def noting(rows, table, *arguments):
+        sizes.extend(task_sizes(table))
+        return lookup(rows, table, *arguments)
+
+    monkeypatch.setattr(requests, "lookup", noting)
+    requests.answer_consumption(*[load(spark, busy_dir, name) for name in ("api_requests", "readings")])
+    assert max(sizes) < sum(sizes) / 8
