@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterlake.functions.times import day_of
-from meterlake.operators.lookups import lookup
+from meterlake.operators.lookups import fits_broadcast
 from meterlake.operators.reads import ACTIVE_ENERGY, REACTIVE_ENERGY, REGISTER, TIME, measured_reads, of_types
+from meterlake.workspace import materialize
 
 COMPARED_DECIMALS = 3
 
@@ -40,16 +41,25 @@ def reconcile(reads: DataFrame) -> DataFrame:
 
 
 def _condensed_usage(reads: DataFrame, registers: DataFrame) -> DataFrame:
-    """Active energy as ``meter_id, at, kwh``. A day's reads before its first or after its last register read merge."""
-    register_days = registers.groupBy("meter_id", day_of("at").alias("ds")).agg(
-        F.min("at").alias("first_register"), F.max("at").alias("last_register")
+    """Active energy as ``meter_id, at, kwh``. A day's reads before its first or after its last register read merge.
+
+    That takes a broadcast of the days that a register read cuts. If they are too many, the reads stay as they are:
+    a join would shuffle them all, which is no cheaper than sending them straight to their spans.
+    """
+    cut_days = materialize(
+        registers.groupBy("meter_id", day_of("at").alias("ds"))
+        .agg(F.min("at").alias("first_register"), F.max("at").alias("last_register"))
+        .where(F.col("last_register") > F.col("ds").cast("timestamp_ntz"))
     )
     at = F.when(F.col(TIME) >= F.col("first_register"), F.least(TIME, "last_register")).otherwise(
         F.col("ds").cast("timestamp_ntz")
     )
     active = measured_reads(reads).where(~F.col("obis_code").eqNullSafe(REACTIVE_ENERGY))
+    if not fits_broadcast(cut_days):
+        return active.select("meter_id", F.col(TIME).alias("at"), F.col("reading_value").alias("kwh"))
     return (
-        lookup(active.withColumn("ds", day_of(TIME)), register_days, ["meter_id", "ds"], "left")
+        active.withColumn("ds", day_of(TIME))
+        .join(F.broadcast(cut_days), ["meter_id", "ds"], "left")
         .groupBy("meter_id", at.alias("at"))
         .agg(F.sum("reading_value").alias("kwh"))
     )

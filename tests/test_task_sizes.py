@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from meterlake.operators import requests
+from meterlake.operators.registers import reconcile
 from meterlake.plans import live, reports, rollups, series
 from meterlake.sources import current_reads
 from meterlake.sources.inputs import load
@@ -149,3 +150,15 @@ def test_more_reads_are_packed_into_answers_by_more_tasks(spark, busy_dir, monke
     monkeypatch.setattr(requests, "lookup", noting)
     requests.answer_consumption(*[load(spark, busy_dir, name) for name in ("api_requests", "readings")])
     assert max(sizes) < sum(sizes) / 8
+
+
+@pytest.mark.parametrize("hour", [0, 9])
+def test_reads_are_never_shuffled_to_be_joined_to_register_days(spark, monkeypatch, settings, capsys, hour):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr("meterlake.operators.lookups.BROADCAST_LIMIT_BYTES", 0)
+    reads = [read("7", at("2013-03-01", hours=n), 1.0) for n in range(72)]
+    reads += [read("7", at("2013-03-01", days=n, hours=hour), 24.0 * n, "AGG") for n in range(3)]
+    spans = reconcile(frame(spark, "readings", reads))
+    spans.explain()
+    assert "SortMergeJoin" not in capsys.readouterr().out
+    assert rows_of(spans.select("interval_kwh", "status")) == [(24.0, "match")] * 2
