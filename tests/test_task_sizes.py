@@ -162,3 +162,11 @@ def test_reads_are_never_shuffled_to_be_joined_to_register_days(spark, monkeypat
     spans.explain()
     assert "SortMergeJoin" not in capsys.readouterr().out
     assert rows_of(spans.select("interval_kwh", "status")) == [(24.0, "match")] * 2
+
+
+def test_reads_are_sorted_into_their_partitions_by_small_tasks(spark, tmp_path, monkeypatch):
+    sizes, setting = [], "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    monkeypatch.setattr(Table, "append", lambda *_: sizes.append(spark.conf.get(setting, None)))
+    reads = frame(spark, "readings", [read("7", "2013-03-01", 1.0)])
+    Lake(spark, str(tmp_path)).file(reads.withColumn("load_id", F.lit("first")))
+    assert sizes == ["16m"] and spark.conf.get(setting, None) is None
