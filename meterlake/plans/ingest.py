@@ -17,6 +17,7 @@ from meterlake.operators.reads import split_loads
 from meterlake.operators.rejects import accepted, rejected
 from meterlake.operators.weather import hourly_means
 from meterlake.plans.defaults import DATA_START, FIRST_NEW_LOAD
+from meterlake.session import small_tasks
 from meterlake.sources import folders, text_files
 from meterlake.sources.current_reads import CurrentReads
 from meterlake.sources.inputs import load
@@ -25,7 +26,7 @@ from meterlake.sources.table import Table
 from meterlake.sources.text_files import CsvOptions
 from meterlake.sources.tiered_reads import TieredReads
 from meterlake.streaming.landing import LandingIntake
-from meterlake.workspace import cached, output_folder
+from meterlake.workspace import output_folder
 
 
 def run_daily_ingest(
@@ -110,19 +111,24 @@ def convert_flow_files(
     """Flatten a folder of flow files into ``<out_dir>/landing/<load_id>``, once, and return the readings.
 
     A flawed or empty file gives no readings. It is listed, with its first flawed line, in ``<out_dir>/rejected_flows``.
+    The files are decoded once, into ``<out_dir>/decoded_flows``, which says where each reading came from.
     """
     columns = "file_id string, flow string, line_no bigint, reject_reason string, load_id string"
     listed = Table.declare(spark, f"{out_dir}/rejected_flows", columns, partition_by=("load_id",)).partition(load_id)
-    empty = spark.createDataFrame(pa.table({"file_id": pa.array(folders.empty_files(spark, flow_dir), pa.string())}))
-    files = text_files.read_flow_files(spark.read, flow_dir).drop("received_at")
-    with cached(decode_lines(files.unionByName(empty.withColumn("content", F.lit(""))), flows)) as lines:
-        decoded = reject_flawed_files(lines)
-        listed.overwrite(rejected(decoded))
-        # The daily run takes every file that appears in the landing folder, so a load appears there once and whole.
-        landing, draft = f"{out_dir}/landing/{load_id}", f"{out_dir}/drafts/{uuid.uuid4().hex}"
-        if not folders.exists(spark, landing):
-            text_files.write_landing(accepted(decoded), draft, time_format)
-            folders.publish(spark, draft, landing)
+    with folders.many_files_per_task(spark), small_tasks(spark):
+        names = pa.array(folders.empty_files(spark, flow_dir), pa.string())
+        empty = spark.createDataFrame(pa.table({"file_id": names})).withColumn("content", F.lit(""))
+        files = text_files.read_flow_files(spark.read, flow_dir).drop("received_at")
+        lines = decode_lines(files.unionByName(empty), flows).withColumn("load_id", F.lit(load_id))
+        stored = Table(spark, f"{out_dir}/decoded_flows", lines.schema.toNullable(), ("load_id",)).partition(load_id)
+        stored.overwrite(lines)
+    decoded = reject_flawed_files(stored.read())
+    listed.overwrite(rejected(decoded))
+    # The daily run takes every file that appears in the landing folder, so a load appears there once and whole.
+    landing, draft = f"{out_dir}/landing/{load_id}", f"{out_dir}/drafts/{uuid.uuid4().hex}"
+    if not folders.exists(spark, landing):
+        text_files.write_landing(accepted(decoded), draft, time_format)
+        folders.publish(spark, draft, landing)
     return accepted(decoded)
 
 

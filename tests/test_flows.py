@@ -101,3 +101,10 @@ def test_a_new_flow_needs_only_a_mapping(spark, decode):
     reads = decode(files_of(spark, "H|X01|\nM|7|\nR|20130101100000|4|\nT"), {"X01": flow})
     (reading,) = reads.collect()
     assert (reading.meter_id, reading.obis_code, reading.reading_date_time) == ("7", "2.8.0", at("2013-01-01 10:00"))
+
+
+def test_converted_readings_are_not_decoded_a_second_time(spark, tmp_path):
+    folder = write_files(tmp_path / "in", {"a": HALF_HOURLY})
+    readings = ingest.convert_flow_files(spark, folder, str(tmp_path), "monday")
+    write_files(tmp_path / "in", {"a": HALF_HOURLY.replace("0.5", "9.9")})
+    assert rows_of(readings.select("reading_value")) == [("0.5",), ("0.7",)]
