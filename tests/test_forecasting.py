@@ -8,6 +8,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from meterlake.models import recurrent
 from meterlake.models.forecaster import Forecaster
 from meterlake.models.gru import Network, Scratch
 from meterlake.models.recurrent import CONTEXT, Progress, RecurrentForecaster, Training
@@ -257,6 +258,40 @@ def test_steady_small_gains_neither_stop_training_nor_slow_it():
     assert len(CONTEXT) == 168
 
 
+@pytest.mark.parametrize(
+    ("training", "n_epochs"),
+    [(Training(patience=2, min_gain=1e9), 2), (Training(max_epochs=3, patience=1, min_gain=-1e9), 3)],
+)
+def test_no_epoch_is_trained_that_is_never_judged(spark, tmp_path, monkeypatch, training, n_epochs):
+    n_steps, adam_step = spark.sparkContext.accumulator(0), recurrent._adam_step
+
+    def counted_step(*arguments):
+        n_steps.add(1)
+        return adam_step(*arguments)
+
+    monkeypatch.setattr(recurrent, "_adam_step", counted_step)
+    data_dir = write_tables(tmp_path, readings=[read("1", f"2013-12-{day}", 1.0) for day in (12, 19, 26)])
+    fitted = RecurrentForecaster.fit(hourly_history(load(spark, data_dir, "readings"), START, END), END, training)
+    assert n_steps.value == n_epochs
+    assert len(set(fitted.losses)) == n_epochs + 1
+
+
+def test_a_week_travels_without_its_gaps_and_reaches_the_network_with_them(spark, tmp_path):
+    reads = [read("1", "2013-12-31 23:00", 3.0), read("1", "2013-12-25 23:00", 1.0)]
+    contexts = latest_contexts(load(spark, write_tables(tmp_path, readings=reads), "readings"), START, END)
+    (weeks,) = recurrent._week_arrays(contexts).withColumn("target", F.col("week")).toArrow().to_batches()
+    assert weeks["week"].nbytes < 168
+
+    inputs, targets = (part[..., 0] for part in recurrent._examples(weeks, Training.ceiling))
+    assert np.flatnonzero(~np.isnan(targets)).tolist() == [23, 167]
+    assert np.exp(targets[[23, 167]]) == pytest.approx([0.55, 1.55])
+    hours = pd.date_range("2013-12-25", periods=336, freq="h")
+    angle = hours.hour * np.pi / 12
+    np.testing.assert_allclose(inputs[:, 4:7].T, [np.sin(angle), np.cos(angle), hours.weekday >= 5], atol=1e-6)
+    for row, seen_at in enumerate([[24, 168, 192], [47, 191, 215], [191, 335]], 7):
+        assert np.flatnonzero(inputs[:, row]).tolist() == np.flatnonzero(inputs[:, row + 3]).tolist() == seen_at
+
+
 def test_the_recurrent_forecaster_stops_early_and_draws_repeatable_paths(spark, fleet_dir, used, tmp_path):
     impatient = Training(patience=6, min_gain=0.02, plateau=3)
     hours = forecasting.train_recurrent_forecaster(spark, fleet_dir, str(tmp_path), training=impatient).toPandas()
