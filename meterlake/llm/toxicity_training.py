@@ -27,6 +27,8 @@ PRIOR_USES = 4.0
 DOUBT = 1.5
 # A word needs this many uses to get an embedding of its own.
 MIN_USES = 2
+# Embeddings can learn a few examples by heart. Each step hides this share of them, so that the evidence is heeded too.
+EMBEDDING_DROPOUT = 0.5
 
 
 @dataclass(frozen=True)
@@ -106,6 +108,7 @@ class _Sample:
     """
 
     def __init__(self, texts: pa.Array, toxic: np.ndarray, training: Training, random: np.random.Generator):
+        self.random = random
         words = plain_words(texts)
         n_words = len(words.distinct)
         uses, index = np.unique(ragged.owners(words.offsets) * n_words + words.index, return_inverse=True)
@@ -142,11 +145,14 @@ class _Sample:
     def learn(self, toxic: np.ndarray, chosen: np.ndarray, offsets: np.ndarray, rate: float) -> attention_gru.Weights:
         """For texts with these windows, move the embeddings against the log loss and return the weights' gradients."""
         words, inputs, windows = self._batch(chosen)
+        hidden = self.random.random(len(words)) < EMBEDDING_DROPOUT
+        inputs[hidden, :-2] = 0
         logits, tape = attention_gru.forward(self.model.weights, inputs, windows)
         n_windows = np.diff(offsets)
         errors = attention_gru.sigmoid(ragged.reduce(logits, offsets) / n_windows) - toxic
         d_logits = np.repeat(errors / n_windows / len(toxic), n_windows).astype(np.float32)
         gradients, d_inputs = attention_gru.backward(self.model.weights, inputs, windows, tape, d_logits)
+        d_inputs[hidden] = 0
         d_words, d_characters = np.split(d_inputs[:, :-2], 2, axis=1)
         grams, gram_offsets = ragged.take(*self.grams, words)
         n_grams = np.diff(gram_offsets)
