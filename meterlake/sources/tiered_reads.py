@@ -56,7 +56,7 @@ class TieredReads:
         rows = reads.withColumns(
             {"load_id": F.lit(load_id), "move": F.lit(None).cast("int"), "date_str": date_text(TIME)}
         )
-        with LoadLedger(self.spark, f"{self.root}/ledgers/live").taking(rows, "load_id") as delivery:
+        with LoadLedger(self.spark, f"{self.root}/ledgers/live").taking(rows, "load_id", load_id) as delivery:
             delivery.append(self, rows)
 
     def upkeep(self, cutoff: Moment, small_file_bytes: int = SMALL_FILE_BYTES) -> int:
@@ -65,21 +65,23 @@ class TieredReads:
         Returns the number of the latest move, or 0 if nothing was ever moved.
         """
         self._resume()
-        files = self._live_files()
+        stored = self.live.files()
+        files = self._live_files(stored)
         old = {file for file in files if file.split("/")[-2] < f"date_str={date_str(cutoff)}"}
         if old:
             names = self.spark.createDataFrame(pa.table({"file": list(map(_within_table, old))}))
             self.moves.partition(self._n_done("moves") + 1).overwrite(names.coalesce(1))
+            self._move(sorted(old))
         n_small = Counter(_folder(file) for file in files.keys() - old if files[file] < small_file_bytes)
         if scattered := [file for file in files if n_small[_folder(file)] > 1]:
             with self._noting_files(staged := self._next_staged()):
                 staged.overwrite(self._rows_of(scattered))
-        self._resume()
+            self._merge(staged, stored)
         return self._n_done("moves")
 
     def read_live(self) -> DataFrame:
         """The reads that no move has archived."""
-        return self._rows_of(self._live_files())
+        return self._rows_of(self._live_files(self.live.files()))
 
     def read_archive(self) -> DataFrame:
         """The reads of all finished moves."""
@@ -88,7 +90,8 @@ class TieredReads:
     def spent_files(self) -> list[str]:
         """The files that no reader needs any more, but that an earlier run wrote."""
         staged = replace(self.live, path=f"{self.root}/staged").files().keys() - self._next_staged().files().keys()
-        return sorted(staged | (self.live.files().keys() - self._live_files().keys()))
+        stored = self.live.files()
+        return sorted(staged | (stored.keys() - self._live_files(stored).keys()))
 
     def exists(self) -> bool:
         """Whether anything was ever appended."""
@@ -105,16 +108,24 @@ class TieredReads:
 
     def _resume(self) -> None:
         """Carry out the move and the merge that are noted but not yet marked as done."""
-        move = self._n_done("moves") + 1
-        if (noted := self.moves.partition(move)).is_built():
+        if (noted := self.moves.partition(self._n_done("moves") + 1)).is_built():
             names = set(noted.read().toArrow()["file"].to_pylist())
-            files = [file for file in self.live.files() if _within_table(file) in names]
-            append_once(self.archive, self._rows_of(files).withColumn("move", F.lit(move)), "move", "date_str")
-            self._finish(noted, files)
+            self._move([file for file in self.live.files() if _within_table(file) in names])
         if (staged := self._next_staged()).is_built():
-            with self._noting_files(self.live):
-                self.live.replace_partitions(staged.read())
-            self._finish(staged, staged.files())
+            self._merge(staged, self.live.files())
+
+    def _move(self, files: list[str]) -> None:
+        """Archive the live files that the next move has noted."""
+        move = self._n_done("moves") + 1
+        rows = self._rows_of(files).withColumn("move", F.lit(move))
+        append_once(self.archive, rows, "move", narrow_by="date_str", only_load=move)
+        self._finish(self.moves.partition(move), files)
+
+    def _merge(self, staged: Table, stored: Collection[str]) -> None:
+        """Replace live partitions with their staged copy. Every file of the live table is among ``stored``."""
+        with self._noting_files(self.live, stored):
+            self.live.replace_partitions(staged.read())
+        self._finish(staged, staged.files())
 
     def _finish(self, step: Table, spent: Collection[str]) -> None:
         folders.write_bytes(self.spark, f"{step.path}/_DONE", b"")
@@ -127,19 +138,19 @@ class TieredReads:
     def _next_staged(self) -> Table:
         return replace(self.live, path=f"{self.root}/staged/{self._n_done('staged') + 1}", partition_by=(), sort_by=())
 
-    def _live_files(self) -> dict[str, int]:
+    def _live_files(self, stored: dict[str, int]) -> dict[str, int]:
         moved = self.moves.read().where(F.col("move") <= self._n_done("moves")).toArrow()["file"].to_pylist()
         names = set(moved)
-        return {file: size for file, size in self.live.files().items() if _within_table(file) not in names}
+        return {file: size for file, size in stored.items() if _within_table(file) not in names}
 
     def _rows_of(self, files: Collection[str]) -> DataFrame:
         return self.live.read_paths([unquote(file) for file in files])
 
     @contextmanager
-    def _noting_files(self, table: Table) -> Iterator[None]:
-        before = table.files()
+    def _noting_files(self, table: Table, stored: Collection[str] | None = None) -> Iterator[None]:
+        before = table.files() if stored is None else stored
         yield
-        self._own_files |= table.files().keys() - before.keys()
+        self._own_files |= table.files().keys() - before
 
 
 def _folder(file: str) -> str:

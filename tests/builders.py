@@ -6,7 +6,9 @@ from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark import Accumulator
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from meterlake.sources.inputs import SCHEMAS
 
@@ -51,6 +53,16 @@ def frame(spark: SparkSession, schema: str, rows: list[tuple]) -> DataFrame:
     return spark.createDataFrame(table, SCHEMAS.get(schema, schema))
 
 
+def counted(rows: DataFrame, counter: Accumulator) -> DataFrame:
+    """The same rows, each of which adds one to the counter every time Spark reads it."""
+
+    def count() -> bool:
+        counter.add(1)
+        return True
+
+    return rows.where(F.udf(count, "boolean").asNondeterministic()())
+
+
 def write_tables(folder: Path, **tables: list[tuple]) -> str:
     """Write a data folder."""
     folder.mkdir(parents=True, exist_ok=True)

@@ -7,8 +7,9 @@ from pathlib import Path
 import pytest
 
 from meterlake.session import build_session
+from meterlake.sources.table import Table
 from tests import awkward
-from tests.builders import write_tables
+from tests.builders import counted, write_tables
 
 # The tests run thousands of tiny plans, on which the JVM's optimising compiler never pays off.
 QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
@@ -55,6 +56,23 @@ def settings(spark):
             spark.conf.set(key, value)
 
 
+@pytest.fixture
+def rows_read(spark, monkeypatch):
+    """Gives a counter of the rows that are read, from then on, from the table in a folder."""
+
+    def watch(folder: Path):
+        counter, read_paths = spark.sparkContext.accumulator(0), Table.read_paths
+
+        def counting(table, paths):
+            rows = read_paths(table, paths)
+            return counted(rows, counter) if table.path == str(folder) else rows
+
+        monkeypatch.setattr(Table, "read_paths", counting)
+        return counter
+
+    return watch
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """About ten meters."""

@@ -5,7 +5,8 @@ import pytest
 from meterlake.sources import folders
 from meterlake.sources.table import Table
 from meterlake.sources.tiered_reads import TieredReads
-from tests.builders import data_files, frame, read
+from tests.builders import counted, data_files, frame, read
+from tests.compare import rows_of
 
 CUTOFF = "2013-01-01"
 FIRST = [read("7", "2012-12-31", 1.0, "a/b %"), read("7", "2013-01-01", 2.0), read("7", "2013-01-02", 3.0)]
@@ -61,3 +62,64 @@ def test_an_upkeep_that_dies_is_finished_by_the_next_run(spark, tiers, tmp_path,
     restarted.upkeep(CUTOFF)
     assert values(restarted) == [[1.0, 1.0, 1.0], [2.0, 2.0, 3.0]]
     assert restarted.spent_files()
+
+
+def test_a_new_load_and_its_old_days_are_each_read_once(spark, tmp_path, rows_read):
+    tiers, offered = TieredReads(spark, str(tmp_path)), spark.sparkContext.accumulator(0)
+    moved = rows_read(tmp_path / "live")
+    tiers.add_load(counted(frame(spark, "readings", SECOND), offered), "first")
+    tiers.upkeep(CUTOFF)
+    assert (offered.value, moved.value) == (3, 2)
+
+
+def test_an_upkeep_lists_the_live_table_only_to_plan_and_to_find_the_merged_files(tiers, monkeypatch):
+    listed, files = [], Table.files
+
+    def noting(table):
+        listed.append(table.path)
+        return files(table)
+
+    monkeypatch.setattr(Table, "files", noting)
+    tiers.upkeep(CUTOFF)
+    assert listed.count(tiers.live.path) == 2
+
+
+def test_a_load_with_nulls_and_repeats_is_recognised_without_a_look_at_the_table(spark, tmp_path, rows_read):
+    odd = [read(None, "2013-01-02", None, obis=None)] * 2 + [read("", "2013-01-02", 1.0, "")]
+    reads, tiers = frame(spark, "readings", odd), TieredReads(spark, str(tmp_path))
+    stored = rows_read(tmp_path / "live")
+    for _ in range(2):
+        tiers.add_load(reads, "odd")
+    assert stored.value == 0
+    assert rows_of(tiers.read().select(reads.columns)) == rows_of(reads)
+
+
+def test_a_load_that_first_comes_empty_is_taken_when_it_has_rows(spark, tmp_path):
+    frame(spark, "readings", SECOND).write.parquet(str(tmp_path / "given"))
+    reads, tiers = spark.read.parquet(str(tmp_path / "given")), TieredReads(spark, str(tmp_path))
+    tiers.add_load(reads.where("reading_value < 0"), "first")
+    assert tiers.upkeep(CUTOFF) == 0 and values(tiers) == [[], []]
+    tiers.add_load(reads, "first")
+    assert values(tiers) == [[], [1.0, 1.0, 2.0]]
+
+
+@pytest.mark.parametrize("dies_in", ["live", "archive"])
+def test_a_write_that_dies_half_done_is_completed(spark, tmp_path, monkeypatch, dies_in):
+    reads, append = frame(spark, "readings", [*SECOND, read("8", "2012-12-30", 4.0)]), Table.append
+
+    def append_half(table, rows):
+        if not table.path.endswith(dies_in):
+            return append(table, rows)
+        append(table, rows.where("meter_id = '8'"))
+        raise InterruptedError
+
+    def run() -> TieredReads:
+        tiers = TieredReads(spark, str(tmp_path))
+        tiers.add_load(reads, "first")
+        tiers.upkeep(CUTOFF)
+        return tiers
+
+    with monkeypatch.context() as patched, pytest.raises(InterruptedError):
+        patched.setattr(Table, "append", append_half)
+        run()
+    assert values(run()) == [[1.0, 1.0, 4.0], [2.0]]
