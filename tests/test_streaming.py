@@ -7,13 +7,14 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from meterlake.plans import live
+from meterlake.sources.inputs import follow
 from meterlake.sources.lake import Lake
 from meterlake.streaming.consumption import LiveDailyRollup, LiveForecastBreaches
 from meterlake.streaming.flow_reads import LiveFlowReads
 from meterlake.streaming.landing import LiveReads
 from meterlake.streaming.outages import LiveOutageEpisodes, LiveOutageMap
 from meterlake.streaming.status import LiveMeterStatus
-from tests.builders import at, error, frame, read, write_files, write_tables
+from tests.builders import at, counted, error, frame, read, write_files, write_tables
 from tests.compare import rows_of
 
 
@@ -113,6 +114,40 @@ def test_a_read_that_precedes_its_forecast_alerts_until_a_later_run_allows_it(sp
     assert alerts() == []
 
 
+def test_catching_up_reads_the_forecasts_once_for_changes_and_once_for_limits(spark, tmp_path):
+    hour, n_scans = at("2013-07-01 10:00"), spark.sparkContext.accumulator(0)
+    forecasts = counted(frame(spark, "forecast_history", [("7", at("2013-06-30"), hour, 1.0)]), n_scans)
+    for n_runs in (1, 2):
+        frame(spark, "readings", [read("7", hour, 1.5)]).write.parquet(str(tmp_path / "reads"), mode="append")
+        table = LiveForecastBreaches(spark, str(tmp_path / "out"), lambda: forecasts)
+        table.run(follow(spark, str(tmp_path / "reads"), "readings"))
+        assert rows_of(table.read()) == [("7", hour, 1.5 * n_runs, 1.0)]
+        assert n_scans.value == 2 * n_runs
+
+
+def test_a_start_without_new_reads_judges_a_changed_forecast(spark, tmp_path):
+    hour, forecasts = at("2013-07-01 10:00"), []
+    frame(spark, "readings", [read("7", hour, 1.5)]).write.parquet(str(tmp_path / "reads"))
+    stream = follow(spark, str(tmp_path / "reads"), "readings")
+    table = LiveForecastBreaches(spark, str(tmp_path / "out"), lambda: frame(spark, "forecast_history", forecasts))
+    table.run(stream)
+    forecasts.append(("7", at("2013-06-30"), hour, 1.0))
+    table.start(stream).awaitTermination()
+    assert rows_of(table.read()) == [("7", hour, 1.5, 1.0)]
+
+
+def test_null_keys_never_alert_and_repeated_forecasts_alert_once(feed, tmp_path):
+    # The first hour is one that summer time skips in the session's zone.
+    start, early, late = at("2013-03-30"), at("2013-03-31 01:00"), at("2013-03-31 05:00")
+    forecasts = [(meter, start, hour, 1.0) for meter in ("7", "7", None) for hour in (early, late, None)]
+    forecasts += [("8", start, at("2013-03-31 01:30"), 0.0), ("8", start, late, None)]
+    reads = [read(meter, hour, 0.75) for meter in ("7", "8", None) for hour in (early, late)]
+    data_dir = write_tables(tmp_path / "data", forecast_history=forecasts)
+    before, after = feed(LiveForecastBreaches, live.follow_forecast_breaches, reads, reads, data_dir=data_dir)
+    assert before == []
+    assert after == [("7", early, 1.5, 1.0), ("7", late, 1.5, 1.0)]
+
+
 def test_a_late_row_never_replaces_a_newer_status(feed):
     noon, later = at("2013-12-01 12:00"), at("2013-12-01 12:30")
     first = [error("7", noon, "E1"), error("7", noon, "E2"), read("7", noon, 1.0), error("8", noon, None)]
