Read loads and daily sums once in daily_ingest_run

Symptom: Publishing a load read its clean rows twice and the daily rollup twice.
Evidence: The 2.0 million clean rows were scanned for a fingerprint and again to be filed. The monthly rollup read 8.0 million daily sums, most of which had just been summed into weeks.
Fix: A single new load is fingerprinted while it is filed. Months are summed from the weeks that were just written, and from days elsewhere. Published load ids are written without being read again.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2130 -> 3013 s, shuffle 4.73 -> 4.67 GB, spill 0.00 -> 0.00 GB, read 7.54 -> 6.79 GB, longest task 12 -> 23 s, peak JVM execution memory of a task 436 -> 436 MB; at 6 GB of input CPU 11714 -> 8452 s, shuffle 31.50 -> 30.68 GB, spill 0.74 -> 0.74 GB, read 43.64 -> 39.52 GB, longest task 83 -> 42 s, peak JVM execution memory of a task 1208 -> 1208 MB; with hot keys, at 1 GB of input CPU 2006 -> 1688 s, shuffle 4.32 -> 4.26 GB, spill 0.00 -> 0.00 GB, read 7.55 -> 6.89 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -7,8 +7,10 @@ can be repeated, so a run that stopped anywhere is finished by running it again.
 
 from collections.abc import Collection
 from datetime import UTC, date, datetime
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterlake.functions.times import Moment, as_datetime, day_of, day_of_text
@@ -45,6 +47,7 @@ class Lake:
             fields = ", ".join(f"{column} {kind}" for column, kind in (columns | {"load_id": "string"}).items())
             return Table.declare(spark, f"{root}/{name}", fields, partition_by=partition_by, sort_by=sort_by)
 
+        self.spark = spark
         self.root = root
         self.history = history
         self.load_date = load_date
@@ -68,24 +71,29 @@ class Lake:
             self.clean.partition(load_id).overwrite(with_calendar(accepted(rows)).withColumn("load_date", loaded))
             dates.overwrite(accepted(rows).select(day_of(TIME).alias("ds")).distinct())
 
-    def file(self, clean: DataFrame) -> None:
-        """Add clean reads, with ``load_id`` and ``load_date``, to their own partitions, each load once."""
+    def file(self, clean: DataFrame, only_load: str | None = None) -> None:
+        """Add clean reads, with ``load_id`` and ``load_date``, to their own partitions, each load once.
+
+        Where all have the same ``load_id``, naming it as the ``only_load`` saves a pass over them.
+        """
         # A row's file name all but vanishes in a shuffle, and then takes more room in the sort than the read itself.
         with small_tasks(clean.sparkSession):
-            append_once(self.reads, with_calendar(_with_origin(clean)), "load_id", narrow_by="date_str")
+            append_once(self.reads, with_calendar(_with_origin(clean)), "load_id", "date_str", only_load)
 
     def publish(self) -> None:
         """File every accepted load that isn't published yet, and repair the rollups for its dates."""
         pending = self.load_dates.read().join(self.published.read(), "load_id", "left_anti")
         load_ids, days = pending.agg(F.collect_set("load_id"), F.collect_set("ds")).first()
         if load_ids:
-            self.file(self.clean.read(load_id=load_ids))
-        # Only the touched days are summed from reads. Their weeks and months come from the far smaller daily rollup.
-        self.rollups[DAILY.name].refresh(self.reads_on, days)
-        for grain in (WEEKLY, MONTHLY):
-            self.rollups[grain.name].refresh(self.daily_sums_on, days)
+            self.file(self.clean.read(load_id=load_ids), only_load=load_ids[0] if len(load_ids) == 1 else None)
+        # Only the touched days are summed from reads. Their weeks and months come from the far smaller stored sums.
+        daily, weekly, monthly = (self.rollups[grain.name] for grain in (DAILY, WEEKLY, MONTHLY))
+        in_fresh_weeks = set(WEEKLY.days_to_redo(days)) if weekly.table.is_built() else None
+        daily.refresh(self.reads_on, days)
+        weekly.refresh(self.daily_sums_on, days)
+        monthly.refresh(partial(self._month_parts_on, in_fresh_weeks=in_fresh_weeks), days)
         if load_ids:
-            self.published.append(self.load_dates.read(load_id=load_ids).select("load_id").distinct())
+            self.published.append(self.spark.createDataFrame(pa.table({"load_id": load_ids})).coalesce(1))
 
     def reads_on(self, days: Collection[date] | None = None) -> DataFrame:
         """The filed and historical reads of some days, or all of them."""
@@ -94,12 +102,24 @@ class Lake:
 
     def daily_sums_on(self, days: Collection[date] | None = None) -> DataFrame:
         """The daily rollup as one interval read per meter and day: a small stand-in for reports on whole days."""
-        return _partitions_on(self.rollups[DAILY.name].table, days).select(
-            "meter_id",
-            day_of_text("date_str").cast("timestamp_ntz").alias(TIME),
-            F.col("aggregated_consumption").alias("reading_value"),
-            F.lit(INTERVAL).alias("reading_type"),
-        )
+        return _as_reads(_partitions_on(self.rollups[DAILY.name].table, days), day_of_text("date_str"))
+
+    def _month_parts_on(self, days: Collection[date] | None, in_fresh_weeks: set[date] | None) -> DataFrame:
+        """Sums that add up to the months of ``days``. A weekly row never reaches beyond its month.
+
+        Weekly rows stand for the days ``in_fresh_weeks``, which were just summed; None means all. Older ones aren't
+        used, because a dashboard may have built them from other reads.
+        """
+        weekly, month = self.rollups[WEEKLY.name].table, F.make_date("year", "month", F.lit(1))
+        if days is None and in_fresh_weeks is None:
+            return _as_reads(weekly.read(), month)
+        if days is None or in_fresh_weeks is None:
+            return self.daily_sums_on(days)
+        parts = {(day.year, day.month, day.isocalendar().week) for day in in_fresh_weeks.intersection(days)}
+        weeks = weekly.read(year={year for year, *_ in parts}, week_of_year={week for *_, week in parts})
+        wanted = F.concat_ws("-", "year", "month", "week_of_year").isin(["-".join(map(str, part)) for part in parts])
+        by_week = _as_reads(weeks.where(F.col("refreshed") & wanted), month)
+        return by_week.unionByName(self.daily_sums_on(set(days) - in_fresh_weeks))
 
 
 def weather_table(spark: SparkSession, root: str) -> Table:
@@ -112,6 +132,15 @@ def _partitions_on(table: Table, days: Collection[date] | None) -> DataFrame:
     return table.read() if days is None else table.read(date_str=[date_str(day) for day in days])
 
 
+def _as_reads(sums: DataFrame, day: Column) -> DataFrame:
+    return sums.select(
+        "meter_id",
+        day.cast("timestamp_ntz").alias(TIME),
+        F.col("aggregated_consumption").alias("reading_value"),
+        F.lit(INTERVAL).alias("reading_type"),
+    )
+
+
 def _with_origin(rows: DataFrame) -> DataFrame:
     """Not every source knows the file and line of a row."""
     return rows.withColumns({n: F.lit(None).cast(kind) for n, kind in ORIGIN_COLUMNS.items() if n not in rows.columns})

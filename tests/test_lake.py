@@ -5,6 +5,7 @@ from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from meterlake.operators.reads import on_days
 from meterlake.operators.rollups import DAILY, ISO_WEEKLY, MONTHLY, WEEKLY, rollup
@@ -76,6 +77,45 @@ def test_a_stopped_run_is_finished_by_the_next(spark, tmp_path, monkeypatch, dai
     assert_lake_is_complete(spark, tmp_path, daily_run())
 
 
+def accept(spark, lake: Lake, load_id: str, reads: list[tuple]) -> None:
+    valid = dict.fromkeys(("line", "reject_reason"), F.lit(None).cast("string"))
+    lake.accept(frame(spark, "readings", reads).withColumns(valid), load_id)
+
+
+def test_publishing_reads_a_load_and_each_daily_sum_once(spark, tmp_path, rows_read):
+    june = [read("7", f"2013-06-{day:02}", 1.0) for day in range(1, 31)]
+    lake = Lake(spark, str(tmp_path), frame(spark, "readings", june))
+    clean, daily = rows_read(tmp_path / "clean"), rows_read(tmp_path / "rollups/daily")
+    for n_loads in (1, 2):
+        accept(spark, lake, f"load-{n_loads}", june[:1])
+        lake.publish()
+        assert (clean.value, daily.value) == (n_loads, 30 * n_loads)
+    assert rows_of(lake.rollups["monthly"].read()) == [("7", 2013, 6, 32.0)]
+    assert rows_of(lake.published.read()) == [("load-1",), ("load-2",)]
+
+
+def test_months_equal_a_rebuild_with_nulls_repeats_and_weeks_across_their_ends(spark, tmp_path):
+    days = ["2013-01-02", "2013-07-31", "2013-08-01", "2013-08-20", "2013-12-02", "2013-12-30", "2014-01-03"]
+    reads = [read(meter, day, 2.0**n) for meter in ("7", "7", None) for n, day in enumerate(days)]
+    reads += [read("8", day, None) for day in days]
+    lake = Lake(spark, str(tmp_path), frame(spark, "readings", reads))
+    for late_days in ([], ["2013-12-31", "2013-08-02"], ["2014-01-01"]):
+        for day in late_days:
+            accept(spark, lake, day, late := [read("7", day, 0.25), read("7", day, 0.25), read("8", day, None)])
+            reads += late
+        lake.publish()
+        assert_same(lake.rollups["monthly"].read(), rollup(frame(spark, "readings", reads), MONTHLY))
+
+
+def test_months_do_not_depend_on_weeks_that_were_built_from_other_reads(spark, tmp_path):
+    lake = Lake(spark, str(tmp_path), frame(spark, "readings", HISTORY[1:]))
+    lake.rollups["weekly"].build(frame(spark, "readings", [read("7", f"2013-06-{day:02}", 99.0) for day in (5, 12)]))
+    for load_id, total in (("first", 6.0), ("second", 10.0)):
+        accept(spark, lake, load_id, [read("7", "2013-06-20", 4.0), read("7", "2013-06-12", 60.0, "AGG")])
+        lake.publish()
+        assert rows_of(lake.rollups["monthly"].read()) == [("7", 2013, 6, total)]
+
+
 @pytest.mark.parametrize(
     ("grain", "touched", "ranges"),
     [
